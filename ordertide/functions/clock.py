@@ -109,6 +109,15 @@ class ReportWindows:
         """The first instant of either period."""
         return min(self.history_start, self.recent_start)
 
+    @property
+    def dates(self) -> list[date]:
+        """The dates that either period touches."""
+        return dates_from(self.start.date(), self.as_of.date())
+
+    @property
+    def recent_dates(self) -> list[date]:
+        return dates_from(self.recent_start.date(), self.as_of.date())
+
     @property
     def history_length(self) -> float:
         """Length of history in recent periods: 30.5 for the default report at noon."""

@@ -1,17 +1,24 @@
 """Short vectors of scores, held as arrays of a known length."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def vector_of(length: int, element: Callable[[int], str]) -> Column:
+    """A vector with one SQL expression per place. Unlike a lambda over arrays, Spark compiles it."""
+    return F.expr(f"array({', '.join(map(element, range(length)))})")
+
+
 def vector_sum(name: str, length: int) -> Column:
     """Aggregate: the element-wise sum of the column ``name``, under the same name."""
-    return _element_wise("sum", name, length)
+    return vector_of(length, lambda i: f"sum({name}[{i}])").alias(name)
 
 
 def vector_mean(name: str, length: int) -> Column:
     """Aggregate: the element-wise mean of the column ``name``, under the same name."""
-    return _element_wise("avg", name, length)
+    return vector_of(length, lambda i: f"avg({name}[{i}])").alias(name)
 
 
 def shares(vector: Column) -> Column:
@@ -27,9 +34,3 @@ def shares(vector: Column) -> Column:
 def dot(first: str, second: str, length: int) -> Column:
     """The inner product of two columns."""
     return F.expr(" + ".join(f"{first}[{i}] * {second}[{i}]" for i in range(length)))
-
-
-def _element_wise(aggregate: str, name: str, length: int) -> Column:
-    # One plain aggregate per element keeps the whole thing in a compiled hash aggregate.
-    elements = ", ".join(f"{aggregate}({name}[{i}])" for i in range(length))
-    return F.expr(f"array({elements})").alias(name)

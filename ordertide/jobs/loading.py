@@ -25,9 +25,6 @@ from ordertide.sources.files import read_customers, read_lines
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable, SnapshotTable, from_history, order_table
 
-CUSTOMER_FIELDS = ("customer_id", "company_name", "specialized_industries")
-PRODUCT_FIELDS = ("product_id", "product_name", "price")
-
 _PLAIN_PRICE = r"\A *[0-9]+(\.[0-9]+)? *\z"
 
 
@@ -38,7 +35,7 @@ def load_customers(lines: DataFrame, target: str, rejects: str) -> DataFrame:
     """
     spark = lines.sparkSession
     table = SnapshotTable(spark, target, f"{schemas.CUSTOMER_PROFILE}, source_lines bigint")
-    with cached(_csv_records(lines, CUSTOMER_FIELDS)) as records:
+    with cached(_csv_records(lines, schemas.CUSTOMER_COLUMNS)) as records:
         accepted = _set_rejects_aside(records, rejects)
         table.replace(
             accepted.select("*", F.posexplode_outer(listed_industries()).alias("place", "industry"))
@@ -70,7 +67,7 @@ def upsert_products(products: DataFrame, target: str) -> DataFrame:
 def load_products(lines: DataFrame, target: str, rejects: str) -> DataFrame:
     """Upsert a price list into the product table. A product's last acceptable line counts."""
     readable = F.coalesce(F.col("price").rlike(_PLAIN_PRICE), F.lit(False))
-    records = _csv_records(lines, PRODUCT_FIELDS).withColumns(
+    records = _csv_records(lines, schemas.PRODUCT_COLUMNS).withColumns(
         {
             "reason": F.coalesce("reason", F.when(~readable, "bad_price")),
             "price": F.col("price").try_cast("double"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.draws import draw_below
-from ordertide.operators.joins import lookup
 from ordertide.schemas import ENRICHED_COLUMNS, HEADER_COLUMNS
 from ordertide.sources import folders
 from ordertide.sources.scratch import materialize
@@ -54,7 +53,7 @@ def compact_orders(
     """
     table = order_table(spark, folder)
     table.recover()
-    if not (table.dates() if dates is None else table.dates().intersection(dates)):
+    if not table.dates(dates):
         return
     rows = table.read(dates)
 
@@ -88,29 +87,27 @@ def restate_orders(profiles: DataFrame, folder: str, change_log: str) -> DataFra
     table = order_table(spark, folder)
     table.recover()
     log = SnapshotTable(spark, change_log, f"{table.schema.toDDL()}, action string")
-    log.replace(_industry_changes(table.read(), profiles))
+    current = materialize(profiles.where(F.size("industries") > 0).select("customer_id", "industries"))
+    log.replace(_industry_changes(table.read(), current))
     changes = log.read()
 
-    row = F.struct(*ENRICHED_COLUMNS)
-    deleted = changes.where("action = 'delete'").select(row.alias("deleted"))
-    inserted = changes.where("action = 'insert'").drop("action")
-    dates = table.dates_in(changes)
-    kept = table.read(dates).join(deleted, row == F.col("deleted"), "left_anti")
-    table.replace_dates(kept.unionByName(inserted))
+    still_right = F.col("industries").isNull() | F.array_contains("industries", F.col("industry"))
+    kept = table.read(table.dates_in(changes)).join(current, "customer_id", "left").where(still_right)
+    inserted = changes.where("action = 'insert'")
+    table.replace_dates(kept.select(table.columns).union(inserted.select(table.columns)))
     return changes.select(*HEADER_COLUMNS, "industry", "action")
 
 
-def _industry_changes(enriched: DataFrame, profiles: DataFrame) -> DataFrame:
+def _industry_changes(enriched: DataFrame, current: DataFrame) -> DataFrame:
     orders = enriched.groupBy(*HEADER_COLUMNS, "date").agg(
         F.collect_set("industry").alias("stored"), F.min("message_id").alias("message_id")
     )
-    current = profiles.where(F.size("industries") > 0).select("customer_id", "industries")
     by_action = F.create_map(
         *(F.lit("insert"), F.array_except("industries", "stored")),
         *(F.lit("delete"), F.array_except("stored", "industries")),
     )
     return (
-        lookup(orders, current, "customer_id")
+        orders.join(current, "customer_id")
         .select("*", F.explode(by_action).alias("action", "affected"))
         .withColumn("industry", F.explode("affected"))
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
-from ordertide.functions.clock import ReportWindows, dates_from, now
+from ordertide.functions.clock import ReportWindows, now
 from ordertide.operators import movers
 from ordertide.operators.estimates import customer_sketches
 from ordertide.operators.ranking import top_per_group
-from ordertide.operators.rollups import daily_rollup
+from ordertide.operators.rollups import daily_rollup, history_from_rollup
 from ordertide.sources.database import Target, dated_target
 from ordertide.sources.tables import Dates, order_table
 
@@ -40,8 +40,7 @@ def report_top_movers(
 ) -> DataFrame:
     """The industries that moved most as of an instant, by default now, from a table or folder."""
     windows = ReportWindows(as_of or now(), history_days, recent_hours)
-    dates = dates_from(windows.start.date(), windows.as_of.date())
-    return movers.top_movers(read_orders(spark, orders, dates), windows, count)
+    return movers.top_movers(read_orders(spark, orders, windows.dates), windows, count)
 
 
 def store_rollup(enriched: DataFrame, target: Target, dates: Dates | None = None) -> DataFrame:
@@ -53,6 +52,16 @@ def store_rollup(enriched: DataFrame, target: Target, dates: Dates | None = None
     return table.read()
 
 
+def report_from_rollup(
+    enriched: DataFrame, rollup: Target, windows: ReportWindows, count: int = 3
+) -> DataFrame:
+    """The exact top movers from the stored rollup and two dates of orders instead of thirty-one."""
+    stored = dated_target(enriched.sparkSession, rollup, ROLLUP).read(windows.dates)
+    history = history_from_rollup(stored, enriched, windows)
+    recent = movers.recent_average(enriched, windows)
+    return movers.biggest(movers.against_baseline(recent, history), count)
+
+
 def store_customer_sketches(enriched: DataFrame, folder: str) -> DataFrame:
     """Store a sketch of the customers per industry for each date in ``enriched``. Returns all."""
     table = dated_target(enriched.sparkSession, folder, "date date, industry string, sketch binary")
@@ -84,7 +93,7 @@ def store_daily_report(
     Only the recent period is read from the orders. Returns the reports of all days.
     """
     spark, today = enriched.sparkSession, windows.as_of.date()
-    recent = movers.recent_average(enriched, windows).withColumnRenamed("amount_avg", "recent_avg")
+    recent = movers.recent_average(enriched, windows)
     changes = movers.against_baseline(recent, _baselines(spark, baselines).read([today]))
     leaders = movers.biggest(changes, count).withColumn("report_date", F.lit(today))
     table = dated_target(spark, target, DAILY_REPORT, "report_date")

@@ -12,8 +12,7 @@ from ordertide.sources.scratch import materialize
 
 FACETS = ("basket", "amount", "time")
 
-# From everyone to the single customer. Each circle's habits are the prior of the next.
-_CIRCLES = ([], ["industries"], ["customer_id"])
+# The habits of a wider circle count as this many occurrences in the next narrower one.
 _PRIOR_WEIGHT = 10.0
 _CHANCE_OF_ANYTHING = 0.01
 _DIGITS = 6
@@ -82,10 +81,17 @@ def _surprises(traits: DataFrame, profiles: DataFrame) -> DataFrame:
     habits = lookup(habits, profiles.select("customer_id", "industries"), "customer_id", "left")
     habits = materialize(habits.withColumn("industries", F.concat_ws(";", "industries")))
 
-    chance = (F.col("seen") - 1 + _PRIOR_WEIGHT * F.col("chance")) / (F.col("of") - 1 + _PRIOR_WEIGHT)
-    judged = habits.withColumn("chance", F.lit(_CHANCE_OF_ANYTHING))
-    for circle in _CIRCLES:
-        for name, keys in (("seen", [*circle, "facet", "trait"]), ("of", [*circle, "facet"])):
-            judged = lookup(judged, habits.groupBy(keys).agg(F.sum("count").alias(name)), keys)
-        judged = judged.withColumn("chance", chance).drop("seen", "of")
-    return judged.select("customer_id", "facet", "trait", (-F.log2("chance")).alias("surprise"))
+    def pooled(*circle: str) -> DataFrame:
+        return habits.groupBy(*circle, "facet", "trait").agg(F.sum("count").alias("count"))
+
+    def smoothed(counts: DataFrame, *circle: str) -> DataFrame:
+        sizes = habits.groupBy(*circle, "facet").agg(F.sum("count").alias("size"))
+        prior = _PRIOR_WEIGHT * F.col("chance")
+        chance = (F.col("count") - 1 + prior) / (F.col("size") - 1 + _PRIOR_WEIGHT)
+        sized = lookup(counts, sizes, [*circle, "facet"])
+        return sized.select(*circle, "facet", "trait", chance.alias("chance"))
+
+    everyone = smoothed(pooled().withColumn("chance", F.lit(_CHANCE_OF_ANYTHING)))
+    peers = smoothed(lookup(pooled("industries"), everyone, ["facet", "trait"]), "industries")
+    own = smoothed(lookup(habits, peers, ["industries", "facet", "trait"]), "customer_id")
+    return own.withColumn("surprise", -F.log2("chance")).drop("chance")

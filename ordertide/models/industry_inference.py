@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.vectors import shares, vector_mean, vector_sum
+from ordertide.functions.vectors import shares, vector_mean, vector_of, vector_sum
 from ordertide.operators.joins import lookup
 from ordertide.sources.scratch import Iteration, materialize
 
@@ -73,31 +73,27 @@ def predict_industries(
         )
     )
 
-    other_buyers = F.col("buyers") - F.col("labelled").cast("int")
+    def vote(place: int) -> str:
+        others = f"coalesce(counts[{place}], 0) - coalesce(labels[{place}], 0)"
+        share = f"(({others} + 1 / {length}) / (buyers - int(labelled) + 1))"
+        return f"ceil({share} * {share} * {_VOTE_UNITS})"
 
-    def vote(count, place):
-        others = F.coalesce(count, F.lit(0)) - F.coalesce(F.col("labels")[place], F.lit(0))
-        share = (others + 1 / max(length, 1)) / (other_buyers + 1)
-        return F.ceil(share * share * _VOTE_UNITS)
-
-    best = F.array_max("votes")
+    winner = F.array_position("votes", F.array_max("votes")).cast("int") - 1
     return (
         links.join(evidence, "product_id")
-        .withColumn("votes", F.transform("counts", vote))
+        .withColumn("votes", vector_of(length, vote))
         .groupBy("customer_id", "labelled")
         .agg(vector_sum("votes", length).cast("array<bigint>").alias("votes"))
         .select(
             "customer_id",
             "labelled",
-            F.get(_names(vocabulary), F.array_position("votes", best).cast("int") - 1).alias(
-                "predicted_industry"
-            ),
+            F.get(_names(vocabulary), winner).alias("predicted_industry"),
             F.array_max(shares(F.col("votes"))).alias("confidence"),
         )
     )
 
 
-def _names(vocabulary: Sequence[str]):
+def _names(vocabulary: Sequence[str]) -> Column:
     return F.lit(list(vocabulary)).cast("array<string>")
 
 

@@ -9,6 +9,7 @@ from ordertide.functions.clock import HOUR, MINUTE, micros, seconds_between, slo
 from ordertide.functions.numbers import is_finite, same_money
 from ordertide.operators.joins import lookup
 from ordertide.operators.orders import basket, distinct_orders, lines_total, paid_orders
+from ordertide.operators.ranking import with_previous
 from ordertide.operators.rollups import merged_totals, order_totals
 
 
@@ -64,30 +65,18 @@ def validate_orders(history: DataFrame, customers: DataFrame, products: DataFram
 def suspected_doubles(history: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     """Orders that follow one of the same customer and amount by at most ``within``.
 
-    Time is cut into slots of that length. An order's predecessor is in its own slot or is the last
-    of the slot before, so a customer with a standing order is never sorted as a whole.
+    All orders are put in one distributed order, so the work is even however many of them are alike.
     """
-    group = ["customer_id", "amount", "slot"]
-    orders = paid_orders(history).select(
-        "customer_id",
-        "amount",
-        slot_of("timestamp", within).alias("slot"),
-        F.struct("timestamp", "order_id").alias("order"),
-    )
-    carried_over = (
-        orders.groupBy(*group)
-        .agg(F.max("order").alias("order"))
-        .withColumn("slot", F.col("slot") + 1)
-    )
-    previous = F.lag("order").over(Window.partitionBy(*group).orderBy("order"))
-    gap = seconds_between("previous.timestamp", "order.timestamp")
+    orders = paid_orders(history).select("customer_id", "amount", "timestamp", "order_id")
+    previous = F.col("previous")
+    alike = (previous.customer_id == F.col("customer_id")) & (previous.amount == F.col("amount"))
+    gap = seconds_between(previous.timestamp, "timestamp")
     return (
-        orders.unionByName(carried_over)
-        .withColumn("previous", previous)
-        .where(gap <= within.total_seconds())
+        with_previous(orders)
+        .where(alike & (gap <= within.total_seconds()))
         .select(
-            "order.order_id",
-            F.col("previous.order_id").alias("previous_order_id"),
+            "order_id",
+            previous.order_id.alias("previous_order_id"),
             "customer_id",
             "amount",
             gap.alias("gap_seconds"),

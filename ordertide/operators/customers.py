@@ -19,10 +19,12 @@ def listed_industries(separator: str = ";") -> Column:
     return F.array_distinct(F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), ""))
 
 
-def industry_bridge(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def industry_bridge(
+    customers: DataFrame, within: Sequence[str] = (), separator: str = ";"
+) -> DataFrame:
     """Each distinct pair of ``customer_id`` and ``industry``, apart for each ``within``."""
     identified = customers.where(F.col("customer_id").isNotNull())
-    industry = F.explode(listed_industries()).alias("industry")
+    industry = F.explode(listed_industries(separator)).alias("industry")
     return identified.select(*within, "customer_id", industry).distinct()
 
 

@@ -1,5 +1,7 @@
 """From JSON text or message bytes to typed orders."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ordertide.functions.json_text import (
 from ordertide.functions.numbers import is_finite
 
 _HEADER = "struct<order_id: variant, customer_id: variant, amount: variant, timestamp: variant>"
-_LINES = "struct<order_lines: variant>"
+_WELL_TYPED_LINES = "array<struct<product_id: variant, volume: int, price: double>>"
 
 
 def decode_orders(rows: DataFrame, source: str = "payload") -> DataFrame:
@@ -24,13 +26,8 @@ def decode_orders(rows: DataFrame, source: str = "payload") -> DataFrame:
     complete JSON object in UTF-8. The lines are parsed apart from the rest, so a query that does
     not use them does not pay for them.
     """
-    text = utf8_text(source)
-    # Filters cannot be pushed below a generator, where each would parse the text again.
-    header = F.inline_outer(F.transform(F.array(parse_document(text, _HEADER)), _typed_header))
-    lines = parse_document(text, _LINES)["order_lines"].try_cast("array<variant>")
-    return rows.select("*", header).withColumns(
-        {"order_lines": F.transform(lines, _typed_line), "date": utc_date("timestamp")}
-    )
+    header, derived = _decoders(source)
+    return rows.select("*", header).withColumns(derived)
 
 
 def is_valid_order() -> Column:
@@ -53,6 +50,15 @@ def utf8_text(source: str) -> Column:
     return F.try_validate_utf8(F.col(source).cast("string"))
 
 
+@cache
+def _decoders(source: str) -> tuple[Column, dict[str, Column]]:
+    """Built once, since that takes hundreds of calls into the JVM and streams decode per batch."""
+    text = utf8_text(source)
+    # Filters cannot be pushed below a generator, where each would parse the text again.
+    header = F.inline_outer(F.transform(F.array(parse_document(text, _HEADER)), _typed_header))
+    return header, {"order_lines": _order_lines(text), "date": utc_date("timestamp")}
+
+
 def _typed_header(order: Column) -> Column:
     return F.struct(
         as_text(order["order_id"]).alias("order_id"),
@@ -62,6 +68,20 @@ def _typed_header(order: Column) -> Column:
     )
 
 
+def _order_lines(text: Column) -> Column:
+    """The parser types the usual lines itself, twice as fast as checking member by member."""
+
+    def lines_as(data_type: str) -> Column:
+        return parse_document(text, f"struct<order_lines: {data_type}>")["order_lines"]
+
+    usual = F.transform(
+        lines_as(_WELL_TYPED_LINES),
+        lambda line: line.withField("product_id", as_text(line.product_id)),
+    )
+    unusual = F.transform(lines_as("variant").try_cast("array<variant>"), _typed_line)
+    return F.coalesce(usual, unusual)
+
+
 def _typed_line(line: Column) -> Column:
     readers = {"product_id": as_text, "volume": as_integer, "price": as_number}
     members = [

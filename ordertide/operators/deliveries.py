@@ -14,15 +14,14 @@ from ordertide.operators.customers import (
     listed_industries,
     sorted_industries,
 )
+from ordertide.operators.ranking import neighbours
 
 
 def delivery_calendar(deliveries: DataFrame) -> DataFrame:
     """One row per ``delivered_at``, with the deliveries ``previous_at`` and ``next_at``."""
-    times = deliveries.agg(F.sort_array(F.collect_set("delivered_at")).alias("times"))
-    return times.select("times", F.posexplode("times").alias("place", "delivered_at")).select(
-        "delivered_at",
-        F.get("times", F.col("place") - 1).alias("previous_at"),
-        F.get("times", F.col("place") + 1).alias("next_at"),
+    times = neighbours(deliveries.select("delivered_at").distinct())
+    return times.select("current.*", "previous.*", "next.*").toDF(
+        "delivered_at", "previous_at", "next_at"
     )
 
 
@@ -125,13 +124,8 @@ def delivery_health(deliveries: DataFrame, shrunk_below_percent: int = 90) -> Da
         F.count_if(identified & (F.col("variants") > 1)).alias("conflicting_customers"),
         F.count_if(identified & (F.col("with_industry") == 0)).alias("customers_without_industry"),
     )
-    # By now there is one small row per delivery.
-    series = figures.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("series"))
-    previous = F.get("series", F.col("place") - 1)["customers"]
-    shrunk = F.col("delivery.customers") * 100 < previous * shrunk_below_percent
-    return series.select("series", F.posexplode("series").alias("place", "delivery")).select(
-        "delivery.*", F.coalesce(shrunk, F.lit(False)).alias("shrunk")
-    )
+    shrunk = F.col("current.customers") * 100 < F.col("previous.customers") * shrunk_below_percent
+    return neighbours(figures).select("current.*", F.coalesce(shrunk, F.lit(False)).alias("shrunk"))
 
 
 def latest_versions(known: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from ordertide.functions.json_text import member_types
 from ordertide.functions.numbers import same_money, total_where
 from ordertide.operators import enrichment
 from ordertide.operators.decoding import utf8_text, valid_orders
+from ordertide.operators.joins import lookup
 from ordertide.operators.movers import amount_if
 from ordertide.operators.orders import distinct_orders, first_per_key
+from ordertide.operators.rollups import order_totals
 from ordertide.schemas import HEADER_COLUMNS
 
 # The JSON types that producers are meant to send for each field of an order.
@@ -49,6 +51,27 @@ def intake_ledger(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def unknown_customers(messages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The unlisted customer ids in valid messages, with what they ordered and whom they may mean.
+
+    Systems that treat ids as numbers or as fixed-width text drop leading zeros, pad or change case.
+    ``suggested_id`` is the listed id that differs only in that way, if there is exactly one.
+    """
+    bare_id = F.upper(F.regexp_replace(F.trim("customer_id"), "^0+", "")).alias("bare_id")
+    suggestions = profiles.groupBy(bare_id).agg(
+        F.when(F.count("*") == 1, F.min("customer_id")).alias("suggested_id")
+    )
+    return (
+        valid_orders(messages)
+        .groupBy("customer_id")
+        .agg(*order_totals())
+        .join(profiles, "customer_id", "left_anti")
+        .select("*", bare_id)
+        .transform(lookup, suggestions, "bare_id", "left")
+        .drop("bare_id")
+    )
+
+
 def lateness_profile(messages: DataFrame) -> DataFrame:
     """Per day of arrival, the valid messages by how long after their order time they came."""
     delay = seconds_between("timestamp", "received_at")

@@ -78,10 +78,11 @@ def top_movers(enriched: DataFrame, windows: ReportWindows, count: int = 3) -> D
 
 
 def against_baseline(recent: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Set each ``recent_avg`` beside its industry's stored ``amount_avg``; both must exist."""
+    """Compare two tables of ``amount_avg`` per industry, for the industries that are in both."""
     history = baseline.select("industry", F.col("amount_avg").alias("history_avg"))
+    latest = recent.withColumnRenamed("amount_avg", "recent_avg").drop("order_count")
     difference = F.abs(F.col("recent_avg") - F.col("history_avg"))
-    return recent.join(history, "industry").withColumn("difference", difference)
+    return history.join(latest, "industry").withColumn("difference", difference)
 
 
 def turnover_movers(enriched: DataFrame, windows: ReportWindows, count: int = 3) -> DataFrame:

@@ -79,7 +79,7 @@ def nested_lines() -> Column:
     """Aggregate: an order's rows as ``order_lines``, by ascending ``line_no``."""
     line = F.struct("product_id", "volume", "price").alias("line")
     numbered = F.when(F.col("line_no").isNotNull(), F.struct("line_no", line))
-    return F.sort_array(F.collect_set(numbered))["line"].alias("order_lines")
+    return F.sort_array(F.collect_list(numbered))["line"].alias("order_lines")
 
 
 def assemble_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def with_running_totals(
     a group. Groups are cut into slices of similar size, each summed on its own and then offset by
     the totals of the slices before it.
     """
-    sliced = pin(rows.repartitionByRange(group, *order).withColumn("slice", F.spark_partition_id()))
+    sliced = _sliced(rows, [group, *order])
 
     def sum_before(weight: str, partition: Sequence[str], ordering: Ordering) -> Column:
         window = Window.partitionBy(*partition).orderBy(*ordering)
@@ -60,3 +60,35 @@ def with_running_totals(
         f"{w}_before": F.col(f"{w}_before") + sum_before(w, [group, "slice"], order) for w in weights
     }
     return sliced.join(offsets, [group, "slice"]).withColumns(running).drop("slice")
+
+
+def with_previous(rows: DataFrame) -> DataFrame:
+    """Each of the distinct ``rows`` but the first, with its ``previous`` in the order of the columns.
+
+    Every slice of that order is sorted on its own, together with the last row of the slice before.
+    """
+    row = F.struct(*rows.columns)
+    sliced = _sliced(rows, rows.columns)
+    ends = neighbours(sliced.groupBy("slice").agg(F.max(row).alias("last")))
+    carried_over = ends.where("previous is not null").select("previous.last.*", "current.slice")
+    previous = F.lag(row).over(Window.partitionBy("slice").orderBy(*rows.columns))
+    linked = sliced.union(carried_over).withColumn("previous", previous)
+    return linked.where("previous is not null").drop("slice")
+
+
+def neighbours(few_rows: DataFrame) -> DataFrame:
+    """Each row as ``current``, between its ``previous`` and ``next`` in the order of the columns.
+
+    This runs in one task. It is for one row per partition or per delivered file, never for orders.
+    """
+    series = few_rows.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("series"))
+    return series.select("series", F.posexplode("series").alias("place", "current")).select(
+        F.get("series", F.col("place") - 1).alias("previous"),
+        "current",
+        F.get("series", F.col("place") + 1).alias("next"),
+    )
+
+
+def _sliced(rows: DataFrame, order: Ordering) -> DataFrame:
+    """Number similar-sized ranges of the order as ``slice``, pinned since their ends are sampled."""
+    return pin(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))

@@ -13,6 +13,7 @@ from ordertide.functions.clock import (
     DAY,
     HOUR,
     ReportWindows,
+    midnight,
     next_tick,
     placed_between,
     slot_of,
@@ -48,6 +49,19 @@ def daily_rollup(enriched: DataFrame) -> DataFrame:
     return counted(enriched).groupBy("date", "industry").agg(*order_totals())
 
 
+def history_from_rollup(rollup: DataFrame, enriched: DataFrame, windows: ReportWindows) -> DataFrame:
+    """Each industry's historical mean, reading from the orders only the date that is not over."""
+    today = windows.as_of.date()
+    finished = rollup.where(F.col("date").between(windows.history_start.date(), today - DAY))
+    so_far = daily_rollup(enriched.where(placed_between(midnight(today), windows.as_of)))
+    return (
+        finished.select(so_far.columns)
+        .union(so_far)
+        .groupBy("industry")
+        .agg(F.sum("order_count").alias("order_count"), merged_mean().alias("amount_avg"))
+    )
+
+
 def rolling_baseline(rollup: DataFrame, first: date, last: date, days: int = 30) -> DataFrame:
     """For each date, the mean over that date and the ``days`` before it, beside its own mean."""
     own = F.col("age") == 0

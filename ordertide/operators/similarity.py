@@ -65,8 +65,12 @@ def _bitmap() -> list[Column]:
 
 
 def _hashes_per_band(range_count: int) -> int:
-    """One more hash for every tenfold of the ranges keeps chance collisions per range level."""
-    return min(max(math.ceil(math.log10(range_count + 1)) - 1, 2), 6)
+    """Enough hashes to keep the chance collisions of a range in a band at a few hundred.
+
+    Unrelated ranges agree in roughly one hash in ten. More hashes would cost more in extra bands
+    than they save in comparisons, which the bitmaps make cheap.
+    """
+    return max(math.ceil(math.log10(max(range_count, 1) / 500)), 2)
 
 
 def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.jobs.loading import CUSTOMER_FIELDS, load_customers, merge_customers
+from ordertide.jobs.loading import load_customers, merge_customers
 from ordertide.operators import customers, deliveries
 from ordertide.operators.orders import purchases
 from ordertide.operators.similarity import similar_ranges
 from ordertide.plans import shared_sql as sql
 from ordertide.plans.run import Run
+from ordertide.schemas import CUSTOMER_COLUMNS
 from ordertide.streaming.customers import read_current_customers, start_current_customers
 
 
@@ -26,7 +27,7 @@ def load_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_CUSTOMER_TABLE_SQL = f"""
-WITH {sql.csv_records("customer_csv", CUSTOMER_FIELDS)}
+WITH {sql.csv_records("customer_csv", CUSTOMER_COLUMNS)}
 SELECT customer_id, last(company_name ORDER BY line_id) AS company_name,
        {sql.INDUSTRY_LIST} AS industries, count(*) AS source_lines
 FROM records WHERE customer_id IS NOT NULL GROUP BY customer_id
@@ -57,9 +58,11 @@ def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a lookup table of every customer's latest version from the stream of deliveries."""
     run = Run(spark, data_dir)
     output = run.path("customers")
-    for _ in run.arrivals(messages=False, deliveries=True):
-        query = start_current_customers(run.deliveries.stream(spark), output, run.checkpoint, None)
-        query.awaitTermination()
+    run.replay(
+        lambda _: start_current_customers(run.deliveries.stream(spark), output, run.checkpoint, None),
+        messages=False,
+        deliveries=True,
+    )
     return read_current_customers(spark, output)
 
 

@@ -187,9 +187,7 @@ def stream_retry_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFra
     """Hold orders without an industry for 48 hours, and match them when a delivery brings one."""
     run = Run(spark, data_dir)
     room = WaitingRoom(spark, run.path("waiting"))
-    for _ in run.arrivals(deliveries=True):
-        query = room.start(run.inbox.stream(spark), run.deliveries.stream(spark), interval=None)
-        query.awaitTermination()
+    run.replay(lambda feed: room.start(feed, run.deliveries.stream(spark), None), deliveries=True)
     return room.read().drop("received_at")
 
 
@@ -210,8 +208,6 @@ GROUP BY ALL
 
 def _enrich_messages(spark: SparkSession, data_dir: str) -> Run:
     run = Run(spark, data_dir)
-    paths = (run.csv_file("customer_list"), run.path("orders"), run.path("quarantine"))
-    for _ in run.arrivals():
-        query = enrichment.start_enrichment(spark, run.inbox, *paths, run.checkpoint, interval=None)
-        query.awaitTermination()
+    paths = run.csv_file("customer_list"), run.path("orders"), run.path("quarantine"), run.checkpoint
+    run.replay(lambda _: enrichment.start_enrichment(spark, run.inbox, *paths, interval=None))
     return run

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.functions.clock import utc
-from ordertide.jobs.loading import PRODUCT_FIELDS, load_products, upsert_products
+from ordertide.jobs.loading import load_products, upsert_products
 from ordertide.operators import products
 from ordertide.operators.baskets import frequent_sets
 from ordertide.plans import shared_sql as sql
 from ordertide.plans.run import REPORT, Run
+from ordertide.schemas import PRODUCT_COLUMNS
 
 
 def load_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def load_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_PRODUCT_TABLE_SQL = rf"""
-WITH {sql.csv_records("product_csv", PRODUCT_FIELDS)}, {sql.CATALOGUE},
+WITH {sql.csv_records("product_csv", PRODUCT_COLUMNS)}, {sql.CATALOGUE},
 loaded AS (
     SELECT DISTINCT ON (product_id) product_id, product_name, try_cast(price AS double) AS price
     FROM records

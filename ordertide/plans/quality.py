@@ -104,6 +104,23 @@ LEFT JOIN accepted USING (message_id) LEFT JOIN profiles USING (customer_id) GRO
 """
 
 
+def unknown_customer_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the turnover that unlisted customer ids keep out of the report, and whom they mean."""
+    run = Run(spark, data_dir)
+    return intake.unknown_customers(run.table("order_messages"), run.profiles())
+
+
+UNKNOWN_CUSTOMER_SUGGESTIONS_SQL = f"""
+WITH {sql.MESSAGES}, {sql.PROFILES}
+SELECT customer_id, count(*) AS order_count, sum(amount) AS amount_total,
+       (SELECT min(p.customer_id) FROM profiles p
+        WHERE upper(ltrim(trim(p.customer_id, ' '), '0'))
+            = upper(ltrim(trim(accepted.customer_id, ' '), '0'))
+        HAVING count(*) = 1) AS suggested_id
+FROM accepted ANTI JOIN profiles USING (customer_id) GROUP BY customer_id
+"""
+
+
 def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late orders arrive, to decide how long reports must stay open to correction."""
     return intake.lateness_profile(Run(spark, data_dir).table("order_messages"))

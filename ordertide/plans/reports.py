@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.functions.clock import DAY, ReportWindows, midnight, utc
+from ordertide.functions.clock import DAY, ReportWindows, dates_from, midnight, utc
 from ordertide.jobs import reporting
 from ordertide.operators import movers, rollups
 from ordertide.plans import shared_sql as sql
@@ -147,6 +147,20 @@ SELECT as_of::date AS report_date, * EXCLUDE (as_of) FROM ranked
 """
 
 
+def top_movers_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top three with history taken from the stored daily rollup rather than from the orders."""
+    run = Run(spark, data_dir)
+    orders, rollup = run.table("industry_orders"), run.path("rollup")
+    finished_days = dates_from(REPORT.history_start.date(), REPORT.as_of.date() - DAY)
+    reporting.store_rollup(orders, rollup, finished_days)
+    return reporting.report_from_rollup(orders, rollup, REPORT)
+
+
+TOP_MOVERS_FROM_ROLLUP_SQL = f"""{_reports_sql("2024-05-31 12:00", "1 DAY")}
+SELECT * EXCLUDE (rank, as_of) FROM ranked
+"""
+
+
 def top_movers_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three as of every hour of two months, to fill a dashboard's past."""
     orders = Run(spark, data_dir).table("industry_orders")

@@ -21,6 +21,8 @@ REPORT = ReportWindows(utc("2024-05-31 12:00"))
 LIVE_SINCE = utc("2024-05-25")
 RESTART_AT = utc("2024-05-28 12:00")
 
+Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
+
 
 class Run(Dataset):
     """One run of a named query: the tables that it reads and a fresh folder for what it writes."""
@@ -76,9 +78,10 @@ class Run(Dataset):
                 self.inbox.add(self.table("order_messages").where(due))
             yield
 
-    def replay(
-        self, start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
-    ) -> None:
-        """Stream all messages through a job that is stopped and started again on the way."""
-        for _ in self.arrivals():
+    def replay(self, start: Job, messages: bool = True, deliveries: bool = False) -> None:
+        """Feed all input to a job that is stopped and started again on the way.
+
+        ``start`` is given the stream of messages.
+        """
+        for _ in self.arrivals(messages, deliveries):
             await_all(start(self.inbox.stream(self.spark)))

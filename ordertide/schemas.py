@@ -4,10 +4,12 @@ Identifiers are always text, so that leading zeros survive and nothing depends o
 """
 
 CUSTOMER = "customer_id string, company_name string, specialized_industries string"
+CUSTOMER_COLUMNS = ("customer_id", "company_name", "specialized_industries")
 DELIVERED_CUSTOMER = f"{CUSTOMER}, delivered_at timestamp"
 CUSTOMER_PROFILE = "customer_id string, company_name string, industries array<string>"
 
 PRODUCT = "product_id string, product_name string, price double"
+PRODUCT_COLUMNS = ("product_id", "product_name", "price")
 
 MESSAGE = "message_id bigint, received_at timestamp, payload binary"
 TEXT_LINE = "line_id bigint, file_name string, line_text string"

@@ -2,10 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later aggregate one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,16 +21,17 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams checkpoint a few DataFrames per batch; let Spark drop them once they are unused.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "ordertide", settings: Mapping[str, str] | None = None):
-    """Start a session. ``settings`` and the cluster's own configuration beat the defaults."""
-    configured = SparkConf()
-    defaults = {k: v for k, v in RECOMMENDED_SETTINGS.items() if not configured.contains(k)}
+def build_session(
+    name: str = "ordertide", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session. An SQL default yields to ``settings`` and to the cluster's own value."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -19,18 +19,28 @@ _HISTORY_FORMAT = {
 }
 
 
-def read_customers(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Customers from a CSV file with header, or from a folder of such files.
+def read_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, infer_types: bool = False
+) -> DataFrame:
+    """A CSV file with header, or a folder of such files. Fields are text unless types are inferred.
 
     ``multi_line`` allows line breaks inside quoted fields, at the price that a file is read by one
     task. Deliver a large list as several files, or turn it off.
     """
-    return _read_csv(spark, path, schemas.CUSTOMER, multi_line)
+    # With a null marker that never occurs, a missing field is null and a quoted empty one is "".
+    reader = spark.read.options(**_CSV_DIALECT, nullValue="\0", enforceSchema=False)
+    return reader.csv(path, multiLine=multi_line, inferSchema=infer_types)
+
+
+def read_customers(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Customers from CSV, ids as text. Columns are found by name, and others are ignored."""
+    return read_csv(spark, path, multi_line).select(*schemas.CUSTOMER_COLUMNS)
 
 
 def read_products(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Products from CSV with header. A price that is not a number is null."""
-    return _read_csv(spark, path, schemas.PRODUCT, multi_line)
+    """Products from CSV. A price that is not a number is null."""
+    products = read_csv(spark, path, multi_line).select(*schemas.PRODUCT_COLUMNS)
+    return products.withColumn("price", F.col("price").try_cast("double"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -72,9 +82,3 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.schema(schemas.ORDER).options(timeZone="UTC", mode="FAILFAST")
     return reader.json(f"{folder}/orders").withColumn("date", utc_date("timestamp"))
-
-
-def _read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool) -> DataFrame:
-    # With a null marker that never occurs, a missing field is null and a quoted empty one is "".
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, nullValue="\0")
-    return reader.csv(path, multiLine=multi_line, enforceSchema=False)

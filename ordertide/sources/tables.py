@@ -4,7 +4,9 @@ Each table expects one writing job at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import random
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +16,10 @@ from pyspark.sql.types import StructType
 from ordertide import schemas
 from ordertide.sources import folders
 from ordertide.sources.folders import OwnFolder
-from ordertide.sources.scratch import no_rows, pin
+from ordertide.sources.scratch import materialize, no_rows, scratch_folder
 
-Dates = Collection[date | None]
+# Dates may also be given as their partitions spell them, which covers years that Python lacks.
+Dates = Collection[date | str | None]
 Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -49,22 +52,24 @@ class DatedTable:
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
-    def dates(self) -> set[date | None]:
+    def dates(self, among: Dates | None = None) -> set[str]:
         """The dates that have a partition."""
         prefix = f"{self.date_column}="
         names = folders.children(self.spark, self.path)
-        return {_parse_date(name[len(prefix) :]) for name in names if name.startswith(prefix)}
+        stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return stored if among is None else stored & _spelled(among)
 
-    def dates_in(self, rows: DataFrame) -> set[date | None]:
+    def dates_in(self, rows: DataFrame) -> set[str]:
         """The dates to which ``rows`` belong; the calendar bounds their number."""
-        return {row[0] for row in rows.select(self.date_column).distinct().collect()}
+        distinct = rows.select(self.date_column).distinct()
+        return {row[0] for row in distinct.select(self._spelling()).collect()}
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the files of any other date."""
         if dates is None:
             paths = [self.path] if self.exists() else []
         else:
-            paths = sorted(self._partition(day) for day in self.dates().intersection(dates))
+            paths = sorted(self._partition(day) for day in self.dates(dates))
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -73,8 +78,10 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self.recover()
-        arranged = self._by_date(rows.select(self.columns))
-        arranged.write.mode("append").partitionBy(self.date_column).parquet(self.path)
+        writer = self._by_date(rows.select(self.columns)).write.mode("append")
+        # Under the default attempt id, Hadoop would also commit the files that a killed job left.
+        writer = writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer.partitionBy(self.date_column).parquet(self.path)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
@@ -98,8 +105,7 @@ class DatedTable:
         """
         self.recover()
         staged = OwnFolder(self.spark, self._staging, "rewrite")
-        listed = json.dumps([_format_date(day) for day in dates])
-        folders.write_note(self.spark, f"{staged.path}/_DATES", listed)
+        folders.write_note(self.spark, f"{staged.path}/_DATES", json.dumps(sorted(_spelled(dates))))
         rows.select(self.columns).write.mode("append").parquet(staged.path)
         staged.seal()
         self._publish(staged.path, layout or self._by_date)
@@ -111,40 +117,32 @@ class DatedTable:
         kept = self.read(self.dates_in(rows)).join(rows, list(key), "left_anti")
         self.replace_dates(kept.unionByName(rows.select(self.columns)))
 
-    def matching(self, keys: DataFrame, dates: Dates | None = None) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, as they are at this moment."""
+    @contextmanager
+    def matching(self, keys: DataFrame, dates: Dates | None = None) -> Iterator[DataFrame]:
+        """A copy of the stored rows that agree with a row of ``keys``, which writes leave alone."""
         self.recover()
-        return pin(self.read(dates).join(keys, keys.columns, "left_semi"))
+        if not self.dates(dates):
+            yield no_rows(self.spark, self.schema)
+            return
+        copy = scratch_folder(self.spark, "matching")
+        try:
+            yield materialize(self.read(dates).join(keys, keys.columns, "left_semi"), copy)
+        finally:
+            copy.remove()
 
     def swap(self, old: DataFrame, new: DataFrame) -> None:
-        """Put the distinct rows ``new`` in the place of the stored rows ``old``.
+        """Put the rows ``new`` in the place of ``old``, which come from ``matching``.
 
         Rows on both sides stay untouched. Only dates that lose a row are rewritten; every other
         date just gains a file.
         """
-        self.recover()
-        signed = [
-            rows.select(*self.columns, F.lit(sign).alias("sign"))
-            for rows, sign in ((old, -1), (new, 1))
-        ]
-        changes = pin(
-            signed[0]
-            .union(signed[1])
-            .groupBy(self.columns)
-            .agg((F.min("sign") + F.max("sign")).alias("sign"))
-            .where("sign != 0")
-        )
-        stale, fresh = (changes.where(side).drop("sign") for side in ("sign < 0", "sign > 0"))
-        dates = self.dates_in(stale)
+        old, new = old.select(self.columns), new.select(self.columns)
+        dates = self.dates_in(old.subtract(new))
         if dates:
-            kept = self.read(dates).join(
-                stale.select(F.struct(*self.columns).alias("stale")),
-                F.struct(*self.columns) == F.col("stale"),
-                "left_anti",
-            )
-            self.replace_dates(kept.union(fresh.where(self._on(dates))), dates)
-            fresh = fresh.where(~self._on(dates))
-        self.append(fresh)
+            rewritten = self._spelling().isin(list(dates))
+            self.replace_dates(_without(self.read(dates), old).union(new.where(rewritten)), dates)
+            new = new.where(~rewritten)
+        self.append(_without(new, old))
 
     def recover(self) -> None:
         """Finish a replacement that an earlier run staged but did not complete."""
@@ -162,7 +160,7 @@ class DatedTable:
 
         # Dynamic overwrite passes over a date without new rows.
         listed = json.loads(folders.read_note(self.spark, f"{staged}/_DATES"))
-        emptied = set(map(_parse_date, listed)) - self.dates_in(rows) if listed else ()
+        emptied = set(listed) - self.dates_in(rows) if listed else ()
         for day in emptied:
             nothing = rows.drop(self.date_column).limit(0)
             nothing.write.mode("overwrite").parquet(self._partition(day))
@@ -172,12 +170,11 @@ class DatedTable:
             return rows.repartition(_SUMMARY_WRITERS, self.date_column)
         return rows.hint("rebalance", self.date_column)
 
-    def _on(self, dates: Dates) -> Column:
-        listed = F.col(self.date_column).isin([day for day in dates if day])
-        return F.when(F.col(self.date_column).isNull(), None in dates).otherwise(listed)
+    def _spelling(self) -> Column:
+        return F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
 
-    def _partition(self, day: date | None) -> str:
-        return f"{self.path}/{self.date_column}={_format_date(day)}"
+    def _partition(self, day: str) -> str:
+        return f"{self.path}/{self.date_column}={day}"
 
 
 class SnapshotTable:
@@ -235,12 +232,14 @@ def from_history(orders: DataFrame) -> DataFrame:
     return orders.withColumn("message_id", F.lit(None).cast("bigint"))
 
 
-def _format_date(day: date | None) -> str:
-    return day.isoformat() if day else _NULL_PARTITION
+def _spelled(dates: Dates) -> set[str]:
+    return {str(day) if day else _NULL_PARTITION for day in dates}
 
 
-def _parse_date(text: str) -> date | None:
-    return None if text == _NULL_PARTITION else date.fromisoformat(text)
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of ``others``, nulls being equal."""
+    equal = [F.col(f"row.{name}").eqNullSafe(F.col(f"other.{name}")) for name in rows.columns]
+    return rows.alias("row").join(others.alias("other"), equal, "left_anti")
 
 
 def _version_of(name: str) -> int:

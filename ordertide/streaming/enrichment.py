@@ -25,6 +25,7 @@ from ordertide.streaming.runner import (
     Interval,
     append_to_folder,
     for_each_batch,
+    within_range_of,
 )
 
 DECODED_MESSAGE = f"message_id bigint, {schemas.ORDER}, date date"
@@ -112,6 +113,15 @@ def send_to_quarantine(batch: Batch, rejected: DataFrame, quarantine: DatedTable
 
 def _store(batch: Batch, matched: DataFrame, orders: DatedTable, quarantine: DatedTable) -> None:
     """Decode and join once for both tables, keeping only the payloads that the second needs."""
+    if batch.replayed:
+        # The customers may have changed since the first attempt, whose verdicts stand.
+        in_batch = within_range_of(batch.rows, "message_id")
+        enriched, set_aside = (table.read().where(in_batch) for table in (orders, quarantine))
+        matched = (
+            matched.where(is_matched())
+            .join(set_aside, "message_id", "left_anti")
+            .union(matched.where(~is_matched()).join(enriched, "message_id", "left_anti"))
+        )
     with cached(matched.withColumn("payload", F.when(~is_matched(), F.col("payload")))) as rows:
         batch.append_once(orders, per_industry(rows), ["message_id", "industry"])
         send_to_quarantine(batch, unmatched(rows), quarantine)

@@ -12,7 +12,6 @@ from ordertide.functions.clock import (
     HOUR,
     MINUTE,
     ReportWindows,
-    dates_from,
     micros,
     next_tick,
     now,
@@ -66,10 +65,10 @@ def start_live_report(
         batch.append_totals(minutes, added.agg(*order_totals()), ["timestamp", "industry"])
 
         recent = (
-            minutes.read(dates_from(windows.recent_start.date(), windows.as_of.date()))
+            minutes.read(windows.recent_dates)
             .where(windows.in_recent())
             .groupBy("industry")
-            .agg(merged_mean().alias("recent_avg"))
+            .agg(merged_mean().alias("amount_avg"))
         )
         baseline = latest_baseline(spark, baselines, windows.as_of)
         target.replace(biggest(against_baseline(recent, baseline), count))
@@ -132,7 +131,7 @@ def start_change_feed(
         with cached(pending.read(before=batch.number).unionByName(added)) as totals:
             ranks = _standings(totals, baseline, announced, due, count)
             notices = _movements(ranks, announced + 1, due, refresh_every)
-            batch.append_once(feed, notices, ["refreshed_at", "industry"])
+            batch.append_once(feed, notices, ["date", "refreshed_at", "industry"])
             unexpired = totals.where(F.col("last") >= due)
             moved_up = unexpired.withColumn("first", F.greatest("first", F.lit(due)))
             pending.replace(moved_up.groupBy(span).agg(*merged_totals()), batch.number)
@@ -150,7 +149,7 @@ def _standings(
         totals.where(start <= end)
         .withColumn("refresh", F.explode(F.sequence(start, end)))
         .groupBy("refresh", "industry")
-        .agg(merged_mean().alias("recent_avg"))
+        .agg(merged_mean().alias("amount_avg"))
     )
     return top_per_group(against_baseline(recent, baseline), "refresh", by_difference(), count)
 

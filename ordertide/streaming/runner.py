@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.clock import MINUTE, micros
-from ordertide.sources.folders import make_folder
+from ordertide.sources.folders import OwnFolder, children, make_folder
 from ordertide.sources.scratch import no_rows
 from ordertide.sources.tables import DatedTable
 
@@ -21,30 +21,29 @@ Interval = timedelta | None
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. Only the first one after a start can have been written before, in part."""
+    """A micro-batch. If it is ``replayed``, an earlier attempt may have written any part of it."""
 
     rows: DataFrame
     number: int
-    maybe_replayed: bool
+    replayed: bool
 
     def append_once(self, table: DatedTable, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append ``rows``, except those that an interrupted attempt has stored already.
-
-        The range of the key's first column lets Parquet skip nearly all of the table in the search.
-        """
-        if self.maybe_replayed and table.exists():
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            table.append_missing(rows, key, among=F.col(key[0]).between(low, high))
+        """Append ``rows``, except those whose ``key`` an interrupted attempt has stored already."""
+        if self.replayed:
+            table.append_missing(rows, key, among=within_range_of(rows, key[0]))
         else:
             table.append(rows)
 
     def append_totals(self, table: DatedTable, totals: DataFrame, key: Sequence[str]) -> None:
         """Append this batch's part of some totals, labelled with its ``batch`` number."""
         labelled = totals.withColumn("batch", F.lit(self.number).cast("bigint"))
-        if self.maybe_replayed:
-            table.append_missing(labelled, key, among=F.col("batch") == self.number)
-        else:
-            table.append(labelled)
+        self.append_once(table, labelled, ["batch", *key])
+
+
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter by which Parquet skips the files that cannot hold any of ``rows``."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(low, high)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
@@ -64,15 +63,20 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that passes every micro-batch to ``handle``."""
-    first = True
+    spark, attempts = stream.sparkSession, f"{checkpoint}/attempts"
     # Spark turns adaptive execution off in a stateful stream's own session. A union that starts
     # from this DataFrame is planned in the caller's session instead, and so can split hot keys.
-    in_callers_session = no_rows(stream.sparkSession, stream.schema)
+    in_callers_session = no_rows(spark, stream.schema)
+    mark = None
 
     def run(rows: DataFrame, number: int) -> None:
-        nonlocal first
-        handle(Batch(in_callers_session.union(rows), number, maybe_replayed=first))
-        first = False
+        """Each attempt leaves a mark until the next batch begins, by when Spark has committed it."""
+        nonlocal mark
+        replayed = any(name.startswith(f"batch-{number}-") for name in children(spark, attempts))
+        if mark:
+            mark.remove()
+        mark = OwnFolder(spark, attempts, f"batch-{number}")
+        handle(Batch(in_callers_session.union(rows), number, replayed))
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
 

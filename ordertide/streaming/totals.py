@@ -141,7 +141,7 @@ def start_rollup_repair(
         with cached(daily_rollup(enrich(batch.rows, profiles)).withColumns(stamps)) as added:
             stored = table.read(table.dates_in(added))
             # A batch replaces all of its dates or none, so one trace of it means that it is in.
-            if batch.maybe_replayed and not stored.where(F.col("batch") == batch.number).isEmpty():
+            if batch.replayed and not stored.where(F.col("batch") == batch.number).isEmpty():
                 return
             table.replace_dates(
                 stored.unionByName(added)

@@ -40,10 +40,10 @@ def start_deduplication(
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as orders:
-            known = orders if batch.maybe_replayed else orders.where("copies > 1")
+            known = orders if batch.replayed else orders.where("copies > 1")
             dates = table.dates_in(known.select(F.explode("dates").alias("date")))
-            stored = table.matching(known.select("order_id"), dates)
-            table.swap(stored, orders.select("order_id", "best.*"))
+            with table.matching(known.select("order_id"), dates) as stored:
+                table.swap(stored, orders.select("order_id", "best.*"))
 
     return for_each_batch(changed_orders, store, checkpoint, interval, "update")
 
@@ -64,10 +64,12 @@ def start_order_merge(
     table = unique_order_table(messages.sparkSession, output)
 
     def merge(batch: Batch) -> None:
-        with cached(batch.rows) as arrived:
-            stored = table.matching(arrived.select("order_id"))
-            # Inside a struct, history's null id sorts first instead of being passed over.
-            newest = last_per_key(stored.union(arrived), "order_id", F.struct("message_id"))
-            table.swap(stored, newest)
+        newest = last_per_key(batch.rows, "order_id", "message_id")
+        with cached(newest) as arrived, table.matching(arrived.select("order_id")) as stored:
+            rivals = stored.select("order_id", F.col("message_id").alias("rival"))
+            winners = arrived.join(rivals, "order_id", "left").where(
+                "rival is null or rival < message_id"
+            )
+            table.swap(stored.join(winners, "order_id", "left_semi"), winners)
 
     return for_each_batch(valid_orders(messages).select(table.columns), merge, checkpoint, interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
-from ordertide.functions.clock import ReportWindows, dates_from
+from ordertide.functions.clock import ReportWindows
 from ordertide.operators.decoding import decode_orders, is_valid_order
 from ordertide.operators.enrichment import MALFORMED, match_orders, per_industry, unmatched
 from ordertide.operators.movers import top_movers
@@ -70,7 +70,8 @@ class Warehouse:
             with cached(batch.rows) as rows:
                 send_to_quarantine(batch, rows.where(F.col("reason").isNotNull()), self.quarantine)
                 versions = rows.where(F.col("reason").isNull()).select(*_VERSION)
-                self._absorb(first_per_key(versions, "order_id", "message_id"), profiles)
+                with cached(first_per_key(versions, "order_id", "message_id")) as first_versions:
+                    self._absorb(first_versions, profiles)
 
         invalid = ~is_valid_order()
         decoded = decode_orders(messages).drop("order_lines")
@@ -80,8 +81,7 @@ class Warehouse:
         return for_each_batch(judged, absorb, self._checkpoint, interval)
 
     def store_report(self, windows: ReportWindows, count: int = 3) -> DataFrame:
-        stored = self.orders.read(dates_from(windows.start.date(), windows.as_of.date()))
-        self.report.replace(top_movers(stored, windows, count))
+        self.report.replace(top_movers(self.orders.read(windows.dates), windows, count))
         return self.report.read()
 
     def _absorb(self, versions: DataFrame, profiles: DataFrame) -> None:
@@ -91,15 +91,20 @@ class Warehouse:
         an interrupted call brings both tables to the same end.
         """
         ids = versions.select("order_id")
-        in_orders, in_unmatched = self.orders.matching(ids), self.unmatched.matching(ids)
-        # Inside a struct, history's null id sorts before every message.
-        precedence = F.struct("message_id")
-        rivals = [rows.select("order_id", precedence.alias("rival")) for rows in (in_orders, in_unmatched)]
-        best = rivals[0].union(rivals[1]).groupBy("order_id").agg(F.min("rival").alias("rival"))
-        winners = versions.join(best, "order_id", "left").where(
-            F.col("rival").isNull() | (precedence <= F.col("rival"))
-        )
-        with cached(match_orders(winners, profiles)) as matched:
-            set_aside = unmatched(matched).withColumn("month", F.trunc("date", "month"))
-            self.orders.swap(in_orders.join(matched, "order_id", "left_semi"), per_industry(matched))
-            self.unmatched.swap(in_unmatched.join(matched, "order_id", "left_semi"), set_aside)
+        with self.orders.matching(ids) as enriched, self.unmatched.matching(ids) as set_aside:
+            stored = enriched.unionByName(set_aside, allowMissingColumns=True)
+            with cached(match_orders(_unbeaten(versions, stored), profiles)) as winners:
+                leftovers = unmatched(winners).withColumn("month", F.trunc("date", "month"))
+                for table, old, new in (
+                    (self.orders, enriched, per_industry(winners)),
+                    (self.unmatched, set_aside, leftovers),
+                ):
+                    table.swap(old.join(winners, "order_id", "left_semi"), new)
+
+
+def _unbeaten(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that no stored one precedes. In a struct, history's null id sorts first."""
+    precedence = F.struct("message_id")
+    rivals = stored.select(F.col("order_id").alias("rival_id"), precedence.alias("rival"))
+    beaten = (F.col("order_id") == F.col("rival_id")) & (F.col("rival") < precedence)
+    return versions.join(rivals, beaten, "left_anti")

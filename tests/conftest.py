@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -35,3 +35,17 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return odd_rows.write_tables(tmp_path_factory.mktemp("odd"), odd_rows.tables())
+
+
+@pytest.fixture
+def settings(spark):
+    """Change SQL settings for the length of one test."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(previous)

@@ -2,7 +2,8 @@
 
 import json
 import math
-from datetime import UTC, datetime
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,24 @@ def payload(order_id="o1", customer_id="c1", amount=10.0, timestamp="2024-05-30T
     return json.dumps({**order, "timestamp": timestamp, **more}).encode()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the final one once the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder) -> set[str]:
+    """The Parquet files of a dated table, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
+
+
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
+def crash(*_):
+    raise Crash("made-up failure")
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each table."""
     connection = duckdb.connect()
@@ -44,7 +63,7 @@ def records(result) -> list[dict]:
     """The rows of a Spark or DuckDB result as dictionaries, with all times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result.to_arrow_table()
     return [
-        {name: utc(v).astimezone(UTC) if isinstance(v, datetime) else v for name, v in row.items()}
+        {name: utc(v) if isinstance(v, datetime) else v for name, v in row.items()}
         for row in table.to_pylist()
     ]
 

@@ -2,23 +2,7 @@
 
 import pytest
 
-from ordertide.plans.catalog import named_queries, sql_of
-from tests import brute_force
-from tests.support import assert_same_rows, database, records
-
-QUERIES = named_queries()
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    result, statement = QUERIES[name](spark, data_dir), sql_of(QUERIES[name])
-    with database(data_dir) as db:
-        if statement:
-            assert_same_rows(result, db.sql(statement))
-        else:
-            getattr(brute_force, name)(records(result), db)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "Python"))
-    assert not spark.streams.active
+from tests.checking import QUERIES, check
 
 
 @pytest.mark.parametrize("name", QUERIES)
