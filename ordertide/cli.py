@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.functions.clock import ReportWindows, now, utc
 from ordertide.jobs import loading, maintenance, publishing, reporting
-from ordertide.operators.customers import customer_profiles
 from ordertide.plans.catalog import named_queries
 from ordertide.session import build_session
 from ordertide.sources.database import Database, Target
-from ordertide.sources.files import read_customers, read_history, read_lines
+from ordertide.sources.files import read_history, read_lines
 from ordertide.sources.messages import Channel, open_channel
-from ordertide.sources.scratch import materialize
-from ordertide.streaming.enrichment import start_enrichment
+from ordertide.streaming.enrichment import CustomerFile, start_enrichment
 from ordertide.streaming.live_report import start_live_report
 from ordertide.streaming.runner import DEFAULT_INTERVAL, Interval
 from ordertide.streaming.warehouse import Warehouse
@@ -70,7 +68,7 @@ OPTIONS = {
     "last-date": dict(type=date.fromisoformat, help="last date with orders"),
     "max-per-day": dict(type=int, default=None, help="most orders on one date"),
     "name": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
-    "orders": dict(help="the order table: a folder with a slash in its path, or a table name"),
+    "orders": dict(help="the order table: a folder or, for reports, a table name"),
     "output": dict(help="folder to write to"),
     "products": dict(help="product CSV file, or a folder of them"),
     "save-to": dict(default=None, help="new folder for the whole result, as Parquet"),
@@ -150,7 +148,7 @@ def live(spark: SparkSession, args: Arguments) -> None:
     """Keep the top movers up to date from the feed, against the newest baseline."""
     start_live_report(
         _channel(args).stream(spark, args.start),
-        _profiles(spark, args),
+        CustomerFile(spark, args.customers).profiles,
         args.baselines,
         args.target,
         args.checkpoint,
@@ -251,8 +249,7 @@ def _channel(args: Arguments) -> Channel:
 
 
 def _profiles(spark: SparkSession, args: Arguments) -> DataFrame:
-    """The customers as they are now, so that replacing the file cannot disturb a running job."""
-    return materialize(customer_profiles(read_customers(spark, args.customers)))
+    return CustomerFile(spark, args.customers).profiles()
 
 
 def _windows(args: Arguments) -> ReportWindows:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def vector_of(length: int, element: Callable[[int], str]) -> Column:
-    """A vector with one SQL expression per place. Unlike a lambda over arrays, Spark compiles it."""
+    """A vector of one SQL expression per place. Unlike a lambda over arrays, it is compiled."""
     return F.expr(f"array({', '.join(map(element, range(length)))})")
 
 

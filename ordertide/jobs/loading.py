@@ -99,7 +99,7 @@ def backfill(
     ``<set_aside>/lines``, and orders without an industry to ``<set_aside>/orders``.
     """
     table = order_table(spark, target)
-    leftovers = SnapshotTable(spark, f"{set_aside}/orders", f"{schemas.ORDER_HEADER}, reason string")
+    leftovers = SnapshotTable(spark, f"{set_aside}/orders", schemas.REJECTED_ORDER)
     profiles = customer_profiles(read_customers(spark, customer_file))
     with cached(_json_records(read_lines(spark, history_folder)).drop("order_lines")) as records:
         accepted = _set_rejects_aside(records, f"{set_aside}/lines")

@@ -8,7 +8,7 @@ from ordertide.functions.draws import draw_below
 from ordertide.schemas import ENRICHED_COLUMNS, HEADER_COLUMNS
 from ordertide.sources import folders
 from ordertide.sources.scratch import materialize
-from ordertide.sources.tables import Dates, SnapshotTable, order_table
+from ordertide.sources.tables import Dates, SnapshotTable, existing_order_table
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
@@ -19,7 +19,7 @@ def register_orders(spark: SparkSession, name: str, folder: str) -> DataFrame:
     Call it again after new dates were written. Dropping the table leaves the files alone.
     """
     folders.make_folder(spark, folder)
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = folders.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.ENRICHED_ORDER}) "
         f"USING parquet PARTITIONED BY (date) LOCATION '{location}'",
@@ -51,7 +51,7 @@ def compact_orders(
 
     Rows without an order id all stay, since equal ones may be different orders.
     """
-    table = order_table(spark, folder)
+    table = existing_order_table(spark, folder)
     table.recover()
     if not table.dates(dates):
         return
@@ -84,15 +84,17 @@ def restate_orders(profiles: DataFrame, folder: str, change_log: str) -> DataFra
     they are applied, and only the dates that they touch are rewritten.
     """
     spark = profiles.sparkSession
-    table = order_table(spark, folder)
+    table = existing_order_table(spark, folder)
     table.recover()
     log = SnapshotTable(spark, change_log, f"{table.schema.toDDL()}, action string")
-    current = materialize(profiles.where(F.size("industries") > 0).select("customer_id", "industries"))
+    placed = profiles.where(F.size("industries") > 0)
+    current = materialize(placed.select("customer_id", "industries"))
     log.replace(_industry_changes(table.read(), current))
     changes = log.read()
 
     still_right = F.col("industries").isNull() | F.array_contains("industries", F.col("industry"))
-    kept = table.read(table.dates_in(changes)).join(current, "customer_id", "left").where(still_right)
+    touched = table.read(table.dates_in(changes))
+    kept = touched.join(current, "customer_id", "left").where(still_right)
     inserted = changes.where("action = 'insert'")
     table.replace_dates(kept.select(table.columns).union(inserted.select(table.columns)))
     return changes.select(*HEADER_COLUMNS, "industry", "action")

@@ -11,21 +11,21 @@ from ordertide.operators import movers
 from ordertide.operators.estimates import customer_sketches
 from ordertide.operators.ranking import top_per_group
 from ordertide.operators.rollups import daily_rollup, history_from_rollup
+from ordertide.sources import folders
 from ordertide.sources.database import Target, dated_target
-from ordertide.sources.tables import Dates, order_table
+from ordertide.sources.tables import Dates, existing_order_table
 
 ROLLUP = "date date, industry string, order_count bigint, amount_total double"
-BASELINE = "as_of_date date, industry string, as_of timestamp, order_count bigint, amount_avg double"
+BASELINE = (
+    "as_of_date date, industry string, as_of timestamp, order_count bigint, amount_avg double"
+)
 DAILY_REPORT = f"report_date date, rank int, {schemas.MOVER}"
 
 
 def read_orders(spark: SparkSession, orders: str, dates: Dates | None = None) -> DataFrame:
-    """Enriched orders from a folder or, if ``orders`` has no slash, from a registered table."""
-    if "/" in orders:
-        table = order_table(spark, orders)
-        if not table.exists():
-            raise FileNotFoundError(f"There is no order table at {orders}")
-        return table.read(dates)
+    """Enriched orders from the folder, or else the registered table, of that name."""
+    if "/" in orders or folders.exists(spark, orders):
+        return existing_order_table(spark, orders).read(dates)
     rows = spark.table(orders)
     return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
 
@@ -69,7 +69,9 @@ def store_customer_sketches(enriched: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def store_baseline(enriched: DataFrame, as_of: datetime, target: Target, days: int = 30) -> DataFrame:
+def store_baseline(
+    enriched: DataFrame, as_of: datetime, target: Target, days: int = 30
+) -> DataFrame:
     """Store each industry's historical mean in place of any from the same day. Returns them all."""
     windows = ReportWindows(as_of, days)
     today = windows.as_of.date()
@@ -97,7 +99,8 @@ def store_daily_report(
     changes = movers.against_baseline(recent, _baselines(spark, baselines).read([today]))
     leaders = movers.biggest(changes, count).withColumn("report_date", F.lit(today))
     table = dated_target(spark, target, DAILY_REPORT, "report_date")
-    table.replace_dates(top_per_group(leaders, "report_date", movers.by_difference(), count), [today])
+    ranked = top_per_group(leaders, "report_date", movers.by_difference(), count)
+    table.replace_dates(ranked, [today])
     return table.read()
 
 

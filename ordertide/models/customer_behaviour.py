@@ -1,5 +1,6 @@
 """How customers order: segments of similar ones, and who is about to stop."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, seconds_between, utc
-from ordertide.operators.joins import spread
 from ordertide.operators.movers import deviation_of
 from ordertide.operators.orders import distinct_orders, paid_orders
 from ordertide.sources.scratch import cached, materialize
@@ -18,6 +18,7 @@ from ordertide.sources.scratch import cached, materialize
 _DIGITS = 6
 # Order counts are taken over these multiples of the lapse horizon.
 _LOOKBACKS = (1, 2, 4)
+_CUSTOMERS_PER_TASK = 100_000
 
 
 def segment_customers(
@@ -38,10 +39,11 @@ def segment_customers(
             idle_days.alias("idle_days"),
         )
     )
+    tasks = math.ceil(customers.count() / _CUSTOMERS_PER_TASK)
+    if not tasks:
+        return customers.withColumn("segment", F.lit(0))
     axes = [F.log("order_count"), F.round(F.log("amount_avg"), 12), F.col("idle_days")]
     scales = customers.agg(*(F.array(F.avg(axis), deviation_of(axis)) for axis in axes)).first()
-    if scales[0][0] is None:
-        return customers.withColumn("segment", F.lit(0))
     point = F.array(
         *(
             F.round((axis - mean) / deviation, _DIGITS) if deviation else F.lit(0.0)
@@ -49,8 +51,8 @@ def segment_customers(
         )
     )
 
-    # The random starts depend on where each row lies, so that is fixed by the id.
-    laid_out = spread(customers, "customer_id").sortWithinPartitions("customer_id")
+    # The random starts depend on where each row lies, so the data alone decides that.
+    laid_out = customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     with cached(laid_out.select(array_to_vector(point).alias("features"))) as points:
         fits = [
             KMeans(k=segments, seed=seed + start, maxIter=60, tol=5e-3).fit(points)
@@ -97,7 +99,7 @@ def lapse_risk(history: DataFrame, cut: datetime, horizon: timedelta = 14 * DAY)
         terms = (F.col("features")[i] * weight for i, weight in enumerate(weights))
         risk = 1 / (1 + F.exp(-sum(terms, start=round(fit.intercept, _DIGITS))))
     else:
-        # With nothing to learn from: the chance that a Poisson process at the latest rate is silent.
+        # Nothing to learn from: take the chance that a Poisson process at the last rate is silent.
         risk = F.exp(-F.expm1(F.col("features")[0]))
     return current.select("customer_id", "order_count", "lapsed", risk.alias("risk"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import DAY, WEEK, utc, utc_date
 from ordertide.functions.numbers import denoised, ratio, total_where
 from ordertide.operators.enrichment import per_industry
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import lookup, sized_lookup
 from ordertide.operators.orders import paid_orders
 from ordertide.sources.scratch import materialize
 
@@ -32,7 +32,8 @@ def forecast_turnover(
     all industries together. ``actual`` and the ``flat_baseline`` are given for comparison.
     """
     learning_start = first_date - learning_weeks * WEEK
-    start, end = min(learning_start, first_date - flat_days * DAY), first_date + 6 * DAY
+    flat_start = first_date - flat_days * DAY
+    start, end = min(learning_start, flat_start), first_date + 6 * DAY
     calendar = industries.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
     day = F.col("date")
     days = calendar.join(rollup.where(day.between(start, end)), ["industry", "date"], "left")
@@ -46,9 +47,7 @@ def forecast_turnover(
         .agg(
             F.max("date").alias("date"),
             total_where(day >= first_date, turnover).alias("actual"),
-            total_where(day.between(first_date - flat_days * DAY, first_date - DAY), turnover).alias(
-                "flat"
-            ),
+            total_where(day.between(flat_start, first_date - DAY), turnover).alias("flat"),
             F.greatest(F.median(F.when(learn, turnover)), F.lit(0.0)).alias("typical"),
         )
     )
@@ -96,12 +95,15 @@ def expected_amounts(history: DataFrame, profiles: DataFrame, learn_until: datet
     means = customers.select("customer_id", "mean")
     bridge = per_industry(profiles.select("customer_id", "industries"))
     lift = F.sum(F.col("mean") - overall) / (F.count("*") + _CUSTOMERS_PER_INDUSTRY_EFFECT)
-    lifts = bridge.join(means, "customer_id").groupBy("industry").agg(lift.alias("lift"))
-    priors = lookup(bridge, lifts, "industry").groupBy("customer_id").agg(F.avg("lift").alias("lift"))
+    members = per_industry(profiles.join(means, "customer_id"))
+    lifts = members.groupBy("industry").agg(lift.alias("lift"))
+    lifted = sized_lookup(bridge, lifts, ["industry"], "customer_id")
+    priors = lifted.groupBy("customer_id").agg(F.avg("lift").alias("lift"))
     level = (_or_zero("logs") + prior_orders * (overall + _or_zero("lift"))) / (
         _or_zero("orders") + prior_orders
     )
-    levels = customers.join(priors, "customer_id", "full").select("customer_id", level.alias("level"))
+    known = customers.join(priors, "customer_id", "full")
+    levels = known.select("customer_id", level.alias("level"))
 
     residual = F.sum(F.col("logs") - F.col("orders") * F.col("mean"))
     effects = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.draws import draw_below
 from ordertide.functions.vectors import dot, shares, vector_mean, vector_sum
-from ordertide.operators.joins import lookup, spread
+from ordertide.operators.joins import lookup, sized_lookup, spread
 from ordertide.operators.ranking import top_per_group, with_running_totals
 from ordertide.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def _shortlist(customers: DataFrame, appeal: DataFrame, count: int) -> DataFrame
     per_taste = appeal.select(
         "product_id", F.lit(1).alias("products"), F.posexplode("appeal").alias("taste", "share")
     )
-    charts = with_running_totals(per_taste, "taste", _best_first("share"), ["products"]).select(
+    charts = with_running_totals(per_taste, ["taste"], _best_first("share"), ["products"]).select(
         "taste", (F.col("products_before") + 1).alias("place"), "product_id"
     )
     weighted_tastes = F.transform("mix", lambda weight, taste: F.struct(-weight, taste.alias("id")))
@@ -80,7 +80,7 @@ def _shortlist(customers: DataFrame, appeal: DataFrame, count: int) -> DataFrame
         .select("customer_id", "owned", F.explode(strongest).alias("taste"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
     )
-    listed = lookup(places, charts, ["taste", "place"])
+    listed = sized_lookup(places, charts, ["taste", "place"], "customer_id")
     return listed.select("customer_id", "product_id").distinct()
 
 

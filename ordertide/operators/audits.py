@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import HOUR, MINUTE, micros, seconds_between, slot_of
-from ordertide.functions.numbers import is_finite, same_money
+from ordertide.functions.numbers import is_finite, ratio, same_money
 from ordertide.operators.joins import lookup
 from ordertide.operators.orders import basket, distinct_orders, lines_total, paid_orders
-from ordertide.operators.ranking import with_previous
-from ordertide.operators.rollups import merged_totals, order_totals
+from ordertide.operators.ranking import with_previous, with_running_totals
+from ordertide.operators.rollups import order_totals
 
 
 def audit_amounts(history: DataFrame) -> DataFrame:
@@ -85,50 +85,38 @@ def suspected_doubles(history: DataFrame, within: timedelta = 10 * MINUTE) -> Da
 
 
 def unusual_orders(
-    history: DataFrame, past_hours: int = 720, factor: float = 5.0, min_past: int = 5
+    history: DataFrame, past: timedelta = 720 * HOUR, factor: float = 5.0, min_past: int = 5
 ) -> DataFrame:
-    """Orders above ``factor`` times the mean of the customer's own in the ``past_hours`` before.
+    """Orders above ``factor`` times the mean of the customer's own in the ``past`` before them.
 
-    A sliding window per customer would put the largest customer into one task. Instead an order's
-    past is summed in three parts: the earlier orders of its own hour, the whole hours before that,
-    and those orders of the hour ``past_hours`` ago that are not too old yet.
+    A sliding window per customer would put the largest customer into one task. Instead time is cut
+    into blocks as long as ``past``. An order's past is then the start of its own block and the end
+    of the block before, and both are running totals, which can be computed in slices.
     """
     orders = paid_orders(history)
+    own, carried = F.col("age") == 0, F.col("age") == 1
+    weights = {
+        f"{name}_{figure}": F.when(applies, F.col(figure))
+        for name, applies in (("own", own), ("carried", carried))
+        for figure in ("order_count", "amount_total")
+    }
     instants = (
         orders.groupBy("customer_id", "timestamp")
         .agg(*order_totals(), F.max("amount").alias("largest"))
-        .withColumn("hour", slot_of("timestamp", HOUR))
-        .withColumn("into_hour", F.pmod(F.unix_micros("timestamp"), micros(HOUR)))
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn("block", slot_of("timestamp", past) + F.col("age"))
+        .withColumn("into_block", F.pmod(F.unix_micros("timestamp"), micros(past)))
+        .withColumns(weights)
+        .drop("order_count", "amount_total")
     )
-    figures = ("order_count", "amount_total")
-
-    between = Window.partitionBy("customer_id").orderBy("hour").rangeBetween(1 - past_hours, -1)
-    whole_hours = (
-        instants.groupBy("customer_id", "hour")
-        .agg(*merged_totals())
-        .select("customer_id", "hour", *(F.sum(f).over(between).alias(f"whole_{f}") for f in figures))
+    past_count, past_total = (
+        F.col(f"own_{figure}_before") + F.col(f"carried_{figure}_after")
+        for figure in ("order_count", "amount_total")
     )
-
-    hour = Window.partitionBy("customer_id", "hour")
-    earlier = hour.orderBy("into_hour").rangeBetween(Window.unboundedPreceding, -1)
-    not_earlier = hour.orderBy(F.desc("into_hour"))
-
-    def past(figure: str) -> Column:
-        parts = (
-            F.sum(F.when(~F.col("expiring"), F.col(figure))).over(earlier),
-            F.col(f"whole_{figure}"),
-            F.sum(F.when(F.col("expiring"), F.col(figure))).over(not_earlier),
-        )
-        return sum(F.coalesce(part, F.lit(0)) for part in parts)
-
     flagged = (
-        instants.withColumn("expiring", F.explode(F.lit([False, True])))
-        .withColumn("hour", F.col("hour") + F.col("expiring").cast("int") * past_hours)
-        .join(whole_hours, ["customer_id", "hour"])
-        .withColumns({"past_count": past("order_count"), "past_total": past("amount_total")})
-        .where(~F.col("expiring") & (F.col("past_count") >= max(min_past, 1)))
-        .withColumn("past_avg", F.try_divide("past_total", "past_count"))
-        .where(F.col("largest") > factor * F.col("past_avg"))
+        with_running_totals(instants, ["customer_id", "block"], ["into_block", "age"], [*weights])
+        .withColumns({"past_count": past_count, "past_avg": ratio(past_total, past_count)})
+        .where(own & (past_count >= min_past) & (F.col("largest") > factor * F.col("past_avg")))
         .select("customer_id", "timestamp", "past_count", "past_avg")
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.decoding import decode_orders, is_valid_order
-from ordertide.operators.joins import lookup, lookup_stream
+from ordertide.operators.joins import lookup, sized_lookup
 from ordertide.schemas import HEADER_COLUMNS
 
 MATCHED = "matched"
@@ -60,5 +60,7 @@ def unmatched(matched: DataFrame) -> DataFrame:
 
 def enrich(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per order and industry of its customer. Orders without any give no row."""
-    join = lookup_stream if orders.isStreaming else lookup
-    return per_industry(join(orders, profiles.select("customer_id", "industries"), "customer_id"))
+    industries = profiles.select("customer_id", "industries")
+    if orders.isStreaming:
+        return per_industry(sized_lookup(orders, industries, ["customer_id"], "message_id"))
+    return per_industry(lookup(orders, industries, "customer_id"))

@@ -116,7 +116,8 @@ def merge_frequent_customers(summary: DataFrame, orders: DataFrame, counters: in
         .withColumn("cut", F.when(F.col("full"), F.array_min("leaders.orders")).otherwise(0))
     )
     lowered = F.transform("leaders", lambda c: c.withField("orders", c.orders - F.col("cut")))
-    total = summary.select("total_orders").union(orders.agg(F.count("*"))).agg(F.sum("total_orders"))
+    subtotals = summary.select("total_orders").union(orders.agg(F.count("*")))
+    total = subtotals.agg(F.sum("total_orders"))
     return leaders.select(
         total.scalar().alias("total_orders"),
         F.filter(lowered, lambda counter: counter.orders > 0).alias("counters"),
@@ -134,7 +135,9 @@ def frequent_customers(summary: DataFrame, min_share: float) -> DataFrame:
 
 def _per_period(enriched: DataFrame, windows: ReportWindows) -> DataFrame:
     """Each counted row once for each ``period`` that it falls into."""
-    periods = F.array(F.when(windows.in_history(), "history"), F.when(windows.in_recent(), "recent"))
+    periods = F.array(
+        F.when(windows.in_history(), "history"), F.when(windows.in_recent(), "recent")
+    )
     return (
         counted(enriched)
         .where(windows.in_either())

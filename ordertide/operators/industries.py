@@ -66,7 +66,7 @@ def customer_concentration(
     share = F.col("turnover") / F.col("turnover_overall")
     needed = F.col("turnover_before") / F.col("turnover_overall") < percent / 100 - _ROUNDING_SLACK
     return (
-        with_running_totals(per_customer, "industry", largest_first, ["turnover"])
+        with_running_totals(per_customer, ["industry"], largest_first, ["turnover"])
         .groupBy("industry")
         .agg(
             F.count("*").alias("customer_count"),

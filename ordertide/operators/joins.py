@@ -9,7 +9,8 @@ from ordertide.functions.draws import draw_below
 from ordertide.sources.folders import size_in_bytes
 from ordertide.sources.scratch import materialize, scratch_folder
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 10 * 2**20
+SALTS = 16
 TILE_ROWS = 1024
 
 
@@ -25,26 +26,29 @@ def lookup(
     return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def lookup_stream(
-    stream: DataFrame,
+def sized_lookup(
+    facts: DataFrame,
     dimension: DataFrame,
-    on: str,
+    on: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
-    salts: int = 16,
 ) -> DataFrame:
-    """Inner-join a stream of messages to a dimension as it is at this moment.
+    """Join facts to a dimension as it is at this moment, choosing the method by its measured size.
 
-    Spark does not adapt the plans of stateful streams, so the choice is made here: the dimension is
-    broadcast if its stored size is at most ``broadcast_bytes``, and otherwise each key's messages
-    are spread over ``salts`` tasks.
+    A stored copy of at most ``broadcast_bytes`` is broadcast. Beyond that, each key's facts are
+    spread over several tasks by their ``salt_by`` column.
+
+    This is for where Spark's own choice fails: it does not adapt the plan of a stateful stream, it
+    underestimates exploded facts, and it splits no key that the next step groups by.
     """
     folder = scratch_folder(dimension.sparkSession, "dimension")
     stored = materialize(dimension, folder)
     if size_in_bytes(dimension.sparkSession, folder.path) <= broadcast_bytes:
-        return stream.join(F.broadcast(stored), on)
-    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = stream.withColumn("salt", draw_below(salts, 0, "salt", "message_id"))
-    return salted.join(copies.hint("merge"), [on, "salt"]).drop("salt")
+        return facts.join(F.broadcast(stored), list(on), how)
+    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = facts.withColumn("salt", draw_below(SALTS, 0, "salt", salt_by))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def tiled_join(

@@ -157,7 +157,8 @@ def customer_contributions(
     )
 
     history_avg, recent_avg = (
-        ratio(F.sum(f"{period}_total"), F.sum(f"{period}_count")) for period in ("history", "recent")
+        ratio(F.sum(f"{period}_total"), F.sum(f"{period}_count"))
+        for period in ("history", "recent")
     )
     changes = per_customer.groupBy("industry").agg(
         F.sum("history_count").alias("history_rows"),
@@ -166,7 +167,11 @@ def customer_contributions(
     )
     contribution = ratio("recent_total", "recent_rows") - ratio("history_total", "history_rows")
     shares = per_customer.join(F.broadcast(biggest(changes, industries)), "industry").select(
-        "industry", "customer_id", "history_count", "recent_count", contribution.alias("contribution")
+        "industry",
+        "customer_id",
+        "history_count",
+        "recent_count",
+        contribution.alias("contribution"),
     )
     order = [denoised(F.abs("contribution")).desc(), "customer_id"]
     return top_per_group(shares, "industry", order, customers).drop("rank")

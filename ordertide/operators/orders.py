@@ -88,12 +88,16 @@ def assemble_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) ->
     ``prices`` has one ``price`` per ``product_id``. Repeated rows count once, a header without
     lines gets an empty list, and lines without a header are left out.
     """
+    orders = distinct_orders(headers, "customer_id", "timestamp")
+    orders = orders.select("order_id", F.struct("*").alias("header"))
     priced = lookup(lines.distinct(), prices.select("product_id", "price"), "product_id", "left")
+    # Grouping by the header, not the join key, leaves Spark free to split a flood of stray lines.
     return (
-        distinct_orders(headers, "customer_id", "timestamp")
-        .join(priced, "order_id", "left")
-        .groupBy("order_id", "customer_id", "timestamp")
+        lookup(priced, orders, "order_id")
+        .unionByName(orders, allowMissingColumns=True)
+        .groupBy("header")
         .agg(nested_lines())
+        .select("header.*", "order_lines")
         .withColumn("amount", lines_total())
         .select(*ORDER_COLUMNS)
     )

@@ -9,7 +9,7 @@ from ordertide.functions.clock import MICROSECOND, ReportWindows, placed_between
 from ordertide.functions.numbers import denoised, finite_or_null, same_money, total_where
 from ordertide.operators.customers import merge_action
 from ordertide.operators.enrichment import enrich
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import sized_lookup
 from ordertide.operators.orders import distinct_orders, sellable_lines, sold_lines
 from ordertide.operators.ranking import top_per_group
 
@@ -47,22 +47,29 @@ def merge_products(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def price_deviation(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, sold or listed: what was paid, against what the list price would have been."""
-    sales = (
-        sold_lines(distinct_orders(history, "order_lines"))
-        .groupBy("product_id", "price")
-        .agg(F.count("*").alias("lines"), F.sum("volume").alias("volume"))
-    )
     listed = catalogue(products).select("product_id", F.col("price").alias("list_price"))
-    everything = lookup(sales, listed, "product_id", "left").unionByName(
-        listed, allowMissingColumns=True
+    lines = sold_lines(distinct_orders(history, "order_lines"))
+    sales = (
+        sized_lookup(lines, listed, ["product_id"], "order_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("turnover").alias("paid_total"),
+            F.count_if(~same_money("price", "list_price")).alias("off_list"),
+            F.sum("volume").alias("volume"),
+        )
     )
-    sold = F.col("lines").isNotNull()
-    off_list = total_where(~same_money("price", "list_price"), "lines")
-    return everything.groupBy("product_id", "list_price").agg(
-        total_where(sold, "lines").alias("line_count"),
-        total_where(sold, F.col("volume") * F.col("price")).alias("paid_total"),
-        F.when(F.col("list_price").isNotNull(), off_list).alias("off_list_lines"),
-        (total_where(sold, "volume") * F.col("list_price")).alias("list_total"),
+    return (
+        listed.join(sales, "product_id", "full")
+        .fillna(0, sales.columns[1:])
+        .select(
+            "product_id",
+            "list_price",
+            "line_count",
+            "paid_total",
+            F.when(F.col("list_price").isNotNull(), F.col("off_list")).alias("off_list_lines"),
+            (F.col("volume") * F.col("list_price")).alias("list_total"),
+        )
     )
 
 

@@ -28,47 +28,47 @@ def number_rows(rows: DataFrame, order: Ordering, name: str) -> tuple[DataFrame,
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(part).count().collect())
-    starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
+    parts = range(max(sizes, default=0) + 1)
+    starts = list(accumulate((sizes.get(number, 0) for number in parts), initial=0))
     start = F.lit(starts).cast("array<bigint>")[part]
     return ordered.withColumn(name, start + F.col(name) % 2**_PLACE_BITS), starts[-1]
 
 
 def with_running_totals(
-    rows: DataFrame, group: str, order: Ordering, weights: Sequence[str]
+    rows: DataFrame, group: Sequence[str], order: Ordering, weights: Sequence[str]
 ) -> DataFrame:
-    """Add, for each weight, its sum over the group's earlier rows and over the whole group.
+    """Add, for each weight, its sums over the earlier, the later and all rows of the group.
 
-    The new columns are ``<weight>_before`` and ``<weight>_overall``; ``order`` must be total within
-    a group. Groups are cut into slices of similar size, each summed on its own and then offset by
-    the totals of the slices before it.
+    The new columns are ``<weight>_before``, ``<weight>_after`` and ``<weight>_overall``; those that
+    go unused cost nothing. ``order`` must be total within a group. Groups are cut into slices of
+    similar size, each summed on its own and then offset by the totals of the other slices.
     """
-    sliced = _sliced(rows, [group, *order])
-
-    def sum_before(weight: str, partition: Sequence[str], ordering: Ordering) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-
-    totals = sliced.groupBy(group, "slice").agg(*(F.sum(w).alias(w) for w in weights))
-    offsets = totals.select(
-        group,
-        "slice",
-        *(sum_before(w, [group], ["slice"]).alias(f"{w}_before") for w in weights),
-        *(F.sum(w).over(Window.partitionBy(group)).alias(f"{w}_overall") for w in weights),
-    )
-    running = {
-        f"{w}_before": F.col(f"{w}_before") + sum_before(w, [group, "slice"], order) for w in weights
-    }
-    return sliced.join(offsets, [group, "slice"]).withColumns(running).drop("slice")
+    part = [*group, "slice"]
+    sliced = _sliced(rows, [*group, *order])
+    totals = sliced.groupBy(part).agg(*(F.sum(weight).alias(weight) for weight in weights))
+
+    def sum_up_to(weight: str, partition: Sequence[str], ordering: Column) -> Column:
+        window = Window.partitionBy(*partition).orderBy(ordering)
+        passed = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(weight).over(passed), F.lit(0))
+
+    offsets, running = {}, {}
+    for weight in weights:
+        offsets[f"{weight}_overall"] = F.sum(weight).over(Window.partitionBy(*group))
+        for name, direction in ((f"{weight}_before", F.asc), (f"{weight}_after", F.desc)):
+            offsets[name] = sum_up_to(weight, group, direction("slice"))
+            running[name] = F.col(name) + sum_up_to(weight, part, direction("position"))
+    per_slice = totals.withColumns(offsets).drop(*weights)
+    return sliced.join(per_slice.hint("merge"), part).withColumns(running).drop("slice", "position")
 
 
 def with_previous(rows: DataFrame) -> DataFrame:
-    """Each of the distinct ``rows`` but the first, with its ``previous`` in the order of the columns.
+    """Each of the distinct ``rows`` but the first, with its ``previous`` by all columns.
 
     Every slice of that order is sorted on its own, together with the last row of the slice before.
     """
     row = F.struct(*rows.columns)
-    sliced = _sliced(rows, rows.columns)
+    sliced = _sliced(rows, rows.columns).drop("position")
     ends = neighbours(sliced.groupBy("slice").agg(F.max(row).alias("last")))
     carried_over = ends.where("previous is not null").select("previous.last.*", "current.slice")
     previous = F.lag(row).over(Window.partitionBy("slice").orderBy(*rows.columns))
@@ -90,5 +90,9 @@ def neighbours(few_rows: DataFrame) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, order: Ordering) -> DataFrame:
-    """Number similar-sized ranges of the order as ``slice``, pinned since their ends are sampled."""
-    return pin(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    """Add ``slice``, numbering even ranges of the order, and a rising ``position``.
+
+    The result is pinned, because the ends of the ranges are sampled and might differ next time.
+    """
+    marks = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))

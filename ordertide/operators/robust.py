@@ -10,6 +10,8 @@ from ordertide.operators.movers import counted, deviation_of
 from ordertide.operators.ranking import with_running_totals
 from ordertide.sources.scratch import Iteration, materialize
 
+_MOST_INDUSTRIES_BROADCAST = 100_000
+
 
 def median_change(enriched: DataFrame, windows: ReportWindows) -> DataFrame:
     """The exact median amount of each period, for the industries with recent orders.
@@ -34,7 +36,7 @@ def median_change(enriched: DataFrame, windows: ReportWindows) -> DataFrame:
         return F.avg(F.when(middle, F.col("amount"))).alias(f"{period}_median")
 
     return (
-        with_running_totals(tallies, "industry", ["amount"], ["history", "recent"])
+        with_running_totals(tallies, ["industry"], ["amount"], ["history", "recent"])
         .groupBy("industry")
         .agg(median("history"), median("recent"))
         .where(F.col("recent_median").isNotNull())
@@ -75,7 +77,8 @@ def clipped_average(
     def is_outlier(amount: str) -> Column:
         return F.abs(F.col(amount) - F.col("clipped_avg")) > deviations * F.col("deviation")
 
-    unsettled = (F.col("least") < F.col("greatest")) & (is_outlier("least") | is_outlier("greatest"))
+    varied = F.col("least") < F.col("greatest")
+    unsettled = varied & (is_outlier("least") | is_outlier("greatest"))
     kept = F.col("amount").between(F.col("least"), F.col("greatest")) & ~is_outlier("amount")
     offset = F.col("amount") - F.col("centre")
     shift = F.sum(F.col("count") * offset) / F.sum("count")
@@ -88,8 +91,9 @@ def clipped_average(
         F.min("amount").alias("least"),
         F.max("amount").alias("greatest"),
     ]
-    while not state.where(unsettled).isEmpty():
-        remaining = tallies.join(state.where(unsettled), "industry").where(kept)
+    while industries := state.where(unsettled).count():
+        method = "broadcast" if industries <= _MOST_INDUSTRIES_BROADCAST else "merge"
+        remaining = tallies.join(state.where(unsettled).hint(method), "industry").where(kept)
         clipped = remaining.groupBy(*next_pass).agg(*figures)
         state = iteration.advance(state.where(~unsettled).unionByName(clipped).hint("rebalance"))
     return state.select("industry", "start_count", "kept_count", "clipped_avg", "rounds")
@@ -129,7 +133,8 @@ def drift_alarms(
 
     def cusum(sign: int) -> Column:
         so_far = F.collect_list("z").over(industry.orderBy("date"))
-        return F.aggregate(so_far, F.lit(0.0), lambda s, z: F.greatest(F.lit(0.0), s + sign * z - slack))
+        zero = F.lit(0.0)
+        return F.aggregate(so_far, zero, lambda sum_, z: F.greatest(zero, sum_ + sign * z - slack))
 
     charted = scores.withColumns({"rise": cusum(1), "fall": cusum(-1)})
     return charted.withColumn("alarm", F.greatest("rise", "fall") > limit)

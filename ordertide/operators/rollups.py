@@ -49,7 +49,9 @@ def daily_rollup(enriched: DataFrame) -> DataFrame:
     return counted(enriched).groupBy("date", "industry").agg(*order_totals())
 
 
-def history_from_rollup(rollup: DataFrame, enriched: DataFrame, windows: ReportWindows) -> DataFrame:
+def history_from_rollup(
+    rollup: DataFrame, enriched: DataFrame, windows: ReportWindows
+) -> DataFrame:
     """Each industry's historical mean, reading from the orders only the date that is not over."""
     today = windows.as_of.date()
     finished = rollup.where(F.col("date").between(windows.history_start.date(), today - DAY))
@@ -130,10 +132,9 @@ def hourly_replay(
         earlier = f"sum(if(report is null, {figure}, 0)) over (partition by industry, day)"
         return F.col(figure) + F.expr(earlier)
 
+    history_avg = ratio(with_earlier_days("amount_total"), with_earlier_days("order_count"))
     reports = (
-        parts.withColumn(
-            "history_avg", ratio(with_earlier_days("amount_total"), with_earlier_days("order_count"))
-        )
+        parts.withColumn("history_avg", history_avg)
         .withColumn("difference", F.abs(F.col("recent_avg") - F.col("history_avg")))
         .withColumn("as_of", slot_start("report", HOUR))
         .where(F.col("as_of").between(first.as_of, utc(last)) & F.col("difference").isNotNull())

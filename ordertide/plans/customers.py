@@ -57,9 +57,9 @@ UNION ALL SELECT *, 'retired' FROM profiles ANTI JOIN newest USING (customer_id)
 def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a lookup table of every customer's latest version from the stream of deliveries."""
     run = Run(spark, data_dir)
-    output = run.path("customers")
+    output, checkpoint = run.path("customers"), run.checkpoint
     run.replay(
-        lambda _: start_current_customers(run.deliveries.stream(spark), output, run.checkpoint, None),
+        lambda _: start_current_customers(run.deliveries.stream(spark), output, checkpoint, None),
         messages=False,
         deliveries=True,
     )

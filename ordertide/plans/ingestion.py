@@ -48,7 +48,7 @@ WHERE coalesce(len(industries), 0) = 0
 
 
 def enrich_with_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich a running stream while customer files keep arriving, each order by the one in force."""
+    """Enrich a running stream as customer files keep arriving, each order by the one in force."""
     run = Run(spark, data_dir)
     query = enrichment.start_refreshed_enrichment(
         run.inbox.stream(spark),
@@ -208,6 +208,7 @@ GROUP BY ALL
 
 def _enrich_messages(spark: SparkSession, data_dir: str) -> Run:
     run = Run(spark, data_dir)
-    paths = run.csv_file("customer_list"), run.path("orders"), run.path("quarantine"), run.checkpoint
+    customer_file = run.csv_file("customer_list")
+    paths = customer_file, run.path("orders"), run.path("quarantine"), run.checkpoint
     run.replay(lambda _: enrichment.start_enrichment(spark, run.inbox, *paths, interval=None))
     return run

@@ -20,7 +20,7 @@ def live_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     run.replay(
         lambda feed: live_report.start_live_report(
             feed,
-            run.profiles(),
+            run.profiles,
             baselines,
             report,
             run.checkpoint,
@@ -43,7 +43,7 @@ USING (industry) ORDER BY round(difference, 9) DESC, industry LIMIT 3
 
 
 def stream_top_movers_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give notice whenever an hourly refresh moves an industry into, out of or within the top three.
+    """Give notice when an hourly refresh moves an industry into, out of or within the top three.
 
     The baseline is that of the 30 days before the feed began.
     """
@@ -134,7 +134,7 @@ GROUP BY ALL
 
 
 def stream_sliding_industry_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each industry's 24-hour mean amount, sliding by the hour and corrected by late orders."""
+    """Keep each industry's 24-hour mean amount, sliding hourly and corrected by late orders."""
     run = Run(spark, data_dir)
     output = run.path("windows")
     run.replay(
@@ -190,7 +190,8 @@ starts AS (
 )
 SELECT starts.customer_id, first_ts, max(timestamp) AS last_ts, count(*) AS order_count,
        sum(amount) AS amount_total
-FROM accepted ASOF JOIN starts ON accepted.customer_id = starts.customer_id AND timestamp >= first_ts
+FROM accepted
+ASOF JOIN starts ON accepted.customer_id = starts.customer_id AND timestamp >= first_ts
 GROUP BY ALL
 """
 

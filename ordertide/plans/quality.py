@@ -69,7 +69,7 @@ QUALIFY gap_seconds <= 600
 
 
 def unusual_orders_for_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag orders above five times their customer's 30-day mean, the usual cause of a false move."""
+    """Flag orders above five times their customer's 30-day mean, the usual cause of false moves."""
     return audits.unusual_orders(Run(spark, data_dir).table("order_history"))
 
 
@@ -129,7 +129,8 @@ def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_LATENESS_PROFILE_SQL = f"""
 WITH {sql.MESSAGES}
 SELECT date, CASE WHEN delay < 0 THEN 'early' WHEN delay < 60 THEN 'minute'
-                  WHEN delay < 3600 THEN 'hour' WHEN delay < 86400 THEN 'day' ELSE 'older' END AS band,
+                  WHEN delay < 3600 THEN 'hour' WHEN delay < 86400 THEN 'day'
+                  ELSE 'older' END AS band,
        count(*) AS message_count, max(delay) AS max_delay,
        count(*) FILTER (timestamp < date) AS past_date_count
 FROM (SELECT received_at::date AS date, timestamp,

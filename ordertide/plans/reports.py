@@ -68,7 +68,7 @@ FROM counted WHERE {sql.IN_HISTORY} GROUP BY industry
 
 
 def top_movers_by_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three industries whose turnover of the last 24 hours is furthest from an average day's."""
+    """The three industries whose turnover of the last 24 hours is furthest from a usual day's."""
     return movers.turnover_movers(Run(spark, data_dir).table("industry_orders"), REPORT)
 
 

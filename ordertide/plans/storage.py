@@ -33,7 +33,7 @@ FROM accepted QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)
 
 
 def register_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the external order table, let it find dates written later, and list what each holds."""
+    """Define the external order table, let it find dates written later, and describe each date."""
     run = Run(spark, data_dir)
     orders = from_history(run.table("industry_orders"))
     table = order_table(spark, run.path("orders"))

@@ -24,6 +24,7 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp"
 
 ORDER_HEADER = "order_id string, customer_id string, amount double, timestamp timestamp"
 HEADER_COLUMNS = ("order_id", "customer_id", "amount", "timestamp")
+REJECTED_ORDER = f"{ORDER_HEADER}, reason string"
 
 # One row per order and industry of its customer, each with the order's full amount.
 ENRICHED_ORDER = f"{ORDER_HEADER}, date date, industry string"

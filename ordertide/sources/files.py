@@ -65,8 +65,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write lines to a new folder such that ``read_lines`` finds them in the same order."""
-    lines.orderBy("line_id").select("line_text").write.text(path)
+    """Write JSON lines to a new folder such that ``read_lines`` finds them in the same order."""
+    # To JSON a tab means just what a line break does, and it keeps the line in one piece.
+    lines.orderBy("line_id").select(F.translate("line_text", "\r\n", "\t\t")).write.text(path)
 
 
 def write_history(orders: DataFrame, folder: str) -> None:

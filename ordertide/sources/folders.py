@@ -24,6 +24,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of a file, or of a folder's files; it changes whenever they do."""
+    system, location = _locate(spark, path)
+    return sorted(
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(location)
+    )
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -227,6 +227,13 @@ def order_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, f"{schemas.ENRICHED_ORDER}, message_id bigint")
 
 
+def existing_order_table(spark: SparkSession, path: str) -> DatedTable:
+    """The same for jobs that need it to be there, so that a mistyped path is not an empty table."""
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no order table at {path}")
+    return order_table(spark, path)
+
+
 def from_history(orders: DataFrame) -> DataFrame:
     """Mark orders as not having come in a message."""
     return orders.withColumn("message_id", F.lit(None).cast("bigint"))

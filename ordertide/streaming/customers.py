@@ -111,7 +111,8 @@ class WaitingRoom:
         profiles = customer_profiles(delivered, ["delivered_at"]).where(F.size("industries") > 0)
 
         # Of the delivery in force and those within reach after it, the first with industries tells.
-        chances = F.array_prepend(deliveries_after_arrival(needed, deadline), delivery_in_force(needed))
+        later = deliveries_after_arrival(needed, deadline)
+        chances = F.array_prepend(later, delivery_in_force(needed))
         tries = held.withColumn("delivered_at", F.explode(chances))
         found = F.when(F.col("industries").isNotNull(), F.struct("delivered_at", "industries"))
         earliest = (

@@ -16,8 +16,9 @@ from ordertide.operators.deliveries import delivery_in_force
 from ordertide.operators.enrichment import is_matched, match_messages, per_industry, unmatched
 from ordertide.sources.deliveries import DeliveryFolder, in_force_between
 from ordertide.sources.files import read_customers
+from ordertide.sources.folders import fingerprint
 from ordertide.sources.messages import Channel, StartingPosition, open_channel
-from ordertide.sources.scratch import cached
+from ordertide.sources.scratch import Iteration, cached
 from ordertide.sources.tables import DatedTable, order_table
 from ordertide.streaming.runner import (
     DEFAULT_INTERVAL,
@@ -31,6 +32,24 @@ from ordertide.streaming.runner import (
 DECODED_MESSAGE = f"message_id bigint, {schemas.ORDER}, date date"
 
 
+class CustomerFile:
+    """A customer CSV file, or a folder of them, that may be replaced while a stream runs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._copies = Iteration("customers")
+        self._fingerprint = self._profiles = None
+
+    def profiles(self) -> DataFrame:
+        """The current profiles. The text is parsed and grouped only when it has changed."""
+        current = fingerprint(self._spark, self._path)
+        if current != self._fingerprint:
+            customers = read_customers(self._spark, self._path)
+            self._profiles = self._copies.advance(customer_profiles(customers).drop("company_name"))
+            self._fingerprint = current
+        return self._profiles
+
+
 def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
     """Messages that gave no enriched row, partitioned by the date of their arrival."""
     schema = f"{schemas.MESSAGE}, reason string, {schemas.ORDER_HEADER}, received_date date"
@@ -55,13 +74,13 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Enrich the messages of a topic or folder from a customer CSV file.
 
-    The file is read anew for each batch, so replacing it takes effect without a restart.
+    Replacing the file takes effect with the next batch, without a restart.
     """
     orders, set_aside = order_table(spark, output), quarantine_table(spark, quarantine)
+    customers = CustomerFile(spark, customer_file)
 
     def enrich(batch: Batch) -> None:
-        profiles = customer_profiles(read_customers(spark, customer_file))
-        _store(batch, match_messages(batch.rows, profiles), orders, set_aside)
+        _store(batch, match_messages(batch.rows, customers.profiles()), orders, set_aside)
 
     messages = open_channel(source).stream(spark, starting_position)
     return for_each_batch(messages, enrich, checkpoint, interval)

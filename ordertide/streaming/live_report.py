@@ -35,7 +35,7 @@ _TOTALS = "industry string, order_count bigint, amount_total double"
 
 def start_live_report(
     messages: DataFrame,
-    profiles: DataFrame,
+    profiles: Callable[[], DataFrame],
     baselines: Target,
     report: Target,
     checkpoint: str,
@@ -48,6 +48,7 @@ def start_live_report(
 
     The report is as of the last full minute on the ``clock``. Each batch adds its totals per minute
     and industry to a side table, so a refresh reads a day of minutes rather than a day of orders.
+    ``profiles`` is asked for the current customers before each batch.
     """
     spark = messages.sparkSession
     schema = f"batch bigint, timestamp timestamp, {_TOTALS}, date date"
@@ -61,7 +62,7 @@ def start_live_report(
     def refresh(batch: Batch) -> None:
         windows = ReportWindows(clock().replace(second=0, microsecond=0), recent_hours=recent_hours)
         still_relevant = batch.rows.where(F.col("timestamp") >= windows.recent_start)
-        added = enrich(still_relevant, profiles).groupBy("date", gathered_at, "industry")
+        added = enrich(still_relevant, profiles()).groupBy("date", gathered_at, "industry")
         batch.append_totals(minutes, added.agg(*order_totals()), ["timestamp", "industry"])
 
         recent = (

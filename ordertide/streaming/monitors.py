@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.functions.clock import HOUR, MICROSECOND, MINUTE, placed_between, utc_date
 from ordertide.operators import spells
 from ordertide.operators.decoding import valid_orders
-from ordertide.operators.enrichment import match_messages, per_industry
+from ordertide.operators.enrichment import enrich, match_messages
 from ordertide.operators.estimates import frequent_customers, merge_frequent_customers
-from ordertide.operators.joins import lookup, lookup_stream
+from ordertide.operators.joins import sized_lookup
 from ordertide.operators.movers import counted
 from ordertide.sources.scratch import cached, materialize
 from ordertide.sources.tables import DatedTable, SnapshotTable
@@ -53,9 +53,9 @@ def start_large_order_alerts(
     interval: Interval = AT_ONCE,
 ) -> StreamingQuery:
     """Append an alert for each message and industry whose threshold the amount exceeds."""
-    limits = lookup(per_industry(profiles.select("customer_id", "industries")), thresholds, "industry")
+    orders = enrich(valid_orders(messages), profiles)
     alerts = (
-        lookup_stream(valid_orders(messages), limits, "customer_id")
+        sized_lookup(orders, thresholds, ["industry"], "message_id")
         .where(F.col("amount") > F.col("threshold"))
         .select("message_id", "industry", "order_id", "customer_id", "amount", "threshold")
     )
@@ -71,7 +71,8 @@ class SessionLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE):
-        schema = f"batch bigint, customer_id string, order_count bigint, amount_total double, {_SPAN}"
+        totals = "order_count bigint, amount_total double"
+        schema = f"batch bigint, customer_id string, {totals}, {_SPAN}"
         self._fragments = DatedTable(spark, f"{folder}/fragments", schema)
         self._checkpoint = f"{folder}/checkpoint"
         self._gap = gap

@@ -70,7 +70,7 @@ def for_each_batch(
     mark = None
 
     def run(rows: DataFrame, number: int) -> None:
-        """Each attempt leaves a mark until the next batch begins, by when Spark has committed it."""
+        """An attempt leaves a mark until the next batch begins, by when Spark has committed it."""
         nonlocal mark
         replayed = any(name.startswith(f"batch-{number}-") for name in children(spark, attempts))
         if mark:

@@ -68,7 +68,8 @@ def start_hourly_totals(
 
 
 def sliding_table(spark: SparkSession, path: str) -> DatedTable:
-    schema = "window_end timestamp, industry string, order_count bigint, amount_avg double, date date"
+    figures = "order_count bigint, amount_avg double"
+    schema = f"window_end timestamp, industry string, {figures}, date date"
     return DatedTable(spark, path, schema, summary=True)
 
 

@@ -51,7 +51,8 @@ def start_deduplication(
 def seed_order_merge(history: DataFrame, output: str) -> None:
     """Put the past orders that it lacks into the table that ``start_order_merge`` keeps."""
     orders = distinct_orders(history, *schemas.HEADER_COLUMNS[1:], "date")
-    unique_order_table(history.sparkSession, output).append_missing(from_history(orders), ["order_id"])
+    table = unique_order_table(history.sparkSession, output)
+    table.append_missing(from_history(orders), ["order_id"])
 
 
 def start_order_merge(

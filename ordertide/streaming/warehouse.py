@@ -36,7 +36,7 @@ class Warehouse:
             "month",
         )
         self.invalid_history = SnapshotTable(
-            spark, f"{folder}/invalid_history", f"{schemas.ORDER_HEADER}, reason string"
+            spark, f"{folder}/invalid_history", schemas.REJECTED_ORDER
         )
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self.report = SnapshotTable(spark, f"{folder}/report", schemas.MOVER)

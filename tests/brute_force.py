@@ -52,7 +52,7 @@ def product_ranges(db, condition: str = "true") -> dict[str, set]:
 
 
 def official_labels(db) -> dict[str, list]:
-    return grouped(ask(db, "SELECT customer_id, industry FROM bridge JOIN industries USING (industry)"))
+    return grouped(ask(db, "SELECT * FROM bridge SEMI JOIN industries USING (industry)"))
 
 
 def vocabulary(db) -> list[str]:
@@ -90,7 +90,8 @@ def approx_amount_quantiles(rows, db):
     found = grouped(((row["industry"], row["period"]), row) for row in rows)
     for period in ("history", "recent"):
         for industry, amounts in amounts_by_industry(db, period).items():
-            quantiles = sorted(as_tuples(found.pop((industry, period)), "percent", "amount", "row_count"))
+            group = found.pop((industry, period))
+            quantiles = sorted(as_tuples(group, "percent", "amount", "row_count"))
             assert [q[0] for q in quantiles] == [5, 25, 50, 75, 95, 99]
             assert [q[1] for q in quantiles] == sorted(q[1] for q in quantiles)
             for percent, amount, count in quantiles:
@@ -180,7 +181,8 @@ def industry_label_check(rows, db):
 
     names, expected = vocabulary(db), []
     for label, count in ask(db, "SELECT industry, count(*) FROM bridge GROUP BY industry"):
-        ranked = sorted((edits(label.translate(FOLD_CASE), n.translate(FOLD_CASE)), n) for n in names)
+        folded = label.translate(FOLD_CASE)
+        ranked = sorted((edits(folded, name.translate(FOLD_CASE)), name) for name in names)
         nearest = next((name for distance, name in ranked if distance <= 2), None)
         expected.append((label, count, label in names, label if label in names else nearest))
     assert_same_rows(as_tuples(rows), expected)
@@ -194,7 +196,10 @@ def duplicate_company_groups(rows, db):
            WHERE customer_id IS NOT NULL""",
     )
     groups = {customer: {customer} for customer, _ in named}
-    keyed = grouped((re.sub("[ ,.]", "", (name or "").translate(FOLD_CASE)), c) for c, name in named)
+    keyed = grouped(
+        (re.sub("[ ,.]", "", (name or "").translate(FOLD_CASE)), customer)
+        for customer, name in named
+    )
     for key, customers in keyed.items():
         if key:
             merged = set().union(*(groups[customer] for customer in customers))
@@ -203,7 +208,7 @@ def duplicate_company_groups(rows, db):
 
 
 def similar_customers(rows, db):
-    ranges = {customer: bought for customer, bought in product_ranges(db).items() if len(bought) >= 8}
+    ranges = {buyer: bought for buyer, bought in product_ranges(db).items() if len(bought) >= 8}
     qualifying = {}
     for a, b in combinations(sorted(ranges), 2):
         shared = len(ranges[a] & ranges[b])
@@ -226,7 +231,7 @@ def propagate_customer_industries(rows, db):
     for _ in range(10):
         products = {p: np.mean([scores[c] for c in buyers[p]], axis=0) for p in buyers}
         scores |= {c: np.mean([products[p] for p in ranges[c]], axis=0) for c in unlabelled}
-    expected = [(c, name, float(s)) for c in unlabelled for name, s in zip(names, scores[c]) if s > 0]
+    expected = [(c, name, float(s)) for c in unlabelled for name, s in zip(names, scores[c]) if s]
     assert_same_rows(as_tuples(rows), expected)
 
 
@@ -255,7 +260,10 @@ def forecast_industry_turnover(rows, db):
     assert_same_rows(as_tuples(rows, "industry", "date", "actual", "flat_baseline"), expected)
     assert all(0 <= row["forecast"] < math.inf for row in rows)
     if sum(count for _, day, _, count in daily if day < first) >= 10_000:
-        model, flat = (sum(abs(r[c] - r["actual"]) for r in rows) for c in ("forecast", "flat_baseline"))
+        model, flat = (
+            sum(abs(row[column] - row["actual"]) for row in rows)
+            for column in ("forecast", "flat_baseline")
+        )
         assert model <= 0.9 * flat
 
 
@@ -263,7 +271,9 @@ def expected_order_amount(rows, db):
     later = ask(db, "SELECT order_id, customer_id, amount FROM paid WHERE date >= '2024-05-01'")
     assert_same_rows(as_tuples(rows, "order_id", "customer_id", "amount"), later)
     assert all(0 < row["expected_amount"] < math.inf for row in rows)
-    [(count, mean)] = ask(db, "SELECT count(*), avg(ln(amount)) FROM paid WHERE date < '2024-05-01'")
+    [(count, mean)] = ask(
+        db, "SELECT count(*), avg(ln(amount)) FROM paid WHERE date < '2024-05-01'"
+    )
     if count >= 2000:
         actual, expected = np.log(as_tuples(rows, "amount", "expected_amount")).T
         assert np.mean((actual - expected) ** 2) <= 0.9 * np.mean((actual - mean) ** 2)
@@ -299,7 +309,8 @@ def predict_customer_lapse(rows, db):
     )
     assert_same_rows([row[:3] for row in as_tuples(rows)], facts)
     assert all(0 <= row["risk"] <= 1 for row in rows)
-    lapsed, others = (sorted(r["risk"] for r in rows if r["lapsed"] == flag) for flag in (True, False))
+    lapsed = [row["risk"] for row in rows if row["lapsed"]]
+    others = sorted(row["risk"] for row in rows if not row["lapsed"])
     if min(len(lapsed), len(others)) >= 50:
         beaten = [(bisect_left(others, risk) + bisect_right(others, risk)) / 2 for risk in lapsed]
         assert statistics.mean(beaten) / len(others) >= 0.72

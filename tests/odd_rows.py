@@ -61,7 +61,7 @@ STRANGE_LINES = [
     "[]",
     {"product_id": "P1", "volume": 1, "price": 1.0},
     [7, None, [], {}],
-    [{"product_id": 5, "volume": "2", "price": "1.5"}, {"product_id": "P1", "volume": 2, "price": 3}],
+    [{"product_id": 5, "volume": "2", "price": "1"}, {"product_id": "P1", "volume": 2, "price": 3}],
     [{"product_id": "P1", "volume": 2.5, "price": 1e2}, {"product_id": "P2", "volume": 2**40}],
 ]
 
@@ -72,7 +72,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "order_history": history,
         "order_messages": _messages(draw),
-        "history_jsonl": _numbered(draw, [_order_text(draw, _instant(draw)) for _ in range(80)] + BROKEN_JSON),
+        "history_jsonl": _numbered(
+            draw, [_order_text(draw, _instant(draw)) for _ in range(80)] + BROKEN_JSON
+        ),
         "industry_orders": _enriched(draw),
         "customer_list": _customers(draw),
         "customer_deliveries": [
@@ -89,7 +91,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         ]
         * 2,
         "products": [
-            (product, draw.choice(NAMES), _money(draw, 0.3)) for product in [*PRODUCTS[2:], None, "X"] * 2
+            (product, draw.choice(NAMES), _money(draw, 0.3))
+            for product in [*PRODUCTS[2:], None, "X"] * 2
         ]
         + [("same", None, 1.5), ("unpriced", "Gift", math.nan)],
         "industries": [(name,) for name in INDUSTRIES[:3] + ["Unused"]],
@@ -182,7 +185,8 @@ def _messages(draw: random.Random) -> list[tuple]:
 
     def arrival():
         start = draw.choice(DELIVERIES + EDGES[8:-1])
-        return start + draw.randrange(-2, 3) * 30 * MINUTE + draw.choice([-1, 0, 0, 1]) * MICROSECOND
+        on_grid = start + draw.randrange(-2, 3) * 30 * MINUTE
+        return on_grid + draw.choice([-1, 0, 0, 1]) * MICROSECOND
 
     def message():
         received = arrival()
@@ -216,7 +220,7 @@ def _customers(draw: random.Random) -> list[tuple]:
         return _sometimes_null(draw, ";".join(pieces))
 
     rows = [(customer, draw.choice(NAMES), industries()) for customer in [*CUSTOMERS[:-2], None]]
-    rows += [("001", "Acme, Inc.", "Food;Paper"), ("blank", None, " ; "), ("steady", "Same", "Food")]
+    rows += [("001", "Acme, Inc.", "Food;Paper"), ("blank", None, " ; "), ("same", "Same", "Food")]
     rows += [(f"chain{(n + end) * 7 % 23}", f"Link {n}", None) for n in range(20) for end in (0, 1)]
     return rows + rows[:2]
 
@@ -263,5 +267,5 @@ def _product_lines() -> list[str]:
 
 def _numbered(draw: random.Random, lines: list[str]) -> list[tuple]:
     """Lines spread over two files whose ids interleave, in no particular row order."""
-    rows = [(number * 3, draw.choice(["b.txt", "a.txt"]), text) for number, text in enumerate(lines)]
+    rows = [(place * 3, draw.choice(["b.txt", "a.txt"]), text) for place, text in enumerate(lines)]
     return draw.sample(rows, len(rows))

@@ -68,7 +68,8 @@ def test_loading_sets_bad_lines_aside_and_can_be_repeated(data, tmp_path, load,
 def test_merging_a_delivery_again_changes_no_customer(data, tmp_path):
     customers = data.table("customer_list")
     loading.merge_customers(customers, str(tmp_path))
-    delivery = frame(data.spark, [("001", "New name", "Food"), ("new", None, None)], schemas.CUSTOMER)
+    rows = [("001", "New name", "Food"), ("new", None, None)]
+    delivery = frame(data.spark, rows, schemas.CUSTOMER)
     first = tuples(loading.merge_customers(delivery, str(tmp_path)))
     second = tuples(loading.merge_customers(delivery, str(tmp_path)))
     assert [row[:3] for row in first] == [row[:3] for row in second]
@@ -81,7 +82,8 @@ def test_backfill_completes_an_interrupted_run_and_keeps_other_orders(spark, tmp
     (tmp_path / "history").mkdir()
     (tmp_path / "history" / "1.json").write_bytes(payload() + b"\nping\n" + payload("o2", "nobody"))
     (tmp_path / "history" / "2.json").write_bytes(payload(amount=99))
-    (tmp_path / "customers.csv").write_text(",".join(schemas.CUSTOMER_COLUMNS) + "\nc1,A,Food;Paper")
+    header = ",".join(schemas.CUSTOMER_COLUMNS)
+    (tmp_path / "customers.csv").write_text(f"{header}\nc1,A,Food;Paper")
     table = order_table(spark, str(tmp_path / "orders"))
     rows = [
         (order_id, "c1", 10.0, placed, placed.date(), industry)
@@ -170,7 +172,8 @@ def test_an_export_replaces_the_one_before_and_nothing_else(data, tmp_path):
     history = data.table("order_history")
     (tmp_path / "notes.txt").write_text("mine")
     publishing.export_history(history, str(tmp_path))
-    assert publishing.export_history(history.where("order_id = 'twin0'"), str(tmp_path)).count() == 1
+    one_order = history.where("order_id = 'twin0'")
+    assert publishing.export_history(one_order, str(tmp_path)).count() == 1
     text = "".join(path.read_text() for path in tmp_path.glob("orders/*.json"))
     assert text.endswith('"timestamp":"2024-04-01T00:00:00.000000+00:00"}\n')
     assert (tmp_path / "notes.txt").exists()
@@ -182,6 +185,7 @@ def test_generated_orders_depend_only_on_the_seed(data, settings):
     assert tuples(generate_orders(customers, products, day, day, 20, seed=2)) != first
 
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
-    longer = generate_orders(customers.repartition(5), products.repartition(4), day - DAY, day, 20, 1)
+    reshuffled = customers.repartition(5), products.repartition(4)
+    longer = generate_orders(*reshuffled, day - DAY, day, 20, seed=1)
     assert tuples(longer.where(longer.timestamp >= utc("2024-05-31"))) == first
     assert generate_orders(customers, products.limit(0), day, day).isEmpty()

@@ -25,15 +25,18 @@ def data(spark, sample_dir):
 
 
 def inflated_from_the_cut(orders):
-    return orders.withColumn("amount", F.col("amount") * F.when(orders.timestamp >= CUT, 9).otherwise(1))
+    factor = F.when(orders.timestamp >= CUT, 9).otherwise(1)
+    return orders.withColumn("amount", orders.amount * factor)
 
 
 def test_own_labels_do_not_bear_on_a_prediction(data):
     bought, names = purchases(data.table("order_history")), vocabulary_of(data.table("industries"))
-    chosen = F.col("customer_id") == bought.groupBy("customer_id").count().sort(F.desc("count")).first()[0]
+    largest = bought.groupBy("customer_id").count().sort(F.desc("count")).first()
+    chosen = F.col("customer_id") == largest.customer_id
 
     def prediction(labels):
-        relabelled = F.when(chosen, F.lit(labels).cast("array<string>")).otherwise(F.col("industries"))
+        own = F.lit(labels).cast("array<string>")
+        relabelled = F.when(chosen, own).otherwise(F.col("industries"))
         profiles = data.profiles().withColumn("industries", relabelled)
         predicted = industry_inference.predict_industries(bought, profiles, names)
         return tuples(predicted.where(chosen), "predicted_industry", "confidence")
@@ -43,7 +46,8 @@ def test_own_labels_do_not_bear_on_a_prediction(data):
 
 def test_later_orders_change_no_forecast(data):
     def forecast(orders):
-        result = forecasting.forecast_turnover(daily_rollup(orders), data.table("industries"), CUT.date())
+        industries = data.table("industries")
+        result = forecasting.forecast_turnover(daily_rollup(orders), industries, CUT.date())
         return tuples(result.drop("actual", "flat_baseline"))
 
     orders = data.table("industry_orders")
@@ -120,7 +124,8 @@ def test_the_frequency_summary_stays_small_and_within_its_error(spark):
     schema = "total_orders bigint, counters array<struct<customer_id: string, orders: bigint>>"
     summary, truth = frame(spark, [], schema), Counter()
     for batch in range(4):
-        senders = ["steady"] * 30 + [f"burst{batch}"] * 40 + [f"{batch}/{n // 2}" for n in range(130)]
+        others = [f"{batch}/{n // 2}" for n in range(130)]
+        senders = ["steady"] * 30 + [f"burst{batch}"] * 40 + others
         truth.update(senders)
         orders = frame(spark, [(sender,) for sender in senders], "customer_id string")
         [(total, counters)] = tuples(estimates.merge_frequent_customers(summary, orders, 19))

@@ -64,7 +64,9 @@ def test_top_three_in_order(spark, folder):
 
 
 def test_periods_and_count_are_parameters(spark, folder):
-    report = report_top_movers(spark, folder, WINDOWS.as_of, history_days=1, recent_hours=3, count=2)
+    report = report_top_movers(
+        spark, folder, WINDOWS.as_of, history_days=1, recent_hours=3, count=2
+    )
     assert report.collect() == [("Food", 225.0, 150.0, 75.0), ("Cleaning", 60.0, 60.0, 0.0)]
 
 

@@ -10,7 +10,7 @@ from ordertide.functions.clock import utc
 from ordertide.operators.components import component_roots
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.enrichment import match_orders
-from ordertide.operators.joins import lookup_stream, tiled_join
+from ordertide.operators.joins import sized_lookup, tiled_join
 from ordertide.operators.ranking import (
     number_rows,
     top_per_group,
@@ -59,7 +59,7 @@ def assert_even(joined) -> None:
     assert max(per_task) < ORDERS / 6
 
 
-def test_the_hot_customer_is_split_when_customers_cannot_be_broadcast(as_if_large, orders, profiles):
+def test_the_hot_customer_is_split_when_nothing_can_be_broadcast(as_if_large, orders, profiles):
     with cached(match_orders(orders, profiles)) as matched:
         assert_even(matched)
 
@@ -76,7 +76,7 @@ def test_streams_split_the_hot_customer_too(spark, as_if_large, orders, profiles
     )
     stream = inbox.stream(spark).withColumn("customer_id", F.col("payload").cast("string"))
     if where == "in the stream":
-        stream = lookup_stream(stream, profiles, "customer_id", broadcast_bytes=0)
+        stream = sized_lookup(stream, profiles, ["customer_id"], "message_id", broadcast_bytes=0)
 
     def handle(batch):
         joined = batch.rows if where == "in the stream" else match_orders(batch.rows, profiles)
@@ -96,10 +96,11 @@ def test_ordered_computations_across_many_slices(spark, as_if_large):
     rows = [("hot" if n < 290 else f"rare{n}", n, weight) for n, weight in enumerate(weights)]
     shuffled = frame(spark, rows, "name string, n int, weight int").repartition(7)
 
-    totals = with_running_totals(shuffled, "name", ["n"], ["weight"])
+    totals = with_running_totals(shuffled, ["name"], ["n"], ["weight"])
     before = list(accumulate(weights[:290], initial=0))
     expected = [(n, before[n], before[-1]) if n < 290 else (n, 0, w) for _, n, w in rows]
     assert_same_rows(totals.select("n", "weight_before", "weight_overall"), expected)
+    assert totals.where("weight_before + weight + weight_after != weight_overall").isEmpty()
 
     numbered, total = number_rows(shuffled, [F.desc("n")], "place")
     assert total == 300

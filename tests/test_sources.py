@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -129,6 +130,14 @@ def test_csv_columns_are_found_by_name_and_ids_stay_text(spark, tmp_path):
     assert files.read_csv(spark, str(path), infer_types=True).first().customer_id == 7
 
 
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    pieces = ["", "a", " ", ",", '"', "\\", "#", "\n", "\r", "\t", "é", "\ufeff"]
+    texts = [None, *("".join(three) for three in product(pieces, repeat=3))]
+    rows = [(text, "name", text) for text in texts]
+    files.write_csv(frame(spark, rows, schemas.CUSTOMER), str(tmp_path / "customers"))
+    assert_same_rows(files.read_customers(spark, str(tmp_path / "customers")), rows)
+
+
 def test_lines_keep_their_order_across_files_and_pieces(spark, tmp_path, settings):
     (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(50)))
     (tmp_path / "b.txt").write_text("".join(f"{number}\n" for number in range(50, 400)))

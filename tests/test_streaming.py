@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordertide import schemas
-from ordertide.functions.clock import DAY, MINUTE, utc
+from ordertide.functions.clock import DAY, MINUTE
 from ordertide.operators.customers import customer_profiles
 from ordertide.plans.run import REPORT, RESTART_AT, Run
 from ordertide.sources.messages import MessageFolder
 from ordertide.sources.tables import DatedTable, SnapshotTable, order_table
 from ordertide.streaming import totals
-from ordertide.streaming.enrichment import quarantine_table, start_enrichment
+from ordertide.streaming.enrichment import CustomerFile, quarantine_table, start_enrichment
 from ordertide.streaming.runner import await_all
 from ordertide.streaming.warehouse import Warehouse
 from tests.checking import check
@@ -90,9 +90,8 @@ def test_result_survives_disorder_and_crashes(spark, odd_dir, monkeypatch, setti
     # Notices are never taken back, so only they need the messages in order. One delivery is split.
     in_order = name == "stream_top_movers_change_feed"
     early_message = F.col("received_at") < NOON - DAY if in_order else F.hash("message_id") > 0
-    early_delivery = F.when(F.col("delivered_at") == RESTART_AT, F.hash("company_name") > 0).otherwise(
-        F.col("delivered_at") < RESTART_AT
-    )
+    early_part = F.when(F.col("delivered_at") == RESTART_AT, F.hash("company_name") > 0)
+    early_delivery = early_part.otherwise(F.col("delivered_at") < RESTART_AT)
 
     def replay(run, start, messages=True, deliveries=False):
         def arrive(early: bool) -> None:
@@ -154,6 +153,15 @@ def test_enrichment_starts_where_told_and_sees_a_new_customer_file(feed):
     assert feed.quarantine() == [("malformed", b"ping")]
 
 
+def test_the_customer_file_is_parsed_again_only_after_a_change(spark, tmp_path):
+    path, header = tmp_path / "customers.csv", ",".join(schemas.CUSTOMER_COLUMNS)
+    customers = CustomerFile(spark, str(path))
+    path.write_text(f"{header}\nc1,A,Food")
+    assert customers.profiles() is customers.profiles()
+    path.write_text(f"{header}\nc1,A,Paper")
+    assert tuples(customers.profiles()) == [("c1", ["Paper"])]
+
+
 def test_no_message_lands_in_both_tables_when_customers_change_before_a_replay(feed, monkeypatch):
     feed.send(payload("o1"), payload("o2", "nobody"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -169,7 +177,11 @@ def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch
         return warehouse.update(history, feed.inbox.stream(spark), feed.profiles, REPORT)
 
     warehouse = Warehouse(spark, feed.path("warehouse"))
-    past = [("h1", "c1", 100.0, NOON - 9 * DAY), ("h2", "nobody", 1.0, NOON), ("h3", "c1", None, NOON)]
+    past = [
+        ("h1", "c1", 100.0, NOON - 9 * DAY),
+        ("h2", "nobody", 1.0, NOON),
+        ("h3", "c1", None, NOON),
+    ]
     history = frame(spark, [(*r, r[3].date()) for r in past], f"{schemas.ORDER_HEADER}, date date")
     feed.send(*(payload(name) for name in ("h1", "h2", "h3", "m1")), payload("m2", "nobody"), b"")
     update()
