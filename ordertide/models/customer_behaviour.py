@@ -22,12 +22,12 @@ _CUSTOMERS_PER_TASK = 100_000
 
 
 def segment_customers(
-    history: DataFrame, as_of: datetime, segments: int = 5, starts: int = 2, seed: int = 0
+    history: DataFrame, as_of: datetime, segments: int = 5, seed: int = 0
 ) -> DataFrame:
     """Cluster customers by how often, how much and how recently they order.
 
-    The best of a few k-means runs on the standardized figures is used, with count and amount on a
-    logarithmic scale. Segments are numbered from the least to the most frequent buyers.
+    This is k-means on the standardized figures, with count and amount on a logarithmic scale.
+    Segments are numbered from the least to the most frequent buyers.
     """
     idle_days = seconds_between(F.max("timestamp"), F.lit(utc(as_of))) / DAY.total_seconds()
     customers = materialize(
@@ -54,12 +54,8 @@ def segment_customers(
     # The random starts depend on where each row lies, so the data alone decides that.
     laid_out = customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     with cached(laid_out.select(array_to_vector(point).alias("features"))) as points:
-        fits = [
-            KMeans(k=segments, seed=seed + start, maxIter=60, tol=5e-3).fit(points)
-            for start in range(starts)
-        ]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, _DIGITS))
-    centres = sorted(centre.round(_DIGITS).tolist() for centre in best.clusterCenters())
+        fit = KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit(points)
+    centres = sorted(centre.round(_DIGITS).tolist() for centre in fit.clusterCenters())
 
     distances = F.array(
         *(sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre)) for centre in centres)
