@@ -5,15 +5,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.functions.clock import ReportWindows, now, utc
 from ordertide.jobs import loading, maintenance, publishing, reporting
 from ordertide.plans.catalog import named_queries
 from ordertide.session import build_session
 from ordertide.sources.database import Database, Target
-from ordertide.sources.files import read_history, read_lines
+from ordertide.sources.deliveries import DeliveryFolder
+from ordertide.sources.files import read_customers, read_history, read_lines
 from ordertide.sources.messages import Channel, open_channel
-from ordertide.streaming.enrichment import CustomerFile, start_enrichment
+from ordertide.streaming import enrichment
 from ordertide.streaming.live_report import start_live_report
 from ordertide.streaming.runner import DEFAULT_INTERVAL, Interval
 from ordertide.streaming.warehouse import Warehouse
@@ -43,7 +45,7 @@ def setting(text: str) -> tuple[str, str]:
 
 # An option without a default is required.
 OPTIONS = {
-    "as-of": dict(type=utc, default=None, help="instant of the report, in UTC; by default now"),
+    "as-of": dict(type=utc, default=None, help="an instant, UTC unless stated; by default now"),
     "baselines": dict(type=target, help="where the baselines are: a folder or jdbc:...#table"),
     "channel": dict(help="the order feed: kafka://host:port/topic or a folder"),
     "channel-option": dict(
@@ -55,6 +57,7 @@ OPTIONS = {
     "data": dict(help="folder with one <name>.parquet per table"),
     "date": dict(type=date.fromisoformat, action="append", default=None, help="only this date"),
     "days": dict(type=int, default=30, help="length of the history period"),
+    "deliveries": dict(help="folder in which the customer deliveries are kept"),
     "file-mb": dict(type=int, default=256, help="size to aim at for each file"),
     "files": dict(help="text file, or a folder of them"),
     "first-date": dict(type=date.fromisoformat, help="first date with orders"),
@@ -96,12 +99,35 @@ def command(options: str) -> Callable[[Command], Command]:
 def enrich(spark: SparkSession, args: Arguments) -> None:
     """Stream the order feed into the date-partitioned table of orders per industry."""
     paths = args.customers, args.output, args.set_aside, args.checkpoint
-    start_enrichment(spark, _channel(args), *paths, args.start, args.interval).awaitTermination()
+    stream = enrichment.start_enrichment(spark, _channel(args), *paths, args.start, args.interval)
+    stream.awaitTermination()
+
+
+@command("customers output set-aside")
+def requeue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move the orders that enrich set aside, and that now find an industry, to its table."""
+    rescued = enrichment.requeue(_profiles(spark, args), args.output, args.set_aside)
+    return rescued.groupBy("industry").count()
+
+
+@command("customers deliveries as-of")
+def deliver(spark: SparkSession, args: Arguments) -> None:
+    """Keep a customer file as the delivery that is in force from an instant on."""
+    customers, instant = read_customers(spark, args.customers), F.lit(args.as_of or now())
+    DeliveryFolder(args.deliveries).add(customers.withColumn("delivered_at", instant))
+
+
+@command("channel channel-option start deliveries output set-aside checkpoint interval")
+def enrich_by_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Like enrich, but from the delivery that was in force when each message arrived."""
+    inputs = _channel(args).stream(spark, args.start), DeliveryFolder(args.deliveries)
+    paths = args.output, args.set_aside, args.checkpoint
+    enrichment.start_refreshed_enrichment(*inputs, *paths, args.interval).awaitTermination()
 
 
 @command("files customers output set-aside")
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Add the orders of JSON Lines files to that table."""
+    """Add the orders of JSON Lines files to the table of orders per industry."""
     loading.backfill(spark, args.files, args.customers, args.output, args.set_aside)
 
 
@@ -148,7 +174,7 @@ def live(spark: SparkSession, args: Arguments) -> None:
     """Keep the top movers up to date from the feed, against the newest baseline."""
     start_live_report(
         _channel(args).stream(spark, args.start),
-        CustomerFile(spark, args.customers).profiles,
+        enrichment.CustomerFile(spark, args.customers).profiles,
         args.baselines,
         args.target,
         args.checkpoint,
@@ -249,7 +275,7 @@ def _channel(args: Arguments) -> Channel:
 
 
 def _profiles(spark: SparkSession, args: Arguments) -> DataFrame:
-    return CustomerFile(spark, args.customers).profiles()
+    return enrichment.CustomerFile(spark, args.customers).profiles()
 
 
 def _windows(args: Arguments) -> ReportWindows:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.joins import spread
+from ordertide.operators.joins import sized_lookup, spread
 from ordertide.operators.orders import basket, distinct_orders
 from ordertide.sources.scratch import materialize
 
@@ -17,33 +17,49 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` products found in enough of the non-empty baskets.
 
-    Sets grow one product at a time, in ascending order, and only a set that proved frequent is
-    extended. Each size takes one scan of the distinct baskets, of which only counts are shuffled.
+    Rare products are taken out of the baskets first and equal baskets merged. Sets then grow one
+    product at a time, and only a set that proved frequent is extended. Each size takes one scan of
+    the baskets, of which nothing but counts is shuffled.
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    orders = distinct_orders(history.withColumn("basket", basket()), "basket")
-    distinct_baskets = orders.where(F.size("basket") > 0).groupBy("basket").count()
-    baskets = materialize(spread(distinct_baskets))
-    total = baskets.agg(F.sum("count")).first()[0] or 0
+    with_baskets = history.withColumn("basket", basket())
+    orders = materialize(distinct_orders(with_baskets, "basket").where(F.size("basket") > 0))
+    total = orders.count()
     needed = max(min_orders, math.ceil(total * Fraction(str(min_support))))
+    baskets = materialize(spread(_baskets_of_frequent_products(orders, needed)))
 
     # An occurrence is a basket, a set found in it, and the place of that set's last product.
-    occurrences = baskets.withColumns(
-        {"product_ids": F.array().cast("array<string>"), "place": F.lit(0)}
-    )
-    found = []
-    for _ in range(max_size):
-        extended = (
-            occurrences.where(F.col("place") < F.size("basket"))
-            .withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.size("basket"))))
-            .withColumn(
-                "product_ids", F.array_append("product_ids", F.element_at("basket", F.col("place")))
-            )
-        )
+    empty_set = {"product_ids": F.array().cast("array<string>"), "place": F.lit(0)}
+    occurrences, found = _extend(baskets.withColumns(empty_set)), []
+    for _ in range(max_size - 1):
+        extended = _extend(occurrences)
         counts = extended.groupBy("product_ids").agg(F.sum("count").alias("order_count"))
         found.append(materialize(counts.where(F.col("order_count") >= needed)))
         occurrences = extended.join(found[-1], "product_ids", "left_semi")
 
     support = F.col("order_count") / max(total, 1)
-    return reduce(DataFrame.union, found[1:]).withColumn("support", support)
+    return reduce(DataFrame.union, found).withColumn("support", support)
+
+
+def _baskets_of_frequent_products(orders: DataFrame, needed: int) -> DataFrame:
+    items = orders.select("order_id", F.explode("basket").alias("product_id"))
+    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")
+    return (
+        sized_lookup(items, frequent, ["product_id"], "order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+        .where(F.size("basket") > 1)
+        .groupBy("basket")
+        .count()
+    )
+
+
+def _extend(occurrences: DataFrame) -> DataFrame:
+    """Add to each set, in turn, every product that follows its last one in the basket."""
+    product = F.element_at("basket", F.col("place"))
+    return (
+        occurrences.where(F.col("place") < F.size("basket"))
+        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.size("basket"))))
+        .withColumn("product_ids", F.array_append("product_ids", product))
+    )

@@ -123,6 +123,7 @@ def drift_alarms(
             deviation_of("amount").alias("deviation"),
         )
     )
+    # From here on, an industry has one row per date.
     industry = Window.partitionBy("industry")
     usual_mean, usual_deviation = (
         F.max(F.when(F.col("date").isNull(), F.col(figure))).over(industry)

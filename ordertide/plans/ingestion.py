@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs.loading import backfill
+from ordertide.operators.customers import customer_profiles
+from ordertide.operators.deliveries import newest_delivery
 from ordertide.operators.enrichment import match_orders, per_industry
 from ordertide.operators.orders import distinct_orders
 from ordertide.plans import shared_sql as sql
@@ -47,6 +49,22 @@ WHERE coalesce(len(industries), 0) = 0
 """
 
 
+def requeue_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move quarantined orders to the order table once the newest delivery gives them industries."""
+    run = _enrich_messages(spark, data_dir)
+    current = customer_profiles(newest_delivery(run.table("customer_deliveries")))
+    rescued = enrichment.requeue(current, run.path("orders"), run.path("quarantine"))
+    return rescued.select("message_id", *ENRICHED_COLUMNS)
+
+
+REQUEUE_QUARANTINED_ORDERS_SQL = f"""
+WITH {sql.MESSAGES}, {sql.PROFILES}, {sql.VERSIONS}
+SELECT message_id, order_id, customer_id, amount, timestamp, date, unnest(industries) AS industry
+FROM accepted ANTI JOIN bridge USING (customer_id) JOIN versions USING (customer_id)
+WHERE delivered_at = (SELECT max(delivered_at) FROM delivered)
+"""
+
+
 def enrich_with_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a running stream as customer files keep arriving, each order by the one in force."""
     run = Run(spark, data_dir)

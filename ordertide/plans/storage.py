@@ -59,6 +59,7 @@ def compact_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     orders = from_history(run.table("industry_orders"))
     table = order_table(spark, run.path("orders"))
+    # Every row is stored: each of the day's three shifts makes one append.
     shift = F.coalesce(F.pmod(slot_of("timestamp", 8 * HOUR), 3), F.lit(0))
     for number in range(3):
         table.append(orders.where(shift == number))

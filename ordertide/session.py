@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later aggregate one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small cached micro-batch need not keep all of a large cluster's shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy encoding, this one has row group statistics for time filters to use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # De-duplication keeps an entry per order, which outgrows the heap.

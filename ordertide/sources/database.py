@@ -38,7 +38,8 @@ class DatabaseTable:
         self.date_column = date_column
 
     def read(self, dates: Dates | None = None) -> DataFrame:
-        rows = self._load(self.address.table)
+        address = self.address
+        rows = self.spark.read.jdbc(address.url, address.table, properties=dict(address.properties))
         return rows if dates is None else rows.where(rows[self.date_column].isin(list(dates)))
 
     def replace(self, rows: DataFrame) -> None:
@@ -60,9 +61,9 @@ class DatabaseTable:
         rows = rows.select(self.schema.fieldNames())
         staging = f"{self.address.table}_{uuid4().hex[:12]}"
         self._save(rows.limit(0), self.address.table, "ignore")
-        self._save(rows.limit(0), staging, "errorifexists")
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
+            self._save(rows.limit(0), staging, "errorifexists")
             try:
                 self._save(rows.repartition(self.address.connections), staging, "append")
                 yield connection, staging
@@ -77,10 +78,6 @@ class DatabaseTable:
         insert = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         _commit(connection, f"DELETE FROM {table} WHERE {outdated}", insert)
 
-    def _load(self, table: str) -> DataFrame:
-        properties = dict(self.address.properties)
-        return self.spark.read.jdbc(self.address.url, table, properties=properties)
-
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         properties = dict(self.address.properties)
         texts = [column.name for column in self.schema if column.dataType == StringType()]

@@ -1,10 +1,13 @@
 """The text files that other systems exchange with us: CSV lists and JSON Lines history."""
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.clock import utc_date
+from ordertide.sources.folders import children
 
 _CSV_DIALECT = {
     "header": "true",
@@ -12,6 +15,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_EXPORT = "jsonl"
+_EXPORT_CONTENT = ("part-*.json", "_SUCCESS", "_temporary", ".*.crc")
 _HISTORY_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
@@ -71,9 +76,16 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_history(orders: DataFrame, folder: str) -> None:
-    """Write nested orders as JSON Lines to ``<folder>/orders``, in place of an earlier export."""
+    """Write nested orders as JSON Lines to ``<folder>/jsonl``, in place of an earlier export.
+
+    If anything else is found there, nothing is written.
+    """
+    path = f"{folder}/{_EXPORT}"
+    for name in children(orders.sparkSession, path):
+        if not any(fnmatch(name, pattern) for pattern in _EXPORT_CONTENT):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an export")
     writer = orders.select(*schemas.ORDER_COLUMNS).write.options(**_HISTORY_FORMAT)
-    writer.mode("overwrite").json(f"{folder}/orders")
+    writer.mode("overwrite").json(path)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,4 +94,4 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     Files from elsewhere go through ``read_lines`` and the loading jobs, which set bad lines aside.
     """
     reader = spark.read.schema(schemas.ORDER).options(timeZone="UTC", mode="FAILFAST")
-    return reader.json(f"{folder}/orders").withColumn("date", utc_date("timestamp"))
+    return reader.json(f"{folder}/{_EXPORT}").withColumn("date", utc_date("timestamp"))

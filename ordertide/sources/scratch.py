@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,20 @@ class Iteration:
         return stored
 
 
+class StoredCopy:
+    """A stored copy of rows that a stream needs in every batch but that seldom change."""
+
+    def __init__(self, label: str):
+        self._copies = Iteration(label)
+        self._version = self._rows = None
+
+    def at(self, version: object, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows, built anew unless ``version`` is that of the last call."""
+        if self._rows is None or version != self._version:
+            self._rows, self._version = self._copies.advance(build()), version
+        return self._rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' caches for the length of a ``with`` block."""

@@ -75,14 +75,14 @@ class WaitingRoom:
         """Follow both streams. Nothing is matched between deliveries, so batches can be rare."""
         orders = valid_orders(messages).select(*_HELD)
         both = orders.unionByName(deliveries, allowMissingColumns=True)
-        return for_each_batch(both, self._review, self._checkpoint, interval)
+        return for_each_batch(both, self._reconsider, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         """Every message that had to wait, with the delivery that matched it, if one has so far."""
         waiting = self.open.read().where("waits").drop("waits")
         return self.settled.read().drop("received_date").unionByName(waiting)
 
-    def _review(self, batch: Batch) -> None:
+    def _reconsider(self, batch: Batch) -> None:
         with cached(batch.rows) as rows:
             times = self._file_deliveries(rows.where(F.col("delivered_at").isNotNull()), batch)
             arrived = rows.where(F.col("message_id").isNotNull()).select(*_HELD)

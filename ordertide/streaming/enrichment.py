@@ -13,12 +13,18 @@ from ordertide.functions.clock import utc_date
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.decoding import decode_orders
 from ordertide.operators.deliveries import delivery_in_force
-from ordertide.operators.enrichment import is_matched, match_messages, per_industry, unmatched
+from ordertide.operators.enrichment import (
+    is_matched,
+    match_messages,
+    match_orders,
+    per_industry,
+    unmatched,
+)
 from ordertide.sources.deliveries import DeliveryFolder, in_force_between
 from ordertide.sources.files import read_customers
 from ordertide.sources.folders import fingerprint
 from ordertide.sources.messages import Channel, StartingPosition, open_channel
-from ordertide.sources.scratch import Iteration, cached
+from ordertide.sources.scratch import StoredCopy, cached, materialize
 from ordertide.sources.tables import DatedTable, order_table
 from ordertide.streaming.runner import (
     DEFAULT_INTERVAL,
@@ -37,17 +43,14 @@ class CustomerFile:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
-        self._copies = Iteration("customers")
-        self._fingerprint = self._profiles = None
+        self._copy = StoredCopy("customers")
 
     def profiles(self) -> DataFrame:
         """The current profiles. The text is parsed and grouped only when it has changed."""
-        current = fingerprint(self._spark, self._path)
-        if current != self._fingerprint:
-            customers = read_customers(self._spark, self._path)
-            self._profiles = self._copies.advance(customer_profiles(customers).drop("company_name"))
-            self._fingerprint = current
-        return self._profiles
+        return self._copy.at(
+            fingerprint(self._spark, self._path),
+            lambda: customer_profiles(read_customers(self._spark, self._path)).drop("company_name"),
+        )
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
@@ -101,14 +104,16 @@ def start_refreshed_enrichment(
     """
     spark = messages.sparkSession
     orders, set_aside = refreshed_order_table(spark, output), quarantine_table(spark, quarantine)
-    arrival = F.unix_micros("received_at")
+    arrival, in_force = F.unix_micros("received_at"), StoredCopy("deliveries")
 
     def enrich(batch: Batch) -> None:
         first, last = batch.rows.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return
         times = in_force_between(deliveries.times(spark), first, last)
-        profiles = customer_profiles(deliveries.read(spark, times), ["delivered_at"])
+        profiles = in_force.at(
+            times, lambda: customer_profiles(deliveries.read(spark, times), ["delivered_at"])
+        )
         assigned = batch.rows.withColumn("delivered_at", delivery_in_force(times))
         matched = match_messages(assigned, profiles, ["delivered_at", "customer_id"])
         _store(batch, matched, orders, set_aside)
@@ -116,6 +121,24 @@ def start_refreshed_enrichment(
     return for_each_batch(messages, enrich, checkpoint, interval)
 
 
+def requeue(profiles: DataFrame, output: str, quarantine: str) -> DataFrame:
+    """Move the quarantined orders that now find an industry to the order table; return their rows.
+
+    Run it while the stream is paused. Rows are added before their messages leave the quarantine, so
+    repeating an interrupted run loses and repeats nothing.
+    """
+    spark = profiles.sparkSession
+    orders, set_aside = order_table(spark, output), quarantine_table(spark, quarantine)
+    set_aside.recover()
+    held = set_aside.read().withColumn("date", utc_date("timestamp"))
+    rescued = materialize(per_industry(match_orders(held, profiles)).select(orders.columns))
+    in_reach = within_range_of(rescued, "message_id")
+    orders.append_missing(rescued, ["message_id", "industry"], among=in_reach)
+    with set_aside.matching(rescued.select("message_id")) as released:
+        set_aside.swap(released, released.limit(0))
+    return rescued
+
+
 def start_decoding(
     messages: DataFrame, output: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:

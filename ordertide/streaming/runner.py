@@ -72,7 +72,8 @@ def for_each_batch(
     def run(rows: DataFrame, number: int) -> None:
         """An attempt leaves a mark until the next batch begins, by when Spark has committed it."""
         nonlocal mark
-        replayed = any(name.startswith(f"batch-{number}-") for name in children(spark, attempts))
+        left_behind = [] if mark else children(spark, attempts)
+        replayed = any(name.startswith(f"batch-{number}-") for name in left_behind)
         if mark:
             mark.remove()
         mark = OwnFolder(spark, attempts, f"batch-{number}")

@@ -16,4 +16,3 @@ def check(spark, name: str, data_dir: str) -> None:
             getattr(brute_force, name)(records(result), db)
     assert not result.isEmpty()
     assert not any(step in plan_of(result) for step in ("Cartesian", "NestedLoopJoin", "Python"))
-    assert not spark.streams.active

@@ -80,7 +80,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "customer_deliveries": [
             (*row, time) for time in DELIVERIES for row in _customers(draw) if draw.random() < 0.6
         ]
-        + [(None, "Nobody", "Food", DELIVERIES[2] - HOUR)],
+        + [(None, "Nobody", "Food", DELIVERIES[2] - HOUR), ("ghost", "", "Food", DELIVERIES[-1])],
         "customer_csv": _numbered(draw, _customer_lines()),
         "product_csv": _numbered(draw, _product_lines()),
         "draft_headers": [(row[0], row[1], row[4]) for row in history[:30] + history[:3]],

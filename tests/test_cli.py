@@ -3,6 +3,7 @@
 import pytest
 
 from ordertide import cli
+from ordertide.functions.clock import utc
 from ordertide.sources.database import Database
 from tests.support import assert_same_rows, tuples
 
@@ -60,10 +61,22 @@ def test_stream_backfill_and_dashboard_agree(spark, run, tmp_path):
     assert_same_rows(both, report)
 
 
+def test_only_the_delivery_in_force_counts(spark, run, tmp_path):
+    for day in ("2020-01-01", "2021-01-01", "2999-01-01"):
+        run(f"deliver --customers @customers.csv --deliveries @deliveries --as-of {day}")
+    run("publish --history @history --channel @feed")
+    run(
+        "enrich-by-delivery --channel @feed --deliveries @deliveries --output @orders"
+        " --set-aside @quarantine --checkpoint @checkpoint --interval once"
+    )
+    used = spark.read.parquet(f"{tmp_path}/orders").select("delivered_at").distinct()
+    assert tuples(used) == [(utc("2021-01-01"),)]
+
+
 def test_history_survives_loading_and_exporting(spark, run, tmp_path):
     run("load-orders --files @history --output @nested --set-aside @rejects")
     run("export --orders @nested --output @export")
-    before, after = (spark.read.text(f"{tmp_path}/{name}/orders") for name in ("history", "export"))
+    before, after = (spark.read.text(f"{tmp_path}/{name}/jsonl") for name in ("history", "export"))
     assert_same_rows(after, before)
 
 

@@ -174,9 +174,13 @@ def test_an_export_replaces_the_one_before_and_nothing_else(data, tmp_path):
     publishing.export_history(history, str(tmp_path))
     one_order = history.where("order_id = 'twin0'")
     assert publishing.export_history(one_order, str(tmp_path)).count() == 1
-    text = "".join(path.read_text() for path in tmp_path.glob("orders/*.json"))
+    text = "".join(path.read_text() for path in tmp_path.glob("jsonl/*.json"))
     assert text.endswith('"timestamp":"2024-04-01T00:00:00.000000+00:00"}\n')
-    assert (tmp_path / "notes.txt").exists()
+
+    (tmp_path / "jsonl" / "notes.txt").write_text("mine too")
+    with pytest.raises(FileExistsError):
+        publishing.export_history(history, str(tmp_path))
+    assert len(list(tmp_path.glob("**/notes.txt"))) == 2
 
 
 def test_generated_orders_depend_only_on_the_seed(data, settings):

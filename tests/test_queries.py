@@ -1,15 +1,27 @@
 """Every named query against its SQL or its brute-force check, on sample data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.checking import QUERIES, check
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, started a few at a time, since a small query mostly waits."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {case["data"]: request.getfixturevalue(f"{case['data']}_dir") for case in selected}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(check, spark, case["name"], folders[case["data"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+    assert not spark.streams.active
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.mark.parametrize("data", ["odd", "sample"])
+def test_query(checks, data, name):
+    checks[data, name].result()

@@ -14,11 +14,11 @@ from ordertide.plans.run import REPORT, RESTART_AT, Run
 from ordertide.sources.messages import MessageFolder
 from ordertide.sources.tables import DatedTable, SnapshotTable, order_table
 from ordertide.streaming import totals
-from ordertide.streaming.enrichment import CustomerFile, quarantine_table, start_enrichment
+from ordertide.streaming.enrichment import CustomerFile, quarantine_table, requeue, start_enrichment
 from ordertide.streaming.runner import await_all
 from ordertide.streaming.warehouse import Warehouse
 from tests.checking import check
-from tests.support import crash, data_files, frame, payload, tuples
+from tests.support import Crash, crash, data_files, frame, payload, tuples
 
 NOON = REPORT.as_of
 
@@ -172,6 +172,18 @@ def test_no_message_lands_in_both_tables_when_customers_change_before_a_replay(f
     assert feed.quarantine() == [("unknown_customer", payload("o2", "nobody"))]
 
 
+def test_requeueing_moves_an_order_once_even_if_interrupted(feed, monkeypatch):
+    feed.send(payload("o1"), b"ping")
+    feed.enrich("c1,A,")
+    arguments = feed.profiles, feed.path("orders"), feed.path("quarantine")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(DatedTable, "swap", crash)
+        requeue(*arguments)
+    assert [requeue(*arguments).count() for _ in range(2)] == [1, 0]
+    assert feed.orders() == [("o1", "Food")]
+    assert feed.quarantine() == [("malformed", b"ping")]
+
+
 def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch):
     def update():
         return warehouse.update(history, feed.inbox.stream(spark), feed.profiles, REPORT)
