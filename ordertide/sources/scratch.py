@@ -32,7 +32,8 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them, so they stay the same when their source changes."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the copy can be joined back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:

@@ -192,9 +192,6 @@ class SnapshotTable:
         self.schema = StructType.fromDDL(schema)
         self._written: dict[int, OwnFolder] = {}
 
-    def exists(self) -> bool:
-        return self._newest() is not None
-
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest numbered below ``before``. Empty if there is none."""
         name = self._newest(before)

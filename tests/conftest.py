@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+    # The JVM holds on to the streams' callbacks, and with them everything that the tests imported.
+    session.sparkContext._gateway.gateway_property.pool.clear()
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,7 @@ from ordertide.operators.ranking import (
 from ordertide.sources.messages import MessageFolder
 from ordertide.sources.scratch import Iteration, cached
 from ordertide.streaming.runner import await_all, for_each_batch
+from tests.checking import check
 from tests.support import assert_same_rows, frame, plan_of, tuples
 
 ORDERS = 60_000
@@ -65,7 +66,11 @@ def test_the_hot_customer_is_split_when_nothing_can_be_broadcast(as_if_large, or
 
 
 @pytest.mark.parametrize("where", ["in the stream", "in the batch"])
-def test_streams_split_the_hot_customer_too(spark, as_if_large, orders, profiles, tmp_path, where):
+def test_streams_split_the_hot_customer_too(
+    spark, as_if_large, settings, orders, profiles, tmp_path, where
+):
+    # As in a stateful stream, whose own plan Spark never adapts.
+    settings({"spark.sql.adaptive.streaming.stateless.enabled": "false"})
     inbox = MessageFolder(str(tmp_path / "inbox"))
     inbox.add(
         orders.select(
@@ -111,6 +116,12 @@ def test_ordered_computations_across_many_slices(spark, as_if_large):
     assert_same_rows(pairs, [(n, n - 1) for n in range(1, 300)])
 
 
+@pytest.mark.parametrize("name", ["unusual_orders_for_customer", "suspected_double_orders"])
+def test_sliced_queries_hold_with_many_slices_and_other_settings(spark, odd_dir, settings, name):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"})
+    check(spark, name, odd_dir)
+
+
 def test_tiles_cover_every_pair_of_a_large_key_once(spark):
     rows = [("large", n, 30, 30) for n in range(30)] + [("small", n, 2, 2) for n in (30, 31)]
     left, right = (

@@ -110,6 +110,22 @@ def test_result_survives_disorder_and_crashes(spark, odd_dir, monkeypatch, setti
     check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_dedupe_orders",
+        "merge_live_orders_into_history",
+        "orders_to_top_movers",
+        "stream_retry_unmatched_orders",
+        "stream_sliding_industry_average",
+    ],
+)
+def test_result_survives_the_loss_of_every_cache(spark, odd_dir, monkeypatch, name):
+    """A lost executor's cached rows are computed again, perhaps after a table has changed."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    check(spark, name, odd_dir)
+
+
 class Feed:
     """A message folder and a customer file, for streams that a test feeds by hand."""
 
