@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordertide.functions import as_column
 
 HALF_CENT = 0.005
+# Relative allowance, so that a figure that is exactly on a limit is not pushed over it by rounding.
+ROUNDING_SLACK = 1e-12
 
 
 def is_finite(value: Column | str) -> Column:

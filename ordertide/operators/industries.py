@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import ReportWindows
-from ordertide.functions.numbers import is_finite
+from ordertide.functions.numbers import ROUNDING_SLACK, is_finite
 from ordertide.operators.joins import lookup, spread
 from ordertide.operators.movers import counted
 from ordertide.operators.orders import distinct_orders
 from ordertide.operators.ranking import with_running_totals
 
-_ROUNDING_SLACK = 1e-12
-
 
 def overlap(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each pair of industries with a common customer: the customers and turnover they share.
@@ -64,7 +62,7 @@ def customer_concentration(
     )
     largest_first = [F.desc("turnover"), "customer_id"]
     share = F.col("turnover") / F.col("turnover_overall")
-    needed = F.col("turnover_before") / F.col("turnover_overall") < percent / 100 - _ROUNDING_SLACK
+    needed = F.col("turnover_before") / F.col("turnover_overall") < percent / 100 - ROUNDING_SLACK
     return (
         with_running_totals(per_customer, ["industry"], largest_first, ["turnover"])
         .groupBy("industry")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import ReportWindows
+from ordertide.functions.numbers import ROUNDING_SLACK
 from ordertide.operators.movers import counted, deviation_of
 from ordertide.operators.ranking import with_running_totals
 from ordertide.sources.scratch import Iteration, materialize
@@ -75,7 +76,8 @@ def clipped_average(
     )
 
     def is_outlier(amount: str) -> Column:
-        return F.abs(F.col(amount) - F.col("clipped_avg")) > deviations * F.col("deviation")
+        reach = deviations * (1 + ROUNDING_SLACK) * F.col("deviation")
+        return F.abs(F.col(amount) - F.col("clipped_avg")) > reach
 
     varied = F.col("least") < F.col("greatest")
     unsettled = varied & (is_outlier("least") | is_outlier("greatest"))

@@ -8,7 +8,7 @@ from ordertide import schemas
 from ordertide.functions.clock import HOUR, ReportWindows, utc, utc_date
 from ordertide.jobs.maintenance import register_orders
 from ordertide.jobs.reporting import report_top_movers
-from ordertide.operators import movers, rollups
+from ordertide.operators import industries, movers, robust, rollups
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.enrichment import enrich, match_orders, unmatched
 from ordertide.sources.dataset import Dataset
@@ -96,6 +96,24 @@ def test_the_report_is_one_pruned_scan_and_one_shuffle(spark, folder):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_figures_exactly_on_a_limit_are_not_over_it(spark):
+    def orders(amounts_by_industry):
+        rows = [
+            ("o", f"c{number}", amount, WINDOWS.as_of, WINDOWS.as_of.date(), industry)
+            for industry, amounts in amounts_by_industry.items()
+            for number, amount in enumerate(amounts)
+        ]
+        return frame(spark, rows, schemas.ENRICHED_ORDER)
+
+    # One amount among sixteen equal ones lies exactly four deviations from their mean.
+    lopsided = orders({f"i{n}": [0.1 * n] * 16 + [7.3 * n] for n in range(1, 20)})
+    assert set(tuples(robust.clipped_average(lopsided, WINDOWS), "kept_count")) == {(17,)}
+
+    even = orders({f"i{n}": [0.1 * n] * 10 for n in range(1, 20)})
+    concentration = industries.customer_concentration(even, WINDOWS)
+    assert set(tuples(concentration, "customers_for_80")) == {(8,)}
+
+
 def test_windows_follow_the_utc_date():
     windows = ReportWindows(utc("2024-02-01T01:00+02:00"), history_days=2, recent_hours=1)
     assert windows.dates == [date(2024, 1, 29), date(2024, 1, 30), date(2024, 1, 31)]
