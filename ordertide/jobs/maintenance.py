@@ -16,7 +16,8 @@ DEFAULT_FILE_BYTES = 256 * 2**20
 def register_orders(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Define an external table over the order folder, and pick up the dates it does not know yet.
 
-    Call it again after new dates were written. Dropping the table leaves the files alone.
+    Call it again after new dates were written; a table that exists keeps its folder. Dropping the
+    table leaves the files alone.
     """
     folders.make_folder(spark, folder)
     location = folders.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")

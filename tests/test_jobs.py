@@ -6,13 +6,22 @@ from datetime import date
 import pytest
 
 from ordertide import schemas
-from ordertide.functions.clock import DAY, utc
+from ordertide.functions.clock import DAY, ReportWindows, utc
 from ordertide.jobs import loading, maintenance, publishing, reporting
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.generation import generate_orders
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.tables import DatedTable, SnapshotTable, from_history, order_table
-from tests.support import Crash, assert_same_rows, crash, data_files, frame, payload, tuples
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    crash,
+    data_files,
+    frame,
+    in_process_table,
+    payload,
+    tuples,
+)
 
 NOON = utc("2024-05-31 12:00")
 
@@ -121,6 +130,22 @@ def test_a_baseline_run_without_orders_clears_its_day(data, tmp_path):
     assert_same_rows(reporting.store_baseline(enriched.limit(0), NOON, target), earlier)
 
 
+def test_reports_are_the_same_in_a_database_as_in_a_folder(data, tmp_path):
+    enriched, windows = data.table("industry_orders"), ReportWindows(NOON)
+
+    def store(target):
+        return [
+            reporting.store_rollup(enriched, target("rollups")),
+            reporting.report_from_rollup(enriched, target("rollups"), windows),
+            reporting.store_baseline(enriched, NOON, target("baselines")),
+            reporting.latest_baseline(data.spark, target("baselines"), NOON),
+            reporting.store_daily_report(enriched, windows, target("baselines"), target("movers")),
+        ]
+
+    for in_database, in_folder in zip(store(in_process_table), store(lambda n: f"{tmp_path}/{n}")):
+        assert_same_rows(in_database, in_folder)
+
+
 def test_the_external_table_follows_its_folder_and_does_not_own_it(spark, orders):
     count = maintenance.register_orders(spark, "followed", orders.path).count()
     late = [("late", "c1", 1.0, utc("2020-01-01"), date(2020, 1, 1), "Food")]

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from ordertide import schemas
 from ordertide.functions.clock import utc
 from ordertide.sources import files
-from ordertide.sources.database import Database, dated_target, whole_target
+from ordertide.sources.database import dated_target, whole_target
 from ordertide.sources.deliveries import in_force_between
 from ordertide.sources.folders import OwnFolder
 from ordertide.sources.messages import MessageFolder, Topic, open_channel
 from ordertide.sources.scratch import shared_folder
 from ordertide.sources.tables import DatedTable, SnapshotTable
-from tests.support import Crash, assert_same_rows, crash, data_files, frame, tuples
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    crash,
+    data_files,
+    frame,
+    in_process_table,
+    tuples,
+)
 
 SCHEMA = "name string, amount int, date date"
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 5, day) for day in (27, 28, 29))
@@ -101,11 +109,6 @@ def test_snapshots_expire_only_versions_of_their_own_run(spark, tmp_path):
     assert (tuples(later.read()), tuples(later.read(before=5))) == ([(5,)], [(4,)])
 
 
-def in_process_table(name: str) -> Database:
-    """Derby comes with Spark and runs inside its JVM, without a server or a port."""
-    return Database("jdbc:derby:memory:reports;create=true", name)
-
-
 def test_a_database_target_replaces_dates(spark):
     target = dated_target(spark, in_process_table("daily"), SCHEMA)
     target.replace_dates(frame(spark, [*ROWS[:3], ("e", 5, WEDNESDAY)], SCHEMA))
