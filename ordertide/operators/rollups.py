@@ -27,6 +27,7 @@ from ordertide.operators.movers import by_difference, counted
 from ordertide.operators.orders import distinct_orders
 from ordertide.operators.ranking import top_per_group
 from ordertide.schemas import HEADER_COLUMNS, MOVER_COLUMNS
+from ordertide.sources.scratch import pin
 
 
 def order_totals() -> list[Column]:
@@ -92,7 +93,7 @@ def hourly_replay(
 ) -> DataFrame:
     """The top movers as of every full hour from ``first.as_of`` to ``last``, in one scan."""
     # An order exactly on the hour is in that hour's report already, so it gets a cell of its own.
-    cells = (
+    cells = pin(
         counted(enriched)
         .where(placed_between(first.start, last))
         .groupBy(
@@ -103,41 +104,32 @@ def hourly_replay(
         )
         .agg(*order_totals())
     )
-    # One report per hour sees a cell as recent or as part of its own day; the reports of a later
-    # date all see it alike, so it goes to them once, under a null hour.
-    reach = F.col("hour") + max(first.recent_hours, 23)
-    hourly = F.transform(
-        F.sequence("first_report", reach),
-        lambda hour: F.struct(hour.alias("report"), utc_date(slot_start(hour, HOUR)).alias("day")),
-    )
-    daily = F.transform(
-        F.sequence(F.lit(1), F.lit(first.history_days)),
-        lambda age: F.struct(F.lit(None).alias("report"), F.date_add("date", age).alias("day")),
-    )
-    is_recent = F.col("report") <= F.col("hour") + first.recent_hours
-    is_history = F.col("report").isNull() | (F.col("day") == F.col("date"))
-    parts = (
-        cells.select("*", F.inline(F.concat(hourly, daily)))
-        .groupBy("industry", "day", "report")
+
+    # A report's history is its own date so far plus whole earlier dates, which its hours all share.
+    reports_reached = F.sequence("first_report", F.col("hour") + max(first.recent_hours, 23))
+    recent = F.col("report") <= F.col("hour") + first.recent_hours
+    same_date = utc_date("as_of") == F.col("date")
+    recent_avg = ratio(total_where(recent, "amount_total"), total_where(recent, "order_count"))
+    hours = (
+        cells.withColumn("report", F.explode(reports_reached))
+        .withColumn("as_of", slot_start("report", HOUR))
+        .where(F.col("as_of").between(first.as_of, utc(last)))
+        .groupBy("industry", "as_of")
         .agg(
-            ratio(
-                total_where(is_recent, "amount_total"), total_where(is_recent, "order_count")
-            ).alias("recent_avg"),
-            total_where(is_history, "order_count").alias("order_count"),
-            total_where(is_history, "amount_total").alias("amount_total"),
+            recent_avg.alias("recent_avg"),
+            total_where(same_date, "order_count").alias("count_so_far"),
+            total_where(same_date, "amount_total").alias("total_so_far"),
         )
+        .withColumn("date", utc_date("as_of"))
     )
-
-    def with_earlier_days(figure: str) -> Column:
-        earlier = f"sum(if(report is null, {figure}, 0)) over (partition by industry, day)"
-        return F.col(figure) + F.expr(earlier)
-
-    history_avg = ratio(with_earlier_days("amount_total"), with_earlier_days("order_count"))
+    earlier_dates = carry_forward(cells, 1, first.history_days).groupBy("industry", "date")
+    history_avg = ratio(F.expr("amount_total + total_so_far"), F.expr("order_count + count_so_far"))
     reports = (
-        parts.withColumn("history_avg", history_avg)
+        hours.join(earlier_dates.agg(*merged_totals()), ["industry", "date"], "left")
+        .fillna(0, ["order_count", "amount_total"])
+        .withColumn("history_avg", history_avg)
         .withColumn("difference", F.abs(F.col("recent_avg") - F.col("history_avg")))
-        .withColumn("as_of", slot_start("report", HOUR))
-        .where(F.col("as_of").between(first.as_of, utc(last)) & F.col("difference").isNotNull())
+        .where(F.col("difference").isNotNull())
     )
     return top_per_group(reports, "as_of", by_difference(), count).select("as_of", *MOVER_COLUMNS)
 
