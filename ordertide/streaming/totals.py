@@ -139,7 +139,9 @@ def start_rollup_repair(
     def repair(batch: Batch) -> None:
         table.recover()
         stamps = {"added_count": F.col("order_count"), "batch": F.lit(batch.number)}
-        with cached(daily_rollup(enrich(batch.rows, profiles)).withColumns(stamps)) as added:
+        per_customer = batch.rows.groupBy("customer_id", "date").agg(*order_totals())
+        totals = enrich(per_customer, profiles).groupBy("date", "industry").agg(*merged_totals())
+        with cached(totals.withColumns(stamps)) as added:
             stored = table.read(table.dates_in(added))
             # A batch replaces all of its dates or none, so one trace of it means that it is in.
             if batch.replayed and not stored.where(F.col("batch") == batch.number).isEmpty():
@@ -154,7 +156,7 @@ def start_rollup_repair(
                 )
             )
 
-    orders = valid_orders(messages).select("customer_id", "amount", "timestamp", "date")
+    orders = valid_orders(messages).select("customer_id", "amount", "date")
     return for_each_batch(orders, repair, checkpoint, interval)
 
 
