@@ -46,10 +46,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
     system, location = _locate(spark, path)
     output = system.create(location, False)
     try:
-        output.write(text.encode())
+        output.write(content)
     finally:
         output.close()
 
@@ -89,6 +94,11 @@ class OwnFolder:
             system, location = _locate(self._spark, path)
             system.delete(location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ordertide.sources.folders import OwnFolder
 
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -25,8 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder on shared storage."""
-    return OwnFolder(spark, f"{shared_folder(spark)}/ordertide", label)
+    """A new, empty folder on shared storage, which lasts at most as long as the application."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "ordertide")
+        folder.remove_at_exit()
+        _application_folders[key] = folder
+    return OwnFolder(spark, _application_folders[key].path, label)
 
 
 def pin(rows: DataFrame) -> DataFrame:
