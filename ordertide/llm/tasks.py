@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import ordertide
 from ordertide.llm.arrays import CHUNK_BYTES, text_slices
+from ordertide.operators.joins import spread
 from ordertide.sources.folders import write_bytes
 from ordertide.sources.scratch import scratch_folder
 
@@ -68,6 +69,29 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(compute, schema)
 
 
+def map_sorted_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to batches of many whole groups, sorted by their integer ``key``.
+
+    This is for a great number of small groups, where a call for each would cost more than its work.
+    """
+
+    def in_whole_groups(batches: Batches) -> Batches:
+        held = None
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([held, batch]) if held else batch
+            keys = batch[key].to_numpy()
+            complete = int(keys.searchsorted(keys[-1]))
+            held = batch[complete:]
+            if complete:
+                yield compute(batch[:complete])
+        if held:
+            yield compute(held)
+
+    return map_batches(spread(rows, key).sortWithinPartitions(key), in_whole_groups, schema)
+
+
 class Memo:
     """Remembers a bounded number of results of a function that works on many keys at once.
 

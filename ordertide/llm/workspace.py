@@ -1,5 +1,7 @@
 """The intermediate tables of one operator, on shared storage and released as soon as possible."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +57,17 @@ class Workspace:
         self.spark = spark
         self._root = scratch_folder(spark, label)
         self._tables: list[tuple[DataFrame, OwnFolder]] = []
+        self._clean_up = ExitStack()
+        self.on_exit(self._root.remove)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._root.remove()
+        self._clean_up.close()
+
+    def on_exit(self, action: Callable[[], None]) -> None:
+        self._clean_up.callback(action)
 
     def folder(self, label: str) -> OwnFolder:
         return OwnFolder(self.spark, self._root.path, label)
