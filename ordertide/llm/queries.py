@@ -13,7 +13,10 @@ from ordertide.llm.bpe import ByteBpe
 from ordertide.llm.corpus import Corpus, held_out, vocabulary_file
 from ordertide.llm.decontamination import contamination_report
 from ordertide.llm.documents import texts_of, utf8_bytes
+from ordertide.llm.near_duplicates import near_duplicate_classes
+from ordertide.llm.neighbours import nearest_neighbours
 from ordertide.llm.quality import fit_quality
+from ordertide.llm.repeats import cut_spans, find_repeats
 from ordertide.llm.sharding import balanced_shards, links_within_groups
 from ordertide.llm.tasks import column_function
 from ordertide.llm.token_files import read_token_files, write_token_files
@@ -24,6 +27,8 @@ from ordertide.sources.scratch import scratch_folder
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 END_ID = 2
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -51,6 +56,31 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(corpus.documents(), model.score("text"), TOXIC_FROM)
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = Corpus(spark, sf_dir).table("embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    docs = Corpus(spark, sf_dir).table("documents")
+    return cut_spans(docs, find_repeats(docs)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether another document stands for it."""
+    classes = near_duplicate_classes(Corpus(spark, sf_dir).documents())
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
 def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all documents' token ids as ORC, and describe each document from what was stored."""
     folder = scratch_folder(spark, "tokens").path
