@@ -26,8 +26,11 @@ class Sentences(NamedTuple):
     texts: np.ndarray
 
     def as_lists(self) -> pa.Array:
-        spelled = pa.array(self.vocabulary, pa.string()).take(self.words)
-        return arrays.list_array(spelled, self.offsets)
+        """Each sentence's words in alphabetical order, which no other text can change."""
+        vocabulary = pa.array(self.vocabulary, pa.string())
+        order = pc.sort_indices(vocabulary).to_numpy()
+        ranks = np.sort(arrays.owners_of(self.offsets) << 32 | np.argsort(order)[self.words])
+        return arrays.list_array(vocabulary.take(order[ranks & (2**32 - 1)]), self.offsets)
 
 
 def split_sentences(texts: pa.Array) -> Sentences:

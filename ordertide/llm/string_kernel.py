@@ -15,8 +15,9 @@ from ordertide.llm import arrays
 
 MAX_GAPS = 3
 GAP_DECAY = 0.8
-# The cosine is raised to this power, so that the many faint likenesses in a sentence add up to little.
-DEGREE = 4
+# The kernel is the sum of two parts, the cosine to the powers 4 and 32. With the first, a word can
+# stand for its misspellings; with the second, it can be told from a harmless word that resembles it.
+PARTS = 2
 
 _FEATURE_BITS = 20
 _CHUNK_CHARACTERS = 4096
@@ -37,7 +38,7 @@ class SubsequenceKernel:
         return type(self), (self.landmarks,)
 
     def blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel matrix, with a row per word and a column per landmark, some rows at a time."""
+        """The kernel's values by part, word and landmark, for some of the words at a time."""
         sizes, width = np.fromiter(map(len, words), np.int64, len(words)), len(self.landmarks)
         for chunk in arrays.slices_by_weight(sizes + 2, _CHUNK_CHARACTERS):
             owners, features, values = _subsequences(words[chunk])
@@ -48,14 +49,17 @@ class SubsequenceKernel:
             cells = np.repeat(owners[shared] * width, counts) + self._owners[entries]
             products = np.repeat(values[shared], counts) * self._values[entries]
             height = chunk.stop - chunk.start
-            cosines = np.bincount(cells, products, height * width).astype(np.float32)
-            powers = cosines.copy()
-            for _ in range(DEGREE - 1):
-                powers *= cosines
-            yield powers.reshape(height, width)
+            broad, sharp = parts = np.empty((PARTS, height * width), np.float32)
+            np.square(np.bincount(cells, products, height * width), out=broad, casting="unsafe")
+            np.square(broad, out=broad)
+            # Values this small add nothing, and their powers would be slow subnormal numbers.
+            np.maximum(broad, 1e-3, out=sharp)
+            for _ in range(3):
+                np.square(sharp, out=sharp)
+            yield parts.reshape(PARTS, height, width)
 
-    def matrix(self, words: Sequence[str]) -> np.ndarray:
-        return np.concatenate([np.zeros((0, len(self.landmarks)), np.float32), *self.blocks(words)])
+    def matrices(self, words: Sequence[str]) -> np.ndarray:
+        return np.concatenate(list(self.blocks(words)), axis=1)
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,9 +67,9 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     letters = np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le"), np.uint32)
     letters = letters.astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    owners = np.repeat(np.arange(len(words), dtype=np.uint32) << (_FEATURE_BITS + 2), sizes)
-    if len(words) > 2 ** (30 - _FEATURE_BITS):
-        owners = np.repeat(np.arange(len(words), dtype=np.uint64) << (_FEATURE_BITS + 2), sizes)
+    # A key holds the word, the feature and, in two bits, the number of gaps.
+    key_type = np.uint32 if len(words) <= 2 ** (30 - _FEATURE_BITS) else np.uint64
+    owners = np.repeat(np.arange(len(words), dtype=key_type) << (_FEATURE_BITS + 2), sizes)
 
     keys = []
     for middle, last in combinations(range(1, MAX_GAPS + 3), 2):

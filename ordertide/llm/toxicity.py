@@ -3,12 +3,13 @@
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words. It
 is approximated by the Nyström method, with one-word sentences as landmarks. A sentence's margin is
 then a sum over its words, so each distinct word of a corpus meets the landmarks only once. A
-document is as toxic as its worst sentence.
+document's score follows from the margins of all its sentences.
 """
 
 import random
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from math import log
 
 import numpy as np
@@ -20,58 +21,72 @@ from pyspark.sql import functions as F
 from ordertide.llm import arrays
 from ordertide.llm.documents import labelled_sample
 from ordertide.llm.sentences import split_sentences
-from ordertide.llm.string_kernel import SubsequenceKernel
-from ordertide.llm.tasks import InChunks, Memo, column_function
+from ordertide.llm.string_kernel import PARTS, SubsequenceKernel
+from ordertide.llm.tasks import Batches, InChunks, Memo, column_function, map_batches
 from ordertide.llm.workspace import Workspace
 from ordertide.operators.joins import lookup
 
 Sentence = list[str]
 
-_CHUNK_BYTES = 3 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 # Turns the margins -1 and 1 into scores of about 0.05 and 0.95.
 _SLOPE = 3.0
 # A disguised copy of a toxic sentence counts this much beside a sentence that was really seen.
 _DISGUISE_WEIGHT = 0.1
+_REVIEW = "struct<signs: array<double>, worst: array<string>>"
+_FILLERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    """One weight per landmark, and a bias."""
+    """A sentence's margin has a weight per part of the kernel and landmark, and a ``bias``.
 
-    def __init__(self, kernel: SubsequenceKernel, weights: np.ndarray, bias: float):
-        self.kernel, self.weights, self.bias = kernel, weights, bias
+    ``pooling`` weighs a text's ``signs``. By default a text is as toxic as its worst sentence.
+    """
+
+    kernel: SubsequenceKernel
+    weights: np.ndarray
+    bias: float
+    pooling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def __reduce__(self):
-        return type(self), (self.kernel, self.weights, self.bias)
+        return type(self), (self.kernel, self.weights, self.bias, self.pooling)
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, and at least 0.5 if some sentence of the text is on the toxic side.
-
-        A null or empty text scores as a sentence without words does.
-        """
+        """From 0 to 1, and at least 0.5 for a toxic text. A null text scores as an empty one."""
         return column_function(InChunks(self.text_scores, _CHUNK_BYTES), "double")(text)
 
     def text_scores(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
         pulls = np.array(self.pulls(sentences.vocabulary))[sentences.words]
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.texts, np.add.reduceat(pulls, sentences.offsets[:-1]))
-        return pa.array(arrays.sigmoid(_SLOPE * (np.nan_to_num(worst, neginf=0) + self.bias)))
+        margins = np.add.reduceat(pulls, sentences.offsets[:-1]) + self.bias
+        signs = self.signs(margins, sentences.texts, len(texts))
+        return pa.array(arrays.sigmoid(_SLOPE * (signs * self.pooling).sum(axis=1)))
 
-    def sentence_margins(self, sentences: pa.Array) -> pa.Array:
+    def sentence_margins(self, sentences: pa.Array) -> np.ndarray:
         words = sentences.flatten().dictionary_encode()
         pulls = np.array(self.pulls(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
         owners = pc.list_parent_indices(sentences).to_numpy()
-        sums = np.bincount(owners, pulls[words.indices.to_numpy()], len(sentences))
-        return pa.array(sums + self.bias, pa.float64())
+        return np.bincount(owners, pulls[words.indices.to_numpy()], len(sentences)) + self.bias
+
+    @staticmethod
+    def signs(margins: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+        """For each text: how toxic its worst sentence is, how toxic all are together, and a 1."""
+        worst = np.full(texts, -1.0)
+        np.maximum.at(worst, owners, np.minimum(margins, 1))
+        together = np.bincount(owners, np.where(margins > 0, margins + 1, 0), texts)
+        return np.column_stack([worst, np.log1p(together), np.ones(texts)])
 
     @cached_property
     def pulls(self) -> Memo:
         """What each of some words adds to the margin of its sentence."""
-        return Memo(self._compute_pulls)
+        kernel, weights = self.kernel, self.weights
 
-    def _compute_pulls(self, words: list[str]) -> list[float]:
-        blocks = self.kernel.blocks(words)
-        return np.concatenate([np.einsum("wl,l", rows, self.weights) for rows in blocks]).tolist()
+        def compute(words: list[str]) -> list[float]:
+            pulls = [np.einsum("pwl,pl->w", parts, weights) for parts in kernel.blocks(words)]
+            return np.concatenate(pulls).tolist()
+
+        return Memo(compute)
 
 
 def fit_toxicity(
@@ -79,7 +94,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_sentences: int = 4_000,
-    landmarks: int = 384,
+    landmarks: int = 256,
     cost: float = 10.0,
 ) -> ToxicityModel:
     """Train on up to ``max_examples`` of the texts that ``labels`` gives a ``label`` of 0 or 1.
@@ -87,34 +102,37 @@ def fit_toxicity(
     The texts may be single sentences or whole documents. Every sentence of a clean text is clean.
     Of a toxic text, those sentences are toxic that hold a word which sets toxic texts apart.
 
-    Up to half of the ``landmarks`` are such words. The machine is fitted to ``max_sentences`` of
-    each class, and again with as many of the clean sentences that it found hardest, whose
-    misleading words become the other landmarks. Copies of a text count once. If no word sets the
-    toxic texts apart, as when a class has no examples, the model finds nothing toxic.
+    Up to two thirds of the ``landmarks`` are such words. The machine is fitted to ``max_sentences``
+    of each class, and again with as many of the clean sentences that it found hardest, whose
+    misleading words become the other landmarks. Last, the texts' labels teach how much toxicity
+    makes a text toxic. Copies of a text count once. If no word sets the toxic texts apart, as when
+    a class has no examples, the model finds nothing toxic.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
-        split = column_function(InChunks(_sentence_lists), "array<array<string>>")
+        parts = column_function(InChunks(_sentence_lists), "array<array<string>>")("text")
         examples = labelled_sample(docs, labels, max_examples)
-        texts = work.store(
-            examples.select(F.xxhash64("text").alias("id"), "label", split("text").alias("parts"))
-        )
-        insults = _telling_words(texts, landmarks // 2)
+        texts = examples.select(F.xxhash64("text").alias("id"), "label", parts.alias("parts"))
+        texts = work.store(texts)
+        insults = _telling_words(texts, 2 * landmarks // 3)
         if not insults:
-            return ToxicityModel(SubsequenceKernel([]), np.zeros(0), -1.0)
+            return ToxicityModel(SubsequenceKernel([]), np.zeros((PARTS, 0)), -1.0)
 
         sentences = texts.select("label", F.explode("parts").alias("words"))
         insulting = F.arrays_overlap("words", F.lit(insults))
-        all_clean, draw = sentences.where("label = 0"), F.xxhash64("words")
-        toxic = _first(sentences.where((F.col("label") == 1) & insulting), draw, max_sentences)
-        clean = _first(all_clean, draw, max_sentences)
+        toxic = _drawn(sentences.where("label = 1").where(insulting), max_sentences)
+        clean = _drawn(sentences.where("label = 0"), max_sentences)
         disguised = _disguised(toxic, set(insults))
         model = fit_sentences(insults, toxic, clean, disguised, cost)
 
-        margin = column_function(model.sentence_margins, "double")("words")
-        hard = _first(all_clean, -margin, max_sentences)
-        misleading = (words[np.argmax(model.pulls(words))] for words in hard)
+        hard = _hardest(model, texts.where("label = 0"), max_sentences)
+        misleading = (words[np.argmax(model.pulls(words))] for words in hard[: 4 * landmarks])
         chosen = list(dict.fromkeys([*insults, *misleading]))[:landmarks]
-        return fit_sentences(chosen, toxic, clean + hard, disguised, cost)
+        model = fit_sentences(chosen, toxic, clean + hard, disguised, cost)
+
+        reviewed = _reviewed(model, texts).drop("worst").toArrow().sort_by("id")
+        signs = arrays.flat_lists(reviewed["signs"])[0].reshape(len(reviewed), -1)
+        sides = 2.0 * reviewed["label"].to_numpy() - 1
+        return replace(model, pooling=tuple(_separating_plane(signs, sides, np.ones(len(sides)))))
 
 
 def fit_sentences(
@@ -126,20 +144,21 @@ def fit_sentences(
 ) -> ToxicityModel:
     """Fit a support vector machine in the Nyström space that the landmarks span."""
     kernel = SubsequenceKernel(landmarks)
-    spectrum, axes = np.linalg.eigh(kernel.matrix(kernel.landmarks).astype(np.float64))
-    whitening = axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
+    spectra, axes = np.linalg.eigh(kernel.matrices(kernel.landmarks).astype(np.float64))
+    whitening = axes / np.sqrt(np.maximum(spectra, 1e-3))[:, None, :]
 
     sentences = [*toxic, *disguised, *clean]
-    points = np.ones((len(sentences), whitening.shape[1] + 1))
+    points = np.ones((len(sentences), PARTS * len(landmarks) + 1))
     for start in range(0, len(sentences), 256):
         some = sentences[start : start + 256]
-        rows = kernel.matrix([word for words in some for word in words])
+        values = kernel.matrices([word for words in some for word in words])
         starts = arrays.offsets_of([len(words) for words in some])[:-1]
-        points[start : start + 256, :-1] = np.add.reduceat(rows, starts) @ whitening
+        points[start : start + 256, :-1] = np.hstack(np.add.reduceat(values, starts, 1) @ whitening)
     counts = [len(toxic), len(disguised), len(clean)]
     costs = cost * np.repeat([1, _DISGUISE_WEIGHT, 1], counts)
     plane = _separating_plane(points, np.repeat([1.0, 1.0, -1.0], counts), costs)
-    return ToxicityModel(kernel, whitening @ plane[:-1], float(plane[-1]))
+    weights = (whitening @ plane[:-1].reshape(PARTS, -1, 1))[:, :, 0]
+    return ToxicityModel(kernel, weights.astype(np.float32), float(plane[-1]))
 
 
 def _separating_plane(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -166,45 +185,93 @@ def _separating_plane(points: np.ndarray, sides: np.ndarray, costs: np.ndarray)
 
 
 def _telling_words(texts: DataFrame, count: int) -> list[str]:
-    """The words that best explain why texts are toxic, those that explain the most texts first.
+    """The words that explain why texts are toxic, those that explain the most texts first.
 
     A word qualifies if chance would hardly put any word into so many toxic and so few clean texts.
-    Each toxic text then names its purest such word, so words that only keep an insult company, as
-    in a much-copied text, are not blamed.
+    Each toxic text blames its purest such word. A word that is never blamed counts only if it was
+    seen beside several others that were, since it may just keep one company in a much-copied text.
     """
     sizes = dict(texts.groupBy("label").count().collect())
     if len(sizes) < 2:
         return []
-    prior = sizes[1] / (sizes[0] + sizes[1])
-    uses = texts.select("id", "label", F.explode(F.array_distinct(F.flatten("parts"))).alias("word"))
-    toxic, seen = F.col("toxic"), F.col("seen")
-    tally = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
+    total = sizes[0] + sizes[1]
+    prior, toxic, seen = sizes[1] / total, F.col("toxic"), F.col("seen")
+    tally = map_batches(texts, _count_words, "word string, toxic long, seen long").groupBy("word")
+    tally = tally.agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
 
     def evidence(times: Column, share: float) -> Column:
         return F.when(times > 0, times * F.log(times / seen / share)).otherwise(0.0)
 
     surprise = evidence(toxic, prior) + evidence(seen - toxic, 1 - prior)
-    telling = tally.where((toxic / seen > (1 + prior) / 2) & (surprise > log(sum(sizes.values()))))
+    telling = tally.where((toxic / seen > (1 + prior) / 2) & (surprise > log(10 * total)))
     purity = (toxic / (toxic + 3 * (seen - toxic + 1))).alias("purity")
-    blamed = lookup(uses.where("label = 1"), telling.select("word", purity), "word")
-    named = blamed.groupBy("id").agg(F.max_by("word", F.struct("purity", "word")).alias("word"))
-    ranked = named.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [row.word for row in ranked.collect()]
+    words = F.explode(F.array_distinct(F.flatten("parts"))).alias("word")
+    uses = lookup(texts.where("label = 1").select("id", words), telling.select("word", purity), "word")
+    verdicts = uses.groupBy("id").agg(
+        F.max_by("word", F.struct("purity", "word")).alias("blamed"),
+        F.collect_list("word").alias("present"),
+    )
+    records = (
+        verdicts.select("blamed", F.explode("present").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if(F.expr("word = blamed")).alias("texts"), F.countDistinct("blamed").alias("company"))
+    )
+    ranked = records.where("texts > 0 or company >= 3").orderBy(F.desc("texts"), F.desc("company"), "word")
+    return [row.word for row in ranked.limit(count).collect()]
+
+
+def _count_words(batches: Batches) -> Batches:
+    """In how many of a batch's texts, and of its toxic ones, each word is seen."""
+    for batch in batches:
+        sentences = batch["parts"].flatten()
+        words = sentences.flatten().dictionary_encode()
+        owners = pc.list_parent_indices(batch["parts"]).take(pc.list_parent_indices(sentences))
+        uses = np.sort(owners.to_numpy() << 32 | words.indices.to_numpy())
+        owners, places = np.divmod(uses[arrays.run_starts(uses)], 2**32)
+        is_toxic = batch["label"].to_numpy()[owners] == 1
+        counts = [np.bincount(some, minlength=len(words.dictionary)) for some in (places[is_toxic], places)]
+        yield pa.record_batch([words.dictionary, *counts], ["word", "toxic", "seen"])
+
+
+def _reviewed(model: ToxicityModel, texts: DataFrame) -> DataFrame:
+    """Each text's ``id``, ``label`` and ``signs``, and its ``worst`` sentence if it has any."""
+    review = column_function(partial(_review, model), _REVIEW)("parts").alias("review")
+    return texts.select("id", "label", review).select("id", "label", "review.*")
+
+
+def _review(model: ToxicityModel, parts: pa.Array) -> pa.Array:
+    sentences, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    margins = model.sentence_margins(sentences)
+    signs = model.signs(margins, owners, len(parts))
+    worst, rising = np.full(len(parts), -1), np.argsort(margins, kind="stable")
+    worst[owners[rising]] = rising
+    fields = [
+        arrays.list_array(signs.ravel(), np.arange(len(parts) + 1) * signs.shape[1]),
+        sentences.take(pa.array(worst, mask=worst < 0)),
+    ]
+    return pa.StructArray.from_arrays(fields, ["signs", "worst"])
+
+
+def _hardest(model: ToxicityModel, clean_texts: DataFrame, count: int) -> list[Sentence]:
+    reviewed = _reviewed(model, clean_texts).where(F.col("worst").isNotNull())
+    ranked = reviewed.orderBy(F.col("signs")[0].desc(), "id").limit(count)
+    return ranked.toArrow()["worst"].to_pylist()
 
 
-def _first(sentences: DataFrame, order: Column, count: int) -> list[Sentence]:
-    ranked = sentences.select("words", order.alias("order")).orderBy("order", "words")
-    return ranked.limit(count).toArrow()["words"].to_pylist()
+def _drawn(sentences: DataFrame, count: int) -> list[Sentence]:
+    ranked = sentences.withColumn("draw", F.xxhash64("words")).orderBy("draw").limit(count)
+    return ranked.toArrow()["words"].to_pylist()
 
 
 def _disguised(sentences: list[Sentence], insults: set[str]) -> list[Sentence]:
-    """The sentences again, with one character doubled or slipped into each insult."""
+    """The sentences again, with a character or two doubled or slipped into each insult."""
     draws = random.Random(0)
 
     def disguise(word: str) -> str:
-        place = draws.randrange(1, max(len(word), 2))
-        extra = draws.choice([word[place - 1], draws.choice("abcdefghijklmnopqrstuvwxyz0123456789")])
-        return word[:place] + extra + word[place:]
+        for _ in range(draws.randint(1, 1 + len(word) // 7)):
+            place = draws.randrange(1, max(len(word), 2))
+            word = word[:place] + draws.choice([word[place - 1 : place], draws.choice(_FILLERS)]) + word[place:]
+        return word
 
     return [[disguise(word) if word in insults else word for word in words] for words in sentences]
 
