@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from ordertide.session import build_session
+from ordertide.session import build_session, tuned
 from tests import odd_rows
 
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,12 +45,5 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Change SQL settings for the length of one test."""
-    previous = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    change(previous)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(tuned(spark, values))
