@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import Column
 
 from ordertide.llm import arrays
-from ordertide.llm.pieces import PIECE_CHUNK_BYTES, PieceEncoder
+from ordertide.llm.pieces import PIECE_CHUNK_BYTES, Encoded, PieceEncoder
 from ordertide.llm.tasks import InChunks, column_function
 from ordertide.llm.transducer import MergeTransducer
 from ordertide.llm.utf8 import Utf8Stream
@@ -31,6 +31,8 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("A split pattern must not have capturing groups")
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
@@ -41,6 +43,10 @@ class ByteBpe:
     def __reduce__(self):
         return type(self), (self._ranks, self._pattern.pattern)
 
+    def __len__(self) -> int:
+        """One more than the largest id."""
+        return max(self._ranks.values()) + 1
+
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, each match of the pattern on its own and without special tokens.
 
@@ -58,8 +64,7 @@ class ByteBpe:
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         if self._pattern.pattern == SPLIT_PATTERN:
             return self._by_pieces(texts)
-        encoded = self._encode_each(texts.fill_null("").to_pylist())
-        return pa.array([np.frombuffer(ids, np.int32) for ids in encoded], pa.list_(pa.int32()))
+        return arrays.list_array(*self._encode_each(texts.fill_null("").to_pylist()))
 
     def decode_lists(self, lists: pa.Array) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
@@ -90,11 +95,13 @@ class ByteBpe:
 
     @cached_property
     def _spellings(self) -> pa.Array:
-        spellings = ["�".encode()] * (max(self._ranks.values()) + 2)
+        spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (len(self) + 1)
         for token, rank in self._ranks.items():
             spellings[rank] = token
         return pa.array(spellings, pa.binary())
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encode, matches = self._transducer.encode, self._pattern.finditer
-        return [b"".join([encode(match[0].encode()) for match in matches(text)]) for text in texts]
+    def _encode_each(self, texts: list[str]) -> Encoded:
+        encode, matches = self._transducer.encode, self._pattern.findall
+        packed = [b"".join([encode(match.encode()) for match in matches(text)]) for text in texts]
+        content, offsets = arrays.flat_bytes(pa.array(packed, pa.large_binary()))
+        return content.view(np.int32), offsets >> 2

@@ -1,53 +1,99 @@
 """Encoding each distinct word of a corpus once instead of at every occurrence."""
 
-from array import array
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 from ordertide.llm import arrays
-from ordertide.llm.tasks import Memo
+from ordertide.llm.words import LOW_BYTES, eight_byte_windows
 
 # Larger chunks repeat more of their words.
-PIECE_CHUNK_BYTES = 3 * 2**20
+PIECE_CHUNK_BYTES = 2 * 2**20
 
-_PRINTABLE = np.array([0x21 <= byte <= 0x7E for byte in range(256)])
-# In UTF-8, all white space beyond ASCII starts with one of the four excluded bytes.
+# The ids of some texts, one after the other, and their offsets.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 2**23
+_LONGEST_KEY = 23
+
+
+def _safe_cuts() -> np.ndarray:
+    """For each pair of bytes, whether the split pattern of byte-level BPE surely parts them.
+
+    It does so, without looking across, between a letter or digit and a punctuation mark, and
+    between any printable character and a line break.
+    """
+    cuts = np.zeros((256, 256), dtype=bool)
+    alphanumeric = list((string.ascii_letters + string.digits).encode())
+    cuts[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
+    cuts[0x21:0x7F, ord("\n")] = True
+    return cuts
+
+
+_CUT_BETWEEN = _safe_cuts()
+# A space also starts a match if no white space follows it. In UTF-8, all white space beyond ASCII
+# begins with one of the four bytes excluded here.
 _STARTS_NON_SPACE = np.array(
     [byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)]
 )
 
 
-def packed(ids: Iterable[int]) -> bytes:
-    """Token ids as 32-bit integers, a form that is cheap to keep and to concatenate."""
-    return array("i", ids).tobytes()
-
-
 class PieceEncoder:
     """Encodes texts by cutting them into pieces, and passes on only the pieces that are new to it.
 
-    A cut is made before a space that a non-space follows, and before a line break that follows a
-    printable character. The split pattern of byte-level BPE ends a match at each such place and
-    looks across none, so the ids are those of the whole text.
+    The cuts are ones that the split pattern makes too, so the ids are those of the whole text. The
+    pieces are remembered in a table of about 100 MB, in which a newcomer takes over its slot.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
-        self._encoded = Memo(encode_pieces)
+    def __init__(self, encode_pieces: Callable[[list[str]], Encoded]):
+        self._encode_pieces = encode_pieces
+        # A slot has three words of key, and one with the start and the number of the piece's ids.
+        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
+        self._ids, self._used = np.empty(0, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         content, offsets = arrays.flat_bytes(texts)
         cuts = np.zeros(len(content) + 1, dtype=bool)
-        spaces, breaks = np.flatnonzero(content[:-1] == 0x20), np.flatnonzero(content[1:] == 0x0A)
+        signs = np.flatnonzero((content[1:] | 0x20) - np.uint8(ord("a")) >= 26)
+        cuts[signs + 1] = _CUT_BETWEEN[content[signs], content[signs + 1]]
+        spaces = np.flatnonzero(content[:-1] == 0x20)
         cuts[spaces] = _STARTS_NON_SPACE[content[spaces + 1]]
-        cuts[breaks + 1] = _PRINTABLE[content[breaks]]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
 
         pieces = arrays.binary_array(content, bounds).view(pa.string()).dictionary_encode()
-        encoded = self._encoded(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        known, known_offsets = arrays.flat_bytes(pa.array(encoded, pa.large_binary()))
-        known_offsets, chosen = known_offsets >> 2, pieces.indices.to_numpy()
-        lengths = np.diff(known_offsets)[chosen]
-        ids = known.view(np.int32)[arrays.ranges(known_offsets[chosen], lengths)]
-        return arrays.list_array(ids, arrays.offsets_of(lengths)[np.searchsorted(bounds, offsets)])
+        places = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
+        counts = places & 0xFFFFFFFF
+        ids = self._ids[arrays.ranges(places >> 32, counts)]
+        return arrays.list_array(ids, arrays.offsets_of(counts)[np.searchsorted(bounds, offsets)])
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece are remembered, after encoding those that were not."""
+        content, offsets = arrays.flat_bytes(pieces)
+        if self._used + len(content) > len(self._ids):
+            self._ids, self._used = np.empty(max(len(content), _REMEMBERED_IDS), np.int32), 0
+            self._slots = np.zeros(self._slots.shape, np.uint64)
+
+        lengths, windows = np.diff(offsets), eight_byte_windows(content)
+        rows, mixed = np.zeros((len(pieces), 4), np.uint64), lengths.astype(np.uint64)
+        for word, step in enumerate((0, 8, 16)):
+            read = windows[np.minimum(offsets[:-1] + step, len(content) - 1)]
+            rows[:, word] = read & LOW_BYTES[np.clip(lengths - step, 0, 8)]
+            mixed = arrays.mix(mixed + rows[:, word])
+        rows[:, 2] |= np.minimum(lengths, _LONGEST_KEY + 1).astype(np.uint64) << 56
+        slots = (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+        held = self._slots.take(slots, axis=0)
+        rows[:, 3] = held[:, 3]
+
+        new = np.flatnonzero((rows != held).any(axis=1))
+        if len(new):
+            ids, bounds = self._encode_pieces(pieces.take(new).to_numpy(False).tolist())
+            self._ids[self._used : self._used + len(ids)] = ids
+            rows[new, 3] = (self._used + bounds[:-1]) << 32 | np.diff(bounds)
+            self._used += len(ids)
+            short = new[lengths[new] <= _LONGEST_KEY]
+            self._slots[slots[short]] = rows[short]
+        return rows[:, 3].astype(np.int64)

@@ -2,9 +2,12 @@
 
 import hashlib
 import zlib
+from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from ordertide.llm.decontamination import contamination_report
 from ordertide.llm.documents import texts_of, utf8_bytes
 from ordertide.llm.near_duplicates import near_duplicate_classes
 from ordertide.llm.neighbours import nearest_neighbours
+from ordertide.llm.pieces import PIECE_CHUNK_BYTES
 from ordertide.llm.quality import fit_quality
 from ordertide.llm.repeats import cut_spans, find_repeats
 from ordertide.llm.sharding import balanced_shards, links_within_groups
-from ordertide.llm.tasks import column_function
+from ordertide.llm.tasks import Batches, column_function, map_batches
 from ordertide.llm.token_files import read_token_files, write_token_files
 from ordertide.llm.toxicity import fit_toxicity
 from ordertide.llm.url_rules import judge_urls
@@ -102,6 +106,24 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(Corpus(spark, sf_dir).table("pages"), rules.toDF("verdict", "host", "path"))
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, page.host, page.path, rules.host || rules.path AS rule,
+       coalesce(verdict, 'allow') AS verdict
+FROM located AS page
+LEFT JOIN rules
+  ON ends_with('.' || page.host, '.' || rules.host) AND starts_with(page.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the held-out labels."""
     corpus = Corpus(spark, sf_dir)
@@ -135,14 +157,10 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``."""
     vocabulary = ByteBpe.from_rank_file(vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        column_function(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_batches(texts, partial(_round_trips, shared), schema)
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -158,15 +176,28 @@ def _crc32_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array(sums, pa.int64())
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    """The digest of each list as decimal numbers joined by spaces."""
-    ids, offsets = arrays.flat_lists(lists)
-    numerals = pa.array([b" %d" % number for number in range(ids.max(initial=0) + 1)])
-    digests = []
-    for chunk in arrays.slices_by_weight(np.diff(offsets), 2**18):
-        bounds = offsets[chunk.start : chunk.stop + 1]
-        content, places = arrays.flat_bytes(numerals.take(ids[bounds[0] : bounds[-1]]))
-        places = places[bounds - bounds[0]]
-        for start, end in zip(places, places[1:]):
-            digests.append(hashlib.sha256(content[start + 1 : end]).hexdigest())
-    return pa.array(digests, pa.string())
+def _round_trips(vocabulary: Broadcast, batches: Batches) -> Batches:
+    """Encode and decode in one pass, since each further pass would need a Python worker of its own.
+
+    The ids are digested as decimal numbers joined by spaces.
+    """
+    numerals = pa.array([b" %d" % number for number in range(len(vocabulary.value))])
+    for batch in batches:
+        for chunk in arrays.text_slices(batch["text"], PIECE_CHUNK_BYTES):
+            lists = vocabulary.value.encode_texts(batch["text"][chunk])
+            ids, offsets = arrays.flat_lists(lists)
+            spelled, places = arrays.flat_bytes(numerals.take(ids))
+            decoded, ends = arrays.flat_bytes(vocabulary.value.decode_lists(lists))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][chunk],
+                    "n_tokens": np.diff(offsets),
+                    "ids_sha256": _sha256(spelled, places[offsets[:-1]] + 1, places[offsets[1:]]),
+                    "decoded_sha256": _sha256(decoded, ends[:-1], ends[1:]),
+                    "ids": lists,
+                }
+            )
+
+
+def _sha256(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    return [hashlib.sha256(content[start:end]).hexdigest() for start, end in zip(starts, ends)]

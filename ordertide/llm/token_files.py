@@ -9,7 +9,9 @@ A store has two folders. ``stripes`` has one row per document, with its position
 so a store that has it is complete.
 """
 
+import os
 from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ordertide.llm import arrays
 from ordertide.llm.documents import texts_of
-from ordertide.llm.pieces import PIECE_CHUNK_BYTES, PieceEncoder, packed
+from ordertide.llm.pieces import PIECE_CHUNK_BYTES, Encoded, PieceEncoder
 from ordertide.llm.tasks import Batches, map_batches
 from ordertide.llm.workspace import WRITE_SETTINGS
 from ordertide.session import tuned
@@ -41,34 +43,50 @@ class TextEncoder:
         return type(self), (self._definition,)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        splitter = self._tokenizer.pre_tokenizer
-        byte_level = isinstance(splitter, ByteLevel) and self._tokenizer.normalizer is None
-        if byte_level and splitter.use_regex and not splitter.add_prefix_space:
+        if self._is_plain_byte_level:
             return self._by_pieces(texts)
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
         return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _is_plain_byte_level(self) -> bool:
+        """Whether the tokens spell out the text's own bytes, split by the usual pattern alone."""
+        tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
+        return (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        )
+
     @cached_property
     def _by_pieces(self) -> PieceEncoder:
         return PieceEncoder(self._encode_pieces)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(pieces), 256):
-            some = pieces[start : start + 256]
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = packed(tokens.ids)
-            bounds = (4 * arrays.offsets_by_owner(np.array(tokens.word_ids), len(some))).tolist()
-            encoded += [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]
-        return encoded
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. A byte-level vocabulary spells every byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _encode_pieces(self, pieces: list[str]) -> Encoded:
+        groups = [pieces[start : start + 64] for start in range(0, len(pieces), 64)]
+        encodings = self._tokenizer.encode_batch_fast(groups, True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        _, ends = arrays.flat_bytes(pa.array(pieces, pa.large_string()))
+        return ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), ends)
 
 
 def write_token_files(

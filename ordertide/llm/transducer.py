@@ -7,61 +7,62 @@ Determinising all of it would take far too many states, so only those that the i
 built.
 """
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Mapping
 from itertools import pairwise
 from math import inf
 
-from ordertide.llm.pieces import packed
-
 Tokens = tuple[bytes, ...]
-# One run of the nondeterministic machine: its unwritten tokens, and the start of the next token.
-Guess = tuple[Tokens, bytes]
-
 
-class State:
-    """All guesses that are still possible. The last one ends a token at the byte just read."""
+START = 0
 
-    __slots__ = ("final_output", "guesses", "moves")
 
-    def __init__(self, guesses: tuple[Guess, ...], final_output: bytes):
-        self.guesses, self.final_output = guesses, final_output
-        self.moves: dict[int, tuple[State, bytes]] = {}
+def packed(ids: Iterable[int]) -> bytes:
+    """Token ids as 32-bit integers, a form that is cheap to keep and to concatenate."""
+    return array("i", ids).tobytes()
 
 
 class MergeTransducer:
     """Writes a token as soon as all guesses agree on it.
 
-    How far it must look ahead for that depends on the vocabulary, not on the length of the input.
-    The machine is forgotten and built anew whenever it reaches ``max_moves`` transitions.
+    A guess is some unwritten tokens and the beginning of the next one. A state is the set of
+    guesses that are still possible; its last guess ends a token at the byte just read. How far the
+    machine looks ahead depends on the vocabulary, not on the length of the input. It is forgotten
+    and built anew whenever it reaches ``max_moves`` transitions.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 500_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 450_000):
         self._ranks, self._max_moves = ranks, max_moves
         starts = (token[:end] for token in ranks for end in range(1, len(token) + 1))
         self._token_starts = {start: start for start in starts}
-        self.start = State((((), b""),), b"")
-        self._states: dict[Tokens, State] = {(): self.start}
-        self._stable: dict[Tokens, bool] = {}
-        self._moves = 0
+        # States are numbered in steps of 256, so that a state plus a byte names a transition.
+        self._moves: dict[int, tuple[int, bytes]] = {}
+        self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one match of the split pattern."""
         if piece in self._ranks:
             return packed([self._ranks[piece]])
-        state, written = self.start, []
+        state, moves, written = START, self._moves, bytearray()
         for byte in piece:
-            state, output = state.moves.get(byte) or self.determinise(state, byte)
-            written.append(output)
-        return b"".join(written) + state.final_output
+            state, output = moves.get(state + byte) or self.determinise(state, byte)
+            written += output
+        return bytes(written + self.final_output(state))
+
+    def final_output(self, state: int) -> bytes:
+        """The packed ids that are still to be written if the input ends in ``state``."""
+        return self._finals[state >> 8]
 
-    def determinise(self, state: State, byte: int) -> tuple[State, bytes]:
+    def determinise(self, state: int, byte: int) -> tuple[int, bytes]:
         """Build one transition: the next state, and the packed ids written on the way."""
-        if self._moves >= self._max_moves:
+        known = self._guesses[state >> 8]
+        if len(self._moves) >= self._max_moves:
             self._forget()
+            state = self._state_of(known)
         letter, starts = bytes([byte]), self._token_starts
         guesses = [
             (tokens, longer)
-            for tokens, begun in state.guesses
+            for tokens, begun in zip(known[::2], known[1::2])
             if (longer := starts.get(begun + letter))
         ]
         for tokens, begun in guesses:
@@ -72,16 +73,23 @@ class MergeTransducer:
             while other[:agreed] != parse[:agreed]:
                 agreed -= 1
 
-        pending = parse[agreed:]
-        if pending not in self._states:
-            remaining = (*((tokens[agreed:], begun) for tokens, begun in guesses), (pending, b""))
-            self._states[pending] = State(remaining, self._ids(pending))
-        move = state.moves[byte] = self._states[pending], self._ids(parse[:agreed])
-        self._moves += 1
+        guesses.append((parse, b""))
+        rest = tuple(part for tokens, begun in guesses for part in (tokens[agreed:], begun))
+        move = self._moves[state + byte] = self._state_of(rest), self._ids(parse[:agreed])
         return move
 
+    def _state_of(self, guesses: tuple) -> int:
+        """The number of a state, given the two parts of each of its guesses in turn."""
+        pending = guesses[-2]
+        if pending not in self._states:
+            self._states[pending] = len(self._guesses) << 8
+            self._guesses.append(tuple(map(self._shared.setdefault, guesses, guesses)))
+            self._finals.append(self._ids(pending))
+        return self._states[pending]
+
     def _ids(self, tokens: Tokens) -> bytes:
-        return packed(map(self._ranks.get, tokens)) if tokens else b""
+        ids = packed(map(self._ranks.get, tokens)) if tokens else b""
+        return self._shared.setdefault(ids, ids)
 
     def _is_stable(self, tokens: Tokens) -> bool:
         """Whether merging the bytes of one or two tokens gives the same tokens again."""
@@ -98,6 +106,10 @@ class MergeTransducer:
         return stable
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.moves.clear()
-        self._states, self._stable, self._moves = {(): self.start}, {}, 0
+        self._moves.clear()
+        self._states: dict[Tokens, int] = {}
+        self._guesses: list[tuple] = []
+        self._finals: list[bytes] = []
+        self._stable: dict[Tokens, bool] = {}
+        self._shared: dict = {}
+        self._state_of(((), b""))

@@ -10,10 +10,11 @@ from ordertide.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges
 
 # Every byte of a multi-byte character counts as a letter.
 WORD_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)], dtype=np.uint8)
+# Masks that keep the first 0 to 8 bytes of an eight-byte window.
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
 class Sequences(NamedTuple):
@@ -55,12 +56,12 @@ def eight_byte_windows(content: np.ndarray) -> np.ndarray:
 def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight at a time."""
     windows, lengths = eight_byte_windows(content), ends - starts
-    hashes = windows[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = windows[starts] & LOW_BYTES[np.minimum(lengths, 8)]
     long = np.flatnonzero(lengths > 8)
     if len(long):
         counts = (lengths[long] - 1) >> 3
         steps, spans = ranges(1, counts) << 3, np.repeat(long, counts)
-        blocks = windows[starts[spans] + steps] & _LOW_BYTES[np.minimum(lengths[spans] - steps, 8)]
+        blocks = windows[starts[spans] + steps] & LOW_BYTES[np.minimum(lengths[spans] - steps, 8)]
         blocks += steps.astype(np.uint64) * GOLDEN
         hashes[long] += np.add.reduceat(mix(blocks), offsets_of(counts)[:-1])
     return mix(hashes)
