@@ -148,7 +148,7 @@ def fit_sentences(
     whitening = axes / np.sqrt(np.maximum(spectra, 1e-3))[:, None, :]
 
     sentences = [*toxic, *disguised, *clean]
-    points = np.ones((len(sentences), PARTS * len(landmarks) + 1))
+    points = np.ones((len(sentences), PARTS * len(landmarks) + 1), np.float32)
     for start in range(0, len(sentences), 256):
         some = sentences[start : start + 256]
         values = kernel.matrices([word for words in some for word in words])
@@ -164,17 +164,22 @@ def fit_sentences(
 def _separating_plane(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the regularised squared hinge loss by Newton steps over the support vectors."""
 
+    def margins(plane: np.ndarray) -> np.ndarray:
+        return sides * (points @ plane.astype(points.dtype))
+
     def loss(plane: np.ndarray) -> float:
-        return plane @ plane + costs @ np.maximum(1 - sides * (points @ plane), 0) ** 2
+        return plane @ plane + costs @ np.maximum(1 - margins(plane), 0) ** 2
 
     plane = np.zeros(points.shape[1])
     for _ in range(50):
-        support = sides * (points @ plane) < 1
-        scale = np.sqrt(costs[support])
-        scaled = points[support]
-        scaled *= scale[:, None]
-        curvature = scaled.T @ scaled + np.eye(len(plane))
-        step = np.linalg.solve(curvature, scaled.T @ (scale * sides[support])) - plane
+        support = np.flatnonzero(margins(plane) < 1)
+        curvature, pull = np.eye(len(plane)), np.zeros(len(plane))
+        for rows in np.array_split(support, len(support) // 1024 + 1):
+            scale = np.sqrt(costs[rows])
+            scaled = points[rows] * scale[:, None]
+            curvature += scaled.T @ scaled
+            pull += scaled.T @ (scale * sides[rows])
+        step = np.linalg.solve(curvature, pull) - plane
         before = loss(plane)
         while loss(plane + step) > before and np.abs(step).max() > 1e-6:
             step /= 2
