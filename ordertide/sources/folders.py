@@ -78,7 +78,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         make_folder(spark, self.path)
 
     @classmethod
