@@ -113,9 +113,8 @@ class SuffixIndex:
 
     def _new_folder(self, label: str) -> str:
         folder = folders.OwnFolder(self._spark, self._folder, label)
-        name = folder.path.rpartition("/")[2]
-        self._written[name] = folder
-        return name
+        self._written[folder.name] = folder
+        return folder.name
 
     def _commit(self, state: dict) -> None:
         record = folders.OwnFolder(self._spark, f"{self._folder}/states", f"{len(state['matches']):09}")

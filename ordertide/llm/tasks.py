@@ -30,8 +30,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(root.rglob("*.py")):
             archive.write(source, source.relative_to(root.parent))
-    folder = scratch_folder(spark, "ordertide").path
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    folder = scratch_folder(spark, "ordertide")
+    path = f"{folder.path}/{folder.name}.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_applications.add(context.applicationId)
