@@ -1,8 +1,9 @@
 """Strict readers for JSON text.
 
 Spark's ``from_json`` is forgiving: it turns a number into text, reads single quotes, ignores what
-follows the first value and returns part of a cut-off document. Orders need the opposite, so members
-are read as variants, which keep their JSON type, and are checked one by one.
+follows the first value and returns part of a cut-off document. Orders need the opposite. There are
+two ways to learn a member's JSON type. Variants are fast, but fail on an object that repeats a name.
+Marked text, in which every string starts with ``s``, is slower and takes any well-formed document.
 """
 
 from collections.abc import Callable
@@ -16,8 +17,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_UP_TO_MINUTES = len("2024-01-31T12:00")
+_USUAL_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+# For each group of that pattern: what precedes it in the usual spelling, and its value if absent.
+_INSTANT_PARTS = (("", ""), ("-", ""), ("-", ""), ("T", "0"), (":", "0"), (":", "0"), (".", "0"), ("", "Z"))
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,24 +31,43 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``, or null unless all of it is exactly one well-formed value."""
-    # Inside this envelope, missing or trailing text breaks the syntax of the whole.
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    schema = f"body array<{data_type}>, closed boolean, damage string"
-    return computed_once(
-        F.from_json(envelope, schema, _STRICT),
-        lambda parsed: F.when(
-            parsed.damage.isNull() & parsed.closed & (F.size(parsed.body) == 1), parsed.body[0]
-        ),
+def parse_object(text: Column, members: str | None = None) -> Column:
+    """``text`` as a struct of ``members``, or else as a map of all its members' texts.
+
+    The result is null unless all of the text is exactly one well-formed object.
+    """
+    # The text stands in a list between two copies of its own digest, which it cannot supply itself.
+    # Any missing or trailing text therefore breaks the syntax or displaces one of them.
+    digest = F.xxhash64(text).cast("string")
+    envelope = F.concat(
+        *(F.lit('{"body":[{"seal":"'), digest, F.lit('"},')),
+        text,
+        *(F.lit(',{"seal":"'), digest, F.lit('"}]}')),
     )
+    element = f"struct<{members}, seal: string>" if members else "map<string, string>"
+
+    def content(parsed: Column) -> Column:
+        first, last = (F.get(parsed.body, place)["seal"] for place in (0, 2))
+        sealed = (F.size(parsed.body) == 3) & (first == digest) & (last == first)
+        return F.when(parsed.damage.isNull() & sealed, parsed.body[1])
+
+    schema = f"body array<{element}>, damage string"
+    return computed_once(F.from_json(envelope, schema, _STRICT), content)
+
+
+def marked(text: Column) -> Column:
+    """The text with an ``s`` at the start of every string, names included."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+
+
+def unmarked(value: Column) -> Column:
+    """A member of marked text if it is a JSON string, else null."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
 
 
 def member_types(text: Column) -> Column:
     """The ``(field, json_type)`` pairs of a JSON object; of a repeated name, the last counts."""
-    # With a mark in front of every string, a value's first character tells its type.
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    members = F.reverse(F.map_entries(parse_document(marked, "map<string, string>")))
+    members = F.reverse(F.map_entries(parse_object(marked(text))))
 
     def last_of_each_name(entries: Column) -> Column:
         return F.filter(entries, lambda e, i: F.array_position(entries["key"], e.key) == i + 1)
@@ -57,7 +82,7 @@ def member_types(text: Column) -> Column:
             .when(first.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry.key, F.lit(2)).alias("field"), json_type.alias("json_type"))
+        return F.struct(unmarked(entry.key).alias("field"), json_type.alias("json_type"))
 
     return F.transform(computed_once(members, last_of_each_name), describe)
 
@@ -67,28 +92,22 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """A variant's value if it is an unquoted integer of 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
 def as_number(value: Column) -> Column:
     """A variant's value if it is an unquoted number, else null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def as_instant(value: Column) -> Column:
-    """A variant's ISO-8601 date and time, UTC unless it has an offset, else null."""
+def parse_instant(value: Column) -> Column:
+    """An ISO-8601 calendar date, with or without a time, UTC unless it has an offset; else null."""
 
     def parse(text: Column) -> Column:
-        # Spark needs the seconds before an offset, and without one would use the session's zone.
-        rest = F.substr(text, F.lit(_UP_TO_MINUTES + 1))
-        complete = F.concat(
-            F.substring(text, 1, _UP_TO_MINUTES),
-            F.when(rest.startswith(":"), "").otherwise(":00"),
-            rest,
-            F.when(rest.rlike("[Z+-]"), "").otherwise("Z"),
-        )
-        return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp_ltz"))
-
-    return computed_once(value.try_cast("string"), parse)
+        # Without an offset, Spark would use the session's zone.
+        usual = F.concat(text, F.when(text.rlike(r"(Z|[+-]..:..)\z"), "").otherwise("Z"))
+        parts = []
+        for group, (separator, default) in enumerate(_INSTANT_PARTS, 1):
+            found = F.regexp_extract(text, _ISO_INSTANT, group)
+            parts += [F.lit(separator), F.regexp_replace(found, r"\A\z", default)]
+        spelled = F.when(text.rlike(_USUAL_INSTANT), usual)
+        return spelled.when(text.rlike(_ISO_INSTANT), F.concat(*parts)).try_cast("timestamp_ltz")
+
+    return computed_once(value, parse)

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import utc_date
 from ordertide.functions.json_text import (
-    as_instant,
-    as_integer,
     as_number,
     as_text,
-    parse_document,
+    computed_once,
+    marked,
+    parse_instant,
+    parse_object,
+    unmarked,
 )
 from ordertide.functions.numbers import is_finite
 
-_HEADER = "struct<order_id: variant, customer_id: variant, amount: variant, timestamp: variant>"
-_WELL_TYPED_LINES = "array<struct<product_id: variant, volume: int, price: double>>"
+_HEADER = "order_id: variant, customer_id: variant, amount: variant, timestamp: variant"
+_WELL_TYPED_LINES = "order_lines: array<struct<product_id: variant, volume: int, price: double>>"
+_MARKED_HEADER = "sorder_id: string, scustomer_id: string, samount: string, stimestamp: string"
+_MARKED_LINE = "sproduct_id string, svolume string, sprice string"
 
 
 def decode_orders(rows: DataFrame, source: str = "payload") -> DataFrame:
@@ -54,38 +58,52 @@ def utf8_text(source: str) -> Column:
 def _decoders(source: str) -> tuple[Column, dict[str, Column]]:
     """Built once, since that takes hundreds of calls into the JVM and streams decode per batch."""
     text = utf8_text(source)
+    members = F.coalesce(
+        computed_once(parse_object(text, _HEADER), _header_from_variants),
+        computed_once(parse_object(marked(text), _MARKED_HEADER), _header_from_marked),
+    )
+    timed = F.transform(
+        F.array(members), lambda order: order.withField("timestamp", parse_instant(order.timestamp))
+    )
     # Filters cannot be pushed below a generator, where each would parse the text again.
-    header = F.inline_outer(F.transform(F.array(parse_document(text, _HEADER)), _typed_header))
-    return header, {"order_lines": _order_lines(text), "date": utc_date("timestamp")}
+    return F.inline_outer(timed), {"order_lines": _order_lines(text), "date": utc_date("timestamp")}
+
+
+def _header_from_variants(order: Column) -> Column:
+    members = F.struct(
+        as_text(order.order_id).alias("order_id"),
+        as_text(order.customer_id).alias("customer_id"),
+        as_number(order.amount).alias("amount"),
+        as_text(order.timestamp).alias("timestamp"),
+    )
+    return F.when(order.isNotNull(), members)
 
 
-def _typed_header(order: Column) -> Column:
+def _header_from_marked(order: Column) -> Column:
     return F.struct(
-        as_text(order["order_id"]).alias("order_id"),
-        as_text(order["customer_id"]).alias("customer_id"),
-        as_number(order["amount"]).alias("amount"),
-        as_instant(order["timestamp"]).alias("timestamp"),
+        unmarked(order.sorder_id).alias("order_id"),
+        unmarked(order.scustomer_id).alias("customer_id"),
+        order.samount.try_cast("double").alias("amount"),
+        unmarked(order.stimestamp).alias("timestamp"),
     )
 
 
 def _order_lines(text: Column) -> Column:
     """The parser types the usual lines itself, twice as fast as checking member by member."""
-
-    def lines_as(data_type: str) -> Column:
-        return parse_document(text, f"struct<order_lines: {data_type}>")["order_lines"]
-
     usual = F.transform(
-        lines_as(_WELL_TYPED_LINES),
+        parse_object(text, _WELL_TYPED_LINES).order_lines,
         lambda line: line.withField("product_id", as_text(line.product_id)),
     )
-    unusual = F.transform(lines_as("variant").try_cast("array<variant>"), _typed_line)
-    return F.coalesce(usual, unusual)
+    texts = parse_object(marked(text), "sorder_lines: array<string>").sorder_lines
+    return F.coalesce(usual, F.transform(texts, _line_from_marked))
+
 
+def _line_from_marked(text: Column) -> Column:
+    def typed(line: Column) -> Column:
+        return F.struct(
+            unmarked(line.sproduct_id).alias("product_id"),
+            line.svolume.try_cast("int").alias("volume"),
+            line.sprice.try_cast("double").alias("price"),
+        )
 
-def _typed_line(line: Column) -> Column:
-    readers = {"product_id": as_text, "volume": as_integer, "price": as_number}
-    members = [
-        read(F.try_variant_get(line, f"$.{name}", "variant")).alias(name)
-        for name, read in readers.items()
-    ]
-    return F.when(line.isNotNull() & ~F.is_variant_null(line), F.struct(*members))
+    return F.when(text.isNotNull(), computed_once(F.from_json(text, _MARKED_LINE), typed))

@@ -12,6 +12,7 @@ from ordertide.functions.clock import utc
 from ordertide.functions.csv_text import csv_fields, csv_flaw
 from ordertide.functions.json_text import member_types
 from ordertide.operators.decoding import decode_orders, valid_orders
+from ordertide.schemas import HEADER_COLUMNS
 from tests.odd_rows import BROKEN_JSON
 from tests.support import frame, payload, plan_of, records
 
@@ -42,6 +43,10 @@ def test_times_are_utc_unless_they_say_otherwise(spark):
         "2024-05-31T23:30:00.123456789+00:00": "2024-05-31 23:30:00.123456",
         "2024-05-31T23:30-0100": "2024-06-01 00:30",
         "1969-12-31T23:59:59.999999": "1969-12-31 23:59:59.999999",
+        "20240531T120000Z": "2024-05-31 12:00",
+        "2024-05-31T12:00:00,5": "2024-05-31 12:00:00.5",
+        "2024-05-31T12+02": "2024-05-31 10:00",
+        "2024-05-31": "2024-05-31 00:00",
     }
     decoded = decode(spark, [payload(timestamp=text) for text in spellings])
     expected = [(utc(text), utc(text).date()) for text in spellings.values()]
@@ -56,6 +61,9 @@ def test_a_bad_field_leaves_the_others_readable(spark):
 
 def test_nothing_broken_passes_for_an_order(spark):
     texts = [*BROKEN_JSON, payload(amount=float("nan")).decode(), payload().decode() + "]"]
+    endings = ['],"x":[1', '],"closed":true} junk', ',{"seal":"1"}]} junk', '],"body":[{},{}']
+    texts += [payload().decode() + ending for ending in endings]
+    texts += ['{}],"body":[{},' + payload().decode(), payload(timestamp=20240531).decode()]
     assert valid_orders(frame(spark, [(t.encode(),) for t in texts], "payload binary")).isEmpty()
 
 
@@ -65,10 +73,24 @@ def test_the_last_of_a_repeated_member_counts(spark):
     assert (row["amount"], row["order_lines"][0]["volume"]) == (2.0, 3)
 
 
+def test_a_repeated_name_inside_a_field_costs_at_most_that_field(spark):
+    twice = '{"deep": {"a": 1, "a": 2}, "amount": 3}'
+    lines = '[{"product_id": "P1", "volume": "2", "price": 1.5, "x": 1, "x": 2}, {"volume": 4}]'
+    texts = [
+        f'{{"customer_id": {twice}, "order_id": "o1", "amount": 2, "timestamp": "2024-05-31"}}',
+        f'{{"order_lines": {lines}}}',
+    ]
+    header, nested = decode(spark, [text.encode() for text in texts])
+    assert [header[name] for name in HEADER_COLUMNS] == ["o1", None, 2.0, utc("2024-05-31")]
+    assert [tuple(line.values()) for line in nested["order_lines"]] == [("P1", None, 1.5), (None, 4, None)]
+
+
 def test_validation_parses_each_message_once(spark, tmp_path):
+    """The plan holds one more parser, which runs only where that one fails."""
     frame(spark, [(payload(),)], "payload binary").write.parquet(str(tmp_path / "messages"))
     orders = valid_orders(spark.read.parquet(str(tmp_path / "messages")))
-    assert plan_of(orders.where("amount > 1").select("order_id", "date")).count("from_json") == 1
+    parsers = plan_of(orders.where("amount > 1").select("order_id", "date")).split("from_json")[1:]
+    assert ["StructField(sorder_id" in parser for parser in parsers] == [False, True]
 
 
 def test_member_types(spark):
