@@ -16,19 +16,27 @@ FACETS = ("basket", "amount", "time")
 _PRIOR_WEIGHT = 10.0
 _CHANCE_OF_ANYTHING = 0.01
 _DIGITS = 6
+# Quartiles are taken of logarithms rounded to this step, which bounds the values of any group.
+_LOG_STEP = 1 / 32
+_LEAST_SPREAD = 0.1
+_QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_MISSING_AMOUNT_DEVIATIONS = 10.0
 
 
 def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per order with the surprise of its basket, amount and time, and a joint ``score``.
 
-    An order has traits: its products, the power of two of its amount, and its part of the day on a
-    workday or weekend. A trait's surprise is minus the binary logarithm of its frequency among the
-    customer's other orders, smoothed towards customers of the same industries and then everyone.
+    An order has traits: its products, and its part of the day on a workday or weekend. A trait's
+    surprise is minus the binary logarithm of its frequency among the customer's other orders,
+    smoothed towards customers of the same industries and then everyone. The amount's surprise grows
+    with the distance of its logarithm from the customer's median, which is smoothed in the same way.
     ``score`` is the length of the three surprises' excess over normal, in standard deviations, and
     ``main_reason`` names the largest.
     """
     orders = distinct_orders(history, "customer_id", "order_lines", "amount", "timestamp")
-    traits = materialize(orders.select("order_id", "customer_id", F.inline(_traits())))
+    size = F.when(is_finite("amount"), F.signum("amount") * F.log1p(F.abs("amount"))).alias("size")
+    orders = materialize(orders.select("order_id", "customer_id", size, _traits().alias("traits")))
+    traits = orders.select("order_id", "customer_id", F.inline("traits"))
     # Orders without a customer are judged together, as if they came from one.
     buyer = F.coalesce("customer_id", F.lit(""))
     surprises = _surprises(traits.withColumn("customer_id", buyer), profiles)
@@ -37,15 +45,14 @@ def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
         mean = F.avg(F.when(F.col("facet") == facet, F.col("surprise")))
         return F.round(mean, _DIGITS).alias(f"{facet}_surprise")
 
-    scored = materialize(
-        lookup(
-            traits.withColumn("buyer", buyer),
-            surprises.withColumnRenamed("customer_id", "buyer"),
-            ["buyer", "facet", "trait"],
-        )
-        .groupBy("order_id", "customer_id")
-        .agg(*map(surprise, FACETS))
+    by_trait = lookup(
+        traits.withColumn("buyer", buyer),
+        surprises.withColumnRenamed("customer_id", "buyer"),
+        ["buyer", "facet", "trait"],
     )
+    by_amount = _amount_surprises(orders.drop("traits").withColumn("buyer", buyer), profiles)
+    both = by_trait.unionByName(by_amount, allowMissingColumns=True)
+    scored = materialize(both.groupBy("order_id", "customer_id").agg(*map(surprise, FACETS)))
 
     names = [f"{facet}_surprise" for facet in FACETS]
     scales = scored.agg(*(F.array(F.avg(name), deviation_of(name)) for name in names)).first()
@@ -64,14 +71,45 @@ def _traits() -> Column:
         known = F.coalesce(value.cast("string"), F.lit("missing"))
         return F.struct(F.lit(facet).alias("facet"), known.alias("trait"))
 
-    amount = F.col("amount")
-    magnitude = F.when(amount > 0, F.floor(F.log2(amount)).cast("string")).otherwise("not positive")
     weekend = (F.weekday(utc_date("timestamp")) >= 5).cast("int")
     part_of_week = weekend * 8 + F.pmod(slot_of("timestamp", 3 * HOUR), 8)
     products = F.when(F.size(basket()) > 0, basket()).otherwise(F.array(F.lit(None)))
     return F.concat(
         F.transform(products, lambda product: trait("basket", product)),
-        F.array(trait("amount", F.when(is_finite(amount), magnitude)), trait("time", part_of_week)),
+        F.array(trait("time", part_of_week)),
+    )
+
+
+def _amount_surprises(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How unlikely each order's ``size`` is under a heavy-tailed bell around its buyer's median."""
+    circles = profiles.select(F.col("customer_id").alias("buyer"), "industries")
+    steps = orders.groupBy("buyer", (F.round(F.col("size") / _LOG_STEP) * _LOG_STEP).alias("step"))
+    steps = lookup(steps.agg(F.count("size").alias("orders")), circles, "buyer", "left")
+    steps = materialize(steps.withColumn("industries", F.concat_ws(";", "industries")))
+    quartiles, orders_seen = F.percentile("step", [0.25, 0.5, 0.75], F.col("orders")), F.col("orders")
+    figures = [
+        F.sum("orders").alias("orders"),
+        quartiles[1].alias("own_level"),
+        ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS).alias("own_spread"),
+    ]
+
+    def smoothed(rows: DataFrame, key: str) -> DataFrame:
+        # A few orders tell a level, but it takes more to tell a spread.
+        for name, weight in (("level", _PRIOR_WEIGHT / 5), ("spread", _PRIOR_WEIGHT)):
+            own = F.coalesce(orders_seen * F.col(f"own_{name}"), F.lit(0.0))
+            rows = rows.withColumn(name, (own + weight * F.col(name)) / (orders_seen + weight))
+        return rows.select(key, "level", "spread")
+
+    everyone = steps.agg(*figures).first()
+    prior = {"level": F.lit(everyone.own_level or 0.0), "spread": F.lit(everyone.own_spread or 0.0)}
+    peers = smoothed(steps.groupBy("industries").agg(*figures).withColumns(prior), "industries")
+    own = lookup(steps.groupBy("buyer", "industries").agg(*figures), peers, "industries")
+    deviations = (F.col("size") - F.col("level")) / F.greatest("spread", F.lit(_LEAST_SPREAD))
+    deviations = F.coalesce(deviations, F.lit(_MISSING_AMOUNT_DEVIATIONS))
+    # Student's t with four degrees of freedom, relative to its peak.
+    surprise = 2.5 * F.log2(1 + deviations * deviations / 4)
+    return lookup(orders, smoothed(own, "buyer"), "buyer").select(
+        "order_id", "customer_id", F.lit("amount").alias("facet"), surprise.alias("surprise")
     )
 
 

@@ -1,24 +1,22 @@
 """How customers order: segments of similar ones, and who is about to stop."""
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, seconds_between, utc
+from ordertide.models.clustering import cluster_centres, nearest_centre
 from ordertide.operators.movers import deviation_of
 from ordertide.operators.orders import distinct_orders, paid_orders
-from ordertide.sources.scratch import cached, materialize
+from ordertide.sources.scratch import materialize
 
 # Features and fitted numbers are rounded, so that summation order cannot change a result.
 _DIGITS = 6
 # Order counts are taken over these multiples of the lapse horizon.
 _LOOKBACKS = (1, 2, 4)
-_CUSTOMERS_PER_TASK = 100_000
 
 
 def segment_customers(
@@ -39,8 +37,7 @@ def segment_customers(
             idle_days.alias("idle_days"),
         )
     )
-    tasks = math.ceil(customers.count() / _CUSTOMERS_PER_TASK)
-    if not tasks:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     axes = [F.log("order_count"), F.round(F.log("amount_avg"), 12), F.col("idle_days")]
     scales = customers.agg(*(F.array(F.avg(axis), deviation_of(axis)) for axis in axes)).first()
@@ -51,17 +48,9 @@ def segment_customers(
         )
     )
 
-    # The random starts depend on where each row lies, so the data alone decides that.
-    laid_out = customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    with cached(laid_out.select(array_to_vector(point).alias("features"))) as points:
-        fit = KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit(points)
-    centres = sorted(centre.round(_DIGITS).tolist() for centre in fit.clusterCenters())
-
-    distances = F.array(
-        *(sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre)) for centre in centres)
-    )
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return customers.withColumn("point", point).withColumn("segment", nearest).drop("point")
+    points = customers.withColumn("point", point)
+    centres = cluster_centres(points, "customer_id", segments, seed)
+    return points.withColumn("segment", nearest_centre(centres)).drop("point")
 
 
 def lapse_risk(history: DataFrame, cut: datetime, horizon: timedelta = 14 * DAY) -> DataFrame:

@@ -1,6 +1,6 @@
 """What to expect: of an industry's coming days, and of a single order."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,33 +22,37 @@ def forecast_turnover(
     rollup: DataFrame,
     industries: DataFrame,
     first_date: date,
-    learning_weeks: int = 6,
+    half_life: timedelta = 4 * WEEK,
     flat_days: int = 30,
 ) -> DataFrame:
     """Forecast each listed industry's daily turnover for the week from ``first_date``.
 
-    An industry's typical Monday is the median of its last few Mondays, which one huge order cannot
-    move. The forecast is half that, and half its typical week shared out by the weekly rhythm of
-    all industries together. ``actual`` and the ``flat_baseline`` are given for comparison.
+    An industry's typical Monday is the median of all its Mondays, weighted by their age, which one
+    huge order cannot move. The forecast is half that, and half its typical week shared out by the
+    weekly rhythm of all industries together. ``actual`` and the ``flat_baseline`` are given for
+    comparison.
     """
-    learning_start = first_date - learning_weeks * WEEK
-    flat_start = first_date - flat_days * DAY
-    start, end = min(learning_start, flat_start), first_date + 6 * DAY
-    calendar = industries.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    flat_start, end = first_date - flat_days * DAY, first_date + 6 * DAY
     day = F.col("date")
-    days = calendar.join(rollup.where(day.between(start, end)), ["industry", "date"], "left")
+    rollup = materialize(rollup.where(day <= end))
+    openings = rollup.groupBy("industry").agg(F.min("date").alias("opened"))
+    dates = F.sequence(F.least("opened", F.lit(flat_start)), F.lit(end))
+    calendar = industries.join(openings, "industry", "left").withColumn("date", F.explode(dates))
+    days = calendar.join(rollup, ["industry", "date"], "left")
 
-    trading = F.count("amount_total").over(Window.partitionBy("industry").orderBy("date")) > 0
-    learn = day.between(learning_start, first_date - DAY) & F.col("trading")
     turnover = F.coalesce("amount_total", F.lit(0.0))
+    learn = day.between(F.col("opened"), first_date - DAY)
+    weight = F.when(learn, F.pow(0.5, F.datediff(F.lit(first_date), day) / (half_life / DAY)))
+    alike = Window.partitionBy("industry", F.weekday("date"))
+    upper_half = 2 * F.sum(weight).over(alike.orderBy(turnover, day)) >= F.sum(weight).over(alike)
     weekdays = (
-        days.withColumn("trading", trading)
+        days.withColumn("above_median", F.when(learn & upper_half, turnover))
         .groupBy("industry", F.weekday("date"))
         .agg(
             F.max("date").alias("date"),
             total_where(day >= first_date, turnover).alias("actual"),
             total_where(day.between(flat_start, first_date - DAY), turnover).alias("flat"),
-            F.greatest(F.median(F.when(learn, turnover)), F.lit(0.0)).alias("typical"),
+            F.greatest(F.min("above_median"), F.lit(0.0)).alias("typical"),
         )
     )
 

@@ -1,11 +1,14 @@
-"""Infer a customer's industries from what it buys, so that its orders reach the report."""
+"""Infer a customer's industries from what it buys, so that its orders reach the report.
 
-from collections.abc import Sequence
+Scores are rows of an id, an ``industry`` and a number, and exist only where they are not zero. So
+the vocabulary may have any size.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.vectors import shares, vector_mean, vector_of, vector_sum
+from ordertide.operators.customers import sorted_industries
+from ordertide.operators.enrichment import per_industry
 from ordertide.operators.joins import lookup
 from ordertide.sources.scratch import Iteration, materialize
 
@@ -14,7 +17,7 @@ _VOTE_UNITS = 10**9
 
 
 def propagate_industries(
-    purchases: DataFrame, profiles: DataFrame, vocabulary: Sequence[str], steps: int = 10
+    purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame, steps: int = 10
 ) -> DataFrame:
     """Label propagation over the graph of customers and the products that they buy.
 
@@ -22,84 +25,65 @@ def propagate_industries(
     mean scores of their buyers, and the other customers then take those of their products. The
     fixed customers' part never changes, so only the links of the others are walked again.
     """
-    length = len(vocabulary)
-    seeds = _labels(profiles, vocabulary).select(
-        "customer_id", shares(F.col("labels")).alias("scores")
-    )
-    links = lookup(materialize(purchases), seeds, "customer_id", "left")
-    per_buyer = F.transform("scores", lambda score: F.coalesce(score, F.lit(0.0)) / F.col("buyers"))
-    fixed_part = materialize(
-        links.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"), vector_sum("scores", length))
-        .withColumn("scores", per_buyer)
-    )
-    open_links = materialize(
-        links.where(F.col("scores").isNull())
-        .drop("scores")
-        .join(fixed_part.drop("scores"), "product_id")
-    )
-    fixed_part = fixed_part.drop("buyers")
+    links = _labelled_links(purchases, profiles, vocabulary)
+    total = F.sum("score").alias("score")
+    seeds = per_industry(links.withColumn("score", 1 / F.array_size("industries") / F.col("buyers")))
+    fixed_part = materialize(seeds.groupBy("product_id", "industry").agg(total))
+    open_links = links.where(F.col("industries").isNull()).drop("industries")
+    ranges = open_links.groupBy("customer_id").agg(F.count("*").alias("products"))
+    open_links = materialize(lookup(open_links, ranges, "customer_id"))
+
+    def passed_on(scores: DataFrame, source: str, target: str, among: str) -> DataFrame:
+        share = (F.col("score") / F.col(among)).alias("score")
+        return lookup(open_links, scores, source).select(target, "industry", share)
 
     def customer_scores(products: DataFrame) -> DataFrame:
-        scored = open_links.join(products, "product_id")
-        return scored.groupBy("customer_id").agg(vector_mean("scores", length))
+        shares = passed_on(products, "product_id", "customer_id", "products")
+        return shares.groupBy("customer_id", "industry").agg(total)
 
     iteration, products = Iteration("propagation"), fixed_part
     for _ in range(steps - 1):
-        inflow = lookup(open_links, customer_scores(products), "customer_id")
-        parts = fixed_part.union(inflow.select("product_id", per_buyer))
-        products = iteration.advance(parts.groupBy("product_id").agg(vector_sum("scores", length)))
-
-    by_industry = F.map_from_arrays(_names(vocabulary), F.col("scores").cast("array<double>"))
-    scores = F.explode(by_industry).alias("industry", "score")
-    return customer_scores(products).select("customer_id", scores).where("score > 0")
+        inflow = passed_on(customer_scores(products), "customer_id", "product_id", "buyers")
+        parts = fixed_part.union(inflow)
+        products = iteration.advance(parts.groupBy("product_id", "industry").agg(total))
+    return customer_scores(products).where("score > 0")
 
 
 def predict_industries(
-    purchases: DataFrame, profiles: DataFrame, vocabulary: Sequence[str]
+    purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:
     """The most likely industry of every buying customer, by a vote of the products it bought.
 
     A product votes for each industry with the squared share of its other labelled buyers that work
     there, so products that everyone buys say little. A customer's own labels are taken out of the
     counts first, which makes the predictions for labelled customers a fair test of the model.
+    Without any vote, the prediction is the first name of the vocabulary, with no confidence.
     """
-    length = len(vocabulary)
-    links = lookup(materialize(purchases), _labels(profiles, vocabulary), "customer_id", "left")
-    links = links.withColumn("labelled", F.col("labels").isNotNull())
-    evidence = materialize(
-        links.groupBy("product_id").agg(
-            F.count_if("labelled").alias("buyers"), vector_sum("labels", length).alias("counts")
-        )
+    links = _labelled_links(purchases, profiles, vocabulary)
+    labelled = F.col("industries").isNotNull()
+    evidence = per_industry(links).groupBy("product_id", "industry").count()
+
+    own = labelled & F.array_contains("industries", F.col("industry"))
+    share = (F.col("count") - own.cast("int")) / (F.col("labelled_buyers") - labelled.cast("int") + 1)
+    votes = (
+        lookup(links, evidence, "product_id", "left")
+        .groupBy("customer_id", labelled.alias("labelled"), "industry")
+        .agg(F.sum(F.ceil(share * share * _VOTE_UNITS)).alias("votes"))
     )
-
-    def vote(place: int) -> str:
-        others = f"coalesce(counts[{place}], 0) - coalesce(labels[{place}], 0)"
-        share = f"(({others} + 1 / {length}) / (buyers - int(labelled) + 1))"
-        return f"ceil({share} * {share} * {_VOTE_UNITS})"
-
-    winner = F.array_position("votes", F.array_max("votes")).cast("int") - 1
-    return (
-        links.join(evidence, "product_id")
-        .withColumn("votes", vector_of(length, vote))
-        .groupBy("customer_id", "labelled")
-        .agg(vector_sum("votes", length).cast("array<bigint>").alias("votes"))
-        .select(
-            "customer_id",
-            "labelled",
-            F.get(_names(vocabulary), winner).alias("predicted_industry"),
-            F.array_max(shares(F.col("votes"))).alias("confidence"),
-        )
+    winner = F.min(F.when(F.col("votes") > 0, F.struct(-F.col("votes"), "industry")))["industry"]
+    first_name = F.lit(vocabulary.agg(F.min("industry")).first()[0])
+    return votes.groupBy("customer_id", "labelled").agg(
+        F.coalesce(winner, first_name).alias("predicted_industry"),
+        F.coalesce(F.try_divide(F.max("votes"), F.sum("votes")), F.lit(0.0)).alias("confidence"),
     )
 
 
-def _names(vocabulary: Sequence[str]) -> Column:
-    return F.lit(list(vocabulary)).cast("array<string>")
-
-
-def _labels(profiles: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """The customers with an official industry, and a 0 or 1 for each name as ``labels``."""
-    names = _names(vocabulary)
-    labels = F.transform(names, lambda name: F.array_contains("industries", name).cast("int"))
-    labelled = profiles.where(F.arrays_overlap("industries", names))
-    return labelled.select("customer_id", labels.alias("labels"))
+def _labelled_links(purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each purchase with its customer's official ``industries``, if any, and its product's buyers."""
+    official = per_industry(profiles).join(vocabulary, "industry", "left_semi")
+    labels = official.groupBy("customer_id").agg(sorted_industries())
+    links = materialize(lookup(purchases.hint("rebalance"), labels, "customer_id", "left"))
+    buyers = links.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.count("industries").alias("labelled_buyers")
+    )
+    return lookup(links, buyers, "product_id")

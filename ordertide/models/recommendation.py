@@ -2,10 +2,10 @@
 
 Products and customers are clustered softly, each from the other in turn. Every pass is two joins
 and two sums over the purchases; neither pairs of products nor all customer-product combinations
-are ever formed.
+are ever formed. A bound on the score shows which products can be left unscored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.draws import draw_below
@@ -17,17 +17,45 @@ from ordertide.sources.scratch import materialize
 # Powers that sharpen a mix of tastes, without which repeated averaging would blur them into one.
 _PRODUCT_CONTRAST = 4
 _CUSTOMER_CONTRAST = 2
-_TASTES_SEARCHED = 3
+# Covers the rounding to single precision, in which scores are compared.
+_MARGIN = 1 - 1e-6
+_LEAST_APPEAL = 1e-46
 
 
-def recommend(
-    purchases: DataFrame, count: int = 10, tastes: int = 16, passes: int = 4, seed: int = 0
-) -> DataFrame:
-    """For each customer ``count`` ranked products that others bought and it did not, if so many."""
+def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, **training) -> DataFrame:
+    """For each customer ``count`` ranked products that others bought and it did not, if so many.
+
+    They are exactly its best by the inner product of its ``mix`` and their ``appeal``.
+    """
     purchases = materialize(purchases)
+    customers, appeal = learn_tastes(purchases, tastes, **training)
+    shares_by_taste = appeal.select("product_id", F.posexplode("appeal").alias("taste", "share"))
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        scored = (
+            candidates.select("customer_id", "product_id")
+            .distinct()
+            .join(purchases, ["customer_id", "product_id"], "left_anti")
+            .join(customers, "customer_id")
+            .join(appeal, "product_id")
+            .select("customer_id", "product_id", dot("mix", "appeal", tastes).alias("score"))
+        )
+        return top_per_group(scored, "customer_id", _best_first("score"), count)
+
+    first_guess = materialize(best_of(_favourites(customers, shares_by_taste, count)))
+    to_beat = customers.join(first_guess.where(F.col("rank") == count), "customer_id")
+    challengers = _challengers(to_beat.drop("product_id"), shares_by_taste, tastes)
+    best = best_of(first_guess.unionByName(challengers, allowMissingColumns=True))
+    return best.select("customer_id", "rank", "product_id")
+
+
+def learn_tastes(
+    purchases: DataFrame, tastes: int = 16, passes: int = 4, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``mix`` of the tastes, which adds up to 1, and each product's ``appeal``."""
 
     def customer_mixes(product_mixes: DataFrame) -> DataFrame:
-        per_customer = purchases.join(product_mixes, "product_id").groupBy("customer_id")
+        per_customer = lookup(purchases, product_mixes, "product_id").groupBy("customer_id")
         return per_customer.agg(vector_mean("mix", tastes), F.count("*").alias("owned"))
 
     start = draw_below(tastes, seed, "taste", "product_id")
@@ -40,16 +68,7 @@ def recommend(
 
     customers = customer_mixes(products).withColumn("mix", _sharpened("mix", _CUSTOMER_CONTRAST))
     customers = materialize(customers)
-    appeal = _appeal(purchases, customers, tastes)
-    scored = (
-        _shortlist(customers, appeal, count)
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .join(customers, "customer_id")
-        .join(appeal, "product_id")
-        .select("customer_id", "product_id", dot("mix", "appeal", tastes).alias("score"))
-    )
-    best = top_per_group(scored, "customer_id", _best_first("score"), count)
-    return best.select("customer_id", "rank", "product_id")
+    return customers, _appeal(purchases, customers, tastes)
 
 
 def _appeal(purchases: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
@@ -62,26 +81,51 @@ def _appeal(purchases: DataFrame, customers: DataFrame, tastes: int) -> DataFram
     return weights.select("product_id", appeal.alias("appeal"))
 
 
-def _shortlist(customers: DataFrame, appeal: DataFrame, count: int) -> DataFrame:
-    """The leading products of each customer's strongest tastes.
+def _favourites(customers: DataFrame, shares_by_taste: DataFrame, count: int) -> DataFrame:
+    """The leading products of each customer's strongest taste.
 
     Each list is long enough to hold ``count`` products even if all that the customer owns lead it.
     """
-    per_taste = appeal.select(
-        "product_id", F.lit(1).alias("products"), F.posexplode("appeal").alias("taste", "share")
-    )
-    charts = with_running_totals(per_taste, ["taste"], _best_first("share"), ["products"]).select(
+    counted = shares_by_taste.withColumn("products", F.lit(1))
+    charts = with_running_totals(counted, ["taste"], _best_first("share"), ["products"]).select(
         "taste", (F.col("products_before") + 1).alias("place"), "product_id"
     )
-    weighted_tastes = F.transform("mix", lambda weight, taste: F.struct(-weight, taste.alias("id")))
-    strongest = F.slice(F.sort_array(weighted_tastes)["id"], 1, _TASTES_SEARCHED)
-    places = (
+    strongest = F.array_position("mix", F.array_max("mix")).cast("int") - 1
+    places = spread(customers, "customer_id").select(
+        "customer_id",
+        strongest.alias("taste"),
+        F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place"),
+    )
+    return sized_lookup(places, charts, ["taste", "place"], "customer_id")
+
+
+def _challengers(customers: DataFrame, shares_by_taste: DataFrame, tastes: int) -> DataFrame:
+    """Every product that could reach the ``score`` of each customer.
+
+    Some tastes are too faint to give half of that score together, even with their best products.
+    The others must give the rest, and a weighted mean is no greater than its greatest part. So in
+    one of them the product's share is at least that rest divided by their weight.
+    """
+    peaks = dict(shares_by_taste.groupBy("taste").agg(F.max("share")).collect())
+    peak = F.lit([peaks.get(taste, 0.0) for taste in range(tastes)])[F.col("taste")]
+    faint = F.col("weight") * peak <= F.col("score") / (2 * tastes)
+    customer = Window.partitionBy("customer_id")
+    from_faint = F.sum(F.when(faint, F.col("weight") * peak).otherwise(0.0)).over(customer)
+    strong_weight = F.sum(F.when(~faint, F.col("weight"))).over(customer)
+
+    def band(share: Column) -> Column:
+        return F.floor(3 * F.log2(F.greatest(share, F.lit(_LEAST_APPEAL))))
+
+    wanted = (
         spread(customers, "customer_id")
-        .select("customer_id", "owned", F.explode(strongest).alias("taste"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+        .select("customer_id", "score", F.posexplode("mix").alias("taste", "weight"))
+        .withColumn("least", (F.col("score") * _MARGIN - from_faint) / strong_weight)
+        .where(~faint & (F.col("least") <= peak))
+        .withColumn("band", F.explode(F.sequence(band(F.col("least")), band(peak))))
     )
-    listed = sized_lookup(places, charts, ["taste", "place"], "customer_id")
-    return listed.select("customer_id", "product_id").distinct()
+    banded = shares_by_taste.where("share > 0").withColumn("band", band(F.col("share")))
+    found = sized_lookup(wanted, banded, ["taste", "band"], "customer_id")
+    return found.where("share >= least").select("customer_id", "product_id")
 
 
 def _sharpened(vector: str, contrast: int) -> Column:

@@ -10,8 +10,6 @@ from ordertide.operators.components import component_roots
 from ordertide.operators.joins import lookup
 from ordertide.sources.scratch import materialize
 
-MAX_VOCABULARY = 1000
-
 
 def listed_industries(separator: str = ";") -> Column:
     """The distinct, non-empty pieces of ``specialized_industries``, without padding spaces."""
@@ -74,36 +72,26 @@ def merge_action(when_absent: str) -> Column:
     )
 
 
-def vocabulary_of(industries: DataFrame) -> list[str]:
-    """The official industry names, ascending. They become literals, so their number is checked."""
-    names = sorted(row.industry for row in industries.limit(MAX_VOCABULARY + 1).collect())
-    if len(names) > MAX_VOCABULARY:
-        raise ValueError(f"The industry vocabulary has more than {MAX_VOCABULARY} names")
-    return names
-
-
-def check_labels(customers: DataFrame, vocabulary: Sequence[str], max_edits: int = 2) -> DataFrame:
+def check_labels(customers: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each industry label in use, and the official name it most likely means.
 
     The ``suggestion`` is the nearest name by edit distance, ignoring the case of A to Z, or null if
-    that takes more than ``max_edits``.
+    that takes more than ``max_edits``. Two texts that near become equal when as many characters are
+    deleted from each, so a join on such shortened forms finds them in a vocabulary of any size.
     """
-    label = F.col("label")
-    names = F.lit(list(vocabulary)).cast("array<string>")
-    known = F.array_contains(names, label)
-    distances = F.transform(
-        names,
-        lambda name: F.struct(
-            F.levenshtein(_fold_case(label), _fold_case(name)).alias("edits"), name.alias("name")
-        ),
-    )
-    nearest = F.array_min(F.filter(distances, lambda d: d.edits <= max_edits))["name"]
-    return (
-        industry_bridge(customers)
-        .groupBy(F.col("industry").alias("label"))
-        .agg(F.count("*").alias("customer_count"))
-        .withColumns({"known": known, "suggestion": F.when(known, label).otherwise(nearest)})
-    )
+    counts = industry_bridge(customers).groupBy("industry").agg(F.count("*").alias("customer_count"))
+    official = vocabulary.select("industry", F.lit(True).alias("known")).distinct()
+    labels = counts.join(official, "industry", "left").fillna({"known": False})
+    labels = materialize(labels.withColumnRenamed("industry", "label"))
+
+    longest = vocabulary.agg(F.max(F.length("industry"))).scalar()
+    strays = labels.where(~F.col("known") & (F.length("label") <= longest + max_edits))
+    pairs = lookup(_shortened(strays, "label", max_edits), _shortened(official, "industry", max_edits), "form")
+    edits = F.levenshtein(_fold_case("label"), _fold_case("industry"))
+    nearest = F.min(F.struct(edits, "industry"))["industry"].alias("nearest")
+    suggestions = pairs.drop("form").distinct().where(edits <= max_edits).groupBy("label").agg(nearest)
+    suggestion = F.when(F.col("known"), F.col("label")).otherwise(F.col("nearest"))
+    return labels.join(suggestions, "label", "left").withColumn("suggestion", suggestion).drop("nearest")
 
 
 def company_groups(customers: DataFrame) -> DataFrame:
@@ -135,5 +123,18 @@ def company_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def _shortened(rows: DataFrame, name: str, deletions: int) -> DataFrame:
+    """Each ``form`` that the case-folded text takes after up to so many deletions."""
+
+    def one_shorter(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1)))
+
+    forms = F.array(_fold_case(name))
+    for _ in range(deletions):
+        forms = F.array_distinct(F.flatten(F.transform(forms, one_shorter)))
+    return rows.select(name, F.explode(forms).alias("form"))
+
+
 def _fold_case(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

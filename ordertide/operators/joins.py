@@ -10,8 +10,9 @@ from ordertide.sources.folders import size_in_bytes
 from ordertide.sources.scratch import materialize, scratch_folder
 
 BROADCAST_BYTES = 10 * 2**20
-SALTS = 16
+MIN_SALTS = 16
 TILE_ROWS = 1024
+FILTER_CELLS = 2**21
 
 
 def lookup(
@@ -46,11 +47,32 @@ def sized_lookup(
     stored = materialize(dimension, folder)
     if size_in_bytes(dimension.sparkSession, folder.path) <= broadcast_bytes:
         return facts.join(F.broadcast(stored), list(on), how)
-    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = facts.withColumn("salt", draw_below(SALTS, 0, "salt", salt_by))
+    # A key with a third of the facts should get a third of the cluster.
+    salts = max(MIN_SALTS, dimension.sparkSession.sparkContext.defaultParallelism // 3)
+    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.withColumn("salt", draw_below(salts, 0, "salt", salt_by))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that may agree with a row of ``keys``, found without shuffling any of them.
+
+    The keys are folded into a Bloom filter of at most ``FILTER_CELLS`` words, which is broadcast. Up
+    to ten million keys it passes about one other row in a hundred, and beyond that gradually more.
+    """
+    keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    digest = F.xxhash64(*keys.columns)
+    cell = F.shiftrightunsigned(digest, 18) % FILTER_CELLS
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(digest, shift), 64).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    cells = keys.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (cell == F.col("filter_cell")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(cells), passes, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: str, keep: Column, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -17,12 +17,16 @@ def similar_ranges(
     min_jaccard: float = 0.4,
     min_products: int = 8,
     miss_rate: float = 0.002,
+    hashes: int = 3,
 ) -> DataFrame:
     """Customer pairs whose sets of products have a Jaccard similarity of at least ``min_jaccard``.
 
     Customers with equal ranges are merged, so they are all found and searched for only once. Among
     the distinct ranges MinHash proposes candidates, missing a pair at the threshold with
     probability ``miss_rate`` and a closer one more rarely. All figures are then counted exactly.
+
+    Whether a pair is found depends on that pair alone. More ``hashes`` per band make chance
+    collisions rarer, at the price of more bands for the same miss rate.
     """
     if not (0 < min_jaccard < 1 and 0 < miss_rate < 1):
         raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
@@ -40,7 +44,6 @@ def similar_ranges(
     contents = lookup(purchases, ranges.select("customer_id", "range_id"), "customer_id")
     contents = contents.drop("customer_id")
 
-    hashes = _hashes_per_band(ranges.count())
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes)))
     candidates = _candidates(_buckets(contents, bands, hashes), ranges, min_jaccard)
     close = _count_shared(candidates, contents).where(F.col("jaccard") >= min_jaccard)
@@ -64,15 +67,6 @@ def _bitmap() -> list[Column]:
     ]
 
 
-def _hashes_per_band(range_count: int) -> int:
-    """Enough hashes to keep the chance collisions of a range in a band at a few hundred.
-
-    Unrelated ranges agree in roughly one hash in ten. More hashes would cost more in extra bands
-    than they save in comparisons, which the bitmaps make cheap.
-    """
-    return max(math.ceil(math.log10(max(range_count, 1) / 500)), 2)
-
-
 def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
     """Each range's MinHash bucket in every band."""
     minima = [F.min(F.xxhash64(F.lit(i), "band", "product")) for i in range(hashes)]

@@ -142,8 +142,7 @@ FROM variants LEFT JOIN versions USING (delivered_at, customer_id) GROUP BY deli
 def industry_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the customers' industry labels against the vocabulary, and suggest corrections."""
     run = Run(spark, data_dir)
-    vocabulary = customers.vocabulary_of(run.table("industries"))
-    return customers.check_labels(run.table("customer_list"), vocabulary)
+    return customers.check_labels(run.table("customer_list"), run.table("industries"))
 
 
 def duplicate_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import utc
 from ordertide.models import anomalies, customer_behaviour, forecasting, industry_inference
 from ordertide.models.recommendation import recommend
-from ordertide.operators.customers import vocabulary_of
 from ordertide.operators.orders import purchases
 from ordertide.operators.rollups import daily_rollup
 from ordertide.plans.run import LIVE_SINCE, Run
@@ -63,5 +62,4 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _purchases_and_labels(spark: SparkSession, data_dir: str):
     run = Run(spark, data_dir)
-    vocabulary = vocabulary_of(run.table("industries"))
-    return purchases(run.table("order_history")), run.profiles(), vocabulary
+    return purchases(run.table("order_history")), run.profiles(), run.table("industries")

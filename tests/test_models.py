@@ -2,18 +2,22 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.clock import DAY, WEEK, utc
 from ordertide.models import anomalies, customer_behaviour, forecasting, industry_inference
-from ordertide.models.recommendation import recommend
+from ordertide.models.recommendation import learn_tastes, recommend
 from ordertide.operators import estimates
-from ordertide.operators.customers import customer_profiles, vocabulary_of
+from ordertide.operators.customers import customer_profiles
 from ordertide.operators.orders import purchases
 from ordertide.operators.rollups import daily_rollup
+from ordertide.operators.similarity import similar_ranges
 from ordertide.plans.run import REPORT, Run
+from tests import odd_rows
+from tests.checking import check
 from tests.support import assert_same_rows, frame, records, tuples
 
 CUT = utc("2024-05-18")
@@ -30,7 +34,8 @@ def inflated_from_the_cut(orders):
 
 
 def test_own_labels_do_not_bear_on_a_prediction(data):
-    bought, names = purchases(data.table("order_history")), vocabulary_of(data.table("industries"))
+    bought, vocabulary = purchases(data.table("order_history")), data.table("industries")
+    names = [name for (name,) in tuples(vocabulary)]
     largest = bought.groupBy("customer_id").count().sort(F.desc("count")).first()
     chosen = F.col("customer_id") == largest.customer_id
 
@@ -38,12 +43,52 @@ def test_own_labels_do_not_bear_on_a_prediction(data):
         own = F.lit(labels).cast("array<string>")
         relabelled = F.when(chosen, own).otherwise(F.col("industries"))
         profiles = data.profiles().withColumn("industries", relabelled)
-        predicted = industry_inference.predict_industries(bought, profiles, names)
+        predicted = industry_inference.predict_industries(bought, profiles, vocabulary)
         return tuples(predicted.where(chosen), "predicted_industry", "confidence")
 
     assert prediction([]) == prediction(names[:1]) == prediction(names[3:])
 
 
+@pytest.mark.parametrize(
+    "name", ["industry_label_check", "predict_customer_industries", "propagate_customer_industries"]
+)
+def test_the_vocabulary_may_have_any_size(spark, tmp_path, name):
+    tables = odd_rows.tables()
+    tables["industries"] += [(f"Trade {number}",) for number in range(1500)]
+    tables["customer_list"] += [("K7", None, "Trade 1499;Trde 1498")]
+    check(spark, name, odd_rows.write_tables(tmp_path, tables))
+
+
+def test_recommendations_are_the_best_of_all_products_by_their_score(data):
+    bought = purchases(data.table("order_history"))
+    customers, appeal = learn_tastes(bought)
+    products, vectors = zip(*tuples(appeal))
+    owned, given = set(tuples(bought)), Counter()
+    mixes = dict(tuples(customers, "customer_id", "mix"))
+    scores = {buyer: dict(zip(products, np.array(vectors) @ mix)) for buyer, mix in mixes.items()}
+    for buyer, _, product in tuples(recommend(bought)):
+        given[buyer] += scores[buyer][product]
+    for buyer, scored in scores.items():
+        eligible = sorted(score for product, score in scored.items() if (buyer, product) not in owned)
+        assert given[buyer] == pytest.approx(sum(eligible[-10:]), rel=1e-6)
+
+
+def test_unrelated_customers_change_no_similar_pair(spark, data):
+    bought = purchases(data.table("order_history"))
+    strangers = spark.range(8 * 6000).selectExpr("concat('new ', id div 8)", "concat('own ', id)")
+    few, many = (similar_ranges(rows, miss_rate=0.5) for rows in (bought, bought.union(strangers)))
+    assert_same_rows(many, few)
+
+
+def test_a_forecast_learns_from_all_earlier_dates(spark):
+    days = [(CUT.date() - age * DAY, "Food", 10.0 if age <= 49 else 30.0) for age in range(1, 210)]
+    rollup = frame(spark, days, "date date, industry string, amount_total double")
+    industries = rollup.select("industry").distinct()
+    for half_life, expected in ((WEEK, 10.0), (100 * WEEK, 30.0)):
+        forecast = forecasting.forecast_turnover(rollup, industries, CUT.date(), half_life)
+        assert tuples(forecast, "forecast") == [(expected,)] * 7
+
+
 def test_later_orders_change_no_forecast(data):
     def forecast(orders):
         industries = data.table("industries")
@@ -107,6 +152,15 @@ def test_each_kind_of_odd_order_is_found_and_named(spark):
     assert flagged == [(facet, facet) for facet in sorted(anomalies.FACETS)]
 
 
+def test_an_amount_is_as_odd_as_it_is_far_from_the_usual(spark):
+    amounts = [*(120.0 + n % 8 for n in range(60)), 129.0, 400.0, 1e9]
+    rows = [(f"o{n}", "c1", [], amount, CUT - n * WEEK) for n, amount in enumerate(amounts)]
+    profiles = customer_profiles(frame(spark, [("c1", "A", "Food")], schemas.CUSTOMER))
+    scores = anomalies.anomaly_scores(frame(spark, rows, schemas.ORDER), profiles)
+    near, far, absurd = (dict(tuples(scores, "order_id", "score"))[f"o{n}"] for n in (60, 61, 62))
+    assert near < 0.5 < far < absurd / 2
+
+
 def test_equal_rows_are_sampled_one_by_one(spark):
     """Half of each industry's rows are one repeated row of 0; the others are just above 1."""
     enriched = spark.range(20 * 2000).select(

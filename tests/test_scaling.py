@@ -10,7 +10,7 @@ from ordertide.functions.clock import utc
 from ordertide.operators.components import component_roots
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.enrichment import match_orders
-from ordertide.operators.joins import sized_lookup, tiled_join
+from ordertide.operators.joins import sized_lookup, thinned, tiled_join
 from ordertide.operators.ranking import (
     number_rows,
     top_per_group,
@@ -91,6 +91,14 @@ def test_streams_split_the_hot_customer_too(
     await_all(for_each_batch(stream, handle, str(tmp_path / "checkpoint"), None))
 
 
+def test_a_small_load_shuffles_hardly_any_stored_keys(as_if_large, orders):
+    stored, arriving = orders.select("id"), orders.select("id").where("id % 100 = 0")
+    rivals = thinned(stored, arriving)
+    assert set(tuples(arriving)) <= set(tuples(rivals))
+    assert rivals.count() <= 1.01 * arriving.count()
+    assert "Exchange" not in plan_of(rivals).split("Broadcast")[0]
+
+
 def test_top_per_group_limits_before_the_shuffle(orders):
     plan = plan_of(top_per_group(orders, "customer_id", ["id"], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
