@@ -29,6 +29,8 @@ from ordertide.operators.joins import lookup
 Sentence = list[str]
 
 _CHUNK_BYTES = 2 * 2**20
+# Fixed rather than learned, so that words like no landmark can never make a sentence toxic.
+_WORDLESS_MARGIN = -1.1
 # Turns the margins -1 and 1 into scores of about 0.05 and 0.95.
 _SLOPE = 3.0
 # A disguised copy of a toxic sentence counts this much beside a sentence that was really seen.
@@ -39,18 +41,17 @@ _FILLERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin has a weight per part of the kernel and landmark, and a ``bias``.
+    """A sentence's margin has a weight per part of the kernel and landmark.
 
     ``pooling`` weighs a text's ``signs``. By default a text is as toxic as its worst sentence.
     """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
-    bias: float
     pooling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def __reduce__(self):
-        return type(self), (self.kernel, self.weights, self.bias, self.pooling)
+        return type(self), (self.kernel, self.weights, self.pooling)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least 0.5 for a toxic text. A null text scores as an empty one."""
@@ -59,7 +60,7 @@ class ToxicityModel:
     def text_scores(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
         pulls = np.array(self.pulls(sentences.vocabulary))[sentences.words]
-        margins = np.add.reduceat(pulls, sentences.offsets[:-1]) + self.bias
+        margins = np.add.reduceat(pulls, sentences.offsets[:-1]) + _WORDLESS_MARGIN
         signs = self.signs(margins, sentences.texts, len(texts))
         return pa.array(arrays.sigmoid(_SLOPE * (signs * self.pooling).sum(axis=1)))
 
@@ -67,7 +68,8 @@ class ToxicityModel:
         words = sentences.flatten().dictionary_encode()
         pulls = np.array(self.pulls(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
         owners = pc.list_parent_indices(sentences).to_numpy()
-        return np.bincount(owners, pulls[words.indices.to_numpy()], len(sentences)) + self.bias
+        sums = np.bincount(owners, pulls[words.indices.to_numpy()], len(sentences))
+        return sums + _WORDLESS_MARGIN
 
     @staticmethod
     def signs(margins: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
@@ -115,7 +117,7 @@ def fit_toxicity(
         texts = work.store(texts)
         insults = _telling_words(texts, 2 * landmarks // 3)
         if not insults:
-            return ToxicityModel(SubsequenceKernel([]), np.zeros((PARTS, 0)), -1.0)
+            return ToxicityModel(SubsequenceKernel([]), np.zeros((PARTS, 0)))
 
         sentences = texts.select("label", F.explode("parts").alias("words"))
         insulting = F.arrays_overlap("words", F.lit(insults))
@@ -148,24 +150,26 @@ def fit_sentences(
     whitening = axes / np.sqrt(np.maximum(spectra, 1e-3))[:, None, :]
 
     sentences = [*toxic, *disguised, *clean]
-    points = np.ones((len(sentences), PARTS * len(landmarks) + 1), np.float32)
+    points = np.empty((len(sentences), PARTS * len(landmarks)), np.float32)
     for start in range(0, len(sentences), 256):
         some = sentences[start : start + 256]
         values = kernel.matrices([word for words in some for word in words])
         starts = arrays.offsets_of([len(words) for words in some])[:-1]
-        points[start : start + 256, :-1] = np.hstack(np.add.reduceat(values, starts, 1) @ whitening)
+        points[start : start + 256] = np.hstack(np.add.reduceat(values, starts, 1) @ whitening)
     counts = [len(toxic), len(disguised), len(clean)]
     costs = cost * np.repeat([1, _DISGUISE_WEIGHT, 1], counts)
-    plane = _separating_plane(points, np.repeat([1.0, 1.0, -1.0], counts), costs)
-    weights = (whitening @ plane[:-1].reshape(PARTS, -1, 1))[:, :, 0]
-    return ToxicityModel(kernel, weights.astype(np.float32), float(plane[-1]))
+    plane = _separating_plane(points, np.repeat([1.0, 1.0, -1.0], counts), costs, _WORDLESS_MARGIN)
+    weights = (whitening @ plane.reshape(PARTS, -1, 1))[:, :, 0]
+    return ToxicityModel(kernel, weights.astype(np.float32))
 
 
-def _separating_plane(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _separating_plane(
+    points: np.ndarray, sides: np.ndarray, costs: np.ndarray, bias: float = 0.0
+) -> np.ndarray:
     """Minimise the regularised squared hinge loss by Newton steps over the support vectors."""
 
     def margins(plane: np.ndarray) -> np.ndarray:
-        return sides * (points @ plane.astype(points.dtype))
+        return sides * (points @ plane.astype(points.dtype) + bias)
 
     def loss(plane: np.ndarray) -> float:
         return plane @ plane + costs @ np.maximum(1 - margins(plane), 0) ** 2
@@ -178,7 +182,7 @@ def _separating_plane(points: np.ndarray, sides: np.ndarray, costs: np.ndarray)
             scale = np.sqrt(costs[rows])
             scaled = points[rows] * scale[:, None]
             curvature += scaled.T @ scaled
-            pull += scaled.T @ (scale * sides[rows])
+            pull += scaled.T @ (scale * (sides[rows] - bias))
         step = np.linalg.solve(curvature, pull) - plane
         before = loss(plane)
         while loss(plane + step) > before and np.abs(step).max() > 1e-6:
@@ -211,7 +215,9 @@ def _telling_words(texts: DataFrame, count: int) -> list[str]:
     telling = tally.where((toxic / seen > (1 + prior) / 2) & (surprise > log(10 * total)))
     purity = (toxic / (toxic + 3 * (seen - toxic + 1))).alias("purity")
     words = F.explode(F.array_distinct(F.flatten("parts"))).alias("word")
-    uses = lookup(texts.where("label = 1").select("id", words), telling.select("word", purity), "word")
+    uses = lookup(
+        texts.where("label = 1").select("id", words), telling.select("word", purity), "word"
+    )
     verdicts = uses.groupBy("id").agg(
         F.max_by("word", F.struct("purity", "word")).alias("blamed"),
         F.collect_list("word").alias("present"),
@@ -219,9 +225,14 @@ def _telling_words(texts: DataFrame, count: int) -> list[str]:
     records = (
         verdicts.select("blamed", F.explode("present").alias("word"))
         .groupBy("word")
-        .agg(F.count_if(F.expr("word = blamed")).alias("texts"), F.countDistinct("blamed").alias("company"))
+        .agg(
+            F.count_if(F.expr("word = blamed")).alias("texts"),
+            F.countDistinct("blamed").alias("company"),
+        )
+    )
+    ranked = records.where("texts > 0 or company >= 3").orderBy(
+        F.desc("texts"), F.desc("company"), "word"
     )
-    ranked = records.where("texts > 0 or company >= 3").orderBy(F.desc("texts"), F.desc("company"), "word")
     return [row.word for row in ranked.limit(count).collect()]
 
 
@@ -234,7 +245,10 @@ def _count_words(batches: Batches) -> Batches:
         uses = np.sort(owners.to_numpy() << 32 | words.indices.to_numpy())
         owners, places = np.divmod(uses[arrays.run_starts(uses)], 2**32)
         is_toxic = batch["label"].to_numpy()[owners] == 1
-        counts = [np.bincount(some, minlength=len(words.dictionary)) for some in (places[is_toxic], places)]
+        counts = [
+            np.bincount(some, minlength=len(words.dictionary))
+            for some in (places[is_toxic], places)
+        ]
         yield pa.record_batch([words.dictionary, *counts], ["word", "toxic", "seen"])
 
 
@@ -275,7 +289,9 @@ def _disguised(sentences: list[Sentence], insults: set[str]) -> list[Sentence]:
     def disguise(word: str) -> str:
         for _ in range(draws.randint(1, 1 + len(word) // 7)):
             place = draws.randrange(1, max(len(word), 2))
-            word = word[:place] + draws.choice([word[place - 1 : place], draws.choice(_FILLERS)]) + word[place:]
+            word = word[:place] + draws.choice(
+                [word[place - 1 : place], draws.choice(_FILLERS)]
+            ) + word[place:]
         return word
 
     return [[disguise(word) if word in insults else word for word in words] for words in sentences]
