@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept. All but the last return them with the
 columns that they came with, whatever their names, and an empty table stays empty. Texts of any
 length are processed whole, and a null text counts as empty. From the second stage on, rows without
-a ``doc_id`` are left out, and rows that share one are one document, with the greatest of their texts.
+a ``doc_id`` are left out, and rows that share one are one document, with the greatest of their
+texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession

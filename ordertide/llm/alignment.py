@@ -37,7 +37,9 @@ def _slide(
     moving, stride = np.flatnonzero(rows < ends), max(2048 // len(rows), 1)
     while len(moving):
         ahead = rows[moving, None] + np.arange(min(stride, len(left)))
-        equal = left.take(ahead, mode="clip") == right.take(ahead + diagonals[moving, None], mode="clip")
+        equal = left.take(ahead, mode="clip") == right.take(
+            ahead + diagonals[moving, None], mode="clip"
+        )
         unbroken = equal.all(axis=1)
         agreed = np.where(unbroken, ahead.shape[1], equal.argmin(axis=1))
         rows[moving] = np.minimum(rows[moving] + agreed, ends[moving])

@@ -28,7 +28,8 @@ class Corpus:
     def documents(self) -> DataFrame:
         """The documents, dealt out to all cores if their files are too few to occupy them."""
         docs, cores = self.table("documents"), self.spark.sparkContext.defaultParallelism
-        return docs if 2 * docs.rdd.getNumPartitions() > cores else docs.repartition(cores, "doc_id")
+        spread_enough = 2 * docs.rdd.getNumPartitions() > cores
+        return docs if spread_enough else docs.repartition(cores, "doc_id")
 
     def training_labels(self, name: str) -> DataFrame:
         """One column of ``labels`` as ``label``, for the documents that are not held out."""

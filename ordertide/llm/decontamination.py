@@ -134,7 +134,9 @@ def _candidates(
     seeds = work.store(seeds.where("granted = 0 or not common"))
 
     likely_seeds = InChunks(partial(_seeds, min_match, _SeedFilter.of(seeds)))
-    found = texts.select("doc_id", column_function(likely_seeds, "array<long>")("text").alias("seeds"))
+    found = texts.select(
+        "doc_id", column_function(likely_seeds, "array<long>")("text").alias("seeds")
+    )
     shared = lookup(found.select("doc_id", F.explode("seeds").alias("seed")), seeds, "seed")
     pairs = shared.groupBy("doc_id", "item_id", "item_words", "granted").agg(spanned.alias("words"))
     return pairs.where(enough(F.col("words") + F.col("granted"))).drop("words", "granted")

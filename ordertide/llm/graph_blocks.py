@@ -17,7 +17,7 @@ _HUBS_AT_ONCE = 64
 
 
 def pack_vectors(dimension: int, scale: float | None, vectors: pa.Array) -> pa.Array:
-    """Single-precision copies, padded with zeros and divided by ``scale`` or else their own peak."""
+    """Single-precision copies, padded with zeros and divided by ``scale`` or else their peak."""
     values, offsets = arrays.flat_lists(vectors)
     matrix = np.zeros((len(vectors), dimension))
     matrix.ravel()[arrays.ranges(np.arange(len(vectors)) * dimension, np.diff(offsets))] = values
@@ -46,13 +46,15 @@ def introduce_members(degree: int, block: pa.Table) -> pa.Table:
         scores = np.where(new[:, :, None] | new[:, None, :], scores, np.float32(-np.inf))
         cut = np.sort(scores)[:, :, -min(max(degree // 3, 2), len(places))]
         bar = np.maximum(np.nextafter(floors[rows], np.float32(np.inf)), cut)
-        hubs, ours, theirs = np.unravel_index(np.flatnonzero(scores >= bar[:, :, None]), scores.shape)
+        hubs, ours, theirs = np.unravel_index(
+            np.flatnonzero(scores >= bar[:, :, None]), scores.shape
+        )
         offers.append((rows[hubs, ours], rows[hubs, theirs], scores[hubs, ours, theirs]))
     return _offered(block["node"].to_numpy(), block["node"].to_numpy(), offers, degree)
 
 
 def visit_neighbours(beam: int, visits: pa.Table, block: pa.Table) -> pa.Table:
-    """Score the members around each visited ``hub``, and offer the ``owner`` those above its floor."""
+    """Score the members around each visited ``hub``; offer the owner those above its floor."""
     if not len(visits) or not len(block):
         return _offered(np.zeros(0, np.int64), np.zeros(0, np.int64), [], beam)
     hubs, members, _ = _neighbourhoods(block)
@@ -78,7 +80,7 @@ def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch) -> pa.Table:
 
 
 def merge_lists(count: int, lists: pa.RecordBatch) -> pa.RecordBatch:
-    """Join each owner's lists into its ``count`` best. A node is fresh unless some list denies it."""
+    """Join each owner's lists into its ``count`` best. A node is fresh if it is so on all lists."""
     owners, places = np.unique(lists["owner"].to_numpy(), return_inverse=True)
     nodes, offsets = arrays.flat_lists(lists["nodes"])
     scores, fresh = arrays.flat_lists(lists["scores"])[0], arrays.flat_lists(lists["fresh"])[0]
@@ -91,7 +93,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _neighbourhoods(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hubs, the rows of each one's members padded with -1, and which of them are fresh."""
+    """The sorted hubs, the rows of each one's members padded with -1, and which are fresh."""
     ties = block["hubs"].combine_chunks()
     hubs, fresh = (np.asarray(field) for field in ties.flatten().flatten())
     order = np.argsort(hubs)
@@ -121,11 +123,14 @@ def _best(
     pairs = (arrays.mix(nodes) + places.astype(np.uint64)) << 1 | fresh
     kept = np.argsort(pairs)
     kept = kept[arrays.run_starts(pairs[kept] >> 1)]
-    # Flipping all but the sign of a positive number's bits makes their order that of falling scores.
+    # Flipping all but the sign of a positive number's bits makes their order that of falling
+    # scores.
     bits = scores[kept].view(np.uint32)
     falling = np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF)
     kept = kept[np.argsort(places[kept].astype(np.int64) << 32 | falling)]
     kept = kept[arrays.places_in_runs(places[kept]) < count]
     offsets = arrays.run_offsets(places[kept])
     lists = [arrays.list_array(column[kept], offsets) for column in (nodes, scores, fresh)]
-    return pa.record_batch([owners[places[kept][offsets[:-1]]], *lists], ["owner", "nodes", "scores", "fresh"])
+    return pa.record_batch(
+        [owners[places[kept][offsets[:-1]]], *lists], ["owner", "nodes", "scores", "fresh"]
+    )

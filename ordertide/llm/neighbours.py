@@ -2,9 +2,9 @@
 
 NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures", 2011) starts from random neighbours. Each pass joins the nodes that share a neighbour and
-keeps the best of them. A query then walks the graph greedily: it keeps a beam of the best nodes that
-it has met and visits their neighbours, until none of those is better. All queries walk together, with
-one join per step.
+keeps the best of them. A query then walks the graph greedily: it keeps a beam of the best nodes
+that it has met and visits their neighbours, until none of those is better. All queries walk
+together, with one join per step.
 """
 
 from functools import partial
@@ -62,28 +62,41 @@ class NeighbourGraph:
         self._points = work.store(lookup(points, firsts, "embedding"))
         distinct = self._points.where("vec_id = node")
         peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-        size, dimension, scale = distinct.agg(F.count("*"), F.max(F.size("embedding")), F.max(peak)).first()
+        size, dimension, scale = distinct.agg(
+            F.count("*"), F.max(F.size("embedding")), F.max(peak)
+        ).first()
         self._size, self._dimension = size, dimension or 1
         self._nodes = work.store(distinct.select("node", self._packed(scale).alias("vector")))
         edge_bytes = size * 2 * degree * 4 * max(self._dimension, 64)
-        self._blocks = max(ceil(edge_bytes / _BLOCK_BYTES), 2 * work.spark.sparkContext.defaultParallelism)
+        self._blocks = max(
+            ceil(edge_bytes / _BLOCK_BYTES), 2 * work.spark.sparkContext.defaultParallelism
+        )
 
         lists = work.store(self._merged(self._local_join(self._random_ties(), None), degree))
         while _fresh_share(lists) > settled:
             offers = self._local_join(self._ties(lists), lists)
-            lists = work.store(self._merged(offers.union(_followed(lists)), degree), replacing=lists)
-        self._index = SortedBuckets(work.spark, work.folder("graph").path, _BLOCKS, "block", self._blocks)
+            lists = work.store(
+                self._merged(offers.union(_followed(lists)), degree), replacing=lists
+            )
+        self._index = SortedBuckets(
+            work.spark, work.folder("graph").path, _BLOCKS, "block", self._blocks
+        )
         work.on_exit(self._index.close)
-        self._index.write(self._in_blocks(self._ties(lists), self._nodes).repartition(self._blocks, "block"))
+        self._index.write(
+            self._in_blocks(self._ties(lists), self._nodes).repartition(self._blocks, "block")
+        )
         work.release(lists)
         self.measured_recall: float | None = None
 
-    def search(self, queries: DataFrame, count: int, beam: int = 96, min_recall: float = 0.95) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int, beam: int = 96, min_recall: float = 0.95
+    ) -> DataFrame:
         """For each usable query, the ``count`` nearest vectors found that have another ``vec_id``.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as
-        ``score``; ties go to the smaller id. Up to 256 queries are also answered by brute force, and
-        the beam is doubled, at most four times, until their ``measured_recall`` is ``min_recall``.
+        ``score``; ties go to the smaller id. Up to 256 queries are also answered by brute force,
+        and the beam is doubled, at most four times, until their ``measured_recall`` is
+        ``min_recall``.
         """
         queries = usable_vectors(queries).toDF("owner", "embedding")
         queries = self._work.store(queries.withColumn("vector", self._packed(None)))
@@ -108,13 +121,20 @@ class NeighbourGraph:
     def _random_ties(self) -> DataFrame:
         """Put each node into a few random groups, which stand in for the first neighbourhoods."""
         groups = ceil(self._size / self._degree)
-        draws = (F.pmod(F.xxhash64(F.lit(n), "node"), F.lit(groups)) + n * groups for n in range(_RANDOM_GROUPS))
-        return self._nodes.select(F.explode(F.array(*draws)).alias("hub"), "node", F.lit(True).alias("fresh"))
+        draws = (
+            F.pmod(F.xxhash64(F.lit(n), "node"), F.lit(groups)) + n * groups
+            for n in range(_RANDOM_GROUPS)
+        )
+        return self._nodes.select(
+            F.explode(F.array(*draws)).alias("hub"), "node", F.lit(True).alias("fresh")
+        )
 
     def _ties(self, lists: DataFrame) -> DataFrame:
         """Each hub's members: itself, its neighbours, and the best of those who list it."""
         edges = lists.select("owner", F.inline(F.arrays_zip("nodes", "scores", "fresh")))
-        forward, reverse = edges.toDF("hub", "node", "score", "fresh"), edges.toDF("node", "hub", "score", "fresh")
+        forward, reverse = edges.toDF("hub", "node", "score", "fresh"), edges.toDF(
+            "node", "hub", "score", "fresh"
+        )
         reverse = top_per_group(reverse, "hub", [F.desc("score"), "node"], self._degree)
         own = self._nodes.select(F.col("node").alias("hub"), "node", F.lit(False).alias("fresh"))
         return own.union(forward.select(own.columns)).union(reverse.select(own.columns))
@@ -129,54 +149,73 @@ class NeighbourGraph:
         if lists is not None:
             listed = self._nodes.join(lists.withColumnRenamed("owner", "node"), "node", "left")
             nodes = listed.select("node", "vector", _floor(self._degree))
-        blocks = self._in_blocks(ties, nodes).repartitionById(self._blocks, "block").groupBy("block")
+        blocks = self._in_blocks(ties, nodes).repartitionById(self._blocks, "block")
+        blocks = blocks.groupBy("block")
         degree = self._degree
-        return blocks.applyInArrow(lambda block: graph_blocks.introduce_members(degree, block), LISTS)
+        return blocks.applyInArrow(
+            lambda block: graph_blocks.introduce_members(degree, block), LISTS
+        )
 
     def _merged(self, lists: DataFrame, count: int) -> DataFrame:
         return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
 
     def _starts(self, queries: DataFrame) -> DataFrame:
-        """Each query starts, as yet without scores, from some fixed nodes and any that equals it."""
+        """Each query starts, as yet without scores, from some fixed nodes and any equal to it."""
         entries = self._nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_POINTS)
         fixed = F.lit([row.node for row in entries.collect()]).cast("array<long>")
         twins = self._points.where("vec_id = node").select("embedding", "node")
         nodes = F.array_distinct(F.array_compact(F.array_append(fixed, F.col("node"))))
         return queries.join(twins, "embedding", "left").select(
-            "owner", nodes.alias("nodes"), F.array_repeat(_no_floor(), F.size(nodes)).alias("scores")
+            "owner",
+            nodes.alias("nodes"),
+            F.array_repeat(_no_floor(), F.size(nodes)).alias("scores"),
         )
 
     def _walk(self, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
         beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("nodes")))
         while True:
             asking = beams.where(F.array_contains("fresh", True)).join(queries, "owner")
-            steps = asking.select("owner", "vector", _floor(beam), F.inline(F.arrays_zip("nodes", "fresh")))
-            visits = steps.where("fresh").withColumnRenamed("nodes", "hub").withColumn("block", self._block_of_hub())
-            frontier = beams.select(F.inline(F.arrays_zip("nodes", "fresh"))).toDF("hub", "fresh").where("fresh")
+            steps = asking.select(
+                "owner", "vector", _floor(beam), F.inline(F.arrays_zip("nodes", "fresh"))
+            )
+            visits = steps.where("fresh").withColumnRenamed("nodes", "hub").withColumn(
+                "block", self._block_of_hub()
+            )
+            frontier = beams.select(F.inline(F.arrays_zip("nodes", "fresh")))
+            frontier = frontier.toDF("hub", "fresh").where("fresh")
             loads = dict(frontier.groupBy(self._block_of_hub()).count().collect())
             if not loads:
                 return beams
             offers = self._visit(visits, loads, beam)
-            beams = self._work.store(self._merged(offers.union(_followed(beams)), beam), replacing=beams)
+            beams = self._work.store(
+                self._merged(offers.union(_followed(beams)), beam), replacing=beams
+            )
 
     def _visit(self, visits: DataFrame, loads: dict[int, int], beam: int) -> DataFrame:
-        """Take the visits to the stored blocks. A block with too many is copied to several tasks."""
+        """Take the visits to the stored blocks. One with too many is copied to several tasks."""
 
         def meet(visits: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
             both = visits.groupBy(*keys).cogroup(blocks.groupBy(*keys))
-            return both.applyInArrow(lambda ours, block: graph_blocks.visit_neighbours(beam, ours, block), LISTS)
+            return both.applyInArrow(
+                lambda ours, block: graph_blocks.visit_neighbours(beam, ours, block), LISTS
+            )
 
-        calm = F.col("block").isin([block for block, load in loads.items() if load <= _VISITS_PER_BLOCK])
+        calm = F.col("block").isin(
+            [block for block, load in loads.items() if load <= _VISITS_PER_BLOCK]
+        )
         offers = meet(visits.where(calm), self._index.read().where(calm), "block")
         if max(loads.values()) <= _VISITS_PER_BLOCK:
             return offers
-        copies = F.lit([ceil(loads.get(block, 0) / _VISITS_PER_BLOCK) for block in range(self._blocks)])[F.col("block")]
+        needed = [ceil(loads.get(block, 0) / _VISITS_PER_BLOCK) for block in range(self._blocks)]
+        copies = F.lit(needed)[F.col("block")]
         salted = visits.where(copies > 1).withColumn("salt", F.pmod(F.hash("owner", "hub"), copies))
-        copied = self._index.read().where(copies > 1).withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        copied = self._index.read().where(copies > 1).withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), copies - 1))
+        )
         return offers.union(meet(salted, copied, "block", "salt"))
 
     def _exact_sample(self, queries: DataFrame, count: int) -> DataFrame:
-        drawn = queries.select("owner", "vector").orderBy(F.xxhash64("owner")).limit(_RECALL_QUERIES)
+        drawn = queries.drop("embedding").orderBy(F.xxhash64("owner")).limit(_RECALL_QUERIES)
         sample = drawn.toArrow()
 
         def scan(batches: Batches) -> Batches:
@@ -187,11 +226,15 @@ class NeighbourGraph:
         return self._merged(map_batches(self._nodes, scan, LISTS), count)
 
     def _ranked(self, queries: DataFrame, beams: DataFrame, count: int) -> DataFrame:
-        """Score the beams again in double precision, each node standing for its first few copies."""
+        """Score the beams again in double precision. A node stands for its first few copies."""
         copies = top_per_group(self._points, "node", ["vec_id"], count + 1).drop("rank")
         asked = beams.join(queries.withColumnRenamed("embedding", "query"), "owner")
-        asked = asked.select(F.col("owner").alias("query_id"), "query", F.explode("nodes").alias("node"))
-        products = F.zip_with("query", "embedding", lambda left, right: F.coalesce(left * right, F.lit(0.0)))
+        asked = asked.select(
+            F.col("owner").alias("query_id"), "query", F.explode("nodes").alias("node")
+        )
+        products = F.zip_with(
+            "query", "embedding", lambda left, right: F.coalesce(left * right, F.lit(0.0))
+        )
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         others = lookup(asked, copies, "node").where("vec_id != query_id")
         scored = others.select("query_id", "vec_id", score.alias("score"))

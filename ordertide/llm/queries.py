@@ -101,7 +101,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule that fits its URL."""
-    rules = spark.range(1).select(F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule"))
+    rules = spark.range(1).select(
+        F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule")
+    )
     rules = rules.select(*(F.col("rule")[place] for place in range(3)))
     return judge_urls(Corpus(spark, sf_dir).table("pages"), rules.toDF("verdict", "host", "path"))
 

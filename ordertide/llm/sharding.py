@@ -24,9 +24,10 @@ def balanced_shards(
 ) -> DataFrame:
     """Give each ``doc_id`` of ``sizes`` its ``size``, a ``shard`` and a gapless ``slot`` from 0.
 
-    ``links`` has ``doc_id`` and ``neighbour``, in either direction. Shards differ from the mean size
-    by about one document, or by ``slack`` more if nearly all documents are linked. A linked group
-    that outgrows a shard is split. The result does not depend on how the input is partitioned.
+    ``links`` has ``doc_id`` and ``neighbour``, in either direction. Shards differ from the mean
+    size by about one document, or by ``slack`` more if nearly all documents are linked. A linked
+    group that outgrows a shard is split. The result does not depend on how the input is
+    partitioned.
 
     Rows without an id are ignored, a repeated id takes its largest size, and a size that is null or
     below 1 counts as 1. Links that repeat, loop, or name an unknown document have no effect.
@@ -119,7 +120,9 @@ def _within_quota(moves: DataFrame, shard: str, quotas: Sequence[float]) -> Data
     """The moves that fit each shard's quota, taking those with more gain per byte first."""
     worth = F.floor(F.log2(F.col("gain") / F.col("size")))
     queued = _with_total_before(moves, [shard], F.col("size"), first_by=-worth)
-    return queued.where(F.col("before") + F.col("size") <= F.lit(quotas)[F.col(shard)]).drop("before")
+    return queued.where(
+        F.col("before") + F.col("size") <= F.lit(quotas)[F.col(shard)]
+    ).drop("before")
 
 
 def _poured(nodes: DataFrame, amounts: Sequence[float]) -> DataFrame:

@@ -16,7 +16,8 @@ from ordertide.llm import arrays
 MAX_GAPS = 3
 GAP_DECAY = 0.8
 # The kernel is the sum of two parts, the cosine to the powers 4 and 32. With the first, a word can
-# stand for its misspellings; with the second, it can be told from a harmless word that resembles it.
+# stand for its misspellings; with the second, it can be told from a harmless word that resembles
+# it.
 PARTS = 2
 
 _FEATURE_BITS = 20
@@ -63,7 +64,7 @@ class SubsequenceKernel:
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hashed subsequences as a unit vector: the word, feature and value of each entry."""
+    """Each word's hashed subsequences as a unit vector: each entry's word, feature and value."""
     letters = np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le"), np.uint32)
     letters = letters.astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2

@@ -34,7 +34,8 @@ from ordertide.session import tuned
 from ordertide.sources import folders
 
 # A context is the ``length`` bytes from ``start``, hashed as ``context``, and its suffix begins
-# ``lead`` bytes in. Where the same context follows itself, one row reaches to the last one's ``end``.
+# ``lead`` bytes in. Where the same context follows itself, one row reaches to the last one's
+# ``end``.
 PLACE = ("context", "doc_id", "start", "lead", "length", "end")
 
 _PLACE_SCHEMA = "context long, doc_id long, start int, lead int, length int, end int"
@@ -99,7 +100,9 @@ class SuffixIndex:
             level(merged).write(_merged(level(newest).read(), level(older).read()))
             batches, newest = 2 * batches, merged
         levels.append((batches, newest))
-        self._commit(self._state | {"levels": levels, "matches": [*self._state["matches"], matches]})
+        self._commit(
+            self._state | {"levels": levels, "matches": [*self._state["matches"], matches]}
+        )
 
         for name, table in tables.items():
             table.close()
@@ -117,7 +120,9 @@ class SuffixIndex:
         return folder.name
 
     def _commit(self, state: dict) -> None:
-        record = folders.OwnFolder(self._spark, f"{self._folder}/states", f"{len(state['matches']):09}")
+        record = folders.OwnFolder(
+            self._spark, f"{self._folder}/states", f"{len(state['matches']):09}"
+        )
         folders.write_note(self._spark, f"{record.path}/state.json", json.dumps(state))
         record.seal()
         self._state = state
@@ -162,7 +167,8 @@ def _merge_scan(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def _merged(new: DataFrame, old: DataFrame) -> DataFrame:
     place = F.when(F.col("old").isNull(), F.col("new")).when(F.col("new").isNull(), F.col("old"))
-    return _side_by_side(new, old, "full").select("suffix", place.alias("at")).select("suffix", "at.*")
+    merged = _side_by_side(new, old, "full").select("suffix", place.alias("place"))
+    return merged.select("suffix", "place.*")
 
 
 def _sample_suffixes(min_length: int, batches: Batches) -> Batches:
@@ -177,7 +183,8 @@ def _sample_suffixes(min_length: int, batches: Batches) -> Batches:
             cuts = np.sort(np.concatenate([changes, offsets, limits]))
             owners = np.minimum(np.searchsorted(offsets, cuts[:-1], "right"), len(limits)) - 1
             inside = (cuts[:-1] < cuts[1:]) & (cuts[:-1] < limits[owners])
-            owners, starts, ends = owners[inside], cuts[:-1][inside], cuts[1:][inside] + min_length - 1
+            owners, starts = owners[inside], cuts[:-1][inside]
+            ends = cuts[1:][inside] + min_length - 1
 
             raw, spans = content.tobytes(), zip(starts.tolist(), ends.tolist())
             digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in spans], np.uint64)

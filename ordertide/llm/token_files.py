@@ -34,7 +34,7 @@ _MANIFEST = "first_doc_id long, last_doc_id long, file_tokens long, file_start l
 
 
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library. Special tokens' strings are ordinary text to it."""
+    """A tokenizer of the ``tokenizers`` library, to which special tokens are ordinary text."""
 
     def __init__(self, definition: str):
         self._definition = definition

@@ -75,7 +75,8 @@ def _compiled(rules: DataFrame) -> DataFrame:
     pattern = F.concat(
         F.lit(r"(?s)^(?:[^/]*\.)?"), _glob(host, "[^/]*"), F.lit(r"(?=/|\z)"), _glob(path, ".*")
     )
-    # Beside a wildcard, or at the open end of the path, a URL's token may be longer than the rule's.
+    # Beside a wildcard, or at the open end of the path, a URL's token may be longer than the
+    # rule's.
     spelled_out = F.concat(host, F.when(path == "", "").otherwise(F.concat(path, F.lit("*"))))
     whole_token = F.lit("(?<![A-Za-z0-9*])[A-Za-z0-9]++(?![*])")
     return rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != "")).select(

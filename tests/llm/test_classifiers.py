@@ -38,7 +38,9 @@ def test_the_kernel_equals_counting_subsequences():
         return sum(weight * counted(second)[part] for part, weight in counted(first).items())
 
     some = ["dimwit", "dimxwit", "banana", "bananana", "a", "日本語"]
-    cosines = np.array([[product(a, b) / sqrt(product(a, a) * product(b, b)) for b in some] for a in some])
+    cosines = np.array(
+        [[product(a, b) / sqrt(product(a, a) * product(b, b)) for b in some] for a in some]
+    )
     assert np.allclose(SubsequenceKernel(some).matrices(some), [cosines**4, cosines**32], atol=1e-5)
 
 
@@ -46,11 +48,17 @@ def test_a_model_of_sentences_sees_through_disguises(spark):
     draws = random.Random(7)
     labels = [(doc, int(doc % 3 == 0)) for doc in range(450)]
     harmless = ("block", "number", "skill", "with", "head")
-    texts = [f"{prose(4, doc)} {draws.choice(INSULTS if label else harmless)} ba." for doc, label in labels]
+    texts = [
+        f"{prose(4, doc)} {draws.choice(INSULTS if label else harmless)} ba."
+        for doc, label in labels
+    ]
     model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABEL))
-    disguises = ["DIMWIT", "dimmwit", "bloc7khead", "numbxskuull", "d.i.m.w.i.t", "b l o c k h e a d"]
+    disguises = [
+        "DIMWIT", "dimmwit", "bloc7khead", "numbxskuull", "d.i.m.w.i.t", "b l o c k h e a d"
+    ]
     assert min(scores(spark, model, [f"kemo {word} rase" for word in disguises])) > 0.5
-    assert max(scores(spark, model, [*harmless, "dim", "a b c d e", "", None, prose(50_000, 0)])) < 0.5
+    clean = [*harmless, "dim", "a b c d e", "", None, prose(50_000, 0)]
+    assert max(scores(spark, model, clean)) < 0.5
     assert scores(spark, model, [f"{prose(50_000, 0)} dimwit"])[0] > 0.5
 
 
@@ -65,7 +73,9 @@ def test_one_ftrl_step_worked_out_by_hand():
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
-@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0), (4, 0), (5, 1), (5, 0), (6, None), (None, 1), (7, 3)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 1), (2, 0), (4, 0), (5, 1), (5, 0), (6, None), (None, 1), (7, 3)]]
+)
 def test_odd_rows_and_labels(spark, fit, labels):
     docs = odd_documents(spark)
     model = fit(docs, frame(spark, labels, LABEL))
@@ -80,15 +90,21 @@ def test_odd_rows_and_labels(spark, fit, labels):
     "query, label, accuracy",
     [(queries.toxicity_scores, "toxic", 0.92), (queries.quality_scores, "quality", 0.95)],
 )
-def test_held_out_accuracy_without_sight_of_those_labels(spark, sample_dir, tmp_path, query, label, accuracy):
+def test_held_out_accuracy_without_sight_of_those_labels(
+    spark, sample_dir, tmp_path, query, label, accuracy
+):
     corpus = Corpus(spark, sample_dir)
     flipped = F.when(held_out(), 1 - F.col(label)).otherwise(F.col(label))
-    corpus.table("labels").withColumn(label, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    corpus.table("labels").withColumn(label, flipped).write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     only_texts = corpus.table("documents").select("doc_id", "text").repartition(3)
     only_texts.write.parquet(str(tmp_path / "documents.parquet"))
 
     scored = query(spark, sample_dir)
     blind = dict(tuples(query(spark, str(tmp_path)), "doc_id", "score"))
     assert dict(tuples(scored, "doc_id", "score")) == pytest.approx(blind, abs=1e-4)
-    outcomes = tuples(scored.where("held_out").join(corpus.table("labels"), "doc_id"), "predicted", label)
+    outcomes = tuples(
+        scored.where("held_out").join(corpus.table("labels"), "doc_id"), "predicted", label
+    )
     assert np.mean([predicted == truth for predicted, truth in outcomes]) >= accuracy

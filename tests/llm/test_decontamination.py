@@ -22,7 +22,7 @@ def tiles_by_full_search(item: list, doc: list, min_match: int) -> list[tuple]:
         for i in range(len(item)):
             for j in range(len(doc)):
                 length = 0
-                while i + length < len(item) and doc[j + length : j + length + 1] == [item[i + length]]:
+                while item[i + length : i + length + 1] == doc[j + length : j + length + 1] != []:
                     length += 1
                 best = (i, j, length) if length > best[2] else best
         i, j, length = best
@@ -47,7 +47,9 @@ def test_leaks_equal_those_found_by_tiling_every_pair(spark):
         item, size = draws.choice(items), draws.randint(3, 9)
         parts = [item[start : start + size] for start in range(0, len(item), size)]
         parts = draws.sample(parts, draws.randint(1, len(parts)))
-        texts.append(f" {prose(3, f'filler {number}')}. ".join(" ".join(part).upper() for part in parts))
+        texts.append(
+            f" {prose(3, f'filler {number}')}. ".join(" ".join(part).upper() for part in parts)
+        )
 
     expected = []
     for doc_id, text in enumerate(texts):
@@ -63,7 +65,14 @@ def test_leaks_equal_those_found_by_tiling_every_pair(spark):
 def test_a_reordered_item_is_found_at_the_end_of_a_long_text_among_odd_rows(spark):
     ending = dict(odd_rows())[4].split()[-30:]
     reordered = " ".join(ending[20:] + ending[10:20] + ending[:10])
-    rows = [(2, reordered), (1, reordered), (1, reordered), (None, prose(60, "tie")), (3, None), (4, "a")]
+    rows = [
+        (2, reordered),
+        (1, reordered),
+        (1, reordered),
+        (None, prose(60, "tie")),
+        (3, None),
+        (4, "a"),
+    ]
     report = contamination_report(odd_documents(spark), frame(spark, rows, ITEM))
     clean = [(doc_id, False, 0, None, None, None) for doc_id in (1, 2, 3, 5, 6, 7, -8, 2**62)]
     assert_same_rows(report, [*clean, (4, True, 2, 1, 1.0, 3)])

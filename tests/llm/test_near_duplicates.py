@@ -31,7 +31,8 @@ def classes_from_all_pairs(texts: list[str]) -> dict[int, int]:
     bags = [Counter(zip(*(some[step:] for step in range(5)))) for some in lists]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
+        shared, either = (bags[a] & bags[b]).total(), (bags[a] | bags[b]).total()
+        if classes[a] != classes[b] and 5 * shared >= 4 * either:
             if 5 * edit_distance(lists[a], lists[b]) <= max(len(lists[a]), len(lists[b])):
                 low, high = sorted([classes[a], classes[b]])
                 classes = [low if name == high else name for name in classes]
@@ -83,7 +84,9 @@ def test_classes_equal_those_from_all_pairs(spark):
 
 def test_a_change_at_the_end_of_a_long_text_is_seen(spark):
     start = prose(30_000, "start")
-    texts = [f"{start} {prose(9000, 1)}", f"{start} {prose(9000, 2)}", f"ba {start} {prose(8990, 1)}"]
+    texts = [
+        f"{start} {prose(9000, 1)}", f"{start} {prose(9000, 2)}", f"ba {start} {prose(8990, 1)}"
+    ]
     assert tuples(near_duplicate_classes(documents(spark, texts))) == [(0, 0), (1, 1), (2, 0)]
 
 

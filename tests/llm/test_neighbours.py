@@ -16,7 +16,9 @@ VECTOR = "vec_id long, embedding array<float>"
 
 
 def recall(found: list[tuple], vectors: dict[int, list], query_ids: list[int], count: int) -> float:
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids, matrix = np.array(list(vectors)), np.array(
+        list(vectors.values()), np.float32
+    ).astype(float)
     hits = 0
     for query in query_ids:
         scores = dict(zip(ids.tolist(), matrix @ matrix[ids == query][0]))
@@ -32,7 +34,8 @@ def recall(found: list[tuple], vectors: dict[int, list], query_ids: list[int], c
 def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monkeypatch):
     monkeypatch.setattr("ordertide.llm.neighbours._VISITS_PER_BLOCK", 400)
     draws = np.random.default_rng(4)
-    points = draws.normal(size=(12, 24))[draws.integers(12, size=1500)] + draws.normal(size=(1500, 24))
+    centres = draws.normal(size=(12, 24))
+    points = centres[draws.integers(12, size=1500)] + draws.normal(size=(1500, 24))
     points *= draws.uniform(0.5, 1.5, (1500, 1))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
@@ -47,8 +50,12 @@ def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monke
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf]]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (0, [1.0, 0.0]), (0, [1.0, 0.0])]
-    rows += [(2, [2.0, 0.0]), (1, [2.0, 5.0]), (3, [2.0, 0.0]), (4, [-1.0]), (5, [2.0**100, 0.0, 1.0])]
-    table = frame(spark, rows, VECTOR).withColumns(dict.fromkeys(("node", "score", "rank"), F.lit("x")))
+    rows += [
+        (2, [2.0, 0.0]), (1, [2.0, 5.0]), (3, [2.0, 0.0]), (4, [-1.0]), (5, [2.0**100, 0.0, 1.0])
+    ]
+    table = frame(spark, rows, VECTOR).withColumns(
+        dict.fromkeys(("node", "score", "rank"), F.lit("x"))
+    )
     found = nearest_neighbours(table, table.where("vec_id = 0 or vec_id >= 10"), 20)
     expected = [(5, 2.0**100), (1, 2.0), (2, 2.0), (3, 2.0), (4, -1.0)]
     assert_same_rows(found, [(0, rank, *row) for rank, row in enumerate(expected, 1)])
@@ -64,4 +71,5 @@ def test_the_query_reaches_its_recall(spark, sample_dir):
     vectors = dict(tuples(Corpus(spark, sample_dir).table("embeddings"), "vec_id", "embedding"))
     found = queries.embedding_neighbours(spark, sample_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
-    assert recall(tuples(found), vectors, [query for query in vectors if query % 20 == 0], 20) >= 0.95
+    asked = [query for query in vectors if query % 20 == 0]
+    assert recall(tuples(found), vectors, asked, 20) >= 0.95

@@ -7,7 +7,7 @@ from ordertide.llm.bpe import ByteBpe
 from ordertide.llm.corpus import vocabulary_file
 from ordertide.llm.workspace import stored
 from tests.llm.support import documents, odd_documents, prose
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 PASSAGE, ITEM = prose(60, "passage"), prose(20, "item")
 CLEAN = [prose(80, number) for number in range(60)]
@@ -27,7 +27,9 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     docs = documents(spark, CLEAN + TOXIC + PLANTED)
     tables = {
         "documents": docs.selectExpr("*", "bigint(length(text)) as n_chars"),
-        "labels": frame(spark, [(doc, int(doc >= 60)) for doc in range(75)], "doc_id long, toxic int"),
+        "labels": frame(
+            spark, [(doc, int(doc >= 60)) for doc in range(75)], "doc_id long, toxic int"
+        ),
         "benchmark": frame(spark, [(0, ITEM)], "item_id long, text string"),
     }
     for name, rows in tables.items():
@@ -50,7 +52,7 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, empty):
     kept = [every_row, [-8, 1, 3, 4, 5, 6, 2**62], every_id, every_id, every_row]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, kept, strict=True):
         result = stored(stage(spark, docs, corpus_dir))
-        assert sorted(tuples(result, "doc_id"), key=str) == sorted(zip([] if empty else ids), key=str)
+        assert_same_rows(result.select("doc_id"), [] if empty else list(zip(ids)))
         if name != "bpe_encoding":
             assert result.dtypes == docs.dtypes
             assert set(tuples(result)) <= set(tuples(docs))

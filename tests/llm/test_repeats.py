@@ -42,7 +42,9 @@ def patchwork(count: int, length: int) -> list[str]:
     def part() -> str:
         size, start = draws.randint(length // 2, 3 * length // 2), draws.randrange(len(source))
         periodic = (draws.choice(["a", "ab", "\x00", "der ", prose(2, start)]) * size)[:size]
-        return draws.choices([source[start : start + size], periodic, prose(3, start)], [5, 1, 2])[0]
+        return draws.choices(
+            [source[start : start + size], periodic, prose(3, start)], [5, 1, 2]
+        )[0]
 
     return ["".join(part() for _ in range(draws.randint(0, 5))) for _ in range(count)]
 
@@ -51,8 +53,10 @@ def patchwork(count: int, length: int) -> list[str]:
 def test_spans_equal_those_from_counting_every_window(spark, monkeypatch, length, crowd):
     monkeypatch.setattr("ordertide.llm.repeats._CROWD", crowd)
     digits = "".join(map(str, range(1000)))
-    borderline = [f"<{digits[:length]}>", f"[{digits[:length]}]", f"({digits[500:499 + length]})"] 
-    halves = [digits[500 : 499 + length], digits[1000:1000 + length], digits[1000:1010], digits[1010:1300]]
+    borderline = [f"<{digits[:length]}>", f"[{digits[:length]}]", f"({digits[500:499 + length]})"]
+    halves = [
+        digits[500 : 499 + length], digits[1000:1000 + length], digits[1000:1010], digits[1010:1300]
+    ]
     texts = [*patchwork(150, length), *borderline, *halves]
     docs = documents(spark, texts)
     result = cut_spans(docs, find_repeats(docs, length))

@@ -34,7 +34,9 @@ def test_groups_stay_together_unless_they_outgrow_a_shard(spark):
     homes, loads = checked(balanced_shards(docs, links_within_groups(docs, "family"), 8))
     assert len(homes) == 1500 and sorted(loads) == list(range(8))
     assert all(abs(load - loads.total() / 8) <= 100 for load in loads.values())
-    whole = [len({homes[doc] for doc in range(first, first + 4)}) == 1 for first in range(500, 700, 4)]
+    whole = [
+        len({homes[doc] for doc in range(first, first + 4)}) == 1 for first in range(500, 700, 4)
+    ]
     assert all(whole)
 
 
@@ -65,6 +67,8 @@ def test_the_query_describes_odd_documents(spark, tmp_path):
     shards = queries.document_shards(spark, str(tmp_path))
     homes, _ = checked(shards)
     contents = {doc: text.encode() for doc, text in one_text_per_id(odd_rows()).items()}
-    expected = {(doc, len(text) + 16, zlib.crc32(text), "bytes", None) for doc, text in contents.items()}
+    expected = {
+        (doc, len(text) + 16, zlib.crc32(text), "bytes", None) for doc, text in contents.items()
+    }
     assert set(tuples(shards, "doc_id", "size", "text_crc32", "law", "grown_shard")) == expected
     assert homes[7] == homes[-8]

@@ -40,7 +40,9 @@ def ranks(name: str) -> dict[bytes, int]:
 
 @cache
 def encoders(name: str = "byte_bpe_50k") -> tuple[ByteBpe, tiktoken.Encoding]:
-    public = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(name), special_tokens={})
+    public = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(name), special_tokens={}
+    )
     return ByteBpe(ranks(name)), public
 
 
@@ -104,7 +106,8 @@ def test_chunks_decode_like_their_concatenation(chunks):
 def test_a_character_comes_out_with_the_token_that_completes_it():
     own, public = encoders()
     ids = public.encode_ordinary("a🙂")
-    assert list(own.decode_stream([number] for number in ids)) == ["a", *[""] * (len(ids) - 2), "🙂", ""]
+    texts = list(own.decode_stream([number] for number in ids))
+    assert texts == ["a", *[""] * (len(ids) - 2), "🙂", ""]
 
 
 def test_columns_of_odd_rows_survive_the_round_trip(spark):
@@ -138,7 +141,9 @@ def test_odd_rows_are_stored_in_the_order_of_their_ids(spark, tmp_path, settings
     arguments = str(tmp_path), vocabulary_file("byte_bpe_50k.json"), 2
     write_token_files(odd_documents(spark), *arguments)
     assert len(list(tmp_path.glob("stripes/*.orc"))) > 2
-    assert_same_rows(read_token_files(spark, str(tmp_path)), stored_form(one_text_per_id(odd_rows())))
+    assert_same_rows(
+        read_token_files(spark, str(tmp_path)), stored_form(one_text_per_id(odd_rows()))
+    )
     with pytest.raises(AnalysisException):
         write_token_files(odd_documents(spark), *arguments)
 
@@ -156,7 +161,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_p
     write_token_files(docs, str(tmp_path), vocabulary_file("byte_bpe_50k.json"), 2, 2**16, 1000)
     (path,) = tmp_path.glob("stripes/*.orc")
     assert orc.ORCFile(path).nstripes > 2
-    assert read_token_files(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 2
+    store = read_token_files(spark, str(tmp_path))
+    assert store.select(F.spark_partition_id()).distinct().count() > 2
 
     def rows_scanned(doc_id: int) -> int:
         wanted = spark.read.orc(str(path)).where(F.col("doc_id") == doc_id)
@@ -167,7 +173,7 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_p
     assert 0 < rows_scanned(3000) <= 1000
     # Odd ids lie within the ranges of the statistics, so only a Bloom filter can rule them out.
     assert min(rows_scanned(doc_id) for doc_id in (3011, 3013, 3015)) == 0
-    assert "EqualTo(doc_id,8)" in plan_of(read_token_files(spark, str(tmp_path)).where("doc_id = 8"))
+    assert "EqualTo(doc_id,8)" in plan_of(store.where("doc_id = 8"))
 
 
 def test_the_token_file_query_describes_what_the_library_gives(spark, sample_dir):

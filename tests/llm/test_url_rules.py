@@ -59,7 +59,9 @@ def test_odd_pages_and_rules(spark):
         (9, "http://a.b.example.com/en/" + "x/" * 50_000),
         (9, "http://a.b.example.com/en/" + "x/" * 50_000),
     ]
-    useless = [(None, "com", "/en/x"), ("block", None, "/"), ("block", "", None), ("?", "com", "/e")]
+    useless = [
+        (None, "com", "/en/x"), ("block", None, "/"), ("block", "", None), ("?", "com", "/e")
+    ]
     rules = frame(spark, [*queries.URL_RULES, *queries.URL_RULES, *useless], RULE)
     clashing = dict.fromkeys(("host", "path", "rule", "token", "verdict"), F.lit("x"))
     table = frame(spark, pages, PAGE).withColumns(clashing)
