@@ -7,16 +7,20 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.clock import ReportWindows, now, utc
+from ordertide.functions.clock import DAY, HOUR, ReportWindows, midnight, now, utc
 from ordertide.jobs import loading, maintenance, publishing, reporting
+from ordertide.operators.customers import customer_profiles
 from ordertide.plans.catalog import named_queries
 from ordertide.session import build_session
 from ordertide.sources.database import Database, Target
 from ordertide.sources.deliveries import DeliveryFolder
-from ordertide.sources.files import read_customers, read_history, read_lines
+from ordertide.sources.files import CsvFiles, read_customers, read_lines
 from ordertide.sources.messages import Channel, open_channel
-from ordertide.streaming import enrichment
+from ordertide.sources.scratch import scratch_folder
+from ordertide.streaming import enrichment, monitors
+from ordertide.streaming.dashboard import Dashboard
 from ordertide.streaming.live_report import start_live_report
+from ordertide.streaming.profiles import CustomerFile
 from ordertide.streaming.runner import DEFAULT_INTERVAL, Interval
 from ordertide.streaming.warehouse import Warehouse
 
@@ -61,7 +65,7 @@ OPTIONS = {
     "file-mb": dict(type=int, default=256, help="size to aim at for each file"),
     "files": dict(help="text file, or a folder of them"),
     "first-date": dict(type=date.fromisoformat, help="first date with orders"),
-    "history": dict(help="folder written by the generate or export command"),
+    "history": dict(help="JSON Lines file of orders, or a folder of them"),
     "hours": dict(type=int, default=24, help="length of the recent period"),
     "interval": dict(
         type=interval,
@@ -70,13 +74,18 @@ OPTIONS = {
     ),
     "last-date": dict(type=date.fromisoformat, help="last date with orders"),
     "max-per-day": dict(type=int, default=None, help="most orders on one date"),
+    "multi-line": dict(
+        action="store_true", default=False, help="allow line breaks in quoted fields of sound files"
+    ),
     "name": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
     "orders": dict(help="the order table: a folder or, for reports, a table name"),
     "output": dict(help="folder to write to"),
     "products": dict(help="product CSV file, or a folder of them"),
+    "rejects": dict(default=None, help="folder in which to keep the lines that are no order"),
     "save-to": dict(default=None, help="new folder for the whole result, as Parquet"),
     "seed": dict(type=int, default=0, help="the same seed gives the same orders"),
     "set-aside": dict(help="folder for what is rejected or changed, with the reason"),
+    "since": dict(type=utc, help="the instant of the first report"),
     "start": dict(default="earliest", help="'earliest', 'latest' or an arrival time"),
     "table": dict(help="name of the table in the catalog"),
     "target": dict(type=target, help="where to store the result: a folder or jdbc:...#table"),
@@ -95,25 +104,25 @@ def command(options: str) -> Callable[[Command], Command]:
     return offer
 
 
-@command("channel channel-option start customers output set-aside checkpoint interval")
+@command("channel channel-option start customers multi-line output set-aside checkpoint interval")
 def enrich(spark: SparkSession, args: Arguments) -> None:
     """Stream the order feed into the date-partitioned table of orders per industry."""
-    paths = args.customers, args.output, args.set_aside, args.checkpoint
+    paths = _customer_files(args), args.output, args.set_aside, args.checkpoint
     stream = enrichment.start_enrichment(spark, _channel(args), *paths, args.start, args.interval)
     stream.awaitTermination()
 
 
-@command("customers output set-aside")
+@command("customers multi-line output set-aside")
 def requeue(spark: SparkSession, args: Arguments) -> DataFrame:
     """Move the orders that enrich set aside, and that now find an industry, to its table."""
     rescued = enrichment.requeue(_profiles(spark, args), args.output, args.set_aside)
     return rescued.groupBy("industry").count()
 
 
-@command("customers deliveries as-of")
+@command("customers multi-line deliveries as-of")
 def deliver(spark: SparkSession, args: Arguments) -> None:
     """Keep a customer file as the delivery that is in force from an instant on."""
-    customers, instant = read_customers(spark, args.customers), F.lit(args.as_of or now())
+    customers, instant = read_customers(spark, _customer_files(args)), F.lit(args.as_of or now())
     DeliveryFolder(args.deliveries).add(customers.withColumn("delivered_at", instant))
 
 
@@ -125,10 +134,10 @@ def enrich_by_delivery(spark: SparkSession, args: Arguments) -> None:
     enrichment.start_refreshed_enrichment(*inputs, *paths, args.interval).awaitTermination()
 
 
-@command("files customers output set-aside")
+@command("files customers multi-line output set-aside")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add the orders of JSON Lines files to the table of orders per industry."""
-    loading.backfill(spark, args.files, args.customers, args.output, args.set_aside)
+    loading.backfill(spark, args.files, _customer_files(args), args.output, args.set_aside)
 
 
 @command("orders as-of days hours count")
@@ -138,12 +147,13 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     return reporting.report_top_movers(spark, args.orders, *periods, args.count)
 
 
-@command("history channel channel-option customers output as-of days hours count")
+@command("history channel channel-option customers multi-line output as-of days hours count")
 def update(spark: SparkSession, args: Arguments) -> DataFrame:
     """Backfill, catch up with the feed and report in one go, counting each order once."""
-    history, messages = read_history(spark, args.history), _channel(args).stream(spark)
-    warehouse = Warehouse(spark, args.output)
-    return warehouse.update(history, messages, _profiles(spark, args), _windows(args), args.count)
+    warehouse, messages = Warehouse(spark, args.output), _channel(args).stream(spark)
+    profiles, rejects = _profiles(spark, args), f"{args.output}/rejected/history"
+    with loading.orders_on_lines(read_lines(spark, args.history), rejects) as history:
+        return warehouse.update(history, messages, profiles, _windows(args), args.count)
 
 
 @command("orders target date")
@@ -169,12 +179,15 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     reporting.store_daily_report(orders, windows, args.baselines, args.target, args.count)
 
 
-@command("channel channel-option start customers baselines target checkpoint interval hours count")
+@command(
+    "channel channel-option start customers multi-line baselines target checkpoint interval"
+    " hours count"
+)
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep the top movers up to date from the feed, against the newest baseline."""
     start_live_report(
         _channel(args).stream(spark, args.start),
-        enrichment.CustomerFile(spark, args.customers).profiles,
+        CustomerFile(spark, _customer_files(args)),
         args.baselines,
         args.target,
         args.checkpoint,
@@ -184,6 +197,30 @@ def live(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
+@command(
+    "channel channel-option customers multi-line orders since output interval days hours count"
+)
+def schedule(spark: SparkSession, args: Arguments) -> None:
+    """Starting from past orders, store baselines, reports and change notices by the clock."""
+    periods = dict(history=args.days * DAY, recent=args.hours * HOUR, count=args.count)
+    board = Dashboard(spark, args.output, args.since, **periods)
+    board.seed(reporting.read_orders(spark, args.orders))
+    customers = CustomerFile(spark, _customer_files(args), f"{args.output}/rejected")
+    board.start(_channel(args).stream(spark), customers, interval=args.interval).awaitTermination()
+
+
+@command("channel channel-option start customers multi-line orders as-of days output interval")
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep hourly, sliding and daily figures, large-order alerts and silences per industry."""
+    windows = ReportWindows(args.as_of or now(), args.days)
+    past = reporting.read_orders(spark, args.orders, windows.dates)
+    limits = monitors.alert_thresholds(past, windows.history_start, midnight(windows.as_of.date()))
+    customers = CustomerFile(spark, _customer_files(args), f"{args.output}/rejected")
+    job = monitors.IndustryMonitor(spark, args.output)
+    messages = _channel(args).stream(spark, args.start)
+    job.start(messages, customers, limits, args.interval).awaitTermination()
+
+
 @command("files output set-aside")
 def load_customers(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files as one row per customer."""
@@ -208,17 +245,20 @@ def export(spark: SparkSession, args: Arguments) -> None:
     publishing.export_history(spark.read.parquet(args.orders), args.output)
 
 
-@command("customers products first-date last-date output max-per-day seed")
+@command("customers products multi-line first-date last-date output max-per-day seed")
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Write a synthetic order history as JSON Lines."""
-    lists, dates = (args.customers, args.products), (args.first_date, args.last_date)
+    lists = _customer_files(args), CsvFiles(args.products, args.multi_line)
+    dates = args.first_date, args.last_date
     publishing.generate_history(spark, *lists, *dates, args.output, args.max_per_day, args.seed)
 
 
-@command("history channel channel-option")
-def publish(spark: SparkSession, args: Arguments) -> None:
-    """Send a history's orders to the feed as messages."""
-    publishing.publish_orders(read_history(spark, args.history), _channel(args))
+@command("history channel channel-option rejects")
+def publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Send the orders of history files to the feed, each once and in the order of time."""
+    rejects = args.rejects or scratch_folder(spark, "rejects").path
+    ledger = publishing.replay_history(spark, args.history, _channel(args), rejects)
+    return ledger.groupBy("outcome").count()
 
 
 @command("orders table")
@@ -233,7 +273,14 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     maintenance.compact_orders(spark, args.orders, args.file_mb * 2**20, args.date)
 
 
-@command("orders customers set-aside")
+@command("orders output as-of days")
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the dates that the report no longer needs from the order folder to an archive."""
+    today = (args.as_of or now()).date()
+    maintenance.archive_orders(spark, args.orders, args.output, today, args.days)
+
+
+@command("orders customers multi-line set-aside")
 def restate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Move the orders in the folder to their customers' current industries."""
     changes = maintenance.restate_orders(_profiles(spark, args), args.orders, args.set_aside)
@@ -274,8 +321,12 @@ def _channel(args: Arguments) -> Channel:
     return open_channel(args.channel, dict(args.channel_option))
 
 
+def _customer_files(args: Arguments) -> CsvFiles:
+    return CsvFiles(args.customers, args.multi_line)
+
+
 def _profiles(spark: SparkSession, args: Arguments) -> DataFrame:
-    return enrichment.CustomerFile(spark, args.customers).profiles()
+    return customer_profiles(read_customers(spark, _customer_files(args)))
 
 
 def _windows(args: Arguments) -> ReportWindows:

@@ -2,8 +2,9 @@
 
 Spark's ``from_json`` is forgiving: it turns a number into text, reads single quotes, ignores what
 follows the first value and returns part of a cut-off document. Orders need the opposite. There are
-two ways to learn a member's JSON type. Variants are fast, but fail on an object that repeats a name.
-Marked text, in which every string starts with ``s``, is slower and takes any well-formed document.
+two ways to learn a member's JSON type. Variants are fast, but fail on an object that repeats a
+name. Marked text, in which every string starts with ``s``, is slower and takes any well-formed
+document.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,9 @@ _ISO_INSTANT = (
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 # For each group of that pattern: what precedes it in the usual spelling, and its value if absent.
-_INSTANT_PARTS = (("", ""), ("-", ""), ("-", ""), ("T", "0"), (":", "0"), (":", "0"), (".", "0"), ("", "Z"))
+_INSTANT_PARTS = (
+    ("", ""), ("-", ""), ("-", ""), ("T", "0"), (":", "0"), (":", "0"), (".", "0"), ("", "Z")
+)
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

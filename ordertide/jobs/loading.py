@@ -3,7 +3,8 @@
 ``lines`` has ``line_id``, ``file_name`` and ``line_text``, as from ``sources.files.read_lines``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ordertide.operators.decoding import decode_orders
 from ordertide.operators.enrichment import match_orders, per_industry, unmatched
 from ordertide.operators.orders import first_per_key, last_per_key
 from ordertide.operators.products import catalogue, merge_products
-from ordertide.sources.files import read_customers, read_lines
+from ordertide.sources.files import CsvSource, csv_files, read_customers, read_lines
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable, SnapshotTable, from_history, order_table
 
@@ -84,32 +85,59 @@ def load_orders(lines: DataFrame, target: str, rejects: str) -> DataFrame:
     Each order is taken whole from its first valid line. Orders already in the table are skipped.
     """
     table = DatedTable(lines.sparkSession, target, f"{schemas.ORDER}, date date, copies bigint")
-    with cached(_json_records(lines)) as records:
-        accepted = _set_rejects_aside(records, rejects)
-        table.append_missing(first_per_key(accepted, "order_id", "line_id"), ["order_id"])
+    with orders_on_lines(lines, rejects, with_lines=True) as orders:
+        table.append_missing(orders, ["order_id"])
     return table.read()
 
 
 def backfill(
-    spark: SparkSession, history_folder: str, customer_file: str, target: str, set_aside: str
+    spark: SparkSession,
+    history: str | DataFrame,
+    customer_file: CsvSource,
+    target: str,
+    set_aside: str,
 ) -> DataFrame:
-    """Enrich the orders in JSON Lines files like live ones and add them to the order table.
+    """Enrich the orders in JSON Lines files, or on their lines, and add them to the order table.
 
     Only rows that the table lacks are added and none is removed. Invalid lines go to
-    ``<set_aside>/lines``, and orders without an industry to ``<set_aside>/orders``.
+    ``<set_aside>/lines`` and ``<set_aside>/customers``, and orders without an industry to
+    ``<set_aside>/orders``.
     """
     table = order_table(spark, target)
     leftovers = SnapshotTable(spark, f"{set_aside}/orders", schemas.REJECTED_ORDER)
+    lines = read_lines(spark, history) if isinstance(history, str) else history
     profiles = customer_profiles(read_customers(spark, customer_file))
-    with cached(_json_records(read_lines(spark, history_folder)).drop("order_lines")) as records:
-        accepted = _set_rejects_aside(records, f"{set_aside}/lines")
-        orders = first_per_key(accepted, "order_id", "line_id").drop("line_id", "copies")
-        with cached(match_orders(from_history(orders), profiles)) as matched:
-            leftovers.replace(unmatched(matched))
-            table.append_missing(per_industry(matched), ["order_id", "industry"])
+    bad_customers = csv_files(customer_file).rejected_lines(spark)
+    rejected_lines(spark, f"{set_aside}/customers").replace(bad_customers)
+    with (
+        orders_on_lines(lines, f"{set_aside}/lines") as orders,
+        cached(match_orders(from_history(orders.drop("line_id", "copies")), profiles)) as matched,
+    ):
+        leftovers.replace(unmatched(matched))
+        table.append_missing(per_industry(matched), ["order_id", "industry"])
     return table.read().select(*schemas.ENRICHED_COLUMNS)
 
 
+@contextmanager
+def valid_lines(lines: DataFrame, rejects: str, with_lines: bool = False) -> Iterator[DataFrame]:
+    """The ``line_id`` and order of each valid line, after storing the others in ``rejects``.
+
+    The ``order_lines`` are parsed only ``with_lines``.
+    """
+    records = _json_records(lines)
+    with cached(records if with_lines else records.drop("order_lines")) as parsed:
+        yield _set_rejects_aside(parsed, rejects)
+
+
+@contextmanager
+def orders_on_lines(
+    lines: DataFrame, rejects: str, with_lines: bool = False
+) -> Iterator[DataFrame]:
+    """Each order whole from the first of its ``valid_lines``, with the number of its ``copies``."""
+    with valid_lines(lines, rejects, with_lines) as valid:
+        yield first_per_key(valid, "order_id", "line_id")
+
+
 def rejected_lines(spark: SparkSession, rejects: str) -> SnapshotTable:
     """The lines that the latest load set aside, each with its file name and the reason."""
     return SnapshotTable(spark, rejects, schemas.REJECTED_LINE)

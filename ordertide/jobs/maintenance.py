@@ -1,23 +1,34 @@
 """Upkeep of the enriched order table. Pause the stream that feeds it while a date is rewritten."""
 
+import json
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
+from ordertide.functions.clock import DAY
 from ordertide.functions.draws import draw_below
 from ordertide.schemas import ENRICHED_COLUMNS, HEADER_COLUMNS
 from ordertide.sources import folders
 from ordertide.sources.scratch import materialize
-from ordertide.sources.tables import Dates, SnapshotTable, existing_order_table
+from ordertide.sources.tables import (
+    DatedTable,
+    Dates,
+    SnapshotTable,
+    existing_order_table,
+    order_table,
+)
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
 
 def register_orders(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Define an external table over the order folder, and pick up the dates it does not know yet.
+    """Define an external table over the order folder.
 
-    Call it again after new dates were written; a table that exists keeps its folder. Dropping the
-    table leaves the files alone.
+    The reports find dates that are written later by themselves; other readers need a call of
+    ``refresh_orders``. A table that exists keeps its folder, and dropping it leaves the files
+    alone.
     """
     folders.make_folder(spark, folder)
     location = folders.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
@@ -26,7 +37,18 @@ def register_orders(spark: SparkSession, name: str, folder: str) -> DataFrame:
         f"USING parquet PARTITIONED BY (date) LOCATION '{location}'",
         {"name": name},
     )
-    spark.catalog.recoverPartitions(name)
+    return refresh_orders(spark, name)
+
+
+def refresh_orders(spark: SparkSession, name: str, dates: Dates | None = None) -> DataFrame:
+    """A table as it is now: with new files, and those of ``dates`` that its folder has gained."""
+    named = {"name": name}
+    facts = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", named).first()[0])
+    if facts.get("provider") == "parquet" and facts.get("partition_columns") == ["date"]:
+        partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", named).collect()
+        known = {row[0].removeprefix("date=") for row in partitions}
+        if order_table(spark, facts["location"]).dates(dates) - known:
+            spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -78,6 +100,35 @@ def compact_orders(
     table.replace_dates(once.unionByName(rows.where(~identified)), layout=one_task_per_file)
 
 
+def archive_table(spark: SparkSession, path: str) -> DatedTable:
+    """Orders that left the order table, each with the file and the row that it had there."""
+    origin = "source_file string, source_row bigint"
+    return DatedTable(spark, path, f"{schemas.ENRICHED_ORDER}, message_id bigint, {origin}")
+
+
+def archive_orders(
+    spark: SparkSession, folder: str, archive: str, today: date, keep_days: int = 30
+) -> None:
+    """Move the orders dated more than ``keep_days`` before ``today`` to the archive.
+
+    A row is known by its origin, so equal rows stay apart, a late one is added to its date, and an
+    interrupted run can be repeated. A date is emptied only once the archive has all of its rows.
+    """
+    table, target = existing_order_table(spark, folder), archive_table(spark, archive)
+    table.recover()
+    expired = table.dates_in(table.read().where(F.col("date") < today - keep_days * DAY))
+    if not expired:
+        return
+    origin = {
+        "source_file": F.col("_metadata.file_name"), "source_row": F.col("_metadata.row_index")
+    }
+    rows, key = table.read(expired).withColumns(origin), ["date", *origin]
+    target.append_missing(rows, key, among=F.col("date").cast("string").isin(list(expired)))
+    if not rows.join(target.read(expired), key, "left_anti").isEmpty():
+        raise OSError(f"{archive} lacks rows that were just written to it; nothing was removed")
+    table.replace_dates(rows.limit(0), expired)
+
+
 def restate_orders(profiles: DataFrame, folder: str, change_log: str) -> DataFrame:
     """Move stored orders to their customers' current industries, and return the changes made.
 

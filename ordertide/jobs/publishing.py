@@ -3,12 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordertide.jobs.loading import valid_lines
 from ordertide.operators.generation import generate_orders
-from ordertide.operators.orders import distinct_orders, encode_messages
+from ordertide.operators.orders import distinct_orders, encode_messages, first_per_key, live_message
+from ordertide.operators.ranking import number_rows
 from ordertide.schemas import ORDER_COLUMNS
-from ordertide.sources.files import read_customers, read_history, read_products, write_history
+from ordertide.sources.files import (
+    CsvSource,
+    read_customers,
+    read_history,
+    read_lines,
+    read_products,
+    write_history,
+)
 from ordertide.sources.messages import Channel, open_channel
+from ordertide.sources.scratch import materialize
 
 
 def export_history(history: DataFrame, folder: str) -> DataFrame:
@@ -19,8 +30,8 @@ def export_history(history: DataFrame, folder: str) -> DataFrame:
 
 def generate_history(
     spark: SparkSession,
-    customer_file: str,
-    product_file: str,
+    customer_file: CsvSource,
+    product_file: CsvSource,
     first_date: date,
     last_date: date,
     folder: str,
@@ -37,3 +48,31 @@ def generate_history(
 def publish_orders(history: DataFrame, sink: str | Channel) -> None:
     """Send each valid order as one message in the live format, to a topic or a folder."""
     open_channel(sink).publish(encode_messages(history))
+
+
+def replay_history(
+    spark: SparkSession, history: str | DataFrame, sink: str | Channel, rejects: str
+) -> DataFrame:
+    """Send the orders in JSON Lines files, or on their lines, each once and in the order of time.
+
+    An order is taken from its first valid line, and invalid lines go to ``rejects``. Returns the
+    ``outcome`` of every line, with its ``order_id`` and, if published, its ``position`` from 1.
+    """
+    lines = read_lines(spark, history) if isinstance(history, str) else history
+    with valid_lines(lines, rejects, with_lines=True) as valid:
+        orders = first_per_key(valid, "order_id", "line_id").select(
+            "line_id", "timestamp", live_message()
+        )
+        numbered, _ = number_rows(orders, ["timestamp", "line_id"], "position")
+        open_channel(sink).publish(numbered.orderBy("position"))
+        positions = numbered.select("line_id", (F.col("position") + 1).alias("position"))
+        accounted = valid.select("line_id", "order_id").join(positions, "line_id", "left")
+        outcome = (
+            F.when(F.col("order_id").isNull(), "invalid")
+            .when(F.col("position").isNull(), "repeated")
+            .otherwise("published")
+        )
+        ledger = lines.select("line_id").join(accounted, "line_id", "left")
+        return materialize(
+            ledger.select("line_id", outcome.alias("outcome"), "order_id", "position")
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.clock import ReportWindows, now
+from ordertide.jobs.maintenance import refresh_orders
 from ordertide.operators import movers
 from ordertide.operators.estimates import customer_sketches
 from ordertide.operators.ranking import top_per_group
@@ -26,7 +27,7 @@ def read_orders(spark: SparkSession, orders: str, dates: Dates | None = None) ->
     """Enriched orders from the folder, or else the registered table, of that name."""
     if "/" in orders or folders.exists(spark, orders):
         return existing_order_table(spark, orders).read(dates)
-    rows = spark.table(orders)
+    rows = refresh_orders(spark, orders, dates)
     return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
 
 
@@ -83,6 +84,8 @@ def store_baseline(
 
 def latest_baseline(spark: SparkSession, baselines: Target, as_of: datetime) -> DataFrame:
     """The newest stored baseline that is not from after ``as_of``."""
+    if isinstance(baselines, str) and not folders.exists(spark, baselines):
+        raise FileNotFoundError(f"There are no baselines at {baselines}")
     stored = _baselines(spark, baselines).read().where(F.col("as_of") <= as_of)
     return stored.where(F.col("as_of") == stored.agg(F.max("as_of")).scalar())
 
@@ -92,9 +95,12 @@ def store_daily_report(
 ) -> DataFrame:
     """Rank the recent orders against the day's stored baseline, and store that as its report.
 
-    Only the recent period is read from the orders. Returns the reports of all days.
+    Only the recent period is read from the orders. Returns the reports of all days. A missing
+    baseline is an error, and leaves the stored reports as they are.
     """
     spark, today = enriched.sparkSession, windows.as_of.date()
+    if not _baselines(spark, baselines).covers(today):
+        raise FileNotFoundError(f"There is no stored baseline for {today}")
     recent = movers.recent_average(enriched, windows)
     changes = movers.against_baseline(recent, _baselines(spark, baselines).read([today]))
     leaders = movers.biggest(changes, count).withColumn("report_date", F.lit(today))

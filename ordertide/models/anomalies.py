@@ -29,9 +29,9 @@ def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
     An order has traits: its products, and its part of the day on a workday or weekend. A trait's
     surprise is minus the binary logarithm of its frequency among the customer's other orders,
     smoothed towards customers of the same industries and then everyone. The amount's surprise grows
-    with the distance of its logarithm from the customer's median, which is smoothed in the same way.
-    ``score`` is the length of the three surprises' excess over normal, in standard deviations, and
-    ``main_reason`` names the largest.
+    with the distance of its logarithm from the customer's median, which is smoothed in the same
+    way. ``score`` is the length of the three surprises' excess over normal, in standard deviations,
+    and ``main_reason`` names the largest.
     """
     orders = distinct_orders(history, "customer_id", "order_lines", "amount", "timestamp")
     size = F.when(is_finite("amount"), F.signum("amount") * F.log1p(F.abs("amount"))).alias("size")
@@ -86,7 +86,8 @@ def _amount_surprises(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     steps = orders.groupBy("buyer", (F.round(F.col("size") / _LOG_STEP) * _LOG_STEP).alias("step"))
     steps = lookup(steps.agg(F.count("size").alias("orders")), circles, "buyer", "left")
     steps = materialize(steps.withColumn("industries", F.concat_ws(";", "industries")))
-    quartiles, orders_seen = F.percentile("step", [0.25, 0.5, 0.75], F.col("orders")), F.col("orders")
+    orders_seen = F.col("orders")
+    quartiles = F.percentile("step", [0.25, 0.5, 0.75], orders_seen)
     figures = [
         F.sum("orders").alias("orders"),
         quartiles[1].alias("own_level"),

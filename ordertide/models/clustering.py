@@ -45,7 +45,8 @@ def cluster_centres(
             measured = tries.withColumn("distances", _distances(centres, F.col("attempt")))
             clusters = measured.groupBy("attempt", _place_of_least(F.col("distances")))
             costs, shift = np.zeros(attempts), 0.0
-            for number, place, centre, cost in clusters.agg(mean, F.sum(F.array_min("distances"))).collect():
+            figures = clusters.agg(mean, F.sum(F.array_min("distances")))
+            for number, place, centre, cost in figures.collect():
                 shift = max(shift, np.linalg.norm(np.subtract(centre, centres[number][place])))
                 centres[number][place] = np.round(centre, _DIGITS).tolist()
                 costs[number] += cost

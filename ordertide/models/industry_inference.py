@@ -27,7 +27,9 @@ def propagate_industries(
     """
     links = _labelled_links(purchases, profiles, vocabulary)
     total = F.sum("score").alias("score")
-    seeds = per_industry(links.withColumn("score", 1 / F.array_size("industries") / F.col("buyers")))
+    seeds = per_industry(
+        links.withColumn("score", 1 / F.array_size("industries") / F.col("buyers"))
+    )
     fixed_part = materialize(seeds.groupBy("product_id", "industry").agg(total))
     open_links = links.where(F.col("industries").isNull()).drop("industries")
     ranges = open_links.groupBy("customer_id").agg(F.count("*").alias("products"))
@@ -64,7 +66,9 @@ def predict_industries(
     evidence = per_industry(links).groupBy("product_id", "industry").count()
 
     own = labelled & F.array_contains("industries", F.col("industry"))
-    share = (F.col("count") - own.cast("int")) / (F.col("labelled_buyers") - labelled.cast("int") + 1)
+    share = (F.col("count") - own.cast("int")) / (
+        F.col("labelled_buyers") - labelled.cast("int") + 1
+    )
     votes = (
         lookup(links, evidence, "product_id", "left")
         .groupBy("customer_id", labelled.alias("labelled"), "industry")
@@ -79,7 +83,7 @@ def predict_industries(
 
 
 def _labelled_links(purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each purchase with its customer's official ``industries``, if any, and its product's buyers."""
+    """Each purchase with its customer's official ``industries`` and its product's buyer counts."""
     official = per_industry(profiles).join(vocabulary, "industry", "left_semi")
     labels = official.groupBy("customer_id").agg(sorted_industries())
     links = materialize(lookup(purchases.hint("rebalance"), labels, "customer_id", "left"))

@@ -79,19 +79,24 @@ def check_labels(customers: DataFrame, vocabulary: DataFrame, max_edits: int = 2
     that takes more than ``max_edits``. Two texts that near become equal when as many characters are
     deleted from each, so a join on such shortened forms finds them in a vocabulary of any size.
     """
-    counts = industry_bridge(customers).groupBy("industry").agg(F.count("*").alias("customer_count"))
+    counts = industry_bridge(customers).groupBy("industry").agg(
+        F.count("*").alias("customer_count")
+    )
     official = vocabulary.select("industry", F.lit(True).alias("known")).distinct()
     labels = counts.join(official, "industry", "left").fillna({"known": False})
     labels = materialize(labels.withColumnRenamed("industry", "label"))
 
     longest = vocabulary.agg(F.max(F.length("industry"))).scalar()
     strays = labels.where(~F.col("known") & (F.length("label") <= longest + max_edits))
-    pairs = lookup(_shortened(strays, "label", max_edits), _shortened(official, "industry", max_edits), "form")
+    pairs = lookup(
+        _shortened(strays, "label", max_edits), _shortened(official, "industry", max_edits), "form"
+    )
     edits = F.levenshtein(_fold_case("label"), _fold_case("industry"))
     nearest = F.min(F.struct(edits, "industry"))["industry"].alias("nearest")
-    suggestions = pairs.drop("form").distinct().where(edits <= max_edits).groupBy("label").agg(nearest)
+    near = pairs.drop("form").distinct().where(edits <= max_edits)
+    suggested = labels.join(near.groupBy("label").agg(nearest), "label", "left")
     suggestion = F.when(F.col("known"), F.col("label")).otherwise(F.col("nearest"))
-    return labels.join(suggestions, "label", "left").withColumn("suggestion", suggestion).drop("nearest")
+    return suggested.withColumn("suggestion", suggestion).drop("nearest")
 
 
 def company_groups(customers: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ordertide.operators.customers import (
     listed_industries,
     sorted_industries,
 )
+from ordertide.operators.joins import lookup
 from ordertide.operators.ranking import neighbours
 
 
@@ -103,6 +104,33 @@ def industry_intervals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def enrich_as_of_order(
+    orders: DataFrame, first_list: DataFrame, deliveries: DataFrame
+) -> DataFrame:
+    """Repeat each order for the industries that its customer had at its ``timestamp``.
+
+    ``valid_from`` and ``valid_to`` are as in ``industry_intervals``, but a run that goes back to
+    ``first_list``, which holds until the first delivery, has no start. An order without a time or
+    an industry keeps one row. A customer's intervals travel as one list, so the join multiplies
+    no orders.
+    """
+    dawn = F.timestamp_micros(F.lit(-(2**62)))
+    intervals = industry_intervals(
+        deliveries.unionByName(first_list.withColumn("delivered_at", dawn))
+    )
+    interval = F.struct("industry", F.nullif("valid_from", dawn).alias("valid_from"), "valid_to")
+    histories = intervals.groupBy("customer_id").agg(F.collect_list(interval).alias("intervals"))
+    placed = F.col("timestamp")
+
+    def holds(run: Column) -> Column:
+        return (placed >= F.coalesce(run.valid_from, dawn)) & (
+            run.valid_to.isNull() | (placed < run.valid_to)
+        )
+
+    known = lookup(orders, histories, "customer_id", "left")
+    return known.select(*orders.columns, F.inline_outer(F.filter("intervals", holds)))
+
+
 def delivery_health(deliveries: DataFrame, shrunk_below_percent: int = 90) -> DataFrame:
     """Per delivery: repeats, conflicts, customers without industry, and whether it shrank."""
     identified = F.col("customer_id").isNotNull()

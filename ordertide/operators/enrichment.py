@@ -1,6 +1,6 @@
 """Give orders the industries of their customers. Works on batches and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +28,14 @@ def match_orders(
     return joined.withColumn("status", status)
 
 
-def match_messages(
-    messages: DataFrame, profiles: DataFrame, on: Sequence[str] = ("customer_id",)
-) -> DataFrame:
-    """Decode and match messages. One without a valid order is ``malformed`` and has no fields."""
+def match_messages(messages: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Decode messages and ``match`` them. One without a valid order is ``malformed`` and blank."""
     valid = is_valid_order()
     orders = decode_orders(messages).withColumns(
         {name: F.when(valid, F.col(name)) for name in (*HEADER_COLUMNS, "date")}
     )
     status = F.when(F.col("order_id").isNull(), MALFORMED).otherwise(F.col("status"))
-    return match_orders(orders.drop("order_lines"), profiles, on).withColumn("status", status)
+    return match(orders.drop("order_lines")).withColumn("status", status)
 
 
 def is_matched() -> Column:

@@ -39,7 +39,7 @@ def intake_ledger(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     matched = enrichment.is_matched()
     return (
-        enrichment.match_messages(messages, profiles)
+        enrichment.match_messages(messages, lambda rows: enrichment.match_orders(rows, profiles))
         .groupBy(utc_date("received_at").alias("date"))
         .agg(
             F.count("*").alias("messages"),

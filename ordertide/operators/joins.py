@@ -57,14 +57,19 @@ def sized_lookup(
 def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that may agree with a row of ``keys``, found without shuffling any of them.
 
-    The keys are folded into a Bloom filter of at most ``FILTER_CELLS`` words, which is broadcast. Up
-    to ten million keys it passes about one other row in a hundred, and beyond that gradually more.
+    The keys are folded into a Bloom filter of at most ``FILTER_CELLS`` words, which is broadcast.
+    Up to ten million keys it passes about one other row in a hundred, and beyond that gradually
+    more.
     """
     keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     digest = F.xxhash64(*keys.columns)
     cell = F.shiftrightunsigned(digest, 18) % FILTER_CELLS
     first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(digest, shift), 64).cast("int"))
+        F.call_function(
+            "shiftleft",
+            F.lit(1).cast("bigint"),
+            F.pmod(F.shiftright(digest, shift), 64).cast("int"),
+        )
         for shift in (0, 6, 12)
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)

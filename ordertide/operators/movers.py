@@ -77,6 +77,20 @@ def top_movers(enriched: DataFrame, windows: ReportWindows, count: int = 3) -> D
     return biggest(mean_change(enriched, windows), count).select(*MOVER_COLUMNS)
 
 
+def industry_overview(enriched: DataFrame, windows: ReportWindows, count: int = 3) -> DataFrame:
+    """Each industry's orders by source and its ``difference``, with a ``rank`` for the top few."""
+    live = F.col("message_id").isNotNull()
+    history, recent = amount_if(windows.in_history()), amount_if(windows.in_recent())
+    industries = enriched.groupBy("industry").agg(
+        F.count_if(~live).alias("file_orders"),
+        F.count_if(live).alias("live_orders"),
+        F.abs(F.avg(recent) - F.avg(history)).alias("difference"),
+    )
+    leaders = [row.industry for row in top_movers(enriched, windows, count).collect()]
+    place = F.array_position(F.lit(leaders).cast("array<string>"), F.col("industry"))
+    return industries.withColumn("rank", F.nullif(place, F.lit(0)).cast("int"))
+
+
 def against_baseline(recent: DataFrame, baseline: DataFrame) -> DataFrame:
     """Compare two tables of ``amount_avg`` per industry, for the industries that are in both."""
     history = baseline.select("industry", F.col("amount_avg").alias("history_avg"))

@@ -104,10 +104,14 @@ def assemble_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) ->
 
 
 def encode_messages(history: DataFrame) -> DataFrame:
-    """One ``payload`` per valid order: JSON in UTF-8, its time in UTC without an offset."""
+    """One ``payload`` per valid order."""
     orders = distinct_orders(history.where(is_valid_order()), *ORDER_COLUMNS[1:])
-    text = F.to_json(F.struct(*ORDER_COLUMNS), _LIVE_FORMAT)
-    return orders.select(text.cast("binary").alias("payload"))
+    return orders.select(live_message())
+
+
+def live_message() -> Column:
+    """An order as a ``payload``: JSON in UTF-8, its time in UTC without an offset."""
+    return F.to_json(F.struct(*ORDER_COLUMNS), _LIVE_FORMAT).cast("binary").alias("payload")
 
 
 def _other_columns(rows: DataFrame, key: str) -> Column:

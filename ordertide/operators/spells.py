@@ -5,9 +5,10 @@ ends a spell, so that no such gap can lie inside a fragment. Fragments from any
 can be merged, and a key has a bounded number per day however busy it is.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import seconds_between, slot_of
@@ -15,24 +16,26 @@ from ordertide.operators.rollups import merged_totals, order_totals
 
 
 def session_fragments(orders: DataFrame, gap: timedelta) -> DataFrame:
-    """Per customer and slot: ``first_ts``, ``last_ts`` and the totals of its orders."""
-    return orders.groupBy("customer_id", slot_of("timestamp", gap).alias("slot")).agg(
+    """Per customer, date and slot: ``first_ts``, ``last_ts`` and the totals of its orders."""
+    return orders.groupBy("customer_id", "date", slot_of("timestamp", gap).alias("slot")).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), *order_totals()
     )
 
 
-def sessions(fragments: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each customer's fragments wherever they are at most ``gap`` apart."""
-    merged = [*_merged_span(), *merged_totals()]
-    timeline = Window.partitionBy("customer_id").orderBy("slot")
-    pause = seconds_between(F.lag("last_ts").over(timeline), "first_ts")
+def sessions(
+    pieces: DataFrame, gap: timedelta, within: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Join each customer's fragments or sessions wherever they are at most ``gap`` apart.
+
+    Pieces that differ in a column of ``within`` stay apart. ``more`` are further aggregates.
+    """
+    timeline = Window.partitionBy("customer_id", *within).orderBy("first_ts")
+    reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        fragments.groupBy("customer_id", "slot")
-        .agg(*merged)
-        .withColumn("after_break", pause > gap.total_seconds())
+        pieces.withColumn("after_break", seconds_between(reached, "first_ts") > gap.total_seconds())
         .withColumn("session", F.count_if("after_break").over(timeline))
-        .groupBy("customer_id", "session")
-        .agg(*merged)
+        .groupBy("customer_id", *within, "session")
+        .agg(*_merged_span(), *merged_totals(), *more)
         .drop("session")
     )
 

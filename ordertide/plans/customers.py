@@ -60,7 +60,6 @@ def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = run.path("customers"), run.checkpoint
     run.replay(
         lambda _: start_current_customers(run.deliveries.stream(spark), output, checkpoint, None),
-        messages=False,
         deliveries=True,
     )
     return read_current_customers(spark, output)

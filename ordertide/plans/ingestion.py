@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs.loading import backfill
 from ordertide.operators.customers import customer_profiles
-from ordertide.operators.deliveries import newest_delivery
+from ordertide.operators.deliveries import enrich_as_of_order, newest_delivery
 from ordertide.operators.enrichment import match_orders, per_industry
 from ordertide.operators.orders import distinct_orders
 from ordertide.plans import shared_sql as sql
 from ordertide.plans.run import REPORT, Run
-from ordertide.schemas import ENRICHED_COLUMNS, HEADER_COLUMNS
+from ordertide.schemas import CUSTOMER_COLUMNS, ENRICHED_COLUMNS, HEADER_COLUMNS
 from ordertide.sources.files import write_lines
 from ordertide.sources.tables import order_table
 from ordertide.streaming import enrichment, upserts
 from ordertide.streaming.customers import WaitingRoom
-from ordertide.streaming.runner import AT_ONCE
 from ordertide.streaming.warehouse import Warehouse
 
 
@@ -68,19 +67,11 @@ WHERE delivered_at = (SELECT max(delivered_at) FROM delivered)
 def enrich_with_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a running stream as customer files keep arriving, each order by the one in force."""
     run = Run(spark, data_dir)
-    query = enrichment.start_refreshed_enrichment(
-        run.inbox.stream(spark),
-        run.deliveries,
-        run.path("orders"),
-        run.path("quarantine"),
-        run.checkpoint,
-        interval=AT_ONCE,
+    places = run.deliveries, run.path("orders"), run.path("quarantine"), run.checkpoint
+    run.replay(
+        lambda feed: enrichment.start_refreshed_enrichment(feed, *places, interval=None),
+        deliveries=True,
     )
-    try:
-        for _ in run.arrivals(deliveries=True):
-            query.processAllAvailable()
-    finally:
-        query.stop()
     return enrichment.refreshed_order_table(spark, run.path("orders")).read()
 
 
@@ -97,7 +88,7 @@ def orders_to_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put past and live orders, each once, into one table and report its three top movers."""
     run = Run(spark, data_dir)
     warehouse = Warehouse(spark, run.path("warehouse"))
-    history, messages = run.table("order_history"), run.stream("order_messages")
+    history, messages = run.table("order_history"), run.feed.stream(spark)
     return warehouse.update(history, messages, run.profiles(), REPORT)
 
 
@@ -119,12 +110,71 @@ ORDER BY round(difference, 9) DESC, industry LIMIT 3
 """
 
 
+def bootstrap_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from a dirty customer file, history files and the feed, and rank the industries."""
+    run = Run(spark, data_dir)
+    for name in ("customer_csv", "history_jsonl"):
+        write_lines(run.table(name), run.path(name))
+    files = run.path("customer_csv"), run.path("history_jsonl")
+    return Warehouse(spark, run.path("warehouse")).bootstrap(*files, run.feed.stream(spark), REPORT)
+
+
+BOOTSTRAP_FROM_RAW_FILES_SQL = f"""
+WITH {sql.csv_records("customer_csv", CUSTOMER_COLUMNS)},
+bridge AS (
+    SELECT customer_id, unnest({sql.INDUSTRY_LIST}) AS industry FROM records GROUP BY customer_id
+),
+versions AS (
+    (WITH {sql.HISTORY_LINES}
+     SELECT order_id, customer_id, amount, timestamp, false AS live, line_id AS id FROM accepted)
+    UNION ALL
+    (WITH {sql.MESSAGES}
+     SELECT order_id, customer_id, amount, timestamp, true, message_id FROM accepted)
+),
+winners AS (FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY live, id) = 1),
+figures AS (
+    SELECT industry, count(*) FILTER (NOT live) AS file_orders,
+           count(*) FILTER (live) AS live_orders,
+           abs(avg(amount) FILTER {sql.IN_RECENT} - avg(amount) FILTER {sql.IN_HISTORY})
+           AS difference
+    FROM winners JOIN bridge USING (customer_id) GROUP BY industry
+),
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY round(difference, 9) DESC, industry) AS place FROM figures
+)
+SELECT * EXCLUDE (place), if(place <= 3 AND difference IS NOT NULL, place, NULL)::int AS rank
+FROM placed
+"""
+
+
+def enrich_history_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give past orders the industries that their customer had then, and how long each held."""
+    run = Run(spark, data_dir)
+    orders = distinct_orders(run.table("order_history"), *HEADER_COLUMNS[1:], "date")
+    return enrich_as_of_order(orders, run.table("customer_list"), run.table("customer_deliveries"))
+
+
+ENRICH_HISTORY_POINT_IN_TIME_SQL = f"""
+WITH {sql.HISTORY}, {sql.ERAS},
+runs AS (
+    SELECT customer_id, industry, min(since) AS since, max(until) AS until
+    FROM (SELECT *, era - row_number() OVER (PARTITION BY customer_id, industry ORDER BY era) AS run
+          FROM held)
+    GROUP BY customer_id, industry, run
+)
+SELECT order_id, history.customer_id, amount, timestamp, date, industry,
+       if(isfinite(since), since, NULL) AS valid_from, if(isfinite(until), until, NULL) AS valid_to
+FROM history
+LEFT JOIN runs
+  ON runs.customer_id = history.customer_id AND since <= timestamp AND timestamp < until
+"""
+
+
 def backfill_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the orders of raw history files, each once, into the date-partitioned order table."""
     run = Run(spark, data_dir)
-    write_lines(run.table("history_jsonl"), run.path("history"))
-    customers = run.csv_file("customer_list")
-    return backfill(spark, run.path("history"), customers, run.path("orders"), run.path("aside"))
+    lines, customers = run.table("history_jsonl"), run.csv_file("customer_list")
+    return backfill(spark, lines, customers, run.path("orders"), run.path("aside"))
 
 
 BACKFILL_ORDER_HISTORY_SQL = f"""
@@ -138,7 +188,7 @@ JOIN bridge USING (customer_id)
 def parse_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every streamed message into a typed, nested order, keeping whatever can be read."""
     run = Run(spark, data_dir)
-    messages, output = run.stream("order_messages"), run.path("decoded")
+    messages, output = run.feed.stream(spark), run.path("decoded")
     enrichment.start_decoding(messages, output, run.checkpoint, interval=None).awaitTermination()
     return spark.read.schema(enrichment.DECODED_MESSAGE).parquet(output)
 
@@ -205,7 +255,7 @@ def stream_retry_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFra
     """Hold orders without an industry for 48 hours, and match them when a delivery brings one."""
     run = Run(spark, data_dir)
     room = WaitingRoom(spark, run.path("waiting"))
-    run.replay(lambda feed: room.start(feed, run.deliveries.stream(spark), None), deliveries=True)
+    run.replay(lambda feed: room.start(feed, run.deliveries, None), deliveries=True)
     return room.read().drop("received_at")
 
 
@@ -228,5 +278,5 @@ def _enrich_messages(spark: SparkSession, data_dir: str) -> Run:
     run = Run(spark, data_dir)
     customer_file = run.csv_file("customer_list")
     paths = customer_file, run.path("orders"), run.path("quarantine"), run.checkpoint
-    run.replay(lambda _: enrichment.start_enrichment(spark, run.inbox, *paths, interval=None))
+    run.replay(lambda _: enrichment.start_enrichment(spark, run.feed, *paths, interval=None))
     return run

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.functions.clock import DAY, HOUR, midnight
+from ordertide.functions.clock import DAY, midnight, utc
 from ordertide.jobs.reporting import store_baseline
 from ordertide.operators.products import with_product_names
 from ordertide.plans import shared_sql as sql
 from ordertide.plans.run import LIVE_SINCE, REPORT, Run
-from ordertide.schemas import MOVER
 from ordertide.sources.database import whole_target
 from ordertide.streaming import live_report, monitors, totals
+from ordertide.streaming.dashboard import Dashboard
+from ordertide.streaming.profiles import DeliveredCustomers
+
+# The dashboard's clock runs on for a few days after the feed has fallen silent.
+DASHBOARD_UNTIL = utc("2024-06-04")
 
 
 def live_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +24,7 @@ def live_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     run.replay(
         lambda feed: live_report.start_live_report(
             feed,
-            run.profiles,
+            run.profiles(),
             baselines,
             report,
             run.checkpoint,
@@ -28,7 +32,7 @@ def live_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
             interval=None,
         )
     )
-    return whole_target(spark, report, MOVER).read()
+    return whole_target(spark, report, live_report.LIVE_REPORT).read().drop("as_of")
 
 
 LIVE_TOP_MOVERS_SQL = f"""
@@ -42,49 +46,71 @@ USING (industry) ORDER BY round(difference, 9) DESC, industry LIMIT 3
 """
 
 
-def stream_top_movers_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give notice when an hourly refresh moves an industry into, out of or within the top three.
-
-    The baseline is that of the 30 days before the feed began.
-    """
-    run = Run(spark, data_dir)
-    baseline = store_baseline(run.table("industry_orders"), LIVE_SINCE, run.path("baselines"))
-    output = run.path("notices")
-    run.replay(
-        lambda feed: live_report.start_change_feed(
-            feed, run.profiles(), baseline, output, run.checkpoint, HOUR, interval=None
-        )
-    )
-    return live_report.change_feed_table(spark, output).read().drop("date")
+def scheduled_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the baseline daily and store the top three every two minutes, orders or not."""
+    return _run_dashboard(spark, data_dir).reports.read().drop("date")
 
 
-STREAM_TOP_MOVERS_CHANGE_FEED_SQL = f"""
+# Each order is added to a running total when it starts to count, and taken out when it stops.
+_STANDINGS_SQL = f"""
 WITH {sql.MESSAGES}, {sql.PROFILES}, {sql.ENRICHED},
-refreshes AS (
-    SELECT unnest(range(date_trunc('hour', min(received_at)), max(received_at), INTERVAL 1 HOUR))
-           AS refreshed_at
-    FROM decoded
+known AS (
+    SELECT industry, amount, timestamp, timestamp AS counts_from FROM counted
+    UNION ALL
+    SELECT industry, amount, timestamp, greatest(timestamp, received_at)
+    FROM accepted JOIN bridge USING (customer_id)
+),
+refreshes(refreshed_at) AS (
+    FROM generate_series(timestamp '2024-05-25', timestamp '2024-06-04', INTERVAL 2 MINUTE)
+),
+baselines AS (
+    SELECT refreshed_at::date AS date, industry, avg(amount) AS history_avg
+    FROM refreshes
+    JOIN known ON counts_from <= refreshed_at AND timestamp >= refreshed_at - INTERVAL 30 DAY
+    WHERE refreshed_at = refreshed_at::date GROUP BY ALL
+),
+stays AS (
+    SELECT *, timestamp + INTERVAL 24 HOUR + INTERVAL 1 MICROSECOND AS stops FROM known
+    WHERE counts_from < stops
+),
+running AS (
+    SELECT industry, moment, sum(sum(step)) OVER timeline AS orders,
+           sum(sum(step * amount::decimal(30, 12))) OVER timeline AS total
+    FROM (SELECT industry, amount, counts_from AS moment, 1::tinyint AS step FROM stays
+          UNION ALL SELECT industry, amount, stops, -1::tinyint FROM stays)
+    GROUP BY industry, moment WINDOW timeline AS (PARTITION BY industry ORDER BY moment)
 ),
 changes AS (
-    SELECT refreshed_at, industry, abs(avg(amount) - history_avg) AS difference
-    FROM accepted JOIN bridge USING (customer_id)
-    JOIN (SELECT industry, avg(amount) AS history_avg FROM counted
-          WHERE timestamp BETWEEN '2024-04-25' AND '2024-05-25' GROUP BY industry) USING (industry)
-    JOIN refreshes ON received_at <= refreshed_at
-     AND timestamp BETWEEN refreshed_at - INTERVAL 24 HOUR AND refreshed_at
-    GROUP BY refreshed_at, industry, history_avg
+    SELECT refreshed_at, due.industry, history_avg, total::double / orders AS recent_avg,
+           abs(recent_avg - history_avg) AS difference
+    FROM (FROM refreshes JOIN baselines ON date = refreshed_at::date) due
+    ASOF JOIN running ON due.industry = running.industry AND refreshed_at >= moment
+    WHERE orders > 0
 ),
 standings AS (
     SELECT *, row_number() OVER (
         PARTITION BY refreshed_at ORDER BY round(difference, 9) DESC, industry)::int AS rank
     FROM changes QUALIFY rank <= 3
-)
+)"""
+
+SCHEDULED_TOP_MOVERS_SQL = f"""{_STANDINGS_SQL}
+SELECT refreshed_at AS as_of, rank, industry, history_avg, recent_avg, difference
+FROM refreshes LEFT JOIN standings USING (refreshed_at)
+"""
+
+
+def stream_top_movers_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give notice when a refresh moves an industry into, out of or within the stored top three."""
+    return _run_dashboard(spark, data_dir).notices.read().drop("date")
+
+
+STREAM_TOP_MOVERS_CHANGE_FEED_SQL = f"""{_STANDINGS_SQL}
 SELECT refreshed_at, industry,
        CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
             WHEN rank < previous_rank THEN 'rose' ELSE 'fell' END AS movement,
        previous_rank, rank, difference
 FROM standings
-FULL JOIN (SELECT refreshed_at + INTERVAL 1 HOUR AS refreshed_at, industry, rank AS previous_rank
+FULL JOIN (SELECT refreshed_at + INTERVAL 2 MINUTE AS refreshed_at, industry, rank AS previous_rank
            FROM standings) USING (refreshed_at, industry)
 WHERE rank IS DISTINCT FROM previous_rank AND refreshed_at IN (FROM refreshes)
 """
@@ -120,7 +146,7 @@ def stream_hourly_industry_totals(spark: SparkSession, data_dir: str) -> DataFra
             feed, run.profiles(), output, untimely, run.checkpoint, interval=None
         )
     )
-    return totals.hourly_table(spark, output).read().drop("date")
+    return totals.hourly_table(spark, output).read().drop("batch", "date")
 
 
 STREAM_HOURLY_INDUSTRY_TOTALS_SQL = f"""
@@ -142,7 +168,7 @@ def stream_sliding_industry_average(spark: SparkSession, data_dir: str) -> DataF
             feed, run.profiles(), output, run.checkpoint, interval=None
         )
     )
-    return totals.sliding_table(spark, output).read().drop("date")
+    return totals.sliding_table(spark, output).read().drop("amount_total", "batch", "date")
 
 
 STREAM_SLIDING_INDUSTRY_AVERAGE_SQL = f"""
@@ -199,14 +225,13 @@ GROUP BY ALL
 def stream_large_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each streamed order far above its industry's 30 days before the feed."""
     run = Run(spark, data_dir)
-    stored, output = run.table("industry_orders"), run.path("alerts")
-    thresholds = monitors.alert_thresholds(stored, LIVE_SINCE - 30 * DAY, LIVE_SINCE)
+    thresholds, output = _alert_thresholds(run), run.path("alerts")
     run.replay(
         lambda feed: monitors.start_large_order_alerts(
             feed, run.profiles(), thresholds, output, run.checkpoint, interval=None
         )
     )
-    return spark.read.schema(monitors.ALERT).parquet(output)
+    return monitors.alert_table(spark, output).read().drop("timestamp", "date")
 
 
 STREAM_LARGE_ORDER_ALERTS_SQL = f"""
@@ -243,3 +268,46 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = monitors.HeavyCustomers(spark, run.path("heavy"))
     run.replay(lambda feed: tracker.start(feed, interval=None))
     return tracker.read()
+
+
+def monitor_industries_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all live figures per industry in one job that follows every customer delivery."""
+    run = Run(spark, data_dir)
+    monitor = monitors.IndustryMonitor(spark, run.path("monitor"))
+    thresholds = _alert_thresholds(run)
+    customers = DeliveredCustomers(run.deliveries, run.table("customer_list"))
+    run.replay(lambda feed: monitor.start(feed, customers, thresholds, None), deliveries=True)
+    return monitor.read()
+
+
+MONITOR_INDUSTRIES_WITH_REFRESH_SQL = f"""
+WITH {sql.MESSAGES}, {sql.ERAS}, {sql.ENRICHED},
+thresholds AS (
+    SELECT industry, avg(amount) + 4 * stddev_pop(amount) AS threshold FROM counted
+    WHERE date BETWEEN '2024-04-25' AND '2024-05-24' GROUP BY industry
+),
+hours AS (
+    SELECT date_trunc('hour', timestamp) AS hour_start, industry, count(*) AS order_count,
+           sum(amount) AS amount_total, count(*) FILTER (amount > threshold) AS alert_count
+    FROM accepted JOIN held USING (customer_id) LEFT JOIN thresholds USING (industry)
+    WHERE since <= received_at AND received_at < until GROUP BY ALL
+)
+SELECT * EXCLUDE (alert_count),
+       sum(amount_total) OVER last_day / sum(order_count) OVER last_day AS sliding_avg, alert_count
+FROM hours
+WINDOW last_day AS (PARTITION BY industry ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING)
+"""
+
+
+def _alert_thresholds(run: Run) -> DataFrame:
+    return monitors.alert_thresholds(
+        run.table("industry_orders"), LIVE_SINCE - 30 * DAY, LIVE_SINCE
+    )
+
+
+def _run_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+    run = Run(spark, data_dir)
+    dashboard = Dashboard(spark, run.path("dashboard"), LIVE_SINCE)
+    dashboard.seed(run.table("industry_orders"))
+    run.replay(lambda feed: dashboard.start(feed, run.profiles(), lambda: DASHBOARD_UNTIL, None))
+    return dashboard

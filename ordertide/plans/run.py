@@ -1,9 +1,9 @@
 """What the named queries share: their instants, their input and a place for their output."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from ordertide.functions.clock import ReportWindows, utc
 from ordertide.operators.customers import customer_profiles
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.deliveries import DeliveryFolder
-from ordertide.sources.files import write_csv
+from ordertide.sources.files import CsvFiles, write_csv
 from ordertide.sources.messages import MessageFolder
 from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.tables import DatedTable, from_history, order_table
@@ -19,7 +19,6 @@ from ordertide.streaming.runner import await_all
 
 REPORT = ReportWindows(utc("2024-05-31 12:00"))
 LIVE_SINCE = utc("2024-05-25")
-RESTART_AT = utc("2024-05-28 12:00")
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
@@ -44,22 +43,24 @@ class Run(Dataset):
         return self.path("checkpoint")
 
     @property
-    def inbox(self) -> MessageFolder:
-        """Where the recorded messages arrive during a replay."""
-        return MessageFolder(self.path("inbox"))
+    def feed(self) -> MessageFolder:
+        """The recorded messages, as a channel that is read where they lie."""
+        return MessageFolder(self.stream_path("order_messages"))
 
     @property
     def deliveries(self) -> DeliveryFolder:
-        """Where the recorded customer deliveries arrive during a replay."""
+        """Where the recorded customer deliveries are filed for a replay."""
         return DeliveryFolder(self.path("deliveries"))
 
     def profiles(self) -> DataFrame:
         return customer_profiles(self.table("customer_list"))
 
-    def csv_file(self, table: str) -> str:
+    def csv_file(self, table: str) -> CsvFiles:
         """A table in the form in which it is delivered, as CSV files."""
-        write_csv(self.table(table), self.path(table))
-        return self.path(table)
+        rows, written = self.table(table), Observation()
+        broken = F.count_if(F.concat_ws("", *rows.columns).rlike("[\r\n]")).alias("broken")
+        write_csv(rows.observe(written, broken), self.path(table))
+        return CsvFiles(self.path(table), multi_line=written.get["broken"] > 0)
 
     def stored_orders(self) -> DatedTable:
         """``industry_orders`` in the form in which it is kept, partitioned by date."""
@@ -67,21 +68,8 @@ class Run(Dataset):
         table.append(from_history(self.table("industry_orders")))
         return table
 
-    def arrivals(self, messages: bool = True, deliveries: bool = False) -> Iterator[None]:
-        """Let the recorded input arrive: all up to ``RESTART_AT``, and after a pause the rest."""
-        for in_first_part in (True, False):
-            if deliveries:
-                due = (F.col("delivered_at") <= RESTART_AT) == in_first_part
-                self.deliveries.add(self.table("customer_deliveries").where(due))
-            if messages:
-                due = (F.col("received_at") <= RESTART_AT) == in_first_part
-                self.inbox.add(self.table("order_messages").where(due))
-            yield
-
-    def replay(self, start: Job, messages: bool = True, deliveries: bool = False) -> None:
-        """Feed all input to a job that is stopped and started again on the way.
-
-        ``start`` is given the stream of messages.
-        """
-        for _ in self.arrivals(messages, deliveries):
-            await_all(start(self.inbox.stream(self.spark)))
+    def replay(self, start: Job, deliveries: bool = False) -> None:
+        """Run a job on the stream of all recorded messages, after filing any ``deliveries``."""
+        if deliveries:
+            self.deliveries.add(self.table("customer_deliveries"))
+        await_all(start(self.feed.stream(self.spark)))

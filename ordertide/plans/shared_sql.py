@@ -63,6 +63,19 @@ versions AS (
     FROM delivered WHERE customer_id IS NOT NULL GROUP BY delivered_at, customer_id
 )"""
 
+# ``held``: each customer's industries in each numbered version, the list before all deliveries too.
+ERAS = f"""{PROFILES}, {VERSIONS},
+eras AS (
+    SELECT since, lead(since, 1, timestamp 'infinity') OVER (ORDER BY since) AS until,
+           row_number() OVER (ORDER BY since) AS era
+    FROM (SELECT delivered_at FROM calendar UNION SELECT timestamp '-infinity') starts(since)
+),
+held AS (
+    FROM (SELECT delivered_at AS since, customer_id, unnest(industries) AS industry FROM versions
+          UNION ALL SELECT timestamp '-infinity', customer_id, industry FROM bridge)
+    JOIN eras USING (since)
+)"""
+
 
 def _member(document: str, name: str, sql_type: str) -> str:
     json_types = {

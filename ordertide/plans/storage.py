@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import HOUR, slot_of
-from ordertide.jobs import loading, maintenance, publishing
+from ordertide.functions.numbers import is_finite, total_where
+from ordertide.jobs import loading, maintenance, publishing, reporting
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.decoding import decode_orders
 from ordertide.operators.deliveries import newest_delivery
 from ordertide.operators.orders import assemble_orders
 from ordertide.operators.products import catalogue
 from ordertide.plans import shared_sql as sql
-from ordertide.plans.run import LIVE_SINCE, Run
+from ordertide.plans.run import LIVE_SINCE, REPORT, Run
 from ordertide.schemas import ENRICHED_COLUMNS, ORDER_COLUMNS
+from ordertide.sources.messages import MessageFolder
 from ordertide.sources.tables import from_history, order_table
 
 
@@ -39,10 +41,10 @@ def register_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = order_table(spark, run.path("orders"))
     name = f"orders_{run.id}"
     is_old = F.coalesce(F.col("timestamp") < LIVE_SINCE, F.lit(False))
-    for part in (is_old, ~is_old):
-        table.append(orders.where(part))
-        maintenance.register_orders(spark, name, table.path)
-    return maintenance.describe_dates(spark.table(name))
+    table.append(orders.where(is_old))
+    maintenance.register_orders(spark, name, table.path)
+    table.append(orders.where(~is_old))
+    return maintenance.describe_dates(reporting.read_orders(spark, name))
 
 
 REGISTER_ORDERS_TABLE_SQL = f"""
@@ -74,6 +76,28 @@ UNION ALL FROM enriched WHERE order_id IS NULL
 """
 
 
+def archive_expired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the dates that the report no longer needs to an archive, and total both places."""
+    run = Run(spark, data_dir)
+    table, archive = run.stored_orders(), maintenance.archive_table(spark, run.path("archive"))
+    maintenance.archive_orders(spark, table.path, archive.path, REPORT.as_of.date())
+    kept, moved = (
+        place.read().select(F.lit(name).alias("location"), "date", "industry", "amount")
+        for name, place in (("table", table), ("archive", archive))
+    )
+    total = total_where(is_finite("amount"), F.col("amount")).alias("amount_total")
+    by_place = kept.union(moved).groupBy("location", "date", "industry")
+    return by_place.agg(F.count("*").alias("row_count"), total)
+
+
+ARCHIVE_EXPIRED_ORDERS_SQL = f"""
+WITH {sql.ENRICHED}
+SELECT if(date < '2024-05-01', 'archive', 'table') AS location, date, industry,
+       count(*) AS row_count, coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS amount_total
+FROM enriched GROUP BY ALL
+"""
+
+
 def restate_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stored orders to the industries of the newest delivery, and list the changed rows."""
     run = Run(spark, data_dir)
@@ -140,8 +164,9 @@ EXPORT_ORDER_HISTORY_SQL = f"WITH {sql.HISTORY} SELECT * EXCLUDE (date) FROM his
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored orders as live messages, and show what a consumer reads from them."""
     run = Run(spark, data_dir)
-    publishing.publish_orders(run.table("order_history"), run.inbox)
-    return decode_orders(run.inbox.read(spark)).select(
+    sink = MessageFolder(run.path("sink"))
+    publishing.publish_orders(run.table("order_history"), sink)
+    return decode_orders(sink.read(spark)).select(
         "order_id",
         "customer_id",
         F.array_size("order_lines").alias("line_count"),
@@ -149,3 +174,16 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp",
         F.col("payload").cast("string").alias("message"),
     )
+
+
+def replay_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the stream from dirty history files in order of time, and account for every line."""
+    run = Run(spark, data_dir)
+    sink = MessageFolder(run.path("sink"))
+    ledger = publishing.replay_history(spark, run.table("history_jsonl"), sink, run.path("rejects"))
+    sent = decode_orders(sink.read(spark)).select(
+        F.lit("published").alias("outcome"),
+        "order_id",
+        F.col("payload").cast("string").alias("message"),
+    )
+    return ledger.join(sent, ["outcome", "order_id"], "left").select(*ledger.columns, "message")

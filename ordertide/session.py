@@ -19,11 +19,6 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy encoding, this one has row group statistics for time filters to use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # De-duplication keeps an entry per order, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ class DatabaseTable:
         rows = self.spark.read.jdbc(address.url, address.table, properties=dict(address.properties))
         return rows if dates is None else rows.where(rows[self.date_column].isin(list(dates)))
 
+    def covers(self, day: date) -> bool:
+        return not self.read([day]).isEmpty()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         with self._staged(rows) as (connection, staging):

@@ -41,8 +41,6 @@ class Dataset:
         dated = rows.withColumn("date", utc_date("order_ts"))
         return dated.withColumnRenamed("order_ts", "timestamp")
 
-    def stream(self, name: str) -> DataFrame:
-        """Read a table as a stream of its files."""
-        # The file source insists on a folder unless the path is a pattern.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    def stream_path(self, name: str) -> str:
+        """The path by which to stream a table. Spark insists on a folder unless it is a pattern."""
+        return f"{self.folder}/{{{name}}}.parquet"

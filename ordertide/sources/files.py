@@ -1,5 +1,7 @@
 """The text files that other systems exchange with us: CSV lists and JSON Lines history."""
 
+import csv
+from dataclasses import dataclass
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.clock import utc_date
+from ordertide.functions.csv_text import csv_flaw
 from ordertide.sources.folders import children
 
 _CSV_DIALECT = {
@@ -15,6 +18,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# With a null marker that never occurs, a missing field is null and a quoted empty one is "".
+_QUOTED_IS_NOT_NULL = {"nullValue": "\0"}
 _EXPORT = "jsonl"
 _EXPORT_CONTENT = ("part-*.json", "_SUCCESS", "_temporary", ".*.crc")
 _HISTORY_FORMAT = {
@@ -24,27 +29,72 @@ _HISTORY_FORMAT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, multi_line: bool = True, infer_types: bool = False
-) -> DataFrame:
-    """A CSV file with header, or a folder of such files. Fields are text unless types are inferred.
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file with header, or a folder of such files with the same columns.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price that a file is read by one
-    task. Deliver a large list as several files, or turn it off.
+    They are read line by line, so many tasks share a large file and a bad line costs only itself.
+    ``multi_line`` allows line breaks inside quoted fields instead. Use it only for files that are
+    known to be sound: each is then read by one task, and a stray quote swallows all that follows.
     """
-    # With a null marker that never occurs, a missing field is null and a quoted empty one is "".
-    reader = spark.read.options(**_CSV_DIALECT, nullValue="\0", enforceSchema=False)
-    return reader.csv(path, multiLine=multi_line, inferSchema=infer_types)
 
+    path: str
+    multi_line: bool = False
 
-def read_customers(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The well-formed records, with all fields as text."""
+        if self.multi_line:
+            reader = spark.read.options(**_CSV_DIALECT, **_QUOTED_IS_NOT_NULL, enforceSchema=False)
+            return reader.csv(self.path, multiLine=True)
+        return self._records(spark).where(F.col("reason").isNull()).select("record.*")
+
+    def rejected_lines(self, spark: SparkSession) -> DataFrame:
+        """``file_name``, ``line_text`` and ``reason`` of the lines that ``read`` leaves out."""
+        rejected = F.col("reason").isNotNull() & F.lit(not self.multi_line)
+        return self._records(spark).where(rejected).select("file_name", "line_text", "reason")
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        text, lines = F.col("line_text"), read_lines(spark, self.path)
+        lines = lines.where(text != "")
+        header = lines.where(F.col("line_id.piece") == 0).first()
+        if header is None:
+            raise ValueError(f"There is no CSV header at {self.path}")
+        names = next(csv.reader([header.line_text]))
+        schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+        options = {**_CSV_DIALECT, **_QUOTED_IS_NOT_NULL}
+        records = lines.withColumn("record", F.from_csv(text, schema, options))
+
+        fields = F.array(*(F.col("record")[name] for name in names))
+        reordered = F.sort_array(fields) == F.sort_array(F.lit(names))
+        complaint = F.raise_error(
+            F.concat(F.lit("The columns have another order in "), "file_name")
+        )
+        is_record = F.when(fields == F.lit(names), False).when(reordered, complaint).otherwise(True)
+        return records.where(is_record).withColumn("reason", csv_flaw(text, len(names)))
+
+
+CsvSource = str | CsvFiles
+
+
+def csv_files(source: CsvSource) -> CsvFiles:
+    return CsvFiles(source) if isinstance(source, str) else source
+
+
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Any CSV file with header, or a folder of them. Fields are text unless types are inferred."""
+    if infer_types:
+        return spark.read.options(**_CSV_DIALECT).csv(path, inferSchema=True)
+    return CsvFiles(path).read(spark)
+
+
+def read_customers(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Customers from CSV, ids as text. Columns are found by name, and others are ignored."""
-    return read_csv(spark, path, multi_line).select(*schemas.CUSTOMER_COLUMNS)
+    return csv_files(source).read(spark).select(*schemas.CUSTOMER_COLUMNS)
 
 
-def read_products(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_products(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Products from CSV. A price that is not a number is null."""
-    products = read_csv(spark, path, multi_line).select(*schemas.PRODUCT_COLUMNS)
+    products = csv_files(source).read(spark).select(*schemas.PRODUCT_COLUMNS)
     return products.withColumn("price", F.col("price").try_cast("double"))
 
 
@@ -70,7 +120,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write JSON lines to a new folder such that ``read_lines`` finds them in the same order."""
+    """Write lines to a new folder such that ``read_lines`` finds them in the same order."""
     # To JSON a tab means just what a line break does, and it keeps the line in one piece.
     lines.orderBy("line_id").select(F.translate("line_text", "\r\n", "\t\t")).write.text(path)
 

@@ -67,7 +67,7 @@ class Topic:
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """A growing folder of Parquet files. ``options`` are those of Spark's file source."""
+    """A growing folder of Parquet files, or a pattern. ``options`` go to Spark's file source."""
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -75,7 +75,8 @@ class MessageFolder:
     def stream(self, spark: SparkSession, start: StartingPosition = "earliest") -> DataFrame:
         if start == "latest":
             raise ValueError("A folder is read from 'earliest' or from an arrival time")
-        folders.make_folder(spark, self.path)
+        if not any(wildcard in self.path for wildcard in "*?[{"):
+            folders.make_folder(spark, self.path)
         reader = spark.readStream.schema(schemas.MESSAGE).options(**self.options)
         messages = reader.parquet(self.path)
         if start == "earliest":

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide import schemas
+from ordertide.operators.joins import thinned
 from ordertide.sources import folders
 from ordertide.sources.folders import OwnFolder
 from ordertide.sources.scratch import materialize, no_rows, scratch_folder
@@ -59,6 +60,10 @@ class DatedTable:
         stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
         return stored if among is None else stored & _spelled(among)
 
+    def covers(self, day: date) -> bool:
+        """Whether the date was written, with or without rows."""
+        return bool(self.dates([day]))
+
     def dates_in(self, rows: DataFrame) -> set[str]:
         """The dates to which ``rows`` belong; the calendar bounds their number."""
         distinct = rows.select(self.date_column).distinct()
@@ -88,11 +93,15 @@ class DatedTable:
     ) -> None:
         """Add the rows whose ``key`` is not stored yet, which completes an interrupted append.
 
-        ``among`` narrows the search for stored keys to rows that meet a condition.
+        ``among`` narrows the search for stored keys to rows that meet a condition. Stored keys are
+        thinned out where they are read, so what is shuffled grows with ``rows`` and not the table.
         """
         self.recover()
-        stored = self.read() if among is None else self.read().where(among)
-        self.append(rows.join(stored.select(*key), list(key), "left_anti"))
+        if self.dates():
+            stored = self.read() if among is None else self.read().where(among)
+            rivals = thinned(stored.select(*key), rows.select(*key))
+            rows = rows.join(rivals, list(key), "left_anti")
+        self.append(rows)
 
     def replace_dates(
         self, rows: DataFrame, dates: Dates = (), layout: Layout | None = None
@@ -126,7 +135,8 @@ class DatedTable:
             return
         copy = scratch_folder(self.spark, "matching")
         try:
-            yield materialize(self.read(dates).join(keys, keys.columns, "left_semi"), copy)
+            stored = thinned(self.read(), keys) if dates is None else self.read(dates)
+            yield materialize(stored.join(keys, keys.columns, "left_semi"), copy)
         finally:
             copy.remove()
 

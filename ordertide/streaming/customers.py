@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
-from ordertide.functions.clock import EPOCH, HOUR, MICROSECOND, micros, utc_date
+from ordertide.functions.clock import HOUR, micros, utc_date
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.decoding import valid_orders
 from ordertide.operators.deliveries import (
@@ -17,7 +18,7 @@ from ordertide.operators.deliveries import (
     latest_versions,
 )
 from ordertide.operators.joins import lookup
-from ordertide.sources.deliveries import in_force_between
+from ordertide.sources.deliveries import DeliveryFolder, in_force_between
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable, SnapshotTable
 from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch
@@ -51,10 +52,10 @@ def read_current_customers(spark: SparkSession, path: str) -> DataFrame:
 class WaitingRoom:
     """Orders whose customer had no industry on arrival, held for a later delivery that has one.
 
-    The two streams need not keep pace with each other, and messages may come in any order.
-    Deliveries must be read in the order of their times; one counts as complete when the next has
-    begun. A message stays in the ``open`` table until no delivery to come can change its verdict,
-    and then moves to ``settled``, or is let go if it never had to wait.
+    Messages may come in any order. The stream of deliveries only tells that there is news: each
+    batch reads them whole from their folder, so it never judges by a part of one. A message stays
+    in the ``open`` table until no delivery to come can change its verdict, and then moves to
+    ``settled``, or is let go if it never had to wait.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = 48 * HOUR):
@@ -62,52 +63,43 @@ class WaitingRoom:
         self.settled = DatedTable(
             spark, f"{folder}/settled", f"{_VERDICT}, received_date date", "received_date"
         )
-        self._deliveries = DatedTable(
-            spark, f"{folder}/deliveries", f"{schemas.DELIVERED_CUSTOMER}, date date"
-        )
-        self._calendar = SnapshotTable(spark, f"{folder}/calendar", "time bigint")
         self._checkpoint = f"{folder}/checkpoint"
         self._patience = micros(patience)
 
     def start(
-        self, messages: DataFrame, deliveries: DataFrame, interval: Interval = HOUR
+        self, messages: DataFrame, deliveries: DeliveryFolder, interval: Interval = HOUR
     ) -> StreamingQuery:
         """Follow both streams. Nothing is matched between deliveries, so batches can be rare."""
-        orders = valid_orders(messages).select(*_HELD)
-        both = orders.unionByName(deliveries, allowMissingColumns=True)
-        return for_each_batch(both, self._reconsider, self._checkpoint, interval)
+        news = deliveries.stream(messages.sparkSession).select("delivered_at")
+        both = valid_orders(messages).select(*_HELD).unionByName(news, allowMissingColumns=True)
+        return for_each_batch(
+            both, partial(self._reconsider, deliveries), self._checkpoint, interval
+        )
 
     def read(self) -> DataFrame:
         """Every message that had to wait, with the delivery that matched it, if one has so far."""
         waiting = self.open.read().where("waits").drop("waits")
         return self.settled.read().drop("received_date").unionByName(waiting)
 
-    def _reconsider(self, batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            times = self._file_deliveries(rows.where(F.col("delivered_at").isNotNull()), batch)
-            arrived = rows.where(F.col("message_id").isNotNull()).select(*_HELD)
+    def _reconsider(self, deliveries: DeliveryFolder, batch: Batch) -> None:
+        with cached(batch.rows.where(F.col("message_id").isNotNull()).select(*_HELD)) as arrived:
             held = self.open.read(before=batch.number).select(*_HELD).union(arrived)
-            with cached(self._verdicts(held, times)) as verdicts:
+            times = batch.settled("deliveries", lambda: deliveries.times(held.sparkSession))
+            with cached(self._verdicts(held, deliveries, times)) as verdicts:
                 done = verdicts.where("waits and final")
                 done = done.withColumn("received_date", utc_date("received_at"))
                 batch.append_once(self.settled, done, ["message_id"])
                 self.open.replace(verdicts.where("not final"), batch.number)
 
-    def _file_deliveries(self, delivered: DataFrame, batch: Batch) -> list[int]:
-        """Store delivery rows, where repeats do no harm. Returns the time of every delivery."""
-        self._deliveries.append(delivered.withColumn("date", utc_date("delivered_at")))
-        known = self._calendar.read(before=batch.number)
-        times = known.union(delivered.select(F.unix_micros("delivered_at"))).distinct()
-        self._calendar.replace(times, batch.number)
-        return sorted(row.time for row in self._calendar.read().collect())
-
-    def _verdicts(self, held: DataFrame, times: Sequence[int]) -> DataFrame:
+    def _verdicts(
+        self, held: DataFrame, deliveries: DeliveryFolder, times: Sequence[int]
+    ) -> DataFrame:
         """Whether each message ``waits``, what matches it, and whether that is ``final``."""
         arrival = F.unix_micros("received_at")
         deadline = F.timestamp_micros(arrival + self._patience)
         first, last = held.agg(F.min(arrival), F.max(arrival)).first()
         needed = [] if first is None else in_force_between(times, first, last + self._patience)
-        delivered = self._deliveries.read({(EPOCH + t * MICROSECOND).date() for t in needed})
+        delivered = deliveries.read(held.sparkSession, needed)
         profiles = customer_profiles(delivered, ["delivered_at"]).where(F.size("industries") > 0)
 
         # Of the delivery in force and those within reach after it, the first with industries tells.

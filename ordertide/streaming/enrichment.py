@@ -4,15 +4,15 @@ Every message ends up in exactly one of two tables: as enriched rows, or in the
 raw payload and the reason.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
 from ordertide.functions.clock import utc_date
-from ordertide.operators.customers import customer_profiles
 from ordertide.operators.decoding import decode_orders
-from ordertide.operators.deliveries import delivery_in_force
 from ordertide.operators.enrichment import (
     is_matched,
     match_messages,
@@ -20,12 +20,12 @@ from ordertide.operators.enrichment import (
     per_industry,
     unmatched,
 )
-from ordertide.sources.deliveries import DeliveryFolder, in_force_between
-from ordertide.sources.files import read_customers
-from ordertide.sources.folders import fingerprint
+from ordertide.sources.deliveries import DeliveryFolder
+from ordertide.sources.files import CsvSource
 from ordertide.sources.messages import Channel, StartingPosition, open_channel
-from ordertide.sources.scratch import StoredCopy, cached, materialize
+from ordertide.sources.scratch import cached, materialize
 from ordertide.sources.tables import DatedTable, order_table
+from ordertide.streaming.profiles import CustomerFile, Customers, DeliveredCustomers
 from ordertide.streaming.runner import (
     DEFAULT_INTERVAL,
     Batch,
@@ -38,21 +38,6 @@ from ordertide.streaming.runner import (
 DECODED_MESSAGE = f"message_id bigint, {schemas.ORDER}, date date"
 
 
-class CustomerFile:
-    """A customer CSV file, or a folder of them, that may be replaced while a stream runs."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._copy = StoredCopy("customers")
-
-    def profiles(self) -> DataFrame:
-        """The current profiles. The text is parsed and grouped only when it has changed."""
-        return self._copy.at(
-            fingerprint(self._spark, self._path),
-            lambda: customer_profiles(read_customers(self._spark, self._path)).drop("company_name"),
-        )
-
-
 def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
     """Messages that gave no enriched row, partitioned by the date of their arrival."""
     schema = f"{schemas.MESSAGE}, reason string, {schemas.ORDER_HEADER}, received_date date"
@@ -68,7 +53,7 @@ def refreshed_order_table(spark: SparkSession, path: str) -> DatedTable:
 def start_enrichment(
     spark: SparkSession,
     source: str | Channel,
-    customer_file: str,
+    customer_file: CsvSource,
     output: str,
     quarantine: str,
     checkpoint: str,
@@ -77,16 +62,15 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Enrich the messages of a topic or folder from a customer CSV file.
 
-    Replacing the file takes effect with the next batch, without a restart.
+    Replacing the file takes effect with the next batch, without a restart. Its unreadable lines are
+    kept in ``<quarantine>/_customer_lines``.
     """
     orders, set_aside = order_table(spark, output), quarantine_table(spark, quarantine)
-    customers = CustomerFile(spark, customer_file)
-
-    def enrich(batch: Batch) -> None:
-        _store(batch, match_messages(batch.rows, customers.profiles()), orders, set_aside)
-
+    customers = CustomerFile(spark, customer_file, f"{quarantine}/_customer_lines")
     messages = open_channel(source).stream(spark, starting_position)
-    return for_each_batch(messages, enrich, checkpoint, interval)
+    return for_each_batch(
+        messages, partial(_store, customers, orders, set_aside), checkpoint, interval
+    )
 
 
 def start_refreshed_enrichment(
@@ -97,28 +81,12 @@ def start_refreshed_enrichment(
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Enrich each message from the customer delivery that was in force when it arrived.
-
-    The outcome is the same whether a message is handled at once or replayed days later. A batch
-    reads only the deliveries that were in force during its own span of time.
-    """
-    spark = messages.sparkSession
+    """Enrich each message from the customer delivery that was in force when it arrived."""
+    spark, customers = messages.sparkSession, DeliveredCustomers(deliveries)
     orders, set_aside = refreshed_order_table(spark, output), quarantine_table(spark, quarantine)
-    arrival, in_force = F.unix_micros("received_at"), StoredCopy("deliveries")
-
-    def enrich(batch: Batch) -> None:
-        first, last = batch.rows.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return
-        times = in_force_between(deliveries.times(spark), first, last)
-        profiles = in_force.at(
-            times, lambda: customer_profiles(deliveries.read(spark, times), ["delivered_at"])
-        )
-        assigned = batch.rows.withColumn("delivered_at", delivery_in_force(times))
-        matched = match_messages(assigned, profiles, ["delivered_at", "customer_id"])
-        _store(batch, matched, orders, set_aside)
-
-    return for_each_batch(messages, enrich, checkpoint, interval)
+    return for_each_batch(
+        messages, partial(_store, customers, orders, set_aside), checkpoint, interval
+    )
 
 
 def requeue(profiles: DataFrame, output: str, quarantine: str) -> DataFrame:
@@ -153,17 +121,9 @@ def send_to_quarantine(batch: Batch, rejected: DataFrame, quarantine: DatedTable
     batch.append_once(quarantine, dated, ["message_id"])
 
 
-def _store(batch: Batch, matched: DataFrame, orders: DatedTable, quarantine: DatedTable) -> None:
+def _store(customers: Customers, orders: DatedTable, quarantine: DatedTable, batch: Batch) -> None:
     """Decode and join once for both tables, keeping only the payloads that the second needs."""
-    if batch.replayed:
-        # The customers may have changed since the first attempt, whose verdicts stand.
-        in_batch = within_range_of(batch.rows, "message_id")
-        enriched, set_aside = (table.read().where(in_batch) for table in (orders, quarantine))
-        matched = (
-            matched.where(is_matched())
-            .join(set_aside, "message_id", "left_anti")
-            .union(matched.where(~is_matched()).join(enriched, "message_id", "left_anti"))
-        )
+    matched = match_messages(batch.rows, partial(customers.match, batch))
     with cached(matched.withColumn("payload", F.when(~is_matched(), F.col("payload")))) as rows:
         batch.append_once(orders, per_industry(rows), ["message_id", "industry"])
         send_to_quarantine(batch, unmatched(rows), quarantine)

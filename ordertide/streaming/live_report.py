@@ -1,41 +1,32 @@
-"""The top movers in near real time, and a feed of the changes among them."""
+"""The top movers in near real time."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
-from ordertide.functions.clock import (
-    HOUR,
-    MINUTE,
-    ReportWindows,
-    micros,
-    next_tick,
-    now,
-    slot_of,
-    slot_start,
-    utc_date,
-)
+from ordertide.functions.clock import MINUTE, ReportWindows, next_tick, now, slot_of, slot_start
 from ordertide.jobs.reporting import latest_baseline
 from ordertide.operators.decoding import valid_orders
-from ordertide.operators.enrichment import enrich
-from ordertide.operators.movers import against_baseline, biggest, by_difference
-from ordertide.operators.ranking import top_per_group
-from ordertide.operators.rollups import merged_mean, merged_totals, order_totals
+from ordertide.operators.enrichment import per_industry
+from ordertide.operators.movers import against_baseline, biggest
+from ordertide.operators.rollups import merged_mean, order_totals
 from ordertide.sources.database import Target, whole_target
-from ordertide.sources.scratch import cached
-from ordertide.sources.tables import DatedTable, SnapshotTable
-from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch
+from ordertide.sources.tables import DatedTable
+from ordertide.streaming.profiles import Customers, following
+from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch, ticking
+
+LIVE_REPORT = f"{schemas.MOVER}, as_of timestamp"
 
 _TOTALS = "industry string, order_count bigint, amount_total double"
 
 
 def start_live_report(
     messages: DataFrame,
-    profiles: Callable[[], DataFrame],
+    customers: Customers | DataFrame,
     baselines: Target,
     report: Target,
     checkpoint: str,
@@ -44,16 +35,16 @@ def start_live_report(
     count: int = 3,
     interval: Interval = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """After every batch, replace ``report`` with the top movers against the newest baseline.
+    """At every interval, replace ``report`` with the top movers against the newest baseline.
 
     The report is as of the last full minute on the ``clock``. Each batch adds its totals per minute
     and industry to a side table, so a refresh reads a day of minutes rather than a day of orders.
-    ``profiles`` is asked for the current customers before each batch.
+    It also refreshes when no message has come, so that an outage empties the report.
     """
-    spark = messages.sparkSession
+    spark, customers = messages.sparkSession, following(customers)
     schema = f"batch bigint, timestamp timestamp, {_TOTALS}, date date"
     minutes = DatedTable(spark, f"{checkpoint}/minutes", schema, summary=True)
-    target = whole_target(spark, report, schemas.MOVER)
+    target = whole_target(spark, report, LIVE_REPORT)
     # Both ends of the period count, so orders exactly on a minute keep their time, while those
     # inside a minute are gathered at its middle.
     half_minutes = slot_of("timestamp", MINUTE) + next_tick("timestamp", MINUTE)
@@ -61,9 +52,10 @@ def start_live_report(
 
     def refresh(batch: Batch) -> None:
         windows = ReportWindows(clock().replace(second=0, microsecond=0), recent_hours=recent_hours)
-        still_relevant = batch.rows.where(F.col("timestamp") >= windows.recent_start)
-        added = enrich(still_relevant, profiles()).groupBy("date", gathered_at, "industry")
-        batch.append_totals(minutes, added.agg(*order_totals()), ["timestamp", "industry"])
+        still_relevant = valid_orders(batch.rows).where(F.col("timestamp") >= windows.recent_start)
+        enriched = per_industry(customers.match(batch, still_relevant))
+        added = enriched.groupBy("date", gathered_at, "industry").agg(*order_totals())
+        batch.append_totals(minutes, added, ["timestamp", "industry"])
 
         recent = (
             minutes.read(windows.recent_dates)
@@ -72,109 +64,7 @@ def start_live_report(
             .agg(merged_mean().alias("amount_avg"))
         )
         baseline = latest_baseline(spark, baselines, windows.as_of)
-        target.replace(biggest(against_baseline(recent, baseline), count))
-
-    orders = valid_orders(messages).select("customer_id", "amount", "timestamp", "date")
-    return for_each_batch(orders, refresh, f"{checkpoint}/stream", interval)
-
-
-def change_feed_table(spark: SparkSession, path: str) -> DatedTable:
-    """An industry's ``movement`` at a refresh: ``entered``, ``left``, ``rose`` or ``fell``."""
-    schema = (
-        "refreshed_at timestamp, industry string, movement string, previous_rank int, rank int, "
-        "difference double, date date"
-    )
-    return DatedTable(spark, path, schema, summary=True)
-
-
-def start_change_feed(
-    messages: DataFrame,
-    profiles: DataFrame,
-    baseline: DataFrame,
-    output: str,
-    checkpoint: str,
-    refresh_every: timedelta = DEFAULT_INTERVAL,
-    recent_hours: int = 24,
-    count: int = 3,
-    interval: Interval = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Append a notice whenever a refresh moves an industry into, out of or within the top movers.
-
-    Refreshes fall on multiples of ``refresh_every`` in arrival time. Each sees the orders received
-    until then, and is announced once a later message shows that its time has passed, so catching up
-    after a pause gives the same notices as running all along. A notice is never taken back: a
-    message that is read out of turn counts from the next refresh on.
-    """
-    spark = messages.sparkSession
-    feed = change_feed_table(spark, output)
-    progress = SnapshotTable(spark, f"{checkpoint}/progress", "announced bigint")
-    pending = SnapshotTable(spark, f"{checkpoint}/totals", f"first bigint, last bigint, {_TOTALS}")
-    arrival = next_tick("received_at", refresh_every)
-    expiry = F.timestamp_micros(F.unix_micros("timestamp") + micros(recent_hours * HOUR))
-    span = ["industry", "first", "last"]
-
-    def announce(batch: Batch) -> None:
-        earliest, latest = batch.rows.agg(F.min(arrival), F.max(arrival)).first()
-        if latest is None:
-            return
-        before = progress.read(before=batch.number).first()
-        announced = before.announced if before else earliest - 1
-        due = max(announced, latest - 1)
-
-        # Orders are totalled by the first and the last refresh that counts them.
-        first = F.greatest(arrival, next_tick("timestamp", refresh_every), F.lit(announced + 1))
-        added = (
-            enrich(valid_orders(batch.rows), profiles)
-            .withColumns({"first": first, "last": slot_of(expiry, refresh_every)})
-            .groupBy(span)
-            .agg(*order_totals())
-        )
-        with cached(pending.read(before=batch.number).unionByName(added)) as totals:
-            ranks = _standings(totals, baseline, announced, due, count)
-            notices = _movements(ranks, announced + 1, due, refresh_every)
-            batch.append_once(feed, notices, ["date", "refreshed_at", "industry"])
-            unexpired = totals.where(F.col("last") >= due)
-            moved_up = unexpired.withColumn("first", F.greatest("first", F.lit(due)))
-            pending.replace(moved_up.groupBy(span).agg(*merged_totals()), batch.number)
-        progress.replace(spark.range(due, due + 1, numPartitions=1).toDF("announced"), batch.number)
+        leaders = biggest(against_baseline(recent, baseline), count)
+        target.replace(leaders.withColumn("as_of", F.lit(windows.as_of)))
 
-    return for_each_batch(messages, announce, f"{checkpoint}/stream", interval)
-
-
-def _standings(
-    totals: DataFrame, baseline: DataFrame, first: int, last: int, count: int
-) -> DataFrame:
-    """The top movers at each refresh numbered from ``first`` to ``last``."""
-    start, end = F.greatest("first", F.lit(first)), F.least("last", F.lit(last))
-    recent = (
-        totals.where(start <= end)
-        .withColumn("refresh", F.explode(F.sequence(start, end)))
-        .groupBy("refresh", "industry")
-        .agg(merged_mean().alias("amount_avg"))
-    )
-    return top_per_group(against_baseline(recent, baseline), "refresh", by_difference(), count)
-
-
-def _movements(standings: DataFrame, first: int, last: int, refresh_every: timedelta) -> DataFrame:
-    """How the standings at the refreshes ``first`` to ``last`` differ from those just before."""
-    rank, previous = F.col("rank"), F.col("previous_rank")
-    current = F.col("age") == 0
-    movement = (
-        F.when(previous.isNull(), "entered")
-        .when(rank.isNull(), "left")
-        .when(rank < previous, "rose")
-        .when(rank > previous, "fell")
-    )
-    return (
-        standings.withColumn("age", F.explode(F.lit([0, 1])))
-        .withColumn("refresh", F.col("refresh") + F.col("age"))
-        .where(F.col("refresh").between(first, last))
-        .groupBy(slot_start("refresh", refresh_every).alias("refreshed_at"), "industry")
-        .agg(
-            F.max(F.when(~current, rank)).alias("previous_rank"),
-            F.max(F.when(current, rank)).alias("rank"),
-            F.max(F.when(current, F.col("difference"))).alias("difference"),
-        )
-        .withColumns({"movement": movement, "date": utc_date("refreshed_at")})
-        .where(F.col("movement").isNotNull())
-    )
+    return for_each_batch(ticking(messages), refresh, f"{checkpoint}/stream", interval)

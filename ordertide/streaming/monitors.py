@@ -2,35 +2,39 @@
 
 import math
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.clock import HOUR, MICROSECOND, MINUTE, placed_between, utc_date
+from ordertide.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    micros,
+    placed_between,
+    slot_start,
+    utc_date,
+)
 from ordertide.operators import spells
 from ordertide.operators.decoding import valid_orders
-from ordertide.operators.enrichment import enrich, match_messages
+from ordertide.operators.enrichment import match_messages, per_industry
 from ordertide.operators.estimates import frequent_customers, merge_frequent_customers
-from ordertide.operators.joins import sized_lookup
+from ordertide.operators.joins import lookup
 from ordertide.operators.movers import counted
 from ordertide.sources.scratch import cached, materialize
 from ordertide.sources.tables import DatedTable, SnapshotTable
-from ordertide.streaming.runner import (
-    AT_ONCE,
-    DEFAULT_INTERVAL,
-    Batch,
-    Interval,
-    append_to_folder,
-    for_each_batch,
-)
+from ordertide.streaming import totals
+from ordertide.streaming.profiles import Customers, following
+from ordertide.streaming.runner import AT_ONCE, DEFAULT_INTERVAL, Batch, Interval, for_each_batch
 
-ALERT = (
+_ALERT = (
     "message_id bigint, industry string, order_id string, customer_id string, "
-    "amount double, threshold double"
+    "amount double, threshold double, timestamp timestamp, date date"
 )
-
-_SPAN = "slot bigint, first_ts timestamp, last_ts timestamp, date date"
+_SPAN = "first_ts timestamp, last_ts timestamp"
 
 
 def alert_thresholds(
@@ -44,50 +48,59 @@ def alert_thresholds(
     return materialize(within.groupBy("industry").agg(threshold.alias("threshold")))
 
 
+def alert_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, _ALERT)
+
+
 def start_large_order_alerts(
     messages: DataFrame,
-    profiles: DataFrame,
+    customers: Customers | DataFrame,
     thresholds: DataFrame,
     output: str,
     checkpoint: str,
     interval: Interval = AT_ONCE,
 ) -> StreamingQuery:
     """Append an alert for each message and industry whose threshold the amount exceeds."""
-    orders = enrich(valid_orders(messages), profiles)
-    alerts = (
-        sized_lookup(orders, thresholds, ["industry"], "message_id")
-        .where(F.col("amount") > F.col("threshold"))
-        .select("message_id", "industry", "order_id", "customer_id", "amount", "threshold")
-    )
-    return append_to_folder(alerts, output, checkpoint, interval)
+    table, customers = alert_table(messages.sparkSession, output), following(customers)
+
+    def watch(batch: Batch) -> None:
+        _raise_alerts(batch, table, customers.match(batch, valid_orders(batch.rows)), thresholds)
+
+    return for_each_batch(messages, watch, checkpoint, interval)
 
 
 class SessionLog:
     """Each customer's buying sessions: runs of orders that are at most ``gap`` apart.
 
-    A batch only appends its own fragments, and reading joins them. So an order that comes weeks
-    late can still bridge two sessions, which Spark's session windows forget behind a watermark.
-    The fragments depend on ``gap``; use a new folder when changing it.
+    Sessions are stored cut at midnight, and a batch merges its orders into those of their dates. So
+    an order that comes weeks late can still bridge two sessions, which Spark's session windows
+    forget behind a watermark. Use a new folder when changing ``gap``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE):
-        totals = "order_count bigint, amount_total double"
-        schema = f"batch bigint, customer_id string, {totals}, {_SPAN}"
-        self._fragments = DatedTable(spark, f"{folder}/fragments", schema)
+        figures = "order_count bigint, amount_total double"
+        schema = f"customer_id string, {_SPAN}, {figures}, batch bigint, date date"
+        self._sessions = DatedTable(spark, f"{folder}/sessions", schema)
         self._checkpoint = f"{folder}/checkpoint"
         self._gap = gap
 
     def start(self, messages: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
+        def merge(pieces: DataFrame) -> DataFrame:
+            return spells.sessions(pieces, self._gap, ["date"], [F.max("batch").alias("batch")])
+
         def record(batch: Batch) -> None:
-            fragments = spells.session_fragments(batch.rows, self._gap)
-            dated = fragments.withColumn("date", utc_date("first_ts"))
-            batch.append_totals(self._fragments, dated, ["customer_id", "slot"])
+            fragments = spells.session_fragments(valid_orders(batch.rows), self._gap)
+            batch.merge_once(self._sessions, fragments, merge)
 
-        orders = valid_orders(messages).select("customer_id", "amount", "timestamp")
-        return for_each_batch(orders, record, self._checkpoint, interval)
+        return for_each_batch(messages, record, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return spells.sessions(self._fragments.read(), self._gap)
+        """All sessions. Only those that come within ``gap`` of a midnight still need joining."""
+        stored = self._sessions.read().drop("batch", "date")
+        day, gap = micros(DAY), micros(self._gap)
+        start, end = (F.pmod(F.unix_micros(name), day) for name in ("first_ts", "last_ts"))
+        whole = (start > gap) & (end < day - gap)
+        return stored.where(whole).unionByName(spells.sessions(stored.where(~whole), self._gap))
 
 
 class SilenceLog:
@@ -97,24 +110,79 @@ class SilenceLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = HOUR):
-        schema = f"industry string, {_SPAN}"
+        schema = f"industry string, slot bigint, {_SPAN}, date date"
         self._fragments = DatedTable(spark, f"{folder}/fragments", schema, summary=True)
         self._checkpoint = f"{folder}/checkpoint"
         self._gap = gap
 
     def start(
-        self, messages: DataFrame, profiles: DataFrame, interval: Interval = DEFAULT_INTERVAL
+        self,
+        messages: DataFrame,
+        customers: Customers | DataFrame,
+        interval: Interval = DEFAULT_INTERVAL,
     ) -> StreamingQuery:
+        customers = following(customers)
+
         def record(batch: Batch) -> None:
-            fragments = spells.arrival_fragments(match_messages(batch.rows, profiles), self._gap)
-            self._fragments.append(fragments.withColumn("date", utc_date("first_ts")))
+            self.record(match_messages(batch.rows, partial(customers.match, batch)))
 
         return for_each_batch(messages, record, self._checkpoint, interval)
 
+    def record(self, matched_messages: DataFrame) -> None:
+        fragments = spells.arrival_fragments(matched_messages, self._gap)
+        self._fragments.append(fragments.withColumn("date", utc_date("first_ts")))
+
     def read(self) -> DataFrame:
         return spells.silences(self._fragments.read(), self._gap)
 
 
+class IndustryMonitor:
+    """All live figures per industry as one job, under one folder.
+
+    Each message is decoded and matched once, so it has the same industries in ``hours``, the
+    24-hour ``windows``, ``days``, ``alerts`` and ``silences``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.hours = totals.hourly_table(spark, f"{folder}/hours")
+        self.windows = totals.sliding_table(spark, f"{folder}/windows")
+        self.days = totals.repairable_rollup(spark, f"{folder}/days")
+        self.alerts = alert_table(spark, f"{folder}/alerts")
+        self.silences = SilenceLog(spark, f"{folder}/silences")
+        self._checkpoint = f"{folder}/checkpoint"
+
+    def start(
+        self,
+        messages: DataFrame,
+        customers: Customers | DataFrame,
+        thresholds: DataFrame,
+        interval: Interval = DEFAULT_INTERVAL,
+    ) -> StreamingQuery:
+        customers = following(customers)
+
+        def watch(batch: Batch) -> None:
+            matched = match_messages(batch.rows, partial(customers.match, batch)).drop("payload")
+            with cached(matched), cached(totals.totals_by_hour(per_industry(matched))) as hours:
+                _raise_alerts(batch, self.alerts, matched, thresholds)
+                totals.add_to_hours(batch, self.hours, hours)
+                totals.add_to_windows(batch, self.windows, hours)
+                totals.add_to_rollup(batch, self.days, hours)
+                self.silences.record(matched)
+
+        return for_each_batch(messages, watch, self._checkpoint, interval)
+
+    def read(self) -> DataFrame:
+        """Each hour's totals, the mean of the 24 hours that it ends, and its number of alerts."""
+        key = ["hour_start", "industry"]
+        last_hour = F.timestamp_micros(F.unix_micros("window_end") - micros(HOUR))
+        means = self.windows.read().select(last_hour, "industry", "amount_avg")
+        alerts = totals.totals_by_hour(self.alerts.read())
+        alerts = alerts.select(slot_start("hour", HOUR), "industry", "order_count")
+        hours = self.hours.read().select(*key, "order_count", "amount_total")
+        hours = hours.join(means.toDF(*key, "sliding_avg"), key)
+        return hours.join(alerts.toDF(*key, "alert_count"), key, "left").fillna({"alert_count": 0})
+
+
 class HeavyCustomers:
     """The customers that send a large share of the feed, tracked in a summary of fixed size.
 
@@ -145,3 +213,10 @@ class HeavyCustomers:
 
     def read(self) -> DataFrame:
         return frequent_customers(self.summary.read(), self._proven_share)
+
+
+def _raise_alerts(
+    batch: Batch, table: DatedTable, matched: DataFrame, thresholds: DataFrame
+) -> None:
+    alerts = lookup(per_industry(matched), thresholds, "industry").where("amount > threshold")
+    batch.append_once(table, alerts, ["message_id", "industry"])

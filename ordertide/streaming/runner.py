@@ -1,16 +1,18 @@
 """Starting streams, and writing each micro-batch exactly once although Spark may replay it."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.clock import MINUTE, micros
-from ordertide.sources.folders import OwnFolder, children, make_folder
-from ordertide.sources.scratch import no_rows
+from ordertide.sources.folders import OwnFolder, children, make_folder, read_note, write_note
+from ordertide.sources.scratch import cached, no_rows
 from ordertide.sources.tables import DatedTable
 
 DEFAULT_INTERVAL = 2 * MINUTE
@@ -18,6 +20,14 @@ AT_ONCE = timedelta(0)
 
 Interval = timedelta | None
 
+# Some streams keep an entry per order, which would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -26,6 +36,21 @@ class Batch:
     rows: DataFrame
     number: int
     replayed: bool
+    checkpoint: str
+    # The folders of all attempts at this batch, the present one last.
+    attempts: Sequence[str]
+
+    def settled(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A small JSON value that the first attempt to ask decides for itself and later ones."""
+        spark = self.rows.sparkSession
+        for attempt in self.attempts:
+            for note in children(spark, attempt):
+                if note.startswith(f"{name}-") and OwnFolder.is_sealed(spark, f"{attempt}/{note}"):
+                    return json.loads(read_note(spark, f"{attempt}/{note}/value"))
+        value, note = json.dumps(decide()), OwnFolder(spark, self.attempts[-1], name)
+        write_note(spark, f"{note.path}/value", value)
+        note.seal()
+        return json.loads(value)
 
     def append_once(self, table: DatedTable, rows: DataFrame, key: Sequence[str]) -> None:
         """Append ``rows``, except those whose ``key`` an interrupted attempt has stored already."""
@@ -39,6 +64,20 @@ class Batch:
         labelled = totals.withColumn("batch", F.lit(self.number).cast("bigint"))
         self.append_once(table, labelled, ["batch", *key])
 
+    def merge_once(
+        self, table: DatedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the dates of ``rows`` by a ``merge`` of those with the stored rows.
+
+        The rows are labelled with their ``batch``, and ``merge`` must keep the greatest label.
+        """
+        table.recover()
+        with cached(rows.withColumn("batch", F.lit(self.number).cast("bigint"))) as added:
+            stored = table.read(table.dates_in(added))
+            # A batch replaces all of its dates or none, so one trace of it means that it is in.
+            if not self.replayed or stored.where(F.col("batch") == self.number).isEmpty():
+                table.replace_dates(merge(stored.unionByName(added, allowMissingColumns=True)))
+
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter by which Parquet skips the files that cannot hold any of ``rows``."""
@@ -46,6 +85,13 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high)
 
 
+def ticking(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger even when none has arrived."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch")
+    ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().where("value < 0")
+    return stream.unionByName(ticks.select(), allowMissingColumns=True)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
     """Start a query that runs every ``interval`` or, if that is None, until it has caught up."""
     if interval is None:
@@ -68,16 +114,20 @@ def for_each_batch(
     # from this DataFrame is planned in the caller's session instead, and so can split hot keys.
     in_callers_session = no_rows(spark, stream.schema)
     mark = None
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
     def run(rows: DataFrame, number: int) -> None:
         """An attempt leaves a mark until the next batch begins, by when Spark has committed it."""
         nonlocal mark
         left_behind = [] if mark else children(spark, attempts)
-        replayed = any(name.startswith(f"batch-{number}-") for name in left_behind)
+        earlier = [f"{attempts}/{name}" for name in left_behind if f"batch-{number}-" in name]
         if mark:
             mark.remove()
         mark = OwnFolder(spark, attempts, f"batch-{number}")
-        handle(Batch(in_callers_session.union(rows), number, replayed))
+        rows = in_callers_session.union(rows)
+        handle(Batch(rows, number, bool(earlier), checkpoint, [*earlier, mark.path]))
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
 

@@ -1,7 +1,7 @@
 """Running totals by event time, which an order corrects however late it comes.
 
-None of these streams sets a watermark, so no order is ever dropped. Their state is one row per hour
-or day and industry or product: it grows with the calendar, not with the orders.
+None of these streams sets a watermark, so no order is ever dropped. They keep one row per hour or
+day and industry or product, which grows with the calendar and not with the orders.
 """
 
 from datetime import timedelta
@@ -10,113 +10,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.clock import HOUR, MINUTE, seconds_between, utc_date
+from ordertide import schemas
+from ordertide.functions.clock import HOUR, MINUTE, seconds_between, slot_of, slot_start, utc_date
 from ordertide.jobs.reporting import ROLLUP
 from ordertide.operators.decoding import valid_orders
-from ordertide.operators.enrichment import enrich
+from ordertide.operators.enrichment import per_industry
 from ordertide.operators.orders import sold_lines
-from ordertide.operators.rollups import daily_rollup, merged_totals, order_totals
-from ordertide.schemas import HEADER_COLUMNS
+from ordertide.operators.rollups import daily_rollup, merged_mean, merged_totals, order_totals
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable
-from ordertide.streaming.runner import (
-    DEFAULT_INTERVAL,
-    Batch,
-    Interval,
-    append_to_folder,
-    for_each_batch,
-)
+from ordertide.streaming.profiles import Customers, following
+from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch
+
+_FIGURES = "industry string, order_count bigint, amount_total double, amount_avg double"
 
 
 def hourly_table(spark: SparkSession, path: str) -> DatedTable:
-    figures = "order_count bigint, amount_total double, amount_avg double"
-    schema = f"hour_start timestamp, industry string, {figures}, date date"
+    schema = f"hour_start timestamp, {_FIGURES}, batch bigint, date date"
+    return DatedTable(spark, path, schema, summary=True)
+
+
+def sliding_table(spark: SparkSession, path: str) -> DatedTable:
+    schema = f"window_end timestamp, {_FIGURES}, batch bigint, date date"
     return DatedTable(spark, path, schema, summary=True)
 
 
+def repairable_rollup(spark: SparkSession, path: str) -> DatedTable:
+    """The daily rollup, with how many orders the stream added and its last batch that did."""
+    return DatedTable(spark, path, f"{ROLLUP}, added_count bigint, batch bigint", summary=True)
+
+
+def demand_table(spark: SparkSession, path: str) -> DatedTable:
+    schema = "date date, product_id string, line_count bigint, volume bigint, turnover double"
+    return DatedTable(spark, path, schema)
+
+
+def totals_by_hour(enriched: DataFrame) -> DataFrame:
+    """Totals per numbered ``hour`` and industry, from which all three kinds of figures follow."""
+    hour = slot_of("timestamp", HOUR).alias("hour")
+    return enriched.groupBy(hour, "industry").agg(*order_totals())
+
+
+def add_to_hours(batch: Batch, table: DatedTable, hours: DataFrame) -> None:
+    _add_to_periods(
+        batch, table, hours.withColumn("hour_start", slot_start("hour", HOUR)), "hour_start"
+    )
+
+
+def add_to_windows(batch: Batch, table: DatedTable, hours: DataFrame, length: int = 24) -> None:
+    """Add each hour's totals to the ``length`` sliding windows that hold it."""
+    ends = hours.withColumn(
+        "hour", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + length))
+    )
+    _add_to_periods(
+        batch, table, ends.withColumn("window_end", slot_start("hour", HOUR)), "window_end"
+    )
+
+
+def add_to_rollup(batch: Batch, table: DatedTable, hours: DataFrame) -> None:
+    days = hours.withColumns(
+        {"date": utc_date(slot_start("hour", HOUR)), "added_count": F.col("order_count")}
+    )
+    figures = [
+        *merged_totals(), F.sum("added_count").alias("added_count"), F.max("batch").alias("batch")
+    ]
+    batch.merge_once(table, days, lambda rows: rows.groupBy("date", "industry").agg(*figures))
+
+
 def start_hourly_totals(
     messages: DataFrame,
-    profiles: DataFrame,
+    customers: Customers | DataFrame,
     output: str,
     untimely: str,
     checkpoint: str,
     max_delay: timedelta = 2 * HOUR,
     max_lead: timedelta = 5 * MINUTE,
     interval: Interval = DEFAULT_INTERVAL,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep totals per hour and industry of the orders that are on time; store the rest apart.
 
     An order is judged against its own arrival. A watermark would judge it against other orders, and
-    one that is dated ahead would then push out all that are on time. Returns two queries.
+    one that is dated ahead would then push out all that are on time.
     """
-    orders = valid_orders(messages)
+    spark, customers = messages.sparkSession, following(customers)
+    arrival = "message_id bigint, received_at timestamp, received_date date"
+    schema = f"{arrival}, {schemas.REJECTED_ORDER}"
+    table, set_aside = hourly_table(spark, output), DatedTable(
+        spark, untimely, schema, "received_date"
+    )
     delay = seconds_between("timestamp", "received_at")
-    on_time = delay.between(-max_lead.total_seconds(), max_delay.total_seconds())
-    totals = (
-        enrich(orders.where(on_time), profiles)
-        .groupBy(F.window("timestamp", "1 hour"), "industry")
-        .agg(*order_totals(), F.avg("amount").alias("amount_avg"))
-        .withColumns({"hour_start": F.col("window.start"), "date": utc_date("window.start")})
+    reason = F.when(delay > max_delay.total_seconds(), "late").when(
+        delay < -max_lead.total_seconds(), "ahead"
     )
-    reason = F.when(delay > 0, "late").otherwise("ahead").alias("reason")
-    others = orders.where(~on_time).select("message_id", "received_at", *HEADER_COLUMNS, reason)
-    table = hourly_table(messages.sparkSession, output)
-    return [
-        _upsert_into(table, totals, ["hour_start", "industry"], f"{checkpoint}/totals", interval),
-        append_to_folder(others, untimely, f"{checkpoint}/untimely", interval),
-    ]
 
+    def total(batch: Batch) -> None:
+        judged = valid_orders(batch.rows).withColumns(
+            {"reason": reason, "received_date": utc_date("received_at")}
+        )
+        with cached(judged.select(set_aside.columns)) as orders:
+            on_time = customers.match(batch, orders.where("reason is null"))
+            add_to_hours(batch, table, totals_by_hour(per_industry(on_time)))
+            batch.append_once(set_aside, orders.where("reason is not null"), ["message_id"])
 
-def sliding_table(spark: SparkSession, path: str) -> DatedTable:
-    figures = "order_count bigint, amount_avg double"
-    schema = f"window_end timestamp, industry string, {figures}, date date"
-    return DatedTable(spark, path, schema, summary=True)
+    return for_each_batch(messages, total, checkpoint, interval)
 
 
 def start_sliding_average(
     messages: DataFrame,
-    profiles: DataFrame,
+    customers: Customers | DataFrame,
     output: str,
     checkpoint: str,
     hours: int = 24,
     interval: Interval = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep each industry's mean amount over the ``hours`` before every full hour."""
-    means = (
-        enrich(valid_orders(messages), profiles)
-        .groupBy(F.window("timestamp", f"{hours} hours", "1 hour"), "industry")
-        .agg(F.count("*").alias("order_count"), F.avg("amount").alias("amount_avg"))
-        .withColumns({"window_end": F.col("window.end"), "date": utc_date("window.end")})
-    )
-    table = sliding_table(messages.sparkSession, output)
-    return _upsert_into(table, means, ["window_end", "industry"], checkpoint, interval)
-
-
-def demand_table(spark: SparkSession, path: str) -> DatedTable:
-    schema = "date date, product_id string, line_count bigint, volume bigint, turnover double"
-    return DatedTable(spark, path, schema)
+    table, customers = sliding_table(messages.sparkSession, output), following(customers)
 
+    def slide(batch: Batch) -> None:
+        add_to_windows(batch, table, _hours_of(batch, customers), hours)
 
-def start_product_demand(
-    messages: DataFrame, output: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Keep lines, volume and turnover per date and product."""
-    demand = (
-        sold_lines(valid_orders(messages))
-        .groupBy("date", "product_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("volume").alias("volume"),
-            F.sum("turnover").alias("turnover"),
-        )
-    )
-    table = demand_table(messages.sparkSession, output)
-    return _upsert_into(table, demand, ["date", "product_id"], checkpoint, interval)
-
-
-def repairable_rollup(spark: SparkSession, path: str) -> DatedTable:
-    """The daily rollup, with how many orders the stream added and its last batch that did."""
-    return DatedTable(spark, path, f"{ROLLUP}, added_count bigint, batch bigint", summary=True)
+    return for_each_batch(messages, slide, checkpoint, interval)
 
 
 def seed_rollup_repair(enriched: DataFrame, output: str) -> None:
@@ -128,45 +141,50 @@ def seed_rollup_repair(enriched: DataFrame, output: str) -> None:
 
 def start_rollup_repair(
     messages: DataFrame,
-    profiles: DataFrame,
+    customers: Customers | DataFrame,
     output: str,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Add arriving orders to the rollup under their own dates, rewriting no other date."""
-    table = repairable_rollup(messages.sparkSession, output)
+    table, customers = repairable_rollup(messages.sparkSession, output), following(customers)
 
     def repair(batch: Batch) -> None:
-        table.recover()
-        stamps = {"added_count": F.col("order_count"), "batch": F.lit(batch.number)}
-        per_customer = batch.rows.groupBy("customer_id", "date").agg(*order_totals())
-        totals = enrich(per_customer, profiles).groupBy("date", "industry").agg(*merged_totals())
-        with cached(totals.withColumns(stamps)) as added:
-            stored = table.read(table.dates_in(added))
-            # A batch replaces all of its dates or none, so one trace of it means that it is in.
-            if batch.replayed and not stored.where(F.col("batch") == batch.number).isEmpty():
-                return
-            table.replace_dates(
-                stored.unionByName(added)
-                .groupBy("date", "industry")
-                .agg(
-                    *merged_totals(),
-                    F.sum("added_count").alias("added_count"),
-                    F.max("batch").alias("batch"),
-                )
-            )
-
-    orders = valid_orders(messages).select("customer_id", "amount", "date")
-    return for_each_batch(orders, repair, checkpoint, interval)
-
-
-def _upsert_into(
-    table: DatedTable, totals: DataFrame, key: list[str], checkpoint: str, interval: Interval
+        add_to_rollup(batch, table, _hours_of(batch, customers))
+
+    return for_each_batch(messages, repair, checkpoint, interval)
+
+
+def start_product_demand(
+    messages: DataFrame, output: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Store the new value of every total that a batch changed; a replay stores the same again."""
+    """Keep lines, volume and turnover per date and product."""
+    table = demand_table(messages.sparkSession, output)
+    demand = (
+        sold_lines(valid_orders(messages))
+        .groupBy("date", "product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("volume").alias("volume"),
+            F.sum("turnover").alias("turnover"),
+        )
+    )
 
     def store(batch: Batch) -> None:
+        """Store the new value of every total that changed; a replay stores the same again."""
         with cached(batch.rows) as changed:
-            table.upsert(changed, key)
+            table.upsert(changed, ["date", "product_id"])
 
-    return for_each_batch(totals.select(table.columns), store, checkpoint, interval, "update")
+    return for_each_batch(demand, store, checkpoint, interval, "update")
+
+
+def _hours_of(batch: Batch, customers: Customers) -> DataFrame:
+    return totals_by_hour(per_industry(customers.match(batch, valid_orders(batch.rows))))
+
+
+def _add_to_periods(batch: Batch, table: DatedTable, totals: DataFrame, instant: str) -> None:
+    figures = [*merged_totals(), merged_mean().alias("amount_avg"), F.max("batch").alias("batch")]
+    dated = totals.withColumn("date", utc_date(instant))
+    batch.merge_once(
+        table, dated, lambda rows: rows.groupBy("date", instant, "industry").agg(*figures)
+    )

@@ -1,20 +1,65 @@
 """Tables in which each order stands once, although its copies arrive at any time and in any order.
 
-A new order is simply appended. Only when a copy displaces a stored row is that row's date
-rewritten.
+The stream's state remembers each order's best copy and the dates of all its copies. So a new order
+is simply appended, and a known one is looked for only on those dates, never in the whole table.
+Only when a copy displaces a stored row is that row's date rewritten. Nothing is forgotten, because
+copies may be any time apart.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
 from ordertide.operators.decoding import valid_orders
-from ordertide.operators.orders import distinct_orders, last_per_key
+from ordertide.operators.orders import distinct_orders
+from ordertide.sources.folders import make_folder
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable, from_history
 from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch
 
+_VERSION = (*schemas.HEADER_COLUMNS[1:], "date", "message_id", "received_at")
+
+
+class Whereabouts:
+    """A log of the dates under which batch jobs stored orders, from which a stream learns them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def add(self, orders: DataFrame) -> None:
+        """Call this before storing the orders. An entry too many does no harm."""
+        orders.select("order_id", "date").write.mode("append").parquet(self._path)
+
+    def stream(self) -> DataFrame:
+        make_folder(self._spark, self._path)
+        return self._spark.readStream.schema("order_id string, date date").parquet(self._path)
+
+
+def best_versions(
+    messages: DataFrame, rank: Column, stored: Whereabouts | None = None
+) -> DataFrame:
+    """A stream of updates: the valid message of least ``rank`` of each order that got a new one.
+
+    ``dates`` lists where an earlier version may be stored. It is empty for a new order.
+    """
+    sightings = valid_orders(messages).select("order_id", *_VERSION, rank.alias("rank"))
+    if stored:
+        sightings = sightings.unionByName(stored.stream(), allowMissingColumns=True)
+    orders = sightings.groupBy("order_id").agg(
+        F.min_by(F.struct(*_VERSION), "rank").alias("best"),
+        F.collect_set(F.struct("date")).alias("places"),
+        F.count("*").alias("copies"),
+    )
+    dates = F.when(F.col("copies") > 1, F.col("places.date")).otherwise(F.array()).alias("dates")
+    return orders.where(F.col("best.message_id").isNotNull()).select("order_id", "best.*", dates)
+
+
+def possible_places(batch: Batch, versions: DataFrame) -> DataFrame:
+    """Each ``order_id`` and ``date`` under which a rival of the ``versions`` may be stored."""
+    dates = F.array_append("dates", F.col("date")) if batch.replayed else F.col("dates")
+    return versions.select("order_id", F.explode(dates).alias("date"))
+
 
 def unique_order_table(spark: SparkSession, path: str) -> DatedTable:
     """One row per order, with the message that it came from, if any."""
@@ -24,53 +69,49 @@ def unique_order_table(spark: SparkSession, path: str) -> DatedTable:
 def start_deduplication(
     messages: DataFrame, output: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep of each order the valid message with the lowest id.
-
-    The stream's state remembers each order's best copy and the dates of all its copies, so a batch
-    looks only at those dates and never searches the whole table. Nothing is forgotten, because
-    copies may be any time apart; use the RocksDB state store for a large feed.
-    """
-    table = unique_order_table(messages.sparkSession, output)
-    best = F.min_by(F.struct(*table.columns[1:]), "message_id").alias("best")
-    changed_orders = (
-        valid_orders(messages)
-        .groupBy("order_id")
-        .agg(best, F.collect_set("date").alias("dates"), F.count("*").alias("copies"))
-    )
-
-    def store(batch: Batch) -> None:
-        with cached(batch.rows) as orders:
-            known = orders if batch.replayed else orders.where("copies > 1")
-            dates = table.dates_in(known.select(F.explode("dates").alias("date")))
-            with table.matching(known.select("order_id"), dates) as stored:
-                table.swap(stored, orders.select("order_id", "best.*"))
-
-    return for_each_batch(changed_orders, store, checkpoint, interval, "update")
+    """Keep of each order the valid message with the lowest id."""
+    return _keep_best(best_versions(messages, F.col("message_id")), output, checkpoint, interval)
 
 
 def seed_order_merge(history: DataFrame, output: str) -> None:
     """Put the past orders that it lacks into the table that ``start_order_merge`` keeps."""
-    orders = distinct_orders(history, *schemas.HEADER_COLUMNS[1:], "date")
-    table = unique_order_table(history.sparkSession, output)
-    table.append_missing(from_history(orders), ["order_id"])
+    spark = history.sparkSession
+    with cached(distinct_orders(history, *schemas.HEADER_COLUMNS[1:], "date")) as orders:
+        _seeded(spark, output).add(orders)
+        unique_order_table(spark, output).append_missing(from_history(orders), ["order_id"])
 
 
 def start_order_merge(
-    messages: DataFrame, output: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval: Interval = DEFAULT_INTERVAL,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
     """Upsert orders into stored history: the valid message with the greatest id wins.
 
-    A correction may move an order to any other date, so each batch scans the stored ids.
+    The ids of a topic with several partitions do not follow time. For one, set ``by_arrival``: the
+    message received last then wins, and the id only breaks ties.
     """
-    table = unique_order_table(messages.sparkSession, output)
-
-    def merge(batch: Batch) -> None:
-        newest = last_per_key(batch.rows, "order_id", "message_id")
-        with cached(newest) as arrived, table.matching(arrived.select("order_id")) as stored:
-            rivals = stored.select("order_id", F.col("message_id").alias("rival"))
-            winners = arrived.join(rivals, "order_id", "left").where(
-                "rival is null or rival < message_id"
-            )
-            table.swap(stored.join(winners, "order_id", "left_semi"), winners)
-
-    return for_each_batch(valid_orders(messages).select(table.columns), merge, checkpoint, interval)
+    order = [F.unix_micros("received_at"), "message_id"] if by_arrival else ["message_id"]
+    greatest_first = F.array(*map(F.bitwise_not, order))
+    versions = best_versions(messages, greatest_first, _seeded(messages.sparkSession, output))
+    return _keep_best(versions, output, checkpoint, interval)
+
+
+def _seeded(spark: SparkSession, output: str) -> Whereabouts:
+    return Whereabouts(spark, f"{output}/_seeded/dates")
+
+
+def _keep_best(
+    versions: DataFrame, output: str, checkpoint: str, interval: Interval
+) -> StreamingQuery:
+    table = unique_order_table(versions.sparkSession, output)
+
+    def store(batch: Batch) -> None:
+        with cached(batch.rows) as orders:
+            places = possible_places(batch, orders)
+            with table.matching(places.select("order_id"), table.dates_in(places)) as stored:
+                table.swap(stored, orders)
+
+    return for_each_batch(versions, store, checkpoint, interval, "update")

@@ -1,21 +1,29 @@
 """From raw input to the answer: past and live orders in one table, each once, and the report."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import schemas
 from ordertide.functions.clock import ReportWindows
+from ordertide.jobs.loading import load_customers, orders_on_lines
 from ordertide.operators.decoding import decode_orders, is_valid_order
 from ordertide.operators.enrichment import MALFORMED, match_orders, per_industry, unmatched
-from ordertide.operators.movers import top_movers
-from ordertide.operators.orders import distinct_orders, first_per_key
+from ordertide.operators.movers import industry_overview, top_movers
+from ordertide.operators.orders import distinct_orders
+from ordertide.sources import folders
+from ordertide.sources.files import read_lines
 from ordertide.sources.scratch import cached
 from ordertide.sources.tables import DatedTable, SnapshotTable, from_history, order_table
 from ordertide.streaming.enrichment import quarantine_table, send_to_quarantine
-from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, for_each_batch
+from ordertide.streaming.profiles import Customers, following
+from ordertide.streaming.runner import DEFAULT_INTERVAL, Batch, Interval, await_all, for_each_batch
+from ordertide.streaming.upserts import Whereabouts, best_versions, possible_places
 
-_VERSION = (*schemas.HEADER_COLUMNS, "date", "message_id")
+_OVERVIEW = "industry string, file_orders bigint, live_orders bigint, difference double, rank int"
 
 
 class Warehouse:
@@ -23,11 +31,12 @@ class Warehouse:
 
     * ``orders``: the winning version, once per industry.
     * ``unmatched``: the winning version, if it found no industry.
-    * ``invalid_history`` and ``quarantine``: rows and messages that are no valid order.
-    * ``report``: the latest top movers.
+    * ``invalid_history``, ``rejected`` and ``quarantine``: the rows, lines and messages set aside.
+    * ``report``: the latest top movers, and ``overview``: all industries after a ``bootstrap``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
         self.orders = order_table(spark, f"{folder}/orders")
         self.unmatched = DatedTable(
             spark,
@@ -40,7 +49,8 @@ class Warehouse:
         )
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self.report = SnapshotTable(spark, f"{folder}/report", schemas.MOVER)
-        self._checkpoint = f"{folder}/checkpoint"
+        self.overview = SnapshotTable(spark, f"{folder}/overview", _OVERVIEW)
+        self._backfilled = Whereabouts(spark, f"{folder}/backfilled/dates")
 
     def update(
         self,
@@ -52,52 +62,107 @@ class Warehouse:
     ) -> DataFrame:
         """Backfill, catch up with the stream, and return the new report."""
         self.backfill(history, profiles)
-        self.start_stream(messages, profiles, interval=None).awaitTermination()
+        await_all(self.start_stream(messages, profiles, interval=None))
         return self.store_report(windows, count)
 
+    def bootstrap(
+        self,
+        customer_files: str,
+        history_files: str,
+        messages: DataFrame,
+        windows: ReportWindows,
+        count: int = 3,
+    ) -> DataFrame:
+        """``update`` from CSV and JSON Lines files as delivered, and return the ``overview``.
+
+        A bad line costs only itself, and is stored under ``rejected`` with its reason.
+        """
+        spark, rejected = self._spark, f"{self._folder}/rejected"
+        customer_lines = read_lines(spark, customer_files)
+        profiles = load_customers(
+            customer_lines, f"{self._folder}/customers", f"{rejected}/customers"
+        )
+        with orders_on_lines(read_lines(spark, history_files), f"{rejected}/history") as history:
+            self.update(history, messages, profiles, windows, count)
+        self.overview.replace(industry_overview(self.orders.read(), windows, count))
+        return self.overview.read()
+
     def backfill(self, history: DataFrame, profiles: DataFrame) -> None:
+        """Add past orders. The same history a second time is recognised and costs just one scan."""
+        headers = history.select(*schemas.HEADER_COLUMNS, "date", is_valid_order().alias("valid"))
+        checksum = F.sum(F.xxhash64(*schemas.HEADER_COLUMNS).cast("decimal(38)"))
+        receipt = f"{self._folder}/backfilled/done/{headers.agg(checksum).first()[0]}"
+        if folders.exists(self._spark, receipt):
+            return
+
         def orders(rows: DataFrame) -> DataFrame:
             return from_history(distinct_orders(rows, *schemas.HEADER_COLUMNS[1:], "date"))
 
-        invalid = orders(history.where(~is_valid_order()))
+        invalid = orders(headers.where("not valid"))
         self.invalid_history.replace(invalid.withColumn("reason", F.lit(MALFORMED)))
-        self._absorb(orders(history.where(is_valid_order())), profiles)
+        with cached(orders(headers.where("valid"))) as versions:
+            self._backfilled.add(versions)
+            self._absorb(versions, partial(match_orders, profiles=profiles))
+        folders.write_note(self._spark, receipt)
 
     def start_stream(
-        self, messages: DataFrame, profiles: DataFrame, interval: Interval = DEFAULT_INTERVAL
-    ) -> StreamingQuery:
+        self,
+        messages: DataFrame,
+        customers: Customers | DataFrame,
+        interval: Interval = DEFAULT_INTERVAL,
+    ) -> list[StreamingQuery]:
+        """Start one query that stores the orders, and one without state for the quarantine."""
+        customers = following(customers)
+
         def absorb(batch: Batch) -> None:
-            with cached(batch.rows) as rows:
-                send_to_quarantine(batch, rows.where(F.col("reason").isNotNull()), self.quarantine)
-                versions = rows.where(F.col("reason").isNull()).select(*_VERSION)
-                with cached(first_per_key(versions, "order_id", "message_id")) as first_versions:
-                    self._absorb(first_versions, profiles)
-
-        invalid = ~is_valid_order()
-        decoded = decode_orders(messages).drop("order_lines")
-        judged = decoded.withColumns(
-            {"reason": F.when(invalid, MALFORMED), "payload": F.when(invalid, F.col("payload"))}
-        )
-        return for_each_batch(judged, absorb, self._checkpoint, interval)
+            with cached(batch.rows) as versions:
+                match = partial(customers.match, batch)
+                self._absorb(versions, match, possible_places(batch, versions))
+
+        def set_aside(batch: Batch) -> None:
+            invalid = decode_orders(batch.rows).where(~is_valid_order())
+            send_to_quarantine(
+                batch, invalid.withColumn("reason", F.lit(MALFORMED)), self.quarantine
+            )
+
+        versions = best_versions(messages, F.col("message_id"), self._backfilled)
+        return [
+            for_each_batch(
+                versions, absorb, f"{self._folder}/checkpoints/orders", interval, "update"
+            ),
+            for_each_batch(messages, set_aside, f"{self._folder}/checkpoints/quarantine", interval),
+        ]
 
     def store_report(self, windows: ReportWindows, count: int = 3) -> DataFrame:
         self.report.replace(top_movers(self.orders.read(windows.dates), windows, count))
         return self.report.read()
 
-    def _absorb(self, versions: DataFrame, profiles: DataFrame) -> None:
+    def _absorb(
+        self,
+        versions: DataFrame,
+        match: Callable[[DataFrame], DataFrame],
+        places: DataFrame | None = None,
+    ) -> None:
         """Store each version, one per order, unless a better one is stored.
 
-        A version that is stored already wins again and changes only what is missing, so repeating
-        an interrupted call brings both tables to the same end.
+        Stored ones are looked for in the given ``places``, or else everywhere. A version that is
+        stored already wins again and changes only what is missing, so repeating an interrupted call
+        brings both tables to the same end.
         """
-        ids = versions.select("order_id")
-        with self.orders.matching(ids) as enriched, self.unmatched.matching(ids) as set_aside:
+        ids, dates, months = versions.select("order_id"), None, None
+        month = F.trunc("date", "month").alias("month")
+        if places is not None:
+            ids, dates = places.select("order_id"), self.orders.dates_in(places)
+            months = self.unmatched.dates_in(places.select(month))
+        with (
+            self.orders.matching(ids, dates) as enriched,
+            self.unmatched.matching(ids, months) as set_aside,
+        ):
             stored = enriched.unionByName(set_aside, allowMissingColumns=True)
-            with cached(match_orders(_unbeaten(versions, stored), profiles)) as winners:
-                leftovers = unmatched(winners).withColumn("month", F.trunc("date", "month"))
+            with cached(match(_unbeaten(versions, stored))) as winners:
                 for table, old, new in (
                     (self.orders, enriched, per_industry(winners)),
-                    (self.unmatched, set_aside, leftovers),
+                    (self.unmatched, set_aside, unmatched(winners).select("*", month)),
                 ):
                     table.swap(old.join(winners, "order_id", "left_semi"), new)
 

@@ -172,6 +172,25 @@ def publish_order_messages(rows, db):
     assert_same_rows(published, expected)
 
 
+def replay_history_files(rows, db):
+    fields = "order_id", "customer_id", "order_lines", "amount", "timestamp"
+    accepted = f"WITH {sql.HISTORY_LINES} SELECT line_id, {', '.join(fields)} FROM accepted"
+    valid = {line["line_id"]: line for line in records(db.sql(accepted))}
+    firsts = {valid[number]["order_id"]: number for number in sorted(valid, reverse=True)}
+    in_order = sorted(firsts.values(), key=lambda number: (valid[number]["timestamp"], number))
+    assert_same_rows(as_tuples(rows, "line_id"), ask(db, "SELECT line_id FROM history_jsonl"))
+    for number, outcome, order_id, position, message in as_tuples(rows):
+        assert order_id == valid.get(number, {}).get("order_id")
+        if firsts.get(order_id) != number:
+            assert outcome == ("repeated" if number in valid else "invalid")
+            assert position is None and message is None
+            continue
+        assert outcome == "published" and position >= 1 and in_order[position - 1] == number
+        order = json.loads(message)
+        assert "\n" not in message and re.fullmatch(r"[\d-]+T[\d:.]+", order["timestamp"])
+        assert order | {"line_id": number, "timestamp": utc(order["timestamp"])} == valid[number]
+
+
 def industry_label_check(rows, db):
     @cache
     def edits(a: str, b: str) -> int:

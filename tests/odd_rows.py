@@ -232,6 +232,8 @@ def _customer_lines() -> list[str]:
         "",
         " ",
         '007,"Acme, ""the"" Inc.", Food ;Paper;;Food',
+        "001,One,Food;Paper",
+        'K7,"Seven",Ｚinc;𝐙inc;Food',
         "007,,Oil&Gas",
         "007,,Oil&Gas",
         " 007, padded ,",

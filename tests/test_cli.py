@@ -5,7 +5,7 @@ import pytest
 from ordertide import cli
 from ordertide.functions.clock import utc
 from ordertide.sources.database import Database
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, payload, tuples
 
 CUSTOMERS = """customer_id,company_name,specialized_industries
 01,"Alpha, Inc.",Food;Cosmetics
@@ -73,6 +73,20 @@ def test_only_the_delivery_in_force_counts(spark, run, tmp_path):
     assert tuples(used) == [(utc("2021-01-01"),)]
 
 
+def test_one_dirty_history_file_can_be_published_and_loaded(spark, run, tmp_path):
+    orders = [payload("late", "02", 30, "2024-05-31T10:00"), b"ping", payload("early", "02", 10)]
+    (tmp_path / "orders.json").write_bytes(b"\n".join([*orders, payload("late", "02", 99)]))
+    outcomes = run("publish --history @orders.json --channel @feed --rejects @rejects")
+    assert tuples(outcomes) == [("invalid", 1), ("published", 2), ("repeated", 1)]
+    sent = spark.read.parquet(f"{tmp_path}/feed").orderBy("message_id").collect()
+    assert [b"early" in message.payload for message in sent] == [True, False]
+    report = run(
+        "update --history @orders.json --channel @feed --customers @customers.csv"
+        " --output @warehouse --as-of 2024-05-31T12:00"
+    )
+    assert tuples(report) == [("Polymer", 20.0, 30.0, 10.0)]
+
+
 def test_history_survives_loading_and_exporting(spark, run, tmp_path):
     run("load-orders --files @history --output @nested --set-aside @rejects")
     run("export --orders @nested --output @export")

@@ -82,7 +82,8 @@ def test_a_repeated_name_inside_a_field_costs_at_most_that_field(spark):
     ]
     header, nested = decode(spark, [text.encode() for text in texts])
     assert [header[name] for name in HEADER_COLUMNS] == ["o1", None, 2.0, utc("2024-05-31")]
-    assert [tuple(line.values()) for line in nested["order_lines"]] == [("P1", None, 1.5), (None, 4, None)]
+    members = [tuple(line.values()) for line in nested["order_lines"]]
+    assert members == [("P1", None, 1.5), (None, 4, None)]
 
 
 def test_validation_parses_each_message_once(spark, tmp_path):

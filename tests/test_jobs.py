@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions.clock import DAY, ReportWindows, utc
@@ -130,6 +131,17 @@ def test_a_baseline_run_without_orders_clears_its_day(data, tmp_path):
     assert_same_rows(reporting.store_baseline(enriched.limit(0), NOON, target), earlier)
 
 
+def test_a_missing_baseline_is_an_error_and_the_old_report_stays(data, tmp_path):
+    enriched, windows = data.table("industry_orders"), ReportWindows(NOON)
+    baselines, target = str(tmp_path / "baselines"), str(tmp_path / "reports")
+    reporting.store_baseline(enriched, NOON, baselines)
+    assert reporting.store_daily_report(enriched, windows, baselines, target).count() == 3
+    files = data_files(target)
+    with pytest.raises(FileNotFoundError):
+        reporting.store_daily_report(enriched, windows, f"{baselines}-mistyped", target)
+    assert data_files(target) == files
+
+
 def test_reports_are_the_same_in_a_database_as_in_a_folder(data, tmp_path):
     enriched, windows = data.table("industry_orders"), ReportWindows(NOON)
 
@@ -150,6 +162,10 @@ def test_the_external_table_follows_its_folder_and_does_not_own_it(spark, orders
     count = maintenance.register_orders(spark, "followed", orders.path).count()
     late = [("late", "c1", 1.0, utc("2020-01-01"), date(2020, 1, 1), "Food")]
     orders.append(from_history(frame(spark, late, schemas.ENRICHED_ORDER)))
+    by_name, by_folder = (
+        reporting.report_top_movers(spark, place, late[0][3]) for place in ("followed", orders.path)
+    )
+    assert tuples(by_name) == tuples(by_folder) == [("Food", 1.0, 1.0, 0.0)]
     assert maintenance.register_orders(spark, "followed", orders.path).count() == count + 1
     spark.sql("DROP TABLE followed")
     assert orders.read().count() == count + 1
@@ -176,6 +192,27 @@ def test_compaction_splits_a_date_by_the_target_size(spark, orders):
     assert all(str(NOON.date()) in name for name in written)
 
 
+def test_archiving_survives_a_crash_and_adds_late_rows(spark, orders, tmp_path, monkeypatch):
+    archive = maintenance.archive_table(spark, str(tmp_path / "archive"))
+    arguments = spark, orders.path, archive.path, NOON.date()
+    is_old = F.coalesce(F.col("date") < date(2024, 5, 1), F.lit(False))
+    old, kept = tuples(orders.read().where(is_old)), tuples(orders.read().where(~is_old))
+    kept_files = {name for name in data_files(orders.path) if name >= "date=2024-05-01"}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="nothing was removed"):
+        append = DatedTable.append
+        patch.setattr(DatedTable, "append", lambda table, rows: append(table, rows.limit(20)))
+        maintenance.archive_orders(*arguments)
+    maintenance.archive_orders(*arguments)
+
+    files = data_files(orders.path), data_files(archive.path)
+    maintenance.archive_orders(*arguments)
+    assert (data_files(orders.path), data_files(archive.path)) == files and kept_files <= files[0]
+    orders.append(frame(spark, old[:1], orders.schema.toDDL()))
+    maintenance.archive_orders(*arguments)
+    assert_same_rows(archive.read().select(orders.columns), old + old[:1])
+    assert_same_rows(orders.read(), kept)
+
+
 def test_restating_can_be_repeated_after_a_crash(data, orders, tmp_path, monkeypatch):
     profiles, log = customer_profiles(data.table("customer_list")), str(tmp_path / "changes")
     current = dict(tuples(profiles, "customer_id", "industries"))

@@ -69,7 +69,9 @@ def test_recommendations_are_the_best_of_all_products_by_their_score(data):
     for buyer, _, product in tuples(recommend(bought)):
         given[buyer] += scores[buyer][product]
     for buyer, scored in scores.items():
-        eligible = sorted(score for product, score in scored.items() if (buyer, product) not in owned)
+        eligible = sorted(
+            score for product, score in scored.items() if (buyer, product) not in owned
+        )
         assert given[buyer] == pytest.approx(sum(eligible[-10:]), rel=1e-6)
 
 

@@ -138,7 +138,39 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [None, *("".join(three) for three in product(pieces, repeat=3))]
     rows = [(text, "name", text) for text in texts]
     files.write_csv(frame(spark, rows, schemas.CUSTOMER), str(tmp_path / "customers"))
-    assert_same_rows(files.read_customers(spark, str(tmp_path / "customers")), rows)
+    whole_files = files.CsvFiles(str(tmp_path / "customers"), multi_line=True)
+    assert_same_rows(files.read_customers(spark, whole_files), rows)
+
+    unbroken = [row for row in rows if not {"\n", "\r"} & set(row[0] or "")]
+    files.write_csv(frame(spark, unbroken, schemas.CUSTOMER), str(tmp_path / "lines"))
+    assert_same_rows(files.read_customers(spark, str(tmp_path / "lines")), unbroken)
+
+
+@pytest.mark.parametrize(
+    "read, columns",
+    [
+        (files.read_customers, schemas.CUSTOMER_COLUMNS),
+        (files.read_products, schemas.PRODUCT_COLUMNS),
+    ],
+)
+def test_a_stray_quote_costs_one_line_of_a_file_that_many_tasks_share(
+    spark, tmp_path, settings, read, columns
+):
+    lines, path = [f"{number},Name,1" for number in range(1000)], tmp_path / "list.csv"
+    lines[3] = '3,"Name,1'
+    path.write_text("\n".join([",".join(columns), *lines]))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert read(spark, str(path)).count() == 999
+    assert read(spark, str(path)).select(F.spark_partition_id()).distinct().count() > 3
+    rejected = files.CsvFiles(str(path)).rejected_lines(spark)
+    assert tuples(rejected, "line_text", "reason") == [(lines[3], "bad_quoting")]
+
+
+def test_csv_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2")
+    (tmp_path / "b.csv").write_text("y,x\n2,1")
+    with pytest.raises(Exception, match="another order"):
+        files.read_csv(spark, str(tmp_path)).collect()
 
 
 def test_lines_keep_their_order_across_files_and_pieces(spark, tmp_path, settings):

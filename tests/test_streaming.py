@@ -8,19 +8,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordertide import schemas
-from ordertide.functions.clock import DAY, MINUTE
+from ordertide.functions.clock import DAY, HOUR, MINUTE, utc
+from ordertide.jobs.reporting import store_baseline
 from ordertide.operators.customers import customer_profiles
-from ordertide.plans.run import REPORT, RESTART_AT, Run
+from ordertide.plans.run import REPORT, Run
+from ordertide.sources.database import whole_target
+from ordertide.sources.deliveries import DeliveryFolder
 from ordertide.sources.messages import MessageFolder
 from ordertide.sources.tables import DatedTable, SnapshotTable, order_table
-from ordertide.streaming import totals
-from ordertide.streaming.enrichment import CustomerFile, quarantine_table, requeue, start_enrichment
-from ordertide.streaming.runner import await_all
+from ordertide.streaming import monitors, totals, upserts
+from ordertide.streaming.customers import WaitingRoom
+from ordertide.streaming.dashboard import Dashboard
+from ordertide.streaming.enrichment import (
+    quarantine_table,
+    requeue,
+    start_enrichment,
+    start_refreshed_enrichment,
+)
+from ordertide.streaming.live_report import LIVE_REPORT, start_live_report
+from ordertide.streaming.profiles import CustomerFile
+from ordertide.streaming.runner import AT_ONCE, await_all
 from ordertide.streaming.warehouse import Warehouse
 from tests.checking import check
 from tests.support import Crash, crash, data_files, frame, payload, tuples
 
 NOON = REPORT.as_of
+RESTART_AT = utc("2024-05-28 12:00")
 
 
 class Saboteur:
@@ -68,6 +81,9 @@ class Saboteur:
     [
         "enrich_order_stream",
         "quarantine_unmatched_orders",
+        "enrich_with_customer_refresh",
+        "scheduled_top_movers",
+        "monitor_industries_with_refresh",
         "stream_dedupe_orders",
         "merge_live_orders_into_history",
         "stream_retry_unmatched_orders",
@@ -87,25 +103,27 @@ class Saboteur:
 def test_result_survives_disorder_and_crashes(spark, odd_dir, monkeypatch, settings, name):
     settings({"spark.sql.shuffle.partitions": "2"})
     saboteur = Saboteur(monkeypatch)
-    # Notices are never taken back, so only they need the messages in order. One delivery is split.
-    in_order = name == "stream_top_movers_change_feed"
-    early_message = F.col("received_at") < NOON - DAY if in_order else F.hash("message_id") > 0
+    early_message = F.hash("message_id") > 0
+    # A message cannot see a delivery that is not filed yet, unless it may wait for one. Where it
+    # may, one delivery even comes in two parts.
+    filed_in_time = name in ("enrich_with_customer_refresh", "monitor_industries_with_refresh")
     early_part = F.when(F.col("delivered_at") == RESTART_AT, F.hash("company_name") > 0)
-    early_delivery = early_part.otherwise(F.col("delivered_at") < RESTART_AT)
+    early_delivery = early_part.otherwise(F.col("delivered_at") < RESTART_AT) | F.lit(filed_in_time)
 
-    def replay(run, start, messages=True, deliveries=False):
+    def replay(run, start, deliveries=False):
         def arrive(early: bool) -> None:
             if deliveries:
                 rows = run.table("customer_deliveries").where(early_delivery == early)
-                rows.write.mode("append").parquet(run.deliveries.path)
-            if messages:
-                run.inbox.add(run.table("order_messages").where(early_message == early))
+                filed = rows.withColumn("delivery", F.unix_micros("delivered_at"))
+                filed.write.parquet(run.deliveries.path, "append", "delivery")
+            run.feed.add(run.table("order_messages").where(early_message == early))
 
         arrive(early=True)
-        await_all(start(run.inbox.stream(spark)))
+        await_all(start(run.feed.stream(spark)))
         arrive(early=False)
-        saboteur.run(lambda: start(run.inbox.stream(spark)), run.path(""))
+        saboteur.run(lambda: start(run.feed.stream(spark)), run.path(""))
 
+    monkeypatch.setattr(Run, "feed", property(lambda run: MessageFolder(run.path("inbox"))))
     monkeypatch.setattr(Run, "replay", replay)
     check(spark, name, odd_dir)
 
@@ -141,8 +159,12 @@ class Feed:
         rows = [(number, at, content) for content, number in zip(payloads, ids or self._ids)]
         self.inbox.add(frame(self.spark, rows, schemas.MESSAGE))
 
+    def list_customers(self, lines: str) -> CustomerFile:
+        (self.folder / "c.csv").write_text(f"{','.join(schemas.CUSTOMER_COLUMNS)}\n{lines}")
+        return CustomerFile(self.spark, self.path("c.csv"))
+
     def enrich(self, customer_line: str, **options) -> None:
-        (self.folder / "c.csv").write_text(f"{','.join(schemas.CUSTOMER_COLUMNS)}\n{customer_line}")
+        self.list_customers(customer_line)
         paths = map(self.path, ("c.csv", "orders", "quarantine", "checkpoint"))
         await_all(start_enrichment(self.spark, self.inbox.path, *paths, interval=None, **options))
 
@@ -169,13 +191,144 @@ def test_enrichment_starts_where_told_and_sees_a_new_customer_file(feed):
     assert feed.quarantine() == [("malformed", b"ping")]
 
 
-def test_the_customer_file_is_parsed_again_only_after_a_change(spark, tmp_path):
-    path, header = tmp_path / "customers.csv", ",".join(schemas.CUSTOMER_COLUMNS)
-    customers = CustomerFile(spark, str(path))
-    path.write_text(f"{header}\nc1,A,Food")
-    assert customers.profiles() is customers.profiles()
-    path.write_text(f"{header}\nc1,A,Paper")
-    assert tuples(customers.profiles()) == [("c1", ["Paper"])]
+def test_running_streams_see_a_new_customer_file_and_parse_no_other(spark, feed):
+    def customers() -> CustomerFile:
+        return CustomerFile(spark, feed.path("c.csv"))
+
+    def send_and_wait(order_id: str) -> list[Path]:
+        feed.send(payload(order_id, "c2", timestamp=NOON))
+        for query in running:
+            query.processAllAvailable()
+        return list(feed.folder.glob("monitor/checkpoint/customers/*"))
+
+    feed.list_customers("c1,A,Food")
+    stream, limits = feed.inbox.stream(spark), frame(
+        spark, [("Paper", 1.0)], "industry string, threshold double"
+    )
+    monitor = monitors.IndustryMonitor(spark, feed.path("monitor"))
+    warehouse = Warehouse(spark, feed.path("warehouse"))
+    hourly = [feed.path(name) for name in ("hours", "untimely", "checkpoint")]
+    running = [
+        monitor.start(stream, customers(), limits, AT_ONCE),
+        totals.start_hourly_totals(stream, customers(), *hourly, interval=AT_ONCE),
+        *warehouse.start_stream(stream, customers(), AT_ONCE),
+    ]
+    try:
+        assert send_and_wait("o1") == (parsed := send_and_wait("o2"))
+        feed.list_customers("c1,A,Food\nc2,B,Paper")
+        assert send_and_wait("o3") != parsed
+    finally:
+        for query in running:
+            query.stop()
+    tables = [monitor.hours, monitor.days, monitor.alerts, warehouse.orders]
+    tables.append(totals.hourly_table(spark, hourly[0]))
+    assert [tuples(table.read(), "industry") for table in tables] == [[("Paper",)]] * len(tables)
+    assert tuples(monitor.windows.read(), "industry", "order_count") == [("Paper", 1)] * 24
+
+
+def test_a_replay_keeps_to_the_customer_file_of_the_first_attempt(spark, feed, monkeypatch):
+    feed.send(payload("o1"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("ordertide.streaming.enrichment.send_to_quarantine", crash)
+        feed.enrich('c1,A,Food\nc2,"B,Food')
+    feed.enrich("c1,A,Paper")
+    assert feed.orders() == [("o1", "Food")]
+    rejected = SnapshotTable(spark, feed.path("quarantine/_customer_lines"), schemas.REJECTED_LINE)
+    assert tuples(rejected.read(), "line_text", "reason") == [('c2,"B,Food', "bad_quoting")]
+
+
+def test_a_replay_ignores_a_delivery_that_was_filed_late(spark, feed, monkeypatch):
+    def enrich(industry: str, delivered_at) -> None:
+        deliveries = DeliveryFolder(feed.path("deliveries"))
+        deliveries.add(
+            frame(spark, [("c1", "A", industry, delivered_at)], schemas.DELIVERED_CUSTOMER)
+        )
+        paths = map(feed.path, ("orders", "quarantine", "checkpoint"))
+        await_all(start_refreshed_enrichment(feed.inbox.stream(spark), deliveries, *paths, None))
+
+    feed.send(payload("o1"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("ordertide.streaming.enrichment.send_to_quarantine", crash)
+        enrich("Food", NOON - DAY)
+    enrich("Paper", NOON - HOUR)
+    assert feed.orders() == [("o1", "Food")]
+
+
+@pytest.mark.parametrize("files_per_batch", ["1", "3"])
+def test_waiting_orders_see_whole_deliveries_whose_files_interleave(spark, feed, files_per_batch):
+    deliveries = DeliveryFolder(feed.path("deliveries"), {"maxFilesPerTrigger": files_per_batch})
+    before, after = NOON - HOUR, NOON + HOUR
+    for customer, time in [("c9", before), ("c2", after), ("c3", NOON + 3 * DAY), ("c1", before)]:
+        rows = frame(spark, [(customer, "A", "Food", time)], schemas.DELIVERED_CUSTOMER)
+        filed = rows.withColumn("delivery", F.unix_micros("delivered_at"))
+        filed.write.parquet(deliveries.path, "append", "delivery")
+    feed.send(payload("known"), payload("soon", "c2"), payload("too late", "c3"))
+    room = WaitingRoom(spark, feed.path("room"))
+    await_all(room.start(feed.inbox.stream(spark), deliveries, None))
+    verdicts = tuples(room.read(), "order_id", "matched_at", "industries")
+    assert verdicts == [("soon", after, ["Food"]), ("too late", None, [])]
+
+
+def test_the_live_report_ages_out_without_messages(spark, feed):
+    def report_at(instant) -> list[tuple]:
+        paths = feed.path("baselines"), feed.path("report"), feed.path("checkpoint")
+        await_all(
+            start_live_report(
+                feed.inbox.stream(spark), feed.profiles, *paths, lambda: instant, interval=None
+            )
+        )
+        return tuples(whole_target(spark, paths[1], LIVE_REPORT).read())
+
+    past = frame(spark, [("h", "c1", 4.0, NOON, NOON.date(), "Food")], schemas.ENRICHED_ORDER)
+    store_baseline(past, NOON, feed.path("baselines"))
+    feed.send(payload(timestamp=NOON))
+    assert report_at(NOON) == [("Food", 4.0, 10.0, 6.0, NOON)]
+    assert report_at(NOON + 9 * DAY) == []
+
+
+def test_the_dashboard_catches_up_by_the_clock_and_needs_its_baseline(spark, feed):
+    def run_until(instant) -> None:
+        await_all(board.start(feed.inbox.stream(spark), feed.profiles, lambda: instant, None))
+
+    board = Dashboard(spark, feed.path("board"), NOON, HOUR, recent=2 * HOUR)
+    placed = NOON - 3 * DAY
+    board.seed(
+        frame(spark, [("h", "c1", 4.0, placed, placed.date(), "Food")], schemas.ENRICHED_ORDER)
+    )
+    feed.send(payload(timestamp=NOON), at=NOON + MINUTE)
+    run_until(NOON + HOUR)
+    run_until(NOON + 3 * HOUR + MINUTE)
+    differences = [(NOON + hours * HOUR, gap) for hours, gap in enumerate([None, 6.0, 6.0, None])]
+    assert tuples(board.reports.read(), "as_of", "difference") == differences
+    notices = tuples(board.notices.read(), "refreshed_at", "movement")
+    assert notices == [(NOON + HOUR, "entered"), (NOON + 3 * HOUR, "left")]
+
+    board.baselines.path = feed.path("mistyped")
+    with pytest.raises(StreamingQueryException, match="no baseline"):
+        run_until(NOON + 4 * HOUR)
+    assert tuples(board.reports.read(), "as_of", "difference") == differences
+
+
+def test_a_merge_reads_only_the_dates_of_its_orders_and_can_go_by_arrival(spark, feed, monkeypatch):
+    times = [NOON - age * DAY for age in range(20)]
+    past = [(f"o{age}", "c1", 1.0, time, time.date()) for age, time in enumerate(times)]
+    upserts.seed_order_merge(
+        frame(spark, past, f"{schemas.ORDER_HEADER}, date date"), feed.path("orders")
+    )
+    # As on a topic whose second partition has the lower offsets.
+    feed.send(payload("o7", amount=2.0, timestamp=NOON), ids=[900], at=NOON)
+    feed.send(payload("o7", amount=3.0, timestamp=NOON), payload("new"), ids=[5, 6], at=NOON + HOUR)
+
+    asked, read = [], DatedTable.read
+    monkeypatch.setattr(
+        DatedTable, "read", lambda table, dates: asked.extend(dates) or read(table, dates)
+    )
+    paths = feed.path("orders"), feed.path("checkpoint")
+    await_all(upserts.start_order_merge(feed.inbox.stream(spark), *paths, None, by_arrival=True))
+    assert set(asked) == {str(times[7].date()), str(NOON.date())}
+    stored = read(upserts.unique_order_table(spark, paths[0]))
+    assert stored.count() == 21
+    assert tuples(stored.where("order_id = 'o7'"), "amount", "date") == [(3.0, NOON.date())]
 
 
 def test_no_message_lands_in_both_tables_when_customers_change_before_a_replay(feed, monkeypatch):
