@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import Column
 
 from ordertide.llm import arrays
-from ordertide.llm.pieces import PIECE_CHUNK_BYTES, Encoded, PieceEncoder
+from ordertide.llm.pieces import Encoded, PieceEncoder
 from ordertide.llm.tasks import InChunks, column_function
 from ordertide.llm.transducer import MergeTransducer
 from ordertide.llm.utf8 import Utf8Stream
@@ -22,6 +22,7 @@ from ordertide.llm.utf8 import Utf8Stream
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DECODED_AT_ONCE = 4096
+_PIECE_SLOT_BITS = 20
 
 
 class ByteBpe:
@@ -52,7 +53,7 @@ class ByteBpe:
 
         A null or empty text has no ids.
         """
-        return column_function(InChunks(self.encode_texts, PIECE_CHUNK_BYTES), "array<int>")(text)
+        return column_function(InChunks(self.encode_texts), "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty for a null list.
@@ -91,7 +92,7 @@ class ByteBpe:
 
     @cached_property
     def _by_pieces(self) -> PieceEncoder:
-        return PieceEncoder(self._encode_each)
+        return PieceEncoder(self._encode_each, _PIECE_SLOT_BITS)
 
     @cached_property
     def _spellings(self) -> pa.Array:

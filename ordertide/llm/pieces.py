@@ -9,14 +9,10 @@ import pyarrow as pa
 from ordertide.llm import arrays
 from ordertide.llm.words import LOW_BYTES, eight_byte_windows
 
-# Larger chunks repeat more of their words.
-PIECE_CHUNK_BYTES = 2 * 2**20
-
 # The ids of some texts, one after the other, and their offsets.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_SLOT_BITS = 21
-_REMEMBERED_IDS = 2**23
+_IDS_PER_SLOT = 4
 _LONGEST_KEY = 23
 
 
@@ -45,13 +41,13 @@ class PieceEncoder:
     """Encodes texts by cutting them into pieces, and passes on only the pieces that are new to it.
 
     The cuts are ones that the split pattern makes too, so the ids are those of the whole text. The
-    pieces are remembered in a table of about 100 MB, in which a newcomer takes over its slot.
+    pieces are remembered in a table of 48 bytes per slot, in which a newcomer takes over its slot.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Encoded]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list[str]], Encoded], slot_bits: int):
+        self._encode_pieces, self._slot_bits = encode_pieces, slot_bits
         # A slot has three words of key, and one with the start and the number of the piece's ids.
-        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
+        self._slots = np.zeros((2**slot_bits, 4), np.uint64)
         self._ids, self._used = np.empty(0, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -74,7 +70,8 @@ class PieceEncoder:
         """Where the ids of each piece are remembered, after encoding those that were not."""
         content, offsets = arrays.flat_bytes(pieces)
         if self._used + len(content) > len(self._ids):
-            self._ids, self._used = np.empty(max(len(content), _REMEMBERED_IDS), np.int32), 0
+            capacity = max(len(content), _IDS_PER_SLOT * len(self._slots))
+            self._ids, self._used = np.empty(capacity, np.int32), 0
             self._slots = np.zeros(self._slots.shape, np.uint64)
 
         lengths, windows = np.diff(offsets), eight_byte_windows(content)
@@ -84,7 +81,7 @@ class PieceEncoder:
             rows[:, word] = read & LOW_BYTES[np.clip(lengths - step, 0, 8)]
             mixed = arrays.mix(mixed + rows[:, word])
         rows[:, 2] |= np.minimum(lengths, _LONGEST_KEY + 1).astype(np.uint64) << 56
-        slots = (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = (mixed >> (64 - self._slot_bits)).view(np.int64)
         held = self._slots.take(slots, axis=0)
         rows[:, 3] = held[:, 3]
 

@@ -24,13 +24,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ordertide.llm import arrays
 from ordertide.llm.documents import texts_of
-from ordertide.llm.pieces import PIECE_CHUNK_BYTES, Encoded, PieceEncoder
+from ordertide.llm.pieces import Encoded, PieceEncoder
 from ordertide.llm.tasks import Batches, map_batches
 from ordertide.llm.workspace import WRITE_SETTINGS
 from ordertide.session import tuned
 
 _STRIPES = "doc_id long, first_doc_id long, start_in_file long, n_tokens long, ids array<int>"
 _MANIFEST = "first_doc_id long, last_doc_id long, file_tokens long, file_start long"
+# Larger chunks repeat more of their words.
+_CHUNK_BYTES = 2 * 2**20
+_PIECE_SLOT_BITS = 21
 
 
 class TextEncoder:
@@ -73,7 +76,7 @@ class TextEncoder:
 
     @cached_property
     def _by_pieces(self) -> PieceEncoder:
-        return PieceEncoder(self._encode_pieces)
+        return PieceEncoder(self._encode_pieces, _PIECE_SLOT_BITS)
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -148,7 +151,7 @@ def _stripes(spark: SparkSession, folder: str) -> DataFrame:
 def _encode_file(encoder: Broadcast, end_id: int, batches: Batches) -> Batches:
     first_doc_id, written = None, 0
     for batch in batches:
-        for chunk in arrays.text_slices(batch["text"], PIECE_CHUNK_BYTES):
+        for chunk in arrays.text_slices(batch["text"], _CHUNK_BYTES):
             doc_ids = batch["doc_id"][chunk].to_numpy()
             first_doc_id = doc_ids[0] if first_doc_id is None else first_doc_id
             ids, offsets = arrays.flat_lists(encoder.value(batch["text"][chunk]))

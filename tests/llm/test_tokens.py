@@ -75,9 +75,9 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert ids.to_pylist() == [library_ids(text, name) for text in texts]
 
 
-def test_ids_stay_right_when_the_caches_overflow(monkeypatch):
-    monkeypatch.setattr("ordertide.llm.pieces._SLOT_BITS", 4)
-    monkeypatch.setattr("ordertide.llm.pieces._REMEMBERED_IDS", 3000)
+@pytest.mark.parametrize("slot_bits", [4, 10])
+def test_ids_stay_right_when_the_caches_overflow(monkeypatch, slot_bits):
+    monkeypatch.setattr("ordertide.llm.bpe._PIECE_SLOT_BITS", slot_bits)
     own, public = ByteBpe(ranks("byte_bpe_50k")), encoders()[1]
     forgetful = MergeTransducer(ranks("byte_bpe_50k"), max_moves=7)
     for seed in range(30):
