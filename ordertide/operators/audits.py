@@ -9,7 +9,8 @@ from ordertide.functions.clock import HOUR, MINUTE, micros, seconds_between, slo
 from ordertide.functions.numbers import is_finite, ratio, same_money
 from ordertide.operators.joins import lookup
 from ordertide.operators.orders import basket, distinct_orders, lines_total, paid_orders
-from ordertide.operators.ranking import with_previous, with_running_totals
+from ordertide.operators.ranking import with_previous
+from ordertide.sources.scratch import materialize, with_running_totals
 from ordertide.operators.rollups import order_totals
 
 
@@ -41,22 +42,20 @@ def validate_orders(history: DataFrame, customers: DataFrame, products: DataFram
     }
     verdicts = {rule: F.bool_or(broken) for rule, broken in own_rules.items()}
     verdicts["repeated"] = F.count("*") > 1
-    own_findings = (
-        history.groupBy("order_id")
-        .agg(F.array(*(F.when(broken, rule) for rule, broken in verdicts.items())).alias("rules"))
-        .select("order_id", F.explode("rules").alias("rule"))
-        .dropna()
-    )
+    rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in verdicts.items())))
+    orders = history.groupBy("order_id", "customer_id", basket().alias("basket"))
+    orders = materialize(orders.agg(rules.alias("rules")))
+    own_findings = orders.select("order_id", F.explode("rules").alias("rule"))
 
     def unknown(kind: str, used: Column, listed: DataFrame) -> DataFrame:
         key = f"{kind}_id"
-        uses = history.select("order_id", used.alias(key)).dropna()
+        uses = orders.select("order_id", used.alias(key)).dropna()
         missing = lookup(uses, listed.select(key).distinct(), key, "left_anti")
         return missing.select("order_id", F.lit(f"unknown_{kind}").alias("rule"))
 
     return (
         own_findings.union(unknown("customer", F.col("customer_id"), customers))
-        .union(unknown("product", F.explode(basket()), products))
+        .union(unknown("product", F.explode("basket"), products))
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("rule")).alias("broken_rules"))
     )

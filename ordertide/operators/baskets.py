@@ -19,7 +19,8 @@ def frequent_sets(
 
     Rare products are taken out of the baskets first and equal baskets merged. Sets then grow one
     product at a time, and only a set that proved frequent is extended. Each size takes one scan of
-    the baskets, of which nothing but counts is shuffled.
+    the baskets, of which nothing but counts is shuffled, and first drops from them the products
+    that no frequent set of the size before holds.
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
@@ -27,31 +28,36 @@ def frequent_sets(
     orders = materialize(distinct_orders(with_baskets, "basket").where(F.size("basket") > 0))
     total = orders.count()
     needed = max(min_orders, math.ceil(total * Fraction(str(min_support))))
-    baskets = materialize(spread(_baskets_of_frequent_products(orders, needed)))
+    products = orders.select(F.explode("basket").alias("product_id")).groupBy("product_id").count()
+    products, baskets = products.where(F.col("count") >= needed), orders.groupBy("basket").count()
 
-    # An occurrence is a basket, a set found in it, and the place of that set's last product.
-    empty_set = {"product_ids": F.array().cast("array<string>"), "place": F.lit(0)}
-    occurrences, found = _extend(baskets.withColumns(empty_set)), []
-    for _ in range(max_size - 1):
-        extended = _extend(occurrences)
-        counts = extended.groupBy("product_ids").agg(F.sum("count").alias("order_count"))
+    found = []
+    for size in range(2, max_size + 1):
+        baskets = materialize(spread(_reduced_to(products, baskets, size)))
+        # An occurrence is a basket, a set found in it, and the place of that set's last product.
+        empty_set = {"product_ids": F.array().cast("array<string>"), "place": F.lit(0)}
+        occurrences = _extend(_extend(baskets.withColumns(empty_set)))
+        for smaller in found:
+            occurrences = _extend(occurrences.join(smaller, "product_ids", "left_semi"))
+        counts = occurrences.groupBy("product_ids").agg(F.sum("count").alias("order_count"))
         found.append(materialize(counts.where(F.col("order_count") >= needed)))
-        occurrences = extended.join(found[-1], "product_ids", "left_semi")
+        products = found[-1].select(F.explode("product_ids").alias("product_id")).distinct()
 
     support = F.col("order_count") / max(total, 1)
     return reduce(DataFrame.union, found).withColumn("support", support)
 
 
-def _baskets_of_frequent_products(orders: DataFrame, needed: int) -> DataFrame:
-    items = orders.select("order_id", F.explode("basket").alias("product_id"))
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")
+def _reduced_to(products: DataFrame, baskets: DataFrame, least_size: int) -> DataFrame:
+    """The counted baskets with only the given products, if they keep ``least_size`` of them."""
+    named = baskets.withColumn("origin", F.md5(F.to_json("basket")))
+    items = named.select("origin", "count", F.explode("basket").alias("product_id"))
     return (
-        sized_lookup(items, frequent, ["product_id"], "order_id")
-        .groupBy("order_id")
+        sized_lookup(items, products.select("product_id"), ["product_id"], "origin")
+        .groupBy("origin", "count")
         .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .where(F.size("basket") > 1)
+        .where(F.size("basket") >= least_size)
         .groupBy("basket")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
 
 

@@ -135,9 +135,9 @@ def drift_alarms(
     scores = periods.select("industry", "date", z.alias("z")).dropna()
 
     def cusum(sign: int) -> Column:
-        so_far = F.collect_list("z").over(industry.orderBy("date"))
-        zero = F.lit(0.0)
-        return F.aggregate(so_far, zero, lambda sum_, z: F.greatest(zero, sum_ + sign * z - slack))
+        """A sum that is held at 0 from below equals the free sum less its lowest point so far."""
+        free = F.sum(sign * F.col("z") - slack).over(industry.orderBy("date"))
+        return free - F.least(F.min(free).over(industry.orderBy("date")), F.lit(0.0))
 
     charted = scores.withColumns({"rise": cusum(1), "fall": cusum(-1)})
     return charted.withColumn("alarm", F.greatest("rise", "fall") > limit)
