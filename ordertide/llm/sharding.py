@@ -92,18 +92,22 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, room: Sequence[float]) -> DataFrame:
-    """The documents that would have more neighbours in a ``target`` shard with room for them."""
-    homes = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-    votes = edges.join(homes, "neighbour").groupBy("doc_id", "target").count()
+    """The documents that would have more neighbours in a ``target`` shard with room for them.
+
+    ``crowd`` is the fewest links that any of those neighbours has.
+    """
+    homes = placed.select("doc_id", "shard", "degree").toDF("neighbour", "target", "crowd")
+    votes = edges.join(homes, "neighbour").groupBy("doc_id", "target")
+    votes = votes.agg(F.count("*").alias("count"), F.min("crowd").alias("crowd"))
     at_home = F.col("target") == F.col("shard")
     free = F.lit(room)[F.col("target")]
-    option = F.when(~at_home & (free >= F.col("size")), F.struct("count", free, "target"))
+    option = F.when(~at_home & (free >= F.col("size")), F.struct("count", free, "target", "crowd"))
     choices = votes.join(placed, "doc_id").groupBy(*placed.columns)
     choices = choices.agg(
         F.max(option).alias("best"), F.sum(F.when(at_home, F.col("count"))).alias("own")
     )
     gain = (F.col("best.count") - F.coalesce("own", F.lit(0))).alias("gain")
-    return choices.select(*placed.columns, "best.target", gain).where("gain > 0")
+    return choices.select(*placed.columns, "best.target", "best.crowd", gain).where("gain > 0")
 
 
 def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -117,12 +121,16 @@ def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _within_quota(moves: DataFrame, shard: str, quotas: Sequence[float]) -> DataFrame:
-    """The moves that fit each shard's quota, taking those with more gain per byte first."""
-    worth = F.floor(F.log2(F.col("gain") / F.col("size")))
-    queued = _with_total_before(moves, [shard], F.col("size"), first_by=-worth)
-    return queued.where(
-        F.col("before") + F.col("size") <= F.lit(quotas)[F.col(shard)]
-    ).drop("before")
+    """The moves that fit each shard's quota.
+
+    Those that gather small groups come first, since a huge one must be split anyway, and then those
+    with more gain per byte.
+    """
+    bytes_per_link = F.floor(F.log2(F.col("size") / F.col("gain")))
+    turn = 128 * F.floor(F.log2("crowd")) + bytes_per_link
+    queued = _with_total_before(moves, [shard], F.col("size"), first_by=turn)
+    fits = F.col("before") + F.col("size") <= F.lit(quotas)[F.col(shard)]
+    return queued.where(fits).drop("before")
 
 
 def _poured(nodes: DataFrame, amounts: Sequence[float]) -> DataFrame:
