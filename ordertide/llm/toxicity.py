@@ -283,11 +283,11 @@ def _drawn(sentences: DataFrame, count: int) -> list[Sentence]:
 
 
 def _disguised(sentences: list[Sentence], insults: set[str]) -> list[Sentence]:
-    """The sentences again, with a character or two doubled or slipped into each insult."""
+    """The sentences with characters doubled or slipped into each insult, more if it is long."""
     draws = random.Random(0)
 
     def disguise(word: str) -> str:
-        for _ in range(draws.randint(1, 1 + len(word) // 7)):
+        for _ in range(draws.randint(1, max(len(word) - 3, 2) // 2)):
             place = draws.randrange(1, max(len(word), 2))
             word = word[:place] + draws.choice(
                 [word[place - 1 : place], draws.choice(_FILLERS)]

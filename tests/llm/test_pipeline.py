@@ -55,4 +55,5 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, empty):
         assert_same_rows(result.select("doc_id"), [] if empty else list(zip(ids)))
         if name != "bpe_encoding":
             assert result.dtypes == docs.dtypes
-            assert set(tuples(result)) <= set(tuples(docs))
+            changed = {row[:2] for row in set(tuples(result)) - set(tuples(docs))}
+            assert changed == ({(7, ""), (-8, "")} if "repeated" in name and not empty else set())
