@@ -1,40 +1,37 @@
 """Running this package's NumPy and Arrow code inside Spark tasks."""
 
-import io
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ordertide
 from ordertide.llm.arrays import CHUNK_BYTES, text_slices
 from ordertide.operators.joins import spread
-from ordertide.sources.folders import write_bytes
-from ordertide.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied_applications: set[str] = set()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it already came as an archive."""
-    context, root = spark.sparkContext, Path(ordertide.__file__).parent
-    if context.applicationId in _supplied_applications or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.write(source, source.relative_to(root.parent))
-    folder = scratch_folder(spark, "ordertide")
-    path = f"{folder.path}/{folder.name}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+    root = Path(ordertide.__file__).parent
+    path = Path(SparkFiles.getRootDirectory(), "outgoing", "ordertide-library.zip")
+    with _shipping:
+        if path.exists() or not root.is_dir():
+            return
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in sorted(root.rglob("*.py")):
+                archive.write(source, source.relative_to(root.parent))
+        spark.sparkContext.addPyFile(str(path))
 
 
 def column_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
