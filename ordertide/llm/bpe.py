@@ -51,7 +51,9 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, each match of the pattern on its own and without special tokens.
 
-        A null or empty text has no ids.
+        A null or empty text has no ids, and a long one, even without a space, takes linear time.
+        Of equal ranks the leftmost merges first. Each row is encoded alone, so repeated rows, other
+        columns and empty tables need no care.
         """
         return column_function(InChunks(self.encode_texts), "array<int>")(text)
 

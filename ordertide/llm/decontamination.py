@@ -43,6 +43,8 @@ def leaked_items(
     ``benchmark`` has ``item_id`` and ``text``. Coverage is the share of the item's words that lie
     in tiles of at least ``min_match`` words, so a text with fewer words, or a null one, matches
     nothing. On either side, rows without an id are ignored and rows that share one count once.
+    Texts of any length are searched whole, other columns are ignored, and if either table is empty
+    there is no leak.
     """
     texts = texts_of(docs)
     items = identified(benchmark.select("item_id", "text"), "item_id").toDF("item_id", "item_text")

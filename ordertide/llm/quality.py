@@ -68,7 +68,12 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. A null text scores as the empty text does."""
+        """The probability of label 1.
+
+        It depends on the whole text, however long, and on nothing else. So repeated rows tie, other
+        columns do not matter, and no rows give no scores. A null or empty text gets the
+        intercept's.
+        """
         return column_function(InChunks(self.probabilities, 2**18), "double")(text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:

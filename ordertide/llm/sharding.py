@@ -30,7 +30,8 @@ def balanced_shards(
     partitioned.
 
     Rows without an id are ignored, a repeated id takes its largest size, and a size that is null or
-    below 1 counts as 1. Links that repeat, loop, or name an unknown document have no effect.
+    below 1 counts as 1. Links that repeat, loop, or name an unknown document have no effect. Ties
+    go to the shard with more room, other columns are ignored, and an empty table gives no rows.
     """
     with Workspace(sizes.sparkSession, "sharding") as work:
         size = F.greatest(F.max("size"), F.lit(1)).cast("long").alias("size")

@@ -102,7 +102,8 @@ def write_token_files(
 ) -> None:
     """Encode each document, end it with ``end_id`` and store it in ``folder``.
 
-    A null or empty text is stored as just the end id. Rows without an id are left out, rows that
+    A null or empty text is stored as just the end id, and a long one whole. Other columns are
+    ignored. Rows without an id are left out, rows that
     share one are stored once, and an empty table makes an empty store. An existing store is never
     overwritten. Executors need no access to ``tokenizer_path``.
     """

@@ -54,7 +54,12 @@ class ToxicityModel:
         return type(self), (self.kernel, self.weights, self.pooling)
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, and at least 0.5 for a toxic text. A null text scores as an empty one."""
+        """From 0 to 1, and at least 0.5 for a toxic text.
+
+        The score depends on the whole text, however long, and on nothing else. So repeated rows
+        tie, other columns do not matter, and no rows give no scores. A null text scores as an empty
+        one.
+        """
         return column_function(InChunks(self.text_scores, _CHUNK_BYTES), "double")(text)
 
     def text_scores(self, texts: pa.Array) -> pa.Array:

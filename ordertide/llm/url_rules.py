@@ -34,8 +34,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Where none fits, ``rule`` is null and the verdict is ``default``.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows and null ids are
-    answered like any other, and further columns are ignored. A rule without a host, or with a
-    verdict other than allow or block, is ignored; one without a path fits every path.
+    answered like any other, as is a URL of any length. Further columns are ignored, and an empty
+    table gives no rows. A rule without a host, or with a verdict other than allow or block, is
+    ignored; one without a path fits every path.
     """
     url = F.coalesce("url", F.lit(""))
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
