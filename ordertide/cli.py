@@ -29,13 +29,17 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 
 def target(text: str) -> Target:
-    """A folder, or a database table written as ``jdbc:...#table``."""
+    """A folder, or a database table written as ``jdbc:...#table`` or ``jdbc:...#table:TYPE``.
+
+    The type is that of the text columns, should the table have to be created.
+    """
     if not text.startswith("jdbc:"):
         return text
     url, separator, table = text.rpartition("#")
     if not separator:
         raise argparse.ArgumentTypeError("a database target is written as jdbc:...#table")
-    return Database(url, table)
+    table, _, text_type = table.partition(":")
+    return Database(url, table, text_type=text_type or Database.text_type)
 
 
 def interval(text: str) -> Interval:

@@ -39,20 +39,23 @@ class Whereabouts:
 def best_versions(
     messages: DataFrame, rank: Column, stored: Whereabouts | None = None
 ) -> DataFrame:
-    """A stream of updates: the valid message of least ``rank`` of each order that got a new one.
+    """A stream of updates: each order's valid message of least ``rank``, whenever that changes.
 
     ``dates`` lists where an earlier version may be stored. It is empty for a new order.
     """
     sightings = valid_orders(messages).select("order_id", *_VERSION, rank.alias("rank"))
     if stored:
         sightings = sightings.unionByName(stored.stream(), allowMissingColumns=True)
+    # In a stream this is the time of the batch, and a replayed batch gets the same.
+    sightings = sightings.withColumn("seen_at", F.current_timestamp())
     orders = sightings.groupBy("order_id").agg(
-        F.min_by(F.struct(*_VERSION), "rank").alias("best"),
+        F.min_by(F.struct(*_VERSION, "seen_at"), "rank").alias("best"),
+        F.max("seen_at").alias("last_seen_at"),
         F.collect_set(F.struct("date")).alias("places"),
         F.count("*").alias("copies"),
     )
     dates = F.when(F.col("copies") > 1, F.col("places.date")).otherwise(F.array()).alias("dates")
-    return orders.where(F.col("best.message_id").isNotNull()).select("order_id", "best.*", dates)
+    return orders.where("best.seen_at = last_seen_at").select("order_id", "best.*", dates)
 
 
 def possible_places(batch: Batch, versions: DataFrame) -> DataFrame:

@@ -102,3 +102,4 @@ def test_main_shows_a_named_query(spark, odd_dir, capsys):
 def test_targets():
     assert cli.target("s3a://bucket/report") == "s3a://bucket/report"
     assert cli.target("jdbc:mariadb://db/sales#top") == Database("jdbc:mariadb://db/sales", "top")
+    assert cli.target("jdbc:mariadb://db/sales#top:TEXT").text_type == "TEXT"

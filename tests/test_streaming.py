@@ -1,5 +1,7 @@
 """Streams give the same rows whatever the batches, the reading order and the crashes."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from ordertide.functions.clock import DAY, HOUR, MINUTE, utc
 from ordertide.jobs.reporting import store_baseline
 from ordertide.operators.customers import customer_profiles
 from ordertide.plans.run import REPORT, Run
+from ordertide.session import tuned
 from ordertide.sources.database import whole_target
 from ordertide.sources.deliveries import DeliveryFolder
 from ordertide.sources.messages import MessageFolder
@@ -43,7 +46,7 @@ class Saboteur:
     """
 
     def __init__(self, monkeypatch):
-        self._writes_left = -1
+        self._writes_left: dict[str, int] = {}
         append, publish = DatedTable.append, DatedTable._publish
 
         def torn_append(table, rows):
@@ -55,41 +58,88 @@ class Saboteur:
         monkeypatch.setattr(SnapshotTable, "replace", self._guarded(SnapshotTable.replace, crash))
 
     def run(self, start, folder: str) -> None:
-        for self._writes_left in count():
+        """Sabotage the job whose tables are under ``folder``."""
+        for self._writes_left[folder] in count():
+            allowed = self._writes_left[folder]
             try:
                 await_all(start())
                 break
             except StreamingQueryException as error:
                 assert "made-up failure" in str(error)
-        self._writes_left = -1
+        self._writes_left[folder] = -1
         notes = [path for path in Path(folder).glob("**/commits/*") if "1" in path.name]
-        assert notes
+        assert allowed and notes
         for note in notes:
             note.unlink()
         await_all(start())
 
     def _guarded(self, write, fatal_write):
-        def guarded(*arguments):
-            self._writes_left -= 1
-            (fatal_write if self._writes_left == -1 else write)(*arguments)
+        def guarded(table, *arguments):
+            for folder in list(self._writes_left):
+                if table.path.startswith(folder):
+                    self._writes_left[folder] -= 1
+                    if self._writes_left[folder] == -1:
+                        fatal_write(table, *arguments)
+            write(table, *arguments)
 
         return guarded
 
 
+@pytest.fixture(scope="module")
+def sabotaged_checks(request, spark, odd_dir):
+    """The outcomes of the selected queries under sabotage, run a few at a time."""
+    current = threading.local()
+    early_message = F.hash("message_id") > 0
+    early_part = F.when(F.col("delivered_at") == RESTART_AT, F.hash("company_name") > 0)
+    early_delivery = early_part.otherwise(F.col("delivered_at") < RESTART_AT)
+
+    def replay(run, start, deliveries=False):
+        def arrive(early: bool) -> None:
+            if deliveries:
+                is_early = early_delivery | F.lit(current.filed_in_time)
+                rows = run.table("customer_deliveries").where(is_early == early)
+                filed = rows.withColumn("delivery", F.unix_micros("delivered_at"))
+                filed.write.parquet(run.deliveries.path, "append", "delivery")
+            run.feed.add(run.table("order_messages").where(early_message == early))
+
+        arrive(early=True)
+        await_all(start(run.feed.stream(spark)))
+        arrive(early=False)
+        saboteur.run(lambda: start(run.feed.stream(spark)), run.path(""))
+
+    def sabotaged_check(name: str) -> None:
+        # A message cannot see a delivery that is not filed yet, unless it may wait for one. Where
+        # it may, one delivery even comes in two parts.
+        current.filed_in_time = name.endswith("refresh")
+        check(spark, name, odd_dir)
+
+    selected = [item for item in request.session.items if "sabotaged_checks" in item.fixturenames]
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        tuned(spark, {"spark.sql.shuffle.partitions": "2"}),
+        ThreadPoolExecutor(5) as pool,
+    ):
+        saboteur = Saboteur(patch)
+        patch.setattr(Run, "feed", property(lambda run: MessageFolder(run.path("inbox"))))
+        patch.setattr(Run, "replay", replay)
+        names = [item.callspec.params["name"] for item in selected]
+        return {name: pool.submit(sabotaged_check, name) for name in names}
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "scheduled_top_movers",
+        "stream_top_movers_change_feed",
         "enrich_order_stream",
         "quarantine_unmatched_orders",
         "enrich_with_customer_refresh",
-        "scheduled_top_movers",
         "monitor_industries_with_refresh",
         "stream_dedupe_orders",
         "merge_live_orders_into_history",
         "stream_retry_unmatched_orders",
         "stream_current_customers",
         "live_top_movers",
-        "stream_top_movers_change_feed",
         "repair_late_rollup_days",
         "stream_hourly_industry_totals",
         "stream_sliding_industry_average",
@@ -100,32 +150,8 @@ class Saboteur:
         "approx_heavy_customers",
     ],
 )
-def test_result_survives_disorder_and_crashes(spark, odd_dir, monkeypatch, settings, name):
-    settings({"spark.sql.shuffle.partitions": "2"})
-    saboteur = Saboteur(monkeypatch)
-    early_message = F.hash("message_id") > 0
-    # A message cannot see a delivery that is not filed yet, unless it may wait for one. Where it
-    # may, one delivery even comes in two parts.
-    filed_in_time = name in ("enrich_with_customer_refresh", "monitor_industries_with_refresh")
-    early_part = F.when(F.col("delivered_at") == RESTART_AT, F.hash("company_name") > 0)
-    early_delivery = early_part.otherwise(F.col("delivered_at") < RESTART_AT) | F.lit(filed_in_time)
-
-    def replay(run, start, deliveries=False):
-        def arrive(early: bool) -> None:
-            if deliveries:
-                rows = run.table("customer_deliveries").where(early_delivery == early)
-                filed = rows.withColumn("delivery", F.unix_micros("delivered_at"))
-                filed.write.parquet(run.deliveries.path, "append", "delivery")
-            run.feed.add(run.table("order_messages").where(early_message == early))
-
-        arrive(early=True)
-        await_all(start(run.feed.stream(spark)))
-        arrive(early=False)
-        saboteur.run(lambda: start(run.feed.stream(spark)), run.path(""))
-
-    monkeypatch.setattr(Run, "feed", property(lambda run: MessageFolder(run.path("inbox"))))
-    monkeypatch.setattr(Run, "replay", replay)
-    check(spark, name, odd_dir)
+def test_result_survives_disorder_and_crashes(sabotaged_checks, name):
+    sabotaged_checks[name].result()
 
 
 @pytest.mark.parametrize(
@@ -368,7 +394,7 @@ def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch
     update()
     feed.send(payload("m1", "nobody"), payload("m2", "c1", 40.0, NOON), ids=[1, 2])
     Saboteur(monkeypatch).run(
-        lambda: warehouse.start_stream(feed.inbox.stream(spark), feed.profiles, None), feed.folder
+        lambda: warehouse.start_stream(feed.inbox.stream(spark), feed.profiles, None), feed.path("")
     )
 
     files = data_files(warehouse.orders.path)
@@ -380,6 +406,15 @@ def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch
     assert tuples(warehouse.quarantine.read(), "reason", "payload") == [("malformed", b"")]
 
 
+def test_a_copy_of_a_stored_order_does_not_change_its_industries(spark, feed):
+    warehouse = Warehouse(spark, feed.path("warehouse"))
+    for industry in ("Food", "Paper"):
+        feed.send(payload("o1"))
+        customers = feed.list_customers(f"c1,A,{industry}")
+        await_all(warehouse.start_stream(feed.inbox.stream(spark), customers, None))
+    assert tuples(warehouse.orders.read(), "order_id", "industry") == [("o1", "Food")]
+
+
 def test_repair_leaves_untouched_dates_alone(spark, feed, odd_dir):
     output = feed.path("rollup")
     totals.seed_rollup_repair(Run(spark, odd_dir).table("industry_orders"), output)
