@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ordertide.llm import arrays
+from ordertide.llm.tasks import Batches
 
 # The best nodes known for an ``owner``, best first. ``fresh`` marks those not yet followed up.
 LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<boolean>"
@@ -25,6 +26,37 @@ def pack_vectors(dimension: int, scale: float | None, vectors: pa.Array) -> pa.A
     return arrays.binary_array(matrix.astype(np.float32), np.arange(len(vectors) + 1) * dimension)
 
 
+def ties_of(degree: int, batches: Batches) -> Batches:
+    """Lists of each hub's members: itself, its neighbours, and the best of those who list it."""
+    for lists in batches:
+        nodes, offsets = arrays.flat_lists(lists["nodes"])
+        scores, fresh = arrays.flat_lists(lists["scores"])[0], arrays.flat_lists(lists["fresh"])[0]
+        own = lists["owner"].to_numpy()
+        owners, sure = np.repeat(own, np.diff(offsets)), len(own) + len(nodes)
+        hubs, places = np.unique(np.concatenate([own, owners, nodes]), return_inverse=True)
+        members = np.concatenate([own, nodes, owners])
+        scores = np.concatenate([np.full(sure, np.inf, np.float32), scores])
+        fresh = np.concatenate([np.zeros(len(own), dtype=bool), fresh, fresh])
+        yield _best(hubs, places, members, scores, fresh, 2 * degree)
+
+
+def block_members(most: int, ties: pa.Table) -> pa.Table:
+    """Turn the lists of a block's hubs around, after cutting each to the ``most`` members."""
+    lists = merge_lists(most, ties)
+    nodes, offsets = arrays.flat_lists(lists["nodes"])
+    order = np.argsort(nodes)
+    hubs = np.repeat(lists["owner"].to_numpy(), np.diff(offsets))[order]
+    fresh, bounds = arrays.flat_lists(lists["fresh"])[0][order], arrays.run_offsets(nodes[order])
+    memberships = pa.StructArray.from_arrays([hubs, fresh], ["hub", "fresh"])
+    return pa.table(
+        {
+            "block": pa.repeat(ties["block"][0], len(bounds) - 1),
+            "node": nodes[order[bounds[:-1]]],
+            "hubs": arrays.list_array(memberships, bounds),
+        }
+    )
+
+
 def introduce_members(degree: int, block: pa.Table) -> pa.Table:
     """The local join: offer each member its best matches among the others around the same hub.
 
@@ -54,21 +86,21 @@ def introduce_members(degree: int, block: pa.Table) -> pa.Table:
 
 
 def visit_neighbours(beam: int, visits: pa.Table, block: pa.Table) -> pa.Table:
-    """Score the members around each visited ``hub``; offer the owner those above its floor."""
+    """Score the members around the visited ``hubs``; offer each owner those above its floor."""
     if not len(visits) or not len(block):
         return _offered(np.zeros(0, np.int64), np.zeros(0, np.int64), [], beam)
     hubs, members, _ = _neighbourhoods(block)
-    visited = np.searchsorted(hubs, visits["hub"].to_numpy())
-    owners, owner_places = np.unique(visits["owner"].to_numpy(), return_inverse=True)
+    visited, offsets = arrays.flat_lists(visits["hubs"])
+    visited, visitors = np.searchsorted(hubs, visited), arrays.owners_of(offsets)
     vectors, queries, floors = _matrix(block), _matrix(visits), visits["floor"].to_numpy()
     offers = []
-    for start in range(0, len(visits), _HUBS_AT_ONCE):
-        some = slice(start, start + _HUBS_AT_ONCE)
-        rows = members[visited[some]]
+    for start in range(0, len(visited), _HUBS_AT_ONCE):
+        some = visitors[start : start + _HUBS_AT_ONCE]
+        rows = members[visited[start : start + _HUBS_AT_ONCE]]
         scores = (vectors[rows] @ queries[some, :, None])[:, :, 0]
         ours, theirs = np.nonzero((rows >= 0) & (scores > floors[some, None]))
-        offers.append((owner_places[some][ours], rows[ours, theirs], scores[ours, theirs]))
-    return _offered(owners, block["node"].to_numpy(), offers, beam)
+        offers.append((some[ours], rows[ours, theirs], scores[ours, theirs]))
+    return _offered(visits["owner"].to_numpy(), block["node"].to_numpy(), offers, beam)
 
 
 def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch) -> pa.Table:
@@ -79,7 +111,7 @@ def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch) -> pa.Table:
     return _offered(queries["owner"].to_numpy(), nodes["node"].to_numpy(), offers, count)
 
 
-def merge_lists(count: int, lists: pa.RecordBatch) -> pa.RecordBatch:
+def merge_lists(count: int, lists: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
     """Join each owner's lists into its ``count`` best. A node is fresh if it is so on all lists."""
     owners, places = np.unique(lists["owner"].to_numpy(), return_inverse=True)
     nodes, offsets = arrays.flat_lists(lists["nodes"])
@@ -121,13 +153,13 @@ def _best(
     count: int,
 ) -> pa.RecordBatch:
     pairs = (arrays.mix(nodes) + places.astype(np.uint64)) << 1 | fresh
-    kept = np.argsort(pairs)
-    kept = kept[arrays.run_starts(pairs[kept] >> 1)]
-    # Flipping all but the sign of a positive number's bits makes their order that of falling
-    # scores.
-    bits = scores[kept].view(np.uint32)
-    falling = np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF)
-    kept = kept[np.argsort(places[kept].astype(np.int64) << 32 | falling)]
+    order = np.argsort(pairs)
+    firsts = np.flatnonzero(arrays.run_starts(pairs[order] >> 1))
+    scores = np.maximum.reduceat(scores[order], firsts)
+    places, nodes, fresh = (column[order[firsts]] for column in (places, nodes, fresh))
+    # With all but the sign of a positive number flipped, the bits sort by falling score.
+    bits = scores.view(np.uint32)
+    kept = np.argsort(places.astype(np.int64) << 32 | np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF))
     kept = kept[arrays.places_in_runs(places[kept]) < count]
     offsets = arrays.run_offsets(places[kept])
     lists = [arrays.list_array(column[kept], offsets) for column in (nodes, scores, fresh)]

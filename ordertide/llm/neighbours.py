@@ -1,15 +1,17 @@
 """Approximate search for the largest inner products, on a graph built by NN-descent.
 
 NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures", 2011) starts from random neighbours. Each pass joins the nodes that share a neighbour and
-keeps the best of them. A query then walks the graph greedily: it keeps a beam of the best nodes
-that it has met and visits their neighbours, until none of those is better. All queries walk
-together, with one join per step.
+Measures", 2011) starts from random neighbours. Each pass joins the nodes that share a neighbour,
+their hub, and keeps the best of them. A query then walks the graph greedily: it keeps a beam of the
+best nodes that it has met and visits their neighbours, until these bring nothing better. All
+queries walk together, with one join per step.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ from ordertide.llm.workspace import SortedBuckets, Workspace, stored
 from ordertide.operators.joins import lookup
 from ordertide.operators.ranking import top_per_group
 
-_BLOCKS = "block int, node long, vector binary, hubs array<struct<hub: long, fresh: boolean>>"
+_MEMBERS = "block int, node long, hubs array<struct<hub: long, fresh: boolean>>"
 # The most bytes of vectors that the neighbourhoods of one block can hold, on average.
 _BLOCK_BYTES = 80 * 2**20
 _RANDOM_GROUPS = 3
 _ENTRY_POINTS = 32
 _VISITS_PER_BLOCK = 50_000
+# The walk ends when a step renews less than this share of all beams.
+_ARRIVED = 0.01
 _RECALL_QUERIES = 256
 
 
@@ -48,11 +52,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Da
 
 
 class NeighbourGraph:
-    """A graph of all usable vectors, which can be searched as long as its workspace lasts.
+    """A graph of all ``usable_vectors``, which can be searched as long as its workspace lasts.
 
     Equal vectors are one node, so that copies cannot fill each other's lists. Each node keeps its
     ``degree`` best neighbours, and passes go on until less than a share ``settled`` of them is new.
-    Vectors of different lengths are read as padded with zeros.
+    Vectors of different lengths are read as padded with zeros, and other columns are ignored.
     """
 
     def __init__(self, vectors: DataFrame, work: Workspace, degree: int = 32, settled: float = 0.2):
@@ -60,31 +64,27 @@ class NeighbourGraph:
         points = usable_vectors(vectors)
         firsts = points.groupBy("embedding").agg(F.min("vec_id").alias("node"))
         self._points = work.store(lookup(points, firsts, "embedding"))
+
         distinct = self._points.where("vec_id = node")
         peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-        size, dimension, scale = distinct.agg(
-            F.count("*"), F.max(F.size("embedding")), F.max(peak)
-        ).first()
-        self._size, self._dimension = size, dimension or 1
+        extent = distinct.agg(F.count("*"), F.max(F.size("embedding")), F.max(peak))
+        size, dimension, scale = extent.first()
+        self._dimension = dimension or 1
         self._nodes = work.store(distinct.select("node", self._packed(scale).alias("vector")))
         edge_bytes = size * 2 * degree * 4 * max(self._dimension, 64)
-        self._blocks = max(
-            ceil(edge_bytes / _BLOCK_BYTES), 2 * work.spark.sparkContext.defaultParallelism
-        )
+        cores = work.spark.sparkContext.defaultParallelism
+        self._blocks = max(ceil(edge_bytes / _BLOCK_BYTES), 2 * cores)
 
-        lists = work.store(self._merged(self._local_join(self._random_ties(), None), degree))
+        lists = work.store(_merged(self._local_join(self._random_ties(size), None), degree))
         while _fresh_share(lists) > settled:
             offers = self._local_join(self._ties(lists), lists)
-            lists = work.store(
-                self._merged(offers.union(_followed(lists)), degree), replacing=lists
-            )
-        self._index = SortedBuckets(
-            work.spark, work.folder("graph").path, _BLOCKS, "block", self._blocks
-        )
+            lists = work.store(_merged(offers.union(_followed(lists)), degree), replacing=lists)
+
+        path, schema = work.folder("graph").path, f"{_MEMBERS}, vector binary"
+        self._index = SortedBuckets(work.spark, path, schema, "block", self._blocks)
         work.on_exit(self._index.close)
-        self._index.write(
-            self._in_blocks(self._ties(lists), self._nodes).repartition(self._blocks, "block")
-        )
+        blocks = self._members(self._ties(lists), 2 * degree).join(self._nodes, "node")
+        self._index.write(blocks.repartition(self._blocks, "block"))
         work.release(lists)
         self.measured_recall: float | None = None
 
@@ -94,9 +94,9 @@ class NeighbourGraph:
         """For each usable query, the ``count`` nearest vectors found that have another ``vec_id``.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as
-        ``score``; ties go to the smaller id. Up to 256 queries are also answered by brute force,
-        and the beam is doubled, at most four times, until their ``measured_recall`` is
-        ``min_recall``.
+        ``score``; ties go to the smaller id, and without candidates there are no rows. Up to 256
+        queries are also answered by brute force, and the beam is doubled, at most four times, until
+        their ``measured_recall`` is ``min_recall``.
         """
         queries = usable_vectors(queries).toDF("owner", "embedding")
         queries = self._work.store(queries.withColumn("vector", self._packed(None)))
@@ -115,49 +115,40 @@ class NeighbourGraph:
         pack = column_function(partial(graph_blocks.pack_vectors, self._dimension, scale), "binary")
         return pack(F.slice("embedding", 1, self._dimension))
 
-    def _block_of_hub(self) -> Column:
-        return F.pmod(F.xxhash64("hub"), F.lit(self._blocks)).cast("int").alias("block")
+    def _block_of(self, hub: Column | str) -> Column:
+        return F.pmod(F.xxhash64(hub), F.lit(self._blocks)).cast("int")
 
-    def _random_ties(self) -> DataFrame:
+    def _per_block(
+        self, rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        blocks = rows.repartitionById(self._blocks, "block").groupBy("block")
+        return blocks.applyInArrow(lambda block: compute(block), schema)
+
+    def _random_ties(self, size: int) -> DataFrame:
         """Put each node into a few random groups, which stand in for the first neighbourhoods."""
-        groups = ceil(self._size / self._degree)
-        draws = (
-            F.pmod(F.xxhash64(F.lit(n), "node"), F.lit(groups)) + n * groups
-            for n in range(_RANDOM_GROUPS)
-        )
-        return self._nodes.select(
-            F.explode(F.array(*draws)).alias("hub"), "node", F.lit(True).alias("fresh")
-        )
+        groups = max(ceil(size / self._degree / 4), 1)
+        draw = F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_GROUPS)))
+        group = F.col("draw") * groups + F.pmod(F.xxhash64("draw", "node"), F.lit(groups))
+        alone = F.array("node"), F.array(_no_floor()), F.array(F.lit(True))
+        ties = self._nodes.withColumn("draw", draw).select(group, *alone)
+        return ties.toDF("owner", "nodes", "scores", "fresh")
 
     def _ties(self, lists: DataFrame) -> DataFrame:
-        """Each hub's members: itself, its neighbours, and the best of those who list it."""
-        edges = lists.select("owner", F.inline(F.arrays_zip("nodes", "scores", "fresh")))
-        forward, reverse = edges.toDF("hub", "node", "score", "fresh"), edges.toDF(
-            "node", "hub", "score", "fresh"
-        )
-        reverse = top_per_group(reverse, "hub", [F.desc("score"), "node"], self._degree)
-        own = self._nodes.select(F.col("node").alias("hub"), "node", F.lit(False).alias("fresh"))
-        return own.union(forward.select(own.columns)).union(reverse.select(own.columns))
+        return map_batches(lists, partial(graph_blocks.ties_of, self._degree), LISTS)
 
-    def _in_blocks(self, ties: DataFrame, nodes: DataFrame) -> DataFrame:
-        members = ties.withColumn("block", self._block_of_hub()).repartition("block", "node")
-        hubs = F.collect_set(F.struct("hub", "fresh")).alias("hubs")
-        return members.groupBy("block", "node").agg(hubs).join(nodes, "node")
+    def _members(self, ties: DataFrame, most: int) -> DataFrame:
+        placed = ties.withColumn("block", self._block_of("owner"))
+        return self._per_block(placed, partial(graph_blocks.block_members, most), _MEMBERS)
 
     def _local_join(self, ties: DataFrame, lists: DataFrame | None) -> DataFrame:
-        nodes = self._nodes.withColumn("floor", _no_floor())
-        if lists is not None:
+        """Bring the vectors around each hub together, and let the members meet."""
+        if lists is None:
+            nodes, most = self._nodes.withColumn("floor", _no_floor()), 16 * self._degree
+        else:
             listed = self._nodes.join(lists.withColumnRenamed("owner", "node"), "node", "left")
-            nodes = listed.select("node", "vector", _floor(self._degree))
-        blocks = self._in_blocks(ties, nodes).repartitionById(self._blocks, "block")
-        blocks = blocks.groupBy("block")
-        degree = self._degree
-        return blocks.applyInArrow(
-            lambda block: graph_blocks.introduce_members(degree, block), LISTS
-        )
-
-    def _merged(self, lists: DataFrame, count: int) -> DataFrame:
-        return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
+            nodes, most = listed.select("node", "vector", _floor(self._degree)), 2 * self._degree
+        blocks = self._members(ties, most).join(nodes, "node")
+        return self._per_block(blocks, partial(graph_blocks.introduce_members, self._degree), LISTS)
 
     def _starts(self, queries: DataFrame) -> DataFrame:
         """Each query starts, as yet without scores, from some fixed nodes and any equal to it."""
@@ -165,54 +156,45 @@ class NeighbourGraph:
         fixed = F.lit([row.node for row in entries.collect()]).cast("array<long>")
         twins = self._points.where("vec_id = node").select("embedding", "node")
         nodes = F.array_distinct(F.array_compact(F.array_append(fixed, F.col("node"))))
+        scores = F.array_repeat(_no_floor(), F.size(nodes)).alias("scores")
         return queries.join(twins, "embedding", "left").select(
-            "owner",
-            nodes.alias("nodes"),
-            F.array_repeat(_no_floor(), F.size(nodes)).alias("scores"),
+            "owner", nodes.alias("nodes"), scores
         )
 
     def _walk(self, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
         beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("nodes")))
+        frontier = F.filter("nodes", lambda _, place: F.col("fresh")[place])
+        blocks = F.transform("frontier", lambda hub: self._block_of(hub))
+        here = F.filter("frontier", lambda hub: self._block_of(hub) == F.col("block"))
+        enough, everything = 0, queries.count() * beam
         while True:
-            asking = beams.where(F.array_contains("fresh", True)).join(queries, "owner")
-            steps = asking.select(
-                "owner", "vector", _floor(beam), F.inline(F.arrays_zip("nodes", "fresh"))
-            )
-            visits = steps.where("fresh").withColumnRenamed("nodes", "hub").withColumn(
-                "block", self._block_of_hub()
-            )
-            frontier = beams.select(F.inline(F.arrays_zip("nodes", "fresh")))
-            frontier = frontier.toDF("hub", "fresh").where("fresh")
-            loads = dict(frontier.groupBy(self._block_of_hub()).count().collect())
-            if not loads:
+            moving = beams.select("owner", _floor(beam), frontier.alias("frontier"))
+            visits = moving.withColumn("block", F.explode(F.array_distinct(blocks)))
+            visits = visits.select("block", "owner", "floor", here.alias("hubs"))
+            loads = dict(visits.groupBy("block").agg(F.sum(F.size("hubs"))).collect())
+            if sum(loads.values()) <= enough:
                 return beams
-            offers = self._visit(visits, loads, beam)
-            beams = self._work.store(
-                self._merged(offers.union(_followed(beams)), beam), replacing=beams
-            )
+            visits = visits.join(queries.select("owner", "vector"), "owner")
+            lists = self._visit(visits, loads, beam).union(_followed(beams))
+            beams = self._work.store(_merged(lists, beam), replacing=beams)
+            enough = _ARRIVED * everything
 
     def _visit(self, visits: DataFrame, loads: dict[int, int], beam: int) -> DataFrame:
         """Take the visits to the stored blocks. One with too many is copied to several tasks."""
 
         def meet(visits: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
             both = visits.groupBy(*keys).cogroup(blocks.groupBy(*keys))
-            return both.applyInArrow(
-                lambda ours, block: graph_blocks.visit_neighbours(beam, ours, block), LISTS
-            )
+            visit = partial(graph_blocks.visit_neighbours, beam)
+            return both.applyInArrow(lambda ours, block: visit(ours, block), LISTS)
 
-        calm = F.col("block").isin(
-            [block for block, load in loads.items() if load <= _VISITS_PER_BLOCK]
-        )
-        offers = meet(visits.where(calm), self._index.read().where(calm), "block")
         if max(loads.values()) <= _VISITS_PER_BLOCK:
-            return offers
+            return meet(visits, self._index.read().where(F.col("block").isin(list(loads))), "block")
         needed = [ceil(loads.get(block, 0) / _VISITS_PER_BLOCK) for block in range(self._blocks)]
         copies = F.lit(needed)[F.col("block")]
-        salted = visits.where(copies > 1).withColumn("salt", F.pmod(F.hash("owner", "hub"), copies))
-        copied = self._index.read().where(copies > 1).withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), copies - 1))
-        )
-        return offers.union(meet(salted, copied, "block", "salt"))
+        salts = F.explode(F.sequence(F.lit(0), copies - 1))
+        salted = visits.withColumn("salt", F.pmod(F.hash("owner"), copies))
+        copied = self._index.read().where(copies > 0).withColumn("salt", salts)
+        return meet(salted, copied, "block", "salt")
 
     def _exact_sample(self, queries: DataFrame, count: int) -> DataFrame:
         drawn = queries.drop("embedding").orderBy(F.xxhash64("owner")).limit(_RECALL_QUERIES)
@@ -223,25 +205,24 @@ class NeighbourGraph:
                 if len(sample) and len(nodes):
                     yield from graph_blocks.score_all(count, sample, nodes).to_batches()
 
-        return self._merged(map_batches(self._nodes, scan, LISTS), count)
+        return _merged(map_batches(self._nodes, scan, LISTS), count)
 
     def _ranked(self, queries: DataFrame, beams: DataFrame, count: int) -> DataFrame:
         """Score the beams again in double precision. A node stands for its first few copies."""
         copies = top_per_group(self._points, "node", ["vec_id"], count + 1).drop("rank")
-        asked = beams.join(queries.withColumnRenamed("embedding", "query"), "owner")
-        asked = asked.select(
-            F.col("owner").alias("query_id"), "query", F.explode("nodes").alias("node")
-        )
-        products = F.zip_with(
-            "query", "embedding", lambda left, right: F.coalesce(left * right, F.lit(0.0))
-        )
+        asked = beams.join(queries, "owner").select("owner", "embedding", F.explode("nodes"))
+        others = lookup(asked.toDF("query_id", "query", "node"), copies, "node")
+        products = F.array_compact(F.zip_with("query", "embedding", lambda x, y: x * y))
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        others = lookup(asked, copies, "node").where("vec_id != query_id")
-        scored = others.select("query_id", "vec_id", score.alias("score"))
+        scored = others.where("vec_id != query_id").withColumn("score", score)
         ranked = top_per_group(scored, "query_id", [F.desc("score"), "vec_id"], count)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _merged(lists: DataFrame, count: int) -> DataFrame:
+    return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
+
+
 def _no_floor() -> Column:
     return F.lit(float("-inf")).cast("float")
 
@@ -252,10 +233,9 @@ def _floor(count: int) -> Column:
 
 
 def _followed(lists: DataFrame) -> DataFrame:
-    """The lists that have scores, with nothing fresh any more."""
-    scored = lists.where(F.get("scores", 0) > _no_floor())
-    return scored.withColumn("fresh", F.array_repeat(F.lit(False), F.size("nodes")))
+    return lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("nodes")))
 
 
 def _fresh_share(lists: DataFrame) -> float:
-    return lists.select(F.explode("fresh")).agg(F.avg(F.col("col").cast("int"))).first()[0] or 0.0
+    fresh = F.sum(F.size(F.array_remove("fresh", False)))
+    return lists.agg(fresh / F.sum(F.size("fresh"))).first()[0] or 0.0
