@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from ordertide.llm import arrays
 from ordertide.llm.documents import labelled_sample
-from ordertide.llm.tasks import Batches, InChunks, column_function, map_batches
+from ordertide.llm.tasks import Batches, InChunks, column_function, map_batches, map_sorted_groups
 from ordertide.llm.words import WORD_BYTES, Sequences, hash_spans, ngrams, runs_of_kind
 from ordertide.llm.workspace import Workspace
+from ordertide.sources.scratch import cached
 
 FEATURE_BITS = 20
 
 _INTERCEPT = 0
+# The shards' changes to the state are summed in this many blocks.
+_BLOCKS = 64
+_CHANGES = "block long, change binary"
 # White space is of kind 0, letters and digits of kind 1, and punctuation of kind 2.
 _KINDS = np.where(np.arange(256) <= 32, 0, 2 - WORD_BYTES).astype(np.uint8)
 _SHAPES = _KINDS + np.array(
@@ -96,23 +100,20 @@ def fit_quality(
     model does not depend on how the input is partitioned. Without examples every score is 0.5.
     """
     spark = docs.sparkSession
-    state = np.zeros((2, 2**FEATURE_BITS))
-    with Workspace(spark, "quality") as work:
-        examples = work.store(labelled_sample(docs, labels, max_examples))
-        for epoch in range(epochs):
-            drawn = examples.withColumn("draw", F.xxhash64(F.lit(epoch), "text", "label"))
-            dealt = drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+    state = np.zeros((2, 2**FEATURE_BITS), np.float32)
+    drawn = labelled_sample(docs, labels, max_examples)
+    drawn = drawn.withColumn("draw", F.xxhash64("text", "label"))
+    dealt = drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+    with cached(dealt.sortWithinPartitions("draw")) as examples, Workspace(spark, "ftrl") as work:
+        for _ in range(epochs):
             shared = spark.sparkContext.broadcast(state)
-            changes = map_batches(
-                dealt.sortWithinPartitions("draw"),
-                partial(_learn_shard, rule, shared),
-                "feature long, sum double, square double",
-            )
-            total = changes.groupBy("feature").agg(F.sum("sum"), F.sum("square")).toArrow()
-            features, *sums = (column.to_numpy() for column in total.columns)
-            state[:, features] += np.array(sums) / shards
+            changes = map_batches(examples, partial(_learn_shard, rule, shared), _CHANGES)
+            total = work.store(map_sorted_groups(changes, "block", _sum_changes, _CHANGES))
+            for block, change in total.collect():
+                state.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float32) / shards
+            work.release(total)
             shared.destroy()
-    return QualityModel(rule.weights(state).astype(np.float32))
+    return QualityModel(rule.weights(state))
 
 
 def hashed_ngrams(texts: pa.Array) -> SparseRows:
@@ -145,13 +146,23 @@ def hashed_ngrams(texts: pa.Array) -> SparseRows:
 
 
 def _learn_shard(rule: Ftrl, shared: Broadcast, batches: Batches) -> Batches:
-    state = shared.value.copy()
+    state = shared.value.astype(np.float64)
     for batch in batches:
         for chunk in arrays.text_slices(batch["text"]):
             rows = hashed_ngrams(batch["text"][chunk])
             labels = batch["label"][chunk].to_pylist()
             for start, end, label in zip(rows.offsets, rows.offsets[1:], labels):
                 rule.learn(state, rows.features[start:end], rows.values[start:end], label)
-    state -= shared.value
-    changed = np.flatnonzero(state.any(axis=0))
-    yield pa.record_batch([changed, *state[:, changed].copy("C")], ["feature", "sum", "square"])
+    yield _packed_changes(np.arange(_BLOCKS), (state - shared.value).reshape(_BLOCKS, -1))
+
+
+def _sum_changes(changes: pa.RecordBatch) -> pa.RecordBatch:
+    values = arrays.flat_bytes(changes["change"])[0].view(np.float32).reshape(len(changes), -1)
+    blocks, firsts = np.unique(changes["block"].to_numpy(), return_index=True)
+    return _packed_changes(blocks, np.add.reduceat(values, firsts, dtype=np.float64))
+
+
+def _packed_changes(blocks: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(blocks) + 1) * values.shape[1]
+    packed = arrays.binary_array(values.astype(np.float32), offsets)
+    return pa.record_batch({"block": blocks, "change": packed})
