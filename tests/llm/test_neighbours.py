@@ -16,9 +16,8 @@ VECTOR = "vec_id long, embedding array<float>"
 
 
 def recall(found: list[tuple], vectors: dict[int, list], query_ids: list[int], count: int) -> float:
-    ids, matrix = np.array(list(vectors)), np.array(
-        list(vectors.values()), np.float32
-    ).astype(float)
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     hits = 0
     for query in query_ids:
         scores = dict(zip(ids.tolist(), matrix @ matrix[ids == query][0]))
