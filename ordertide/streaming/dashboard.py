@@ -162,9 +162,8 @@ class Dashboard:
         self, table: DatedTable, instant: str, rows: DataFrame, first: int, last: int
     ) -> None:
         """Replace the table's rows for some refreshes by those that ``rows`` has for them."""
-        days, due = self._days(first, last), F.col(instant).between(
-            self._instant(first), self._instant(last)
-        )
+        days = self._days(first, last)
+        due = F.col(instant).between(self._instant(first), self._instant(last))
         table.recover()
         renewed = rows.where(due).withColumn("date", utc_date(instant)).select(table.columns)
         table.replace_dates(table.read(days).where(~due).union(renewed), days)

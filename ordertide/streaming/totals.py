@@ -52,19 +52,13 @@ def totals_by_hour(enriched: DataFrame) -> DataFrame:
 
 
 def add_to_hours(batch: Batch, table: DatedTable, hours: DataFrame) -> None:
-    _add_to_periods(
-        batch, table, hours.withColumn("hour_start", slot_start("hour", HOUR)), "hour_start"
-    )
+    _add_to_periods(batch, table, hours, "hour_start")
 
 
 def add_to_windows(batch: Batch, table: DatedTable, hours: DataFrame, length: int = 24) -> None:
     """Add each hour's totals to the ``length`` sliding windows that hold it."""
-    ends = hours.withColumn(
-        "hour", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + length))
-    )
-    _add_to_periods(
-        batch, table, ends.withColumn("window_end", slot_start("hour", HOUR)), "window_end"
-    )
+    ends = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + length))
+    _add_to_periods(batch, table, hours.withColumn("hour", ends), "window_end")
 
 
 def add_to_rollup(batch: Batch, table: DatedTable, hours: DataFrame) -> None:
@@ -95,13 +89,11 @@ def start_hourly_totals(
     spark, customers = messages.sparkSession, following(customers)
     arrival = "message_id bigint, received_at timestamp, received_date date"
     schema = f"{arrival}, {schemas.REJECTED_ORDER}"
-    table, set_aside = hourly_table(spark, output), DatedTable(
-        spark, untimely, schema, "received_date"
-    )
+    table = hourly_table(spark, output)
+    set_aside = DatedTable(spark, untimely, schema, "received_date")
     delay = seconds_between("timestamp", "received_at")
-    reason = F.when(delay > max_delay.total_seconds(), "late").when(
-        delay < -max_lead.total_seconds(), "ahead"
-    )
+    late, ahead = delay > max_delay.total_seconds(), -delay > max_lead.total_seconds()
+    reason = F.when(late, "late").when(ahead, "ahead")
 
     def total(batch: Batch) -> None:
         judged = valid_orders(batch.rows).withColumns(
@@ -182,9 +174,9 @@ def _hours_of(batch: Batch, customers: Customers) -> DataFrame:
     return totals_by_hour(per_industry(customers.match(batch, valid_orders(batch.rows))))
 
 
-def _add_to_periods(batch: Batch, table: DatedTable, totals: DataFrame, instant: str) -> None:
+def _add_to_periods(batch: Batch, table: DatedTable, hours: DataFrame, instant: str) -> None:
+    """Add totals to a table that names each ``hour`` by the ``instant`` at which it begins."""
     figures = [*merged_totals(), merged_mean().alias("amount_avg"), F.max("batch").alias("batch")]
-    dated = totals.withColumn("date", utc_date(instant))
-    batch.merge_once(
-        table, dated, lambda rows: rows.groupBy("date", instant, "industry").agg(*figures)
-    )
+    start, key = slot_start("hour", HOUR), ["date", instant, "industry"]
+    dated = hours.withColumns({instant: start, "date": utc_date(start)})
+    batch.merge_once(table, dated, lambda rows: rows.groupBy(key).agg(*figures))

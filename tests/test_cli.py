@@ -3,7 +3,7 @@
 import pytest
 
 from ordertide import cli
-from ordertide.functions.clock import utc
+from ordertide.functions.clock import MINUTE, now, utc
 from ordertide.sources.database import Database
 from tests.support import assert_same_rows, payload, tuples
 
@@ -61,6 +61,22 @@ def test_stream_backfill_and_dashboard_agree(spark, run, tmp_path):
     assert_same_rows(both, report)
 
 
+def test_schedule_monitor_and_archive(spark, run, tmp_path):
+    def stored(name: str):
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    inputs = "--channel @feed --customers @customers.csv --orders @orders --interval once"
+    run("publish --history @history --channel @feed")
+    run("backfill --files @history --customers @customers.csv --output @orders --set-aside @aside")
+    rows = stored("orders").count()
+    run(f"schedule {inputs} --output @board --since {(now() - 10 * MINUTE).isoformat()}")
+    assert stored("board/reports").count() >= 5
+    run(f"monitor {inputs} --output @live --as-of 2024-02-01")
+    assert stored("live/days").groupBy().sum("order_count").first()[0] == rows
+    run("archive --orders @orders --output @old --as-of 2024-01-31 --days 1")
+    assert 0 < stored("old").count() == rows - stored("orders").count() < rows
+
+
 def test_only_the_delivery_in_force_counts(spark, run, tmp_path):
     for day in ("2020-01-01", "2021-01-01", "2999-01-01"):
         run(f"deliver --customers @customers.csv --deliveries @deliveries --as-of {day}")

@@ -228,9 +228,8 @@ def test_running_streams_see_a_new_customer_file_and_parse_no_other(spark, feed)
         return list(feed.folder.glob("monitor/checkpoint/customers/*"))
 
     feed.list_customers("c1,A,Food")
-    stream, limits = feed.inbox.stream(spark), frame(
-        spark, [("Paper", 1.0)], "industry string, threshold double"
-    )
+    stream = feed.inbox.stream(spark)
+    limits = frame(spark, [("Paper", 1.0)], "industry string, threshold double")
     monitor = monitors.IndustryMonitor(spark, feed.path("monitor"))
     warehouse = Warehouse(spark, feed.path("warehouse"))
     hourly = [feed.path(name) for name in ("hours", "untimely", "checkpoint")]
