@@ -21,7 +21,11 @@ WRITE_SETTINGS = {
 
 def stored(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back; no lost executor can take them along."""
-    with tuned(rows.sparkSession, WRITE_SETTINGS):
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+        # Nothing else would keep each of the many small tables from having a file per partition.
+        rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    with tuned(spark, WRITE_SETTINGS):
         return materialize(rows, folder)
 
 
