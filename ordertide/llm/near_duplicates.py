@@ -11,6 +11,7 @@ and parts such documents, and pivots are taken until no bucket can hold another
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, floor
 
 import numpy as np
@@ -32,6 +33,7 @@ from ordertide.operators.ranking import top_per_group
 
 _SUMMARY = "struct<fingerprint: binary, size: long, sketches: array<long>>"
 _LINKS_PER_TASK = 500_000
+_MOST_PIVOTS_PER_PASS = 1024
 # Keeps a pair that lies exactly on a threshold from being lost to rounding.
 _ROUNDING = 1e-9
 
@@ -57,13 +59,19 @@ class Similarity:
         return shared * (1 + self.threshold) + _ROUNDING >= (size + other_size) * self.threshold
 
     def summarise(self, texts: pa.Array) -> pa.Array:
-        """A fingerprint of the words, or else of the text, the number of shingles and the sketches."""
+        """A fingerprint of the words, or else of the text; the number of shingles; the sketches."""
         words = split_words(texts)
         contents = (words.row(row).tobytes() or texts[row].as_py() for row in range(len(texts)))
-        fingerprints = pa.array([xxhash.xxh3_128_digest(content) for content in contents], pa.binary())
+        fingerprints = pa.array(
+            [xxhash.xxh3_128_digest(content) for content in contents], pa.binary()
+        )
         shingles = labelled_shingles(words, self.shingle_words)
         sketches, offsets = order_sketches(shingles, self.sketches, self.depth)
-        fields = [fingerprints, np.diff(shingles.offsets), arrays.list_array(sketches.view(np.int64), offsets)]
+        fields = [
+            fingerprints,
+            np.diff(shingles.offsets),
+            arrays.list_array(sketches.view(np.int64), offsets),
+        ]
         return pa.StructArray.from_arrays(fields, ["fingerprint", "size", "sketches"])
 
     def shingle_lists(self, packed_words: pa.Array) -> pa.Array:
@@ -94,7 +102,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A text too short for a shingle joins only texts with the same words, and one without words only
     equal texts, null being equal to empty. Rows without an id are ignored, and rows that share one
-    are one document.
+    are one document. Long texts are compared whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = texts_of(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
@@ -107,10 +116,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         unsettled = linker.compare(members, central=similarity.pivots)
         if not unsettled.isEmpty():
             members = linker.unsettled(linker.rare_shingle_buckets(unsettled))
-            outsiders = 4 * similarity.pivots
+            outsiders = 16 * similarity.pivots
             while not members.isEmpty():
                 members = linker.compare(members, central=1, outsiders=outsiders)
-                outsiders *= 8
+                outsiders = min(4 * outsiders, _MOST_PIVOTS_PER_PASS)
 
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         classes = firsts.join(linker.classes, "doc_id", "left").select("fingerprint", class_id)
@@ -128,20 +137,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _sketch_buckets(summaries: DataFrame, work: Workspace) -> DataFrame:
     """The members of all buckets of two or more. A text is central if its buckets are large."""
     entries = summaries.select("doc_id", "size", F.explode("sketches").alias("bucket"))
-    shared = work.store(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    shared = work.store(
+        lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    )
     centrality = shared.groupBy("doc_id").agg(F.sum("count").alias("centrality"))
-    members = shared.join(centrality, "doc_id").withColumn("reach", F.col("size")).drop("count")
-    return work.store(members, replacing=shared)
+    members = shared.join(centrality, "doc_id").drop("count")
+    return work.store(members.selectExpr("*", "size as reach", "doc_id as class_id"), shared)
 
 
 class _Linker:
     """Merges the ``classes`` of the candidates as comparisons link them.
 
-    A bucket's members have a ``doc_id``, a ``size`` in shingles and a ``centrality``. Their
-    ``reach`` is the most shingles that they can share with a partner whom no other bucket offers.
+    A bucket's members have a ``doc_id``, a ``class_id``, a ``size`` in shingles and a
+    ``centrality``. Their ``reach`` is the most shingles that they can share with a partner whom
+    no other bucket offers.
     """
 
-    def __init__(self, texts: DataFrame, members: DataFrame, similarity: Similarity, work: Workspace):
+    def __init__(
+        self, texts: DataFrame, members: DataFrame, similarity: Similarity, work: Workspace
+    ):
         self._similarity, self._work = similarity, work
         candidates = members.select("doc_id").distinct()
         words = column_function(InChunks(_packed_words), "binary")("text").alias("words")
@@ -154,34 +168,55 @@ class _Linker:
         The pivots are the most ``central`` members, which tend to link the rest, and ``outsiders``
         from the smallest classes, without whom the bucket tends to be one class.
         """
-        classed = members.join(self.classes, "doc_id")
         order = [F.desc("centrality"), "doc_id"]
-        pivots = top_per_group(classed, "bucket", order, central).drop("rank")
+        chosen = top_per_group(members, "bucket", order, central).select(members.columns)
         if outsiders:
-            sized = lookup(classed, self.classes.groupBy("class_id").count(), "class_id")
-            lonely = top_per_group(sized, "bucket", ["count", *order], outsiders)
-            pivots = pivots.unionByName(lonely.select(pivots.columns))
-        pivots = self._work.store(pivots)
-
-        pivot = F.struct("doc_id", "class_id", "size", "reach").alias("pivot")
-        pairs = classed.join(pivots.select("bucket", pivot), "bucket")
-        shared = F.least("reach", "pivot.reach")
-        possible = self._similarity.could_match(shared, F.col("size"), F.col("pivot.size"))
-        ends = F.struct("doc_id", "class_id"), F.struct("pivot.doc_id", "pivot.class_id")
-        pairs = pairs.where(possible & (F.col("class_id") != F.col("pivot.class_id")))
+            sized = lookup(members, self.classes.groupBy("class_id").count(), "class_id")
+            largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
+            minorities = lookup(sized, sized.groupBy("bucket").agg(largest), "bucket")
+            minorities = minorities.where("class_id != largest")
+            lonely = top_per_group(minorities, "bucket", ["count", *order], outsiders)
+            chosen = chosen.union(lonely.select(members.columns))
+        pivots = F.collect_set(F.struct("doc_id", "class_id", "size", "reach")).alias("pivots")
+        facing = self._work.store(
+            lookup(members, chosen.groupBy("bucket").agg(pivots), "bucket"), members
+        )
+
+        def worth_trying(pivot: Column) -> Column:
+            shared, apart = F.least("reach", pivot.reach), F.col("class_id") != pivot.class_id
+            return apart & self._similarity.could_match(shared, F.col("size"), pivot.size)
+
+        # Near copies meet in many buckets, so a document's partners are gathered before pairing.
+        partners = F.transform(
+            F.filter("pivots", worth_trying), lambda pivot: pivot.dropFields("size", "reach")
+        )
+        partner = F.explode(F.array_distinct(F.flatten(F.collect_list(partners)))).alias("partner")
+        pairs = facing.groupBy("doc_id", "class_id").agg(partner)
+        ends = F.struct("doc_id", "class_id"), F.col("partner")
         pairs = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         self._link(pairs.select("low.*", "high.*").toDF("low", "low_class", "high", "high_class"))
-        return self.unsettled(members.join(pivots, ["bucket", "doc_id"], "left_anti"), members)
+        others = facing.where(~F.array_contains("pivots.doc_id", F.col("doc_id")))
+        return self.unsettled(others.drop("pivots", "class_id"), replacing=facing)
 
     def unsettled(self, members: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """The members of buckets in which two classes could still turn out to be one."""
-        members = self._work.store(members, replacing)
-        smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
-        possible = self._similarity.could_match(F.col("reach"), F.col("size"), F.col("smallest"))
-        hopeful = lookup(members, smallest, "bucket").where(possible).drop("smallest")
-        spans = hopeful.join(self.classes, "doc_id").groupBy("bucket")
-        mixed = spans.agg((F.min("class_id") < F.max("class_id")).alias("mixed")).where("mixed")
-        return self._work.store(lookup(hopeful, mixed, "bucket", "left_semi"), replacing=members)
+        """The members, with their ``class_id``, of buckets whose classes could still merge."""
+        classed = members.join(self.classes, "doc_id")
+        could_match, reach, size = self._similarity.could_match, F.col("reach"), F.col("size")
+        buckets = classed.groupBy("bucket").agg(
+            (F.min("class_id") < F.max("class_id")).alias("mixed"),
+            F.min("size").alias("smallest"),
+            # Of two partners, the smaller could also match a text of its own size.
+            F.bool_or(could_match(reach, size, size)).alias("viable"),
+        )
+        possible = could_match(reach, size, F.col("smallest"))
+        hopeful = lookup(classed, buckets.where("mixed and viable"), "bucket").where(possible)
+        hopeful = self._work.store(hopeful.select(classed.columns), replacing)
+        spans = hopeful.groupBy("bucket").agg(
+            (F.min("class_id") < F.max("class_id")).alias("mixed")
+        )
+        return self._work.store(
+            lookup(hopeful, spans.where("mixed"), "bucket", "left_semi"), hopeful
+        )
 
     def rare_shingle_buckets(self, members: DataFrame) -> DataFrame:
         """Bucket the documents by each shingle that could be the rarest of a similar pair's."""
@@ -195,24 +230,32 @@ class _Linker:
         least = F.ceil(F.col("size") * self._similarity.threshold - _ROUNDING).cast("int")
         rarest = F.slice("buckets", least, F.size("buckets"))
         reach = F.col("place") + least
-        return ordered.select("doc_id", "size", F.posexplode(rarest).alias("place", "bucket")).select(
-            "bucket", "doc_id", "size", reach.alias("reach"), (reach / F.col("size")).alias("centrality")
-        )
+        entries = ordered.select("doc_id", "size", F.posexplode(rarest).alias("place", "bucket"))
+        entries = entries.withColumns({"reach": reach, "centrality": reach / F.col("size")})
+        return self._work.store(entries.drop("place"), replacing=lists)
 
     def _link(self, pairs: DataFrame) -> None:
         both = pairs.distinct()
         for end in ("low", "high"):
-            both = both.join(self._words.toDF(end, f"{end}_words"), end)
-        verified = column_function(self._similarity.verify, "boolean")("low_words", "high_words")
-        links = self._work.store(both.where(verified).select("low_class", "high_class"))
+            both = both.join(self._words.toDF(end, f"{end}_words").hint("shuffle_hash"), end)
+        verify = partial(_verified_links, self._similarity)
+        links = self._work.store(map_batches(both, verify, "low_class long, high_class long"))
         if count := links.count():
             few_tasks = links.coalesce(ceil(count / _LINKS_PER_TASK))
             roots = component_roots(map_batches(few_tasks, _stars, "node long, parent long"))
-            moved = self.classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
+            moved = self.classes.join(
+                roots.withColumnRenamed("node", "class_id"), "class_id", "left"
+            )
             merged = moved.select("doc_id", F.coalesce("parent", "class_id").alias("class_id"))
             self.classes = self._work.store(merged, replacing=self.classes)
 
 
+def _verified_links(similarity: Similarity, batches: Batches) -> Batches:
+    for batch in batches:
+        similar = similarity.verify(batch["low_words"], batch["high_words"])
+        yield batch.select(["low_class", "high_class"]).filter(similar)
+
+
 def _packed_words(texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
     return arrays.binary_array(words.astype(np.uint32), offsets)
