@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ MIN_LENGTH = 200
 # More different contexts of one suffix than this are not compared in one task.
 _CROWD = 512
 _SPANS = "array<struct<start: int, end: int>>"
+_FOUND = "doc_id long, start int, end int"
+_PASSAGES_PER_PART = 10_000
+_WINDOW = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", "<i4")])
 _PASSAGES = "seed long, crowded boolean, start int, lead int, doc_id long, passage binary"
 
 
@@ -50,7 +54,8 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, min_length: int) -> Data
     A span is a maximal run of UTF-8 bytes that are each covered by a string of ``min_length`` bytes
     which also starts somewhere else, in the same document or another. All occurrences count, the
     first included. A null or shorter text has none. Rows without an id are ignored, and rows that
-    share one are one document, so they do not repeat each other.
+    share one are one document, so they do not repeat each other. Long texts are searched whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     with Workspace(docs.sparkSession, "spans") as work:
         in_a_row = F.when(F.col("end") - F.col("start") > F.col("length"), 2).otherwise(1)
@@ -62,15 +67,13 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, min_length: int) -> Data
         passages = work.store(_differing_passages(texts_of(docs), contexts))
         copied = contexts.where("copies > 1").select("seed", "context")
         whole = lookup(matches, copied, ["seed", "context"], "left_semi")
-        compared = map_sorted_groups(
-            passages.where("not crowded"),
-            "seed",
-            partial(_shared_windows, min_length),
-            "doc_id long, start int, end int",
-        )
-        counted = _counted_windows(passages.where("crowded"), min_length)
+        compare = partial(_shared_windows, min_length)
+        compared = map_sorted_groups(passages.where("not crowded"), "seed", compare, _FOUND)
+        counted = _counted_windows(passages.where("crowded"), min_length, work)
         found = whole.select(compared.columns).union(compared).union(counted)
-        listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        listed = found.groupBy("doc_id").agg(
+            F.collect_list(F.struct("start", "end")).alias("spans")
+        )
         return stored(listed.withColumn("spans", column_function(_joined_spans, _SPANS)("spans")))
 
 
@@ -102,9 +105,11 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 
 def _differing_passages(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The bytes of one copy of each context that may share just some of its windows with another."""
+    """The bytes of one copy of each context that may share just some windows with another."""
     seeds = contexts.groupBy("seed").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
-    unsettled = seeds.where("n > 1 and fewest = 1").select("seed", (F.col("n") > _CROWD).alias("crowded"))
+    unsettled = seeds.where("n > 1 and fewest = 1").select(
+        "seed", (F.col("n") > _CROWD).alias("crowded")
+    )
     wanted = lookup(contexts, unsettled, "seed").select("seed", "crowded", "first.*")
     place = F.struct("seed", "crowded", "start", "lead", "length")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
@@ -121,7 +126,9 @@ def _fetch_passages(batches: Batches) -> Batches:
             wanted = arrays.ranges(offsets[owners] + start.to_numpy(), length.to_numpy())
             passages = arrays.binary_array(content[wanted], arrays.offsets_of(length.to_numpy()))
             columns = [seed, crowded, start, lead, batch["doc_id"][chunk].take(owners), passages]
-            yield pa.record_batch(columns, ["seed", "crowded", "start", "lead", "doc_id", "passage"])
+            yield pa.record_batch(
+                columns, ["seed", "crowded", "start", "lead", "doc_id", "passage"]
+            )
 
 
 def _shared_windows(min_length: int, passages: pa.RecordBatch) -> pa.RecordBatch:
@@ -145,14 +152,18 @@ def _shared_windows(min_length: int, passages: pa.RecordBatch) -> pa.RecordBatch
         rows = np.flatnonzero((least_back <= back) & (back <= leads))
         forward = np.cumsum(forward_common < min_length - back)[forward_ranks[rows]]
         backward = np.cumsum(backward_common < back)[backward_ranks[rows]]
-        _, kinds, sizes = np.unique(forward << 32 | backward, return_inverse=True, return_counts=True)
+        _, kinds, sizes = np.unique(
+            forward << 32 | backward, return_inverse=True, return_counts=True
+        )
         rows = rows[sizes[kinds] > 1]
         shared[rows, leads[rows] - back] = True
 
     rows, edges = np.nonzero(np.diff(shared, prepend=False))
     bounds = (passages["start"].to_numpy()[rows] + edges).astype(np.int32)
     doc_ids = passages["doc_id"].take(rows[::2])
-    return pa.record_batch({"doc_id": doc_ids, "start": bounds[::2], "end": bounds[1::2] + min_length - 1})
+    return pa.record_batch(
+        {"doc_id": doc_ids, "start": bounds[::2], "end": bounds[1::2] + min_length - 1}
+    )
 
 
 def _sorted_with_prefixes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,19 +175,62 @@ def _sorted_with_prefixes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(order), differing.argmax(axis=1)
 
 
-def _counted_windows(passages: DataFrame, min_length: int) -> DataFrame:
-    """The same for a crowd of any size: its windows are spread by their digests and counted."""
-    steps = F.explode(F.sequence(F.lit(0), F.length("passage") - min_length))
-    window = F.substring("passage", F.col("step") + 1, min_length)
-    windows = passages.withColumn("step", steps).select(
-        "seed",
-        F.xxhash64(window).alias("digest"),
-        "doc_id",
-        (F.col("start") + F.col("step")).alias("start"),
-    )
-    repeated = windows.groupBy("seed", "digest").count().where("count > 1")
-    found = lookup(windows, repeated, ["seed", "digest"], "left_semi")
-    return found.select("doc_id", "start", (F.col("start") + min_length).alias("end"))
+def _counted_windows(passages: DataFrame, min_length: int, work: Workspace) -> DataFrame:
+    """The same for crowds of any size, whose windows are spread over tasks by 128-bit digests.
+
+    Most windows of a crowd already repeat within a task, which marks them and passes on just one.
+    """
+    # Several parts per task even out the luck of hashing them to tasks.
+    fewest = 4 * int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+    thin_out = partial(_thin_out, min_length, max(passages.count() // _PASSAGES_PER_PART, fewest))
+    thinned = work.store(map_batches(passages, thin_out, f"{_FOUND}, part int, windows binary"))
+    packs = thinned.select("part", "windows").dropna()
+    across_tasks = map_sorted_groups(packs, "part", partial(_count_packs, min_length), _FOUND)
+    return thinned.select(across_tasks.columns).dropna().union(across_tasks)
+
+
+def _thin_out(min_length: int, parts: int, batches: Batches) -> Batches:
+    """Rows of two kinds: spans found on the spot, and the distinct windows packed by ``part``."""
+    for batch in batches:
+        for chunk in arrays.text_slices(batch["passage"]):
+            content, offsets = arrays.flat_bytes(batch["passage"][chunk])
+            counts, raw = np.diff(offsets) - min_length + 1, content.tobytes()
+            places = arrays.ranges(offsets[:-1], counts).tolist()
+            digests = b"".join([xxhash.xxh3_128_digest(raw[at : at + min_length]) for at in places])
+            windows = np.empty(len(places), _WINDOW)
+            windows["digest"] = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+            windows["doc_id"] = np.repeat(batch["doc_id"][chunk].to_numpy(), counts)
+            windows["start"] = arrays.ranges(batch["start"][chunk].to_numpy(), counts)
+
+            distinct, spans = _distinct_and_repeated(windows, min_length)
+            part = (distinct["digest"][:, 0] % parts).astype(np.int32)
+            order = np.argsort(part)
+            bounds = arrays.run_offsets(part[order])
+            packs = {
+                "part": part[order[bounds[:-1]]],
+                "windows": arrays.binary_array(distinct[order], bounds),
+            }
+            both = pa.concat_tables([pa.table(spans), pa.table(packs)], promote_options="default")
+            yield from both.to_batches()
+
+
+def _count_packs(min_length: int, packs: pa.RecordBatch) -> pa.RecordBatch:
+    content, _ = arrays.flat_bytes(packs["windows"])
+    return _distinct_and_repeated(content.view(_WINDOW), min_length)[1]
+
+
+def _distinct_and_repeated(
+    windows: np.ndarray, min_length: int
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """One window of each digest, and the spans of all windows that share theirs."""
+    order = np.lexsort(windows["digest"].T)
+    runs = arrays.run_offsets(*windows["digest"][order].T)
+    repeated = windows[np.sort(order[np.repeat(np.diff(runs) > 1, np.diff(runs))])]
+    doc_ids, starts = repeated["doc_id"], repeated["start"]
+    bounds = arrays.run_offsets(doc_ids, starts - np.arange(len(starts)))
+    first, last = bounds[:-1], bounds[1:] - 1
+    spans = {"doc_id": doc_ids[first], "start": starts[first], "end": starts[last] + min_length}
+    return windows[order[runs[:-1]]], pa.record_batch(spans)
 
 
 def _joined_spans(lists: pa.Array) -> pa.Array:
@@ -204,4 +258,6 @@ def _without_spans(whole_characters: bool, contents: pa.Array, lists: pa.Array)
         return b"".join([*parts, content[resume:]])
 
     rows = zip(contents, lists.to_pylist())
-    return pa.array([spans and rest(content.as_py(), spans) for content, spans in rows], pa.binary())
+    return pa.array(
+        [spans and rest(content.as_py(), spans) for content, spans in rows], pa.binary()
+    )
