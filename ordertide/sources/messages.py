@@ -93,9 +93,13 @@ class MessageFolder:
 
     def publish(self, messages: DataFrame) -> None:
         """Add the ``payload`` of each row as a new message that arrives now."""
-        spark = messages.sparkSession
+        spark, marks = messages.sparkSession, f"{self.path}/_ids"
         folders.make_folder(spark, self.path)
-        last_id = self.read(spark).agg(F.max("message_id")).first()[0] or 0
+        # With the last id that an earlier call found, Parquet's statistics skip all older files.
+        known = max(map(int, folders.children(spark, marks)), default=0)
+        newer = self.read(spark).where(F.col("message_id") > known)
+        last_id = newer.agg(F.max("message_id")).first()[0] or known
+        folders.make_folder(spark, f"{marks}/{last_id}")
         stamps = {
             "message_id": F.monotonically_increasing_id() + (last_id + 1),
             "received_at": F.current_timestamp(),
