@@ -39,23 +39,25 @@ def parse_object(text: Column, members: str | None = None) -> Column:
 
     The result is null unless all of the text is exactly one well-formed object.
     """
-    # The text stands in a list between two copies of its own digest, which it cannot supply itself.
-    # Any missing or trailing text therefore breaks the syntax or displaces one of them.
-    digest = F.xxhash64(text).cast("string")
-    envelope = F.concat(
-        *(F.lit('{"body":[{"seal":"'), digest, F.lit('"},')),
-        text,
-        *(F.lit(',{"seal":"'), digest, F.lit('"}]}')),
-    )
     element = f"struct<{members}, seal: string>" if members else "map<string, string>"
+    schema = f"body array<{element}>, damage string"
 
-    def content(parsed: Column) -> Column:
-        first, last = (F.get(parsed.body, place)["seal"] for place in (0, 2))
-        sealed = (F.size(parsed.body) == 3) & (first == digest) & (last == first)
-        return F.when(parsed.damage.isNull() & sealed, parsed.body[1])
+    def parse(text: Column) -> Column:
+        # The text stands in a list between two copies of its own digest, which it cannot supply
+        # itself. Any missing or trailing text therefore breaks the syntax or displaces one of them.
+        digest = F.xxhash64(text).cast("string")
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"body":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
 
-    schema = f"body array<{element}>, damage string"
-    return computed_once(F.from_json(envelope, schema, _STRICT), content)
+        def content(parsed: Column) -> Column:
+            body = parsed.body
+            sealed = (F.size(body) == 3) & (F.get(body, 0)["seal"] == digest)
+            sealed &= F.get(body, 2)["seal"] == F.get(body, 0)["seal"]
+            return F.when(parsed.damage.isNull() & sealed, body[1])
+
+        return computed_once(F.from_json(envelope, schema, _STRICT), content)
+
+    return computed_once(text, parse)
 
 
 def marked(text: Column) -> Column:

@@ -147,6 +147,9 @@ class DatedTable:
         date just gains a file.
         """
         old, new = old.select(self.columns), new.select(self.columns)
+        if old.isEmpty():
+            self.append(new)
+            return
         dates = self.dates_in(old.subtract(new))
         if dates:
             rewritten = self._spelling().isin(list(dates))
