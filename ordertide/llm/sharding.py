@@ -65,9 +65,15 @@ def balanced_shards(
             loads = _loads(placed, shards)
             work.release(moves)
 
-        fillers = work.store(_poured(nodes.where(~is_linked), _levelling(loads, mean * shards)))
-        everything = placed.unionByName(fillers).drop("degree")
-        slotted = _with_total_before(everything, ["shard"], F.lit(1))
+        # Small documents go last, to even out what the bulky ones leave uneven.
+        bulky = F.col("size") > mean / 20
+        for kind in (bulky, ~bulky):
+            amounts = _levelling(_loads(placed, shards), mean * shards)
+            fillers = nodes.where(~is_linked & kind)
+            share = (fillers.agg(F.sum("size")).first()[0] or 0) / (sum(amounts) or 1)
+            poured = _poured(fillers, [share * amount for amount in amounts])
+            placed = placed.unionByName(work.store(poured))
+        slotted = _with_total_before(placed.drop("degree"), ["shard"], F.lit(1))
         return stored(slotted.select("doc_id", "size", "shard", F.col("before").alias("slot")))
 
 
