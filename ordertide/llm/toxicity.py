@@ -35,6 +35,11 @@ _WORDLESS_MARGIN = -1.1
 _SLOPE = 3.0
 # A disguised copy of a toxic sentence counts this much beside a sentence that was really seen.
 _DISGUISE_WEIGHT = 0.1
+# The lengths of a word's beginning that may be its stem.
+_STEM_LETTERS = range(3, 9)
+# The share of clean texts among those with a suspect, at most, relative to their share among all.
+_WORD_DOUBT = 0.5
+_STEM_DOUBT = 0.35
 _REVIEW = "struct<signs: array<double>, worst: array<string>>"
 _FILLERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
@@ -120,7 +125,7 @@ def fit_toxicity(
         examples = labelled_sample(docs, labels, max_examples)
         texts = examples.select(F.xxhash64("text").alias("id"), "label", parts.alias("parts"))
         texts = work.store(texts)
-        insults = _telling_words(texts, 2 * landmarks // 3)
+        insults = _telling_words(texts, 2 * landmarks // 3, work)
         if not insults:
             return ToxicityModel(SubsequenceKernel([]), np.zeros((PARTS, 0)))
 
@@ -198,47 +203,75 @@ def _separating_plane(
     return plane
 
 
-def _telling_words(texts: DataFrame, count: int) -> list[str]:
-    """The words that explain why texts are toxic, those that explain the most texts first.
+def _telling_words(texts: DataFrame, count: int, work: Workspace) -> list[str]:
+    """The words that explain why texts are toxic, those in the most toxic texts first.
 
-    A word qualifies if chance would hardly put any word into so many toxic and so few clean texts.
-    Each toxic text blames its purest such word. A word that is never blamed counts only if it was
-    seen beside several others that were, since it may just keep one company in a much-copied text.
+    Each toxic text blames its purest suspect. A cue that is never blamed counts only if it was seen
+    beside several words that were, since it may just keep one company in a much-copied text.
     """
     sizes = dict(texts.groupBy("label").count().collect())
     if len(sizes) < 2:
         return []
-    total = sizes[0] + sizes[1]
-    prior, toxic, seen = sizes[1] / total, F.col("toxic"), F.col("seen")
-    tally = map_batches(texts, _count_words, "word string, toxic long, seen long").groupBy("word")
-    tally = tally.agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
+    tally = map_batches(texts, _count_words, "word string, toxic long, seen long")
+    tally = work.store(tally.groupBy("word").agg(*_sums("toxic", "seen")))
+    suspects = work.store(_suspects(tally, sizes[1], sizes[0] + sizes[1]), replacing=tally)
 
-    def evidence(times: Column, share: float) -> Column:
-        return F.when(times > 0, times * F.log(times / seen / share)).otherwise(0.0)
-
-    surprise = evidence(toxic, prior) + evidence(seen - toxic, 1 - prior)
-    telling = tally.where((toxic / seen > (1 + prior) / 2) & (surprise > log(10 * total)))
-    purity = (toxic / (toxic + 3 * (seen - toxic + 1))).alias("purity")
     words = F.explode(F.array_distinct(F.flatten("parts"))).alias("word")
-    uses = lookup(
-        texts.where("label = 1").select("id", words), telling.select("word", purity), "word"
-    )
+    uses = lookup(texts.where("label = 1").select("id", words), suspects, "word")
     verdicts = uses.groupBy("id").agg(
-        F.max_by("word", F.struct("purity", "word")).alias("blamed"),
-        F.collect_list("word").alias("present"),
+        F.max(F.struct("purity", "word", "cue")).alias("blamed"),
+        F.collect_set("cue").alias("present"),
     )
-    records = (
-        verdicts.select("blamed", F.explode("present").alias("word"))
-        .groupBy("word")
+    cues = (
+        verdicts.select("blamed", F.explode("present").alias("cue"))
+        .groupBy("cue")
         .agg(
-            F.count_if(F.expr("word = blamed")).alias("texts"),
-            F.countDistinct("blamed").alias("company"),
+            F.count_if(F.expr("cue = blamed.cue")).alias("texts"),
+            F.countDistinct("blamed.word").alias("company"),
         )
     )
-    ranked = records.where("texts > 0 or company >= 3").orderBy(
-        F.desc("texts"), F.desc("company"), "word"
+    guilty = lookup(suspects, cues.where("texts > 0 or company >= 3"), "cue")
+    return [row.word for row in guilty.orderBy(F.desc("toxic"), "word").limit(count).collect()]
+
+
+def _suspects(tally: DataFrame, toxic_texts: int, all_texts: int) -> DataFrame:
+    """Each ``word`` that may be an insult, with the ``cue`` that says so and that cue's ``purity``.
+
+    A cue is telling if chance would hardly put any word into so many toxic and so few clean texts.
+    It is the word itself or else its stem, for the forms of an inflected insult may each be too
+    rare to tell. Either way, the word has to be mostly in toxic texts.
+    """
+    prior, toxic, seen = toxic_texts / all_texts, F.col("toxic"), F.col("seen")
+
+    def evidence(times: Column, share: float) -> Column:
+        return F.when(times > 0, times * F.log(times / seen / share)).otherwise(0.0)
+
+    def leans_toxic(doubt: float) -> Column:
+        return (seen - toxic) / seen < doubt * (1 - prior)
+
+    surprising = evidence(toxic, prior) + evidence(seen - toxic, 1 - prior) > log(10 * all_texts)
+    purity = (toxic / (toxic + 3 * (seen - toxic + 1))).alias("purity")
+    plain = tally.where(leans_toxic(_WORD_DOUBT) & surprising)
+
+    stems = (
+        F.when(F.length("word") > letters, F.concat(F.substring("word", 1, letters), F.lit("-")))
+        for letters in _STEM_LETTERS
+    )
+    forms = tally.withColumn("cue", F.explode(F.array(*stems))).dropna()
+    families = forms.groupBy("cue").agg(*_sums("toxic", "seen"), F.max("toxic").alias("top"))
+    # The evidence of a single form says nothing about the other words that begin alike.
+    families = families.withColumns({"toxic": toxic - F.col("top"), "seen": seen - F.col("top")})
+    families = families.where(F.when(toxic > 0, leans_toxic(_STEM_DOUBT) & surprising))
+    rare = forms.where(leans_toxic(_WORD_DOUBT) & ~surprising)
+    inflected = lookup(rare, families.select("cue", purity), "cue").groupBy("word", "toxic")
+    inflected = inflected.agg(F.max(F.struct("purity", "cue")).alias("best"))
+    return inflected.select("word", "toxic", "best.*").union(
+        plain.select("word", "toxic", purity, F.col("word").alias("cue"))
     )
-    return [row.word for row in ranked.limit(count).collect()]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _count_words(batches: Batches) -> Batches:
