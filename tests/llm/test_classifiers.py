@@ -62,6 +62,18 @@ def test_a_model_of_sentences_sees_through_disguises(spark):
     assert scores(spark, model, [f"{prose(50_000, 0)} dimwit"])[0] > 0.5
 
 
+def test_an_insult_is_learned_although_each_of_its_forms_is_rare(spark):
+    endings = [consonant + vowel for consonant in "bdfgklmn" for vowel in "aeiou"]
+    seen, unseen = endings[:34], endings[34:]
+    texts = [f"{prose(6, ending)} dunderpat{ending}." for ending in seen]
+    texts += [f"{prose(6, doc)} dunkelrot{endings[doc % 40]}." for doc in range(200)]
+    labels = [(doc, int(doc < len(seen))) for doc in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABEL))
+    assert min(scores(spark, model, [f"kemo dunderpat{ending} rase" for ending in unseen])) > 0.5
+    clean = [f"kemo dunkelrot{ending} rase" for ending in unseen] + [prose(5_000, "other")]
+    assert max(scores(spark, model, clean)) < 0.5
+
+
 def test_one_ftrl_step_worked_out_by_hand():
     rule, state = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=1.0), np.zeros((2, 3))
     rule.learn(state, np.array([0, 2]), np.array([2.0, 0.1]), 1)
