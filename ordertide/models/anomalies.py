@@ -8,7 +8,7 @@ from ordertide.functions.numbers import is_finite
 from ordertide.operators.joins import lookup
 from ordertide.operators.movers import deviation_of
 from ordertide.operators.orders import basket, distinct_orders
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 FACETS = ("basket", "amount", "time")
 
@@ -23,6 +23,7 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _MISSING_AMOUNT_DEVIATIONS = 10.0
 
 
+@keeps_only_result
 def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per order with the surprise of its basket, amount and time, and a joint ``score``.
 

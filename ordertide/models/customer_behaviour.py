@@ -11,7 +11,7 @@ from ordertide.functions.clock import DAY, seconds_between, utc
 from ordertide.models.clustering import cluster_centres, nearest_centre
 from ordertide.operators.movers import deviation_of
 from ordertide.operators.orders import distinct_orders, paid_orders
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 # Features and fitted numbers are rounded, so that summation order cannot change a result.
 _DIGITS = 6
@@ -19,6 +19,7 @@ _DIGITS = 6
 _LOOKBACKS = (1, 2, 4)
 
 
+@keeps_only_result
 def segment_customers(
     history: DataFrame, as_of: datetime, segments: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -53,6 +54,7 @@ def segment_customers(
     return points.withColumn("segment", nearest_centre(centres)).drop("point")
 
 
+@keeps_only_result
 def lapse_risk(history: DataFrame, cut: datetime, horizon: timedelta = 14 * DAY) -> DataFrame:
     """Each known customer's ``risk`` of placing no order within ``horizon`` of ``cut``.
 

@@ -10,7 +10,7 @@ from ordertide.functions.numbers import denoised, ratio, total_where
 from ordertide.operators.enrichment import per_industry
 from ordertide.operators.joins import lookup, sized_lookup
 from ordertide.operators.orders import paid_orders
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 # An effect is believed halfway once it rests on this many customers or orders.
 _CUSTOMERS_PER_INDUSTRY_EFFECT = 50
@@ -18,6 +18,7 @@ _ORDERS_PER_WEEKDAY_EFFECT = 500
 _LARGEST_LOG = 700.0
 
 
+@keeps_only_result
 def forecast_turnover(
     rollup: DataFrame,
     industries: DataFrame,
@@ -70,6 +71,7 @@ def forecast_turnover(
     )
 
 
+@keeps_only_result
 def expected_amounts(history: DataFrame, profiles: DataFrame, learn_until: datetime) -> DataFrame:
     """The ``expected_amount`` of each order from ``learn_until`` on, learned from those before.
 

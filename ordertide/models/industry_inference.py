@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ordertide.operators.customers import sorted_industries
 from ordertide.operators.enrichment import per_industry
 from ordertide.operators.joins import lookup
-from ordertide.sources.scratch import Iteration, materialize
+from ordertide.sources.scratch import Iteration, keeps_only_result, materialize
 
 # Votes are whole numbers of this unit, so their sum does not depend on the order of the rows.
 _VOTE_UNITS = 10**9
 
 
+@keeps_only_result
 def propagate_industries(
     purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame, steps: int = 10
 ) -> DataFrame:
@@ -51,6 +52,7 @@ def propagate_industries(
     return customer_scores(products).where("score > 0")
 
 
+@keeps_only_result
 def predict_industries(
     purchases: DataFrame, profiles: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:

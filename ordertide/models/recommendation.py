@@ -12,7 +12,7 @@ from ordertide.functions.draws import draw_below
 from ordertide.functions.vectors import dot, shares, vector_mean, vector_sum
 from ordertide.operators.joins import lookup, sized_lookup, spread
 from ordertide.operators.ranking import top_per_group, with_running_totals
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 # Powers that sharpen a mix of tastes, without which repeated averaging would blur them into one.
 _PRODUCT_CONTRAST = 4
@@ -22,6 +22,7 @@ _MARGIN = 1 - 1e-6
 _LEAST_APPEAL = 1e-46
 
 
+@keeps_only_result
 def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, **training) -> DataFrame:
     """For each customer ``count`` ranked products that others bought and it did not, if so many.
 

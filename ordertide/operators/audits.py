@@ -10,7 +10,7 @@ from ordertide.functions.numbers import is_finite, ratio, same_money
 from ordertide.operators.joins import lookup
 from ordertide.operators.orders import basket, distinct_orders, lines_total, paid_orders
 from ordertide.operators.ranking import with_previous, with_running_totals
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 from ordertide.operators.rollups import order_totals
 
 
@@ -28,6 +28,7 @@ def audit_amounts(history: DataFrame) -> DataFrame:
     return distinct_orders(flawed, "finding", "amount", "line_total")
 
 
+@keeps_only_result
 def validate_orders(history: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The orders that break a rule of the schema or refer to nothing, with all ``broken_rules``."""
     own_rules = {

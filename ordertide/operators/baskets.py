@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.joins import sized_lookup, spread
 from ordertide.operators.orders import basket, distinct_orders
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def frequent_sets(
     history: DataFrame, min_support: float = 0.005, min_orders: int = 5, max_size: int = 4
 ) -> DataFrame:

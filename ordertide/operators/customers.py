@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.components import component_roots
 from ordertide.operators.joins import lookup
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 
 def listed_industries(separator: str = ";") -> Column:
@@ -72,6 +72,7 @@ def merge_action(when_absent: str) -> Column:
     )
 
 
+@keeps_only_result
 def check_labels(customers: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each industry label in use, and the official name it most likely means.
 
@@ -99,6 +100,7 @@ def check_labels(customers: DataFrame, vocabulary: DataFrame, max_edits: int = 2
     return suggested.withColumn("suggestion", suggestion).drop("nearest")
 
 
+@keeps_only_result
 def company_groups(customers: DataFrame) -> DataFrame:
     """Group the customer ids that are linked by a chain of shared company names.
 

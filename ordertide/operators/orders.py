@@ -75,11 +75,12 @@ def lines_total() -> Column:
     )
 
 
-def nested_lines() -> Column:
-    """Aggregate: an order's rows as ``order_lines``, by ascending ``line_no``."""
+def nested_lines(distinct: bool = False) -> Column:
+    """Aggregate: an order's rows, or its ``distinct`` ones, as ``order_lines`` by ``line_no``."""
     line = F.struct("product_id", "volume", "price").alias("line")
     numbered = F.when(F.col("line_no").isNotNull(), F.struct("line_no", line))
-    return F.sort_array(F.collect_list(numbered))["line"].alias("order_lines")
+    gather = F.collect_set if distinct else F.collect_list
+    return F.sort_array(gather(numbered))["line"].alias("order_lines")
 
 
 def assemble_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -90,13 +91,13 @@ def assemble_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) ->
     """
     orders = distinct_orders(headers, "customer_id", "timestamp")
     orders = orders.select("order_id", F.struct("*").alias("header"))
-    priced = lookup(lines.distinct(), prices.select("product_id", "price"), "product_id", "left")
+    priced = lookup(lines, prices.select("product_id", "price"), "product_id", "left")
     # Grouping by the header, not the join key, leaves Spark free to split a flood of stray lines.
     return (
         lookup(priced, orders, "order_id")
         .unionByName(orders, allowMissingColumns=True)
         .groupBy("header")
-        .agg(nested_lines())
+        .agg(nested_lines(distinct=True))
         .select("header.*", "order_lines")
         .withColumn("amount", lines_total())
         .select(*ORDER_COLUMNS)

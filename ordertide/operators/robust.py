@@ -9,7 +9,7 @@ from ordertide.functions.clock import ReportWindows
 from ordertide.functions.numbers import ROUNDING_SLACK
 from ordertide.operators.movers import counted, deviation_of
 from ordertide.operators.ranking import with_running_totals
-from ordertide.sources.scratch import Iteration, materialize
+from ordertide.sources.scratch import Iteration, keeps_only_result, materialize
 
 _MOST_INDUSTRIES_BROADCAST = 100_000
 
@@ -45,6 +45,7 @@ def median_change(enriched: DataFrame, windows: ReportWindows) -> DataFrame:
     )
 
 
+@keeps_only_result
 def clipped_average(
     enriched: DataFrame, windows: ReportWindows, deviations: float = 4.0
 ) -> DataFrame:

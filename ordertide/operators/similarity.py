@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import lookup, spread, tiled_join
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import keeps_only_result, materialize
 
 _BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 _SIDES = ("left", "right")
 
 
+@keeps_only_result
 def similar_ranges(
     purchases: DataFrame,
     min_jaccard: float = 0.4,

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from ordertide.sources.folders import OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
+_intermediates: ContextVar[list[OwnFolder] | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +37,33 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
         folder = OwnFolder(spark, shared, "ordertide")
         folder.remove_at_exit()
         _application_folders[key] = folder
-    return OwnFolder(spark, _application_folders[key].path, label)
+    folder = OwnFolder(spark, _application_folders[key].path, label)
+    if (made := _intermediates.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store an operator's result, and remove every scratch folder that it made on the way.
+
+    They are removed as well if it fails. Folders of its caller and of other threads stay.
+    """
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        made: list[OwnFolder] = []
+        outer = _intermediates.set(made)
+        try:
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _intermediates.reset(outer)
+            return materialize(result)
+        finally:
+            for folder in made:
+                folder.remove()
+
+    return run
 
 
 def pin(rows: DataFrame) -> DataFrame:

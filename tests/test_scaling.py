@@ -7,18 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import utc
+from ordertide.operators.baskets import frequent_sets
 from ordertide.operators.components import component_roots
 from ordertide.operators.customers import customer_profiles
 from ordertide.operators.enrichment import match_orders
 from ordertide.operators.joins import sized_lookup, thinned, tiled_join
+from ordertide.operators.orders import assemble_orders
 from ordertide.operators.ranking import (
     number_rows,
     top_per_group,
     with_previous,
     with_running_totals,
 )
+from ordertide.sources import folders
 from ordertide.sources.messages import MessageFolder
-from ordertide.sources.scratch import Iteration, cached
+from ordertide.sources.scratch import (
+    Iteration,
+    cached,
+    keeps_only_result,
+    materialize,
+    scratch_folder,
+)
 from ordertide.streaming.runner import await_all, for_each_batch
 from tests.checking import check
 from tests.support import assert_same_rows, frame, plan_of, tuples
@@ -148,3 +157,45 @@ def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
     roots = dict(tuples(component_roots(frame(spark, edges, "node int, parent int"))))
     assert roots == {**dict.fromkeys(range(1, 1000), 0), 2001: 2000}
     assert len(passes) < 15
+
+
+@pytest.fixture
+def new_scratch(spark):
+    """Lists the scratch folders that have appeared since the test began."""
+    root = scratch_folder(spark, "marker").path.rpartition("/")[0]
+    before = set(folders.children(spark, root))
+    return lambda: set(folders.children(spark, root)) - before
+
+
+def test_a_search_leaves_nothing_but_its_result(spark, new_scratch):
+    lines = "array(named_struct('product_id', 'a'), named_struct('product_id', 'b')) order_lines"
+    found = frequent_sets(spark.range(6).selectExpr("string(id) order_id", lines), max_size=2)
+    assert len(new_scratch()) == 1
+    assert [(row.product_ids, row.order_count) for row in found.collect()] == [(["a", "b"], 6)]
+
+
+def test_a_failed_operator_releases_its_scratch_but_not_its_input(spark, new_scratch):
+    @keeps_only_result
+    def failing(rows):
+        keeps_only_result(materialize)(rows)
+        raise ValueError
+
+    given = materialize(spark.range(3))
+    with pytest.raises(ValueError):
+        failing(given)
+    assert len(new_scratch()) == 1 and given.count() == 3
+
+
+def test_repeated_lines_collapse_without_a_shuffle_of_their_own(spark):
+    headers = spark.range(2).selectExpr(
+        "string(id) order_id", "'c' customer_id", "timestamp(null) timestamp"
+    )
+    lines = spark.range(1000).selectExpr(
+        "string(id div 1000) order_id", "int(id % 2) line_no", "'p' product_id", "3 volume"
+    )
+    prices = frame(spark, [("p", 2.0)], "product_id string, price double")
+    assembled = assemble_orders(headers, lines, prices)
+    shuffles = [step for step in plan_of(assembled).splitlines() if "hashpartitioning" in step]
+    assert not any("line_no" in step for step in shuffles)
+    sizes = assembled.select("order_id", F.size("order_lines"), "amount")
+    assert_same_rows(sizes, [("0", 2, 12.0), ("1", 0, 0.0)])
