@@ -15,6 +15,7 @@ from ordertide.llm.tasks import Batches
 LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<boolean>"
 
 _HUBS_AT_ONCE = 64
+_SCORES_AT_ONCE = 2**21
 
 
 def pack_vectors(dimension: int, scale: float | None, vectors: pa.Array) -> pa.Array:
@@ -103,12 +104,29 @@ def visit_neighbours(beam: int, visits: pa.Table, block: pa.Table) -> pa.Table:
     return _offered(visits["owner"].to_numpy(), block["node"].to_numpy(), offers, beam)
 
 
-def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch) -> pa.Table:
+def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch | pa.Table) -> pa.Table:
     """Each query's ``count`` best of some nodes, by scoring all of them."""
     scores = _matrix(queries) @ _matrix(pa.table(nodes)).T
     ours, theirs = np.nonzero(scores >= np.sort(scores)[:, -min(count, len(nodes)), None])
-    offers = [(ours, theirs, scores[ours, theirs])]
-    return _offered(queries["owner"].to_numpy(), nodes["node"].to_numpy(), offers, count)
+    owners, found = queries["owner"].to_numpy(), nodes["node"].to_numpy()[theirs]
+    return pa.table(_best_scanned(owners, ours, found, scores[ours, theirs], count))
+
+
+def scan_tile(count: int, queries: pa.Table, nodes: pa.Table) -> pa.Table:
+    """``score_all`` for many queries, holding the scores of only a few at a time."""
+    if not len(queries) or not len(nodes):
+        return _offered(np.zeros(0, np.int64), np.zeros(0, np.int64), [], count)
+    step = max(_SCORES_AT_ONCE // len(nodes), 1)
+    parts = (queries.slice(start, step) for start in range(0, len(queries), step))
+    return pa.concat_tables([score_all(count, some, nodes) for some in parts])
+
+
+def merge_scans(count: int, lists: pa.RecordBatch) -> pa.RecordBatch:
+    """Join each owner's lists from scans of different nodes into its ``count`` best."""
+    owners, places = np.unique(lists["owner"].to_numpy(), return_inverse=True)
+    nodes, offsets = arrays.flat_lists(lists["nodes"])
+    scores = arrays.flat_lists(lists["scores"])[0]
+    return _best_scanned(owners, np.repeat(places, np.diff(offsets)), nodes, scores, count)
 
 
 def merge_lists(count: int, lists: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
@@ -144,6 +162,15 @@ def _offered(owners: np.ndarray, nodes: np.ndarray, offers: list[tuple], count:
     return pa.table(_best(owners, ours, nodes[theirs], scores, np.ones(len(ours), bool), count))
 
 
+def _best_scanned(
+    owners: np.ndarray, places: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """``_best`` of distinct pairs, where a tie for the last places goes to the smaller nodes."""
+    order = np.lexsort((nodes, -scores, places))
+    kept = order[arrays.places_in_runs(places[order]) < count]
+    return _best(owners, places[kept], nodes[kept], scores[kept], np.ones(len(kept), bool), count)
+
+
 def _best(
     owners: np.ndarray,
     places: np.ndarray,

@@ -4,15 +4,17 @@ NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Ge
 Measures", 2011) starts from random neighbours. Each pass joins the nodes that share a neighbour,
 their hub, and keeps the best of them. A query then walks the graph greedily: it keeps a beam of the
 best nodes that it has met and visits their neighbours, until these bring nothing better. All
-queries walk together, with one join per step.
+queries walk together, with one join per step. Where the graph cannot give the recall asked for, the
+queries are scored against all vectors instead.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertide.llm import graph_blocks
@@ -20,7 +22,7 @@ from ordertide.llm.documents import identified
 from ordertide.llm.graph_blocks import LISTS
 from ordertide.llm.tasks import Batches, column_function, map_batches, map_sorted_groups
 from ordertide.llm.workspace import SortedBuckets, Workspace, stored
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import lookup, spread
 from ordertide.operators.ranking import top_per_group
 
 _MEMBERS = "block int, node long, hubs array<struct<hub: long, fresh: boolean>>"
@@ -32,6 +34,12 @@ _VISITS_PER_BLOCK = 50_000
 # The walk ends when a step renews less than this share of all beams.
 _ARRIVED = 0.01
 _RECALL_QUERIES = 256
+# Doubling the beam helps if it finds more than this share of the neighbours that were missing.
+_HELPS = 0.25
+# The bytes of vectors on either side of one tile of a full scan, on average.
+_TILE_BYTES = 16 * 2**20
+
+_log = logging.getLogger(__name__)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """Build a ``NeighbourGraph`` of ``vectors`` and search it once."""
+    """Build a ``NeighbourGraph`` of ``vectors`` and search it once, to a recall of 0.95."""
     with Workspace(vectors.sparkSession, "neighbours") as work:
         return NeighbourGraph(vectors, work).search(queries, count)
 
@@ -69,7 +77,7 @@ class NeighbourGraph:
         peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
         extent = distinct.agg(F.count("*"), F.max(F.size("embedding")), F.max(peak))
         size, dimension, scale = extent.first()
-        self._dimension = dimension or 1
+        self._size, self._dimension = size, dimension or 1
         self._nodes = work.store(distinct.select("node", self._packed(scale).alias("vector")))
         edge_bytes = size * 2 * degree * 4 * max(self._dimension, 64)
         cores = work.spark.sparkContext.defaultParallelism
@@ -95,20 +103,29 @@ class NeighbourGraph:
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as
         ``score``; ties go to the smaller id, and without candidates there are no rows. Up to 256
-        queries are also answered by brute force, and the beam is doubled, at most four times, until
-        their ``measured_recall`` is ``min_recall``.
+        queries are also answered by brute force, and the beam is doubled until their
+        ``measured_recall`` is ``min_recall``. If doubling stops helping, or the next walk would
+        score as many vectors as there are, all queries are answered by a full scan.
         """
         queries = usable_vectors(queries).toDF("owner", "embedding")
         queries = self._work.store(queries.withColumn("vector", self._packed(None)))
         exact = self._work.store(self._exact_sample(queries, count + 1))
         beams, beam = self._work.store(self._starts(queries)), max(beam, count + 1)
-        for doubling in range(5):
-            beams = self._walk(queries, beams, beam << doubling)
-            found = F.size(F.array_intersect("nodes", "truth"))
-            compared = beams.join(exact.select("owner", F.col("nodes").alias("truth")), "owner")
-            self.measured_recall = compared.agg(F.sum(found) / F.sum(F.size("truth"))).first()[0]
-            if self.measured_recall is None or self.measured_recall >= min_recall:
+        width, before = beam, None
+        while True:
+            beams = self._walk(queries, beams, width)
+            recall = _recall(beams, exact)
+            _log.info("A beam of %d has a recall of %s", width, recall)
+            if recall is None or recall >= min_recall:
                 break
+            stalled = before is not None and recall - before <= _HELPS * (1 - before)
+            width, before = 2 * width, recall
+            if stalled or width * 2 * self._degree >= self._size:
+                beams = self._work.store(self._full_scan(queries, beam), replacing=beams)
+                recall = _recall(beams, exact)
+                _log.warning("The graph's recall was %.3f; a full scan gave %.3f", before, recall)
+                break
+        self.measured_recall = recall
         return stored(self._ranked(queries, beams, count))
 
     def _packed(self, scale: float | None) -> Column:
@@ -205,7 +222,28 @@ class NeighbourGraph:
                 if len(sample) and len(nodes):
                     yield from graph_blocks.score_all(count, sample, nodes).to_batches()
 
-        return _merged(map_batches(self._nodes, scan, LISTS), count)
+        return _merged_scans(map_batches(self._nodes, scan, LISTS), count)
+
+    def _full_scan(self, queries: DataFrame, count: int) -> DataFrame:
+        """Each query's ``count`` best of all nodes: each tile of queries meets each of nodes."""
+        tile_rows = ceil(_TILE_BYTES / (4 * max(self._dimension, 64)))
+        cores = self._work.spark.sparkContext.defaultParallelism
+        tiles = {
+            "owner": ceil(queries.count() / tile_rows),
+            "node": max(ceil(self._size / tile_rows), cores),
+        }
+        keys = "owner_tile", "node_tile"
+
+        def placed(rows: DataFrame, side: str, other: str) -> GroupedData:
+            own = F.pmod(F.xxhash64(side), F.lit(tiles[side])).cast("int")
+            facing = F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1)))
+            rows = rows.select(side, "vector", own.alias(f"{side}_tile"))
+            return spread(rows.withColumn(f"{other}_tile", facing), *keys).groupBy(*keys)
+
+        both = placed(queries, "owner", "node").cogroup(placed(self._nodes, "node", "owner"))
+        scan = partial(graph_blocks.scan_tile, count)
+        lists = both.applyInArrow(lambda ours, nodes: scan(ours, nodes), LISTS)
+        return _merged_scans(lists, count)
 
     def _ranked(self, queries: DataFrame, beams: DataFrame, count: int) -> DataFrame:
         """Score the beams again in double precision. A node stands for its first few copies."""
@@ -223,6 +261,17 @@ def _merged(lists: DataFrame, count: int) -> DataFrame:
     return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
 
 
+def _merged_scans(lists: DataFrame, count: int) -> DataFrame:
+    return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_scans, count), LISTS)
+
+
+def _recall(beams: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the ``exact`` nodes in the beams. Finding itself is no credit to a query."""
+    truth = exact.select("owner", F.array_except("nodes", F.array("owner")).alias("truth"))
+    found = F.sum(F.size(F.array_intersect("nodes", "truth")))
+    return beams.join(truth, "owner").agg(F.try_divide(found, F.sum(F.size("truth")))).first()[0]
+
+
 def _no_floor() -> Column:
     return F.lit(float("-inf")).cast("float")
 

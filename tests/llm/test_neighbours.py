@@ -46,6 +46,33 @@ def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monke
     assert recall(found, vectors, list(range(0, 1500, 20)), 10) >= 0.95
 
 
+def test_a_poor_graph_does_not_lower_the_recall(spark):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(2000, 48)).tolist()))
+    table = frame(spark, list(vectors.items()), VECTOR)
+    with Workspace(spark, "test") as work:
+        graph = NeighbourGraph(table, work, degree=1, settled=1.0)
+        found = tuples(graph.search(table.where("vec_id % 100 = 0"), 10))
+    assert recall(found, vectors, list(range(0, 2000, 100)), 10) >= 0.95
+    assert graph.measured_recall >= 0.95
+
+
+def test_a_stuck_walk_gives_way_to_a_full_scan_with_ties_by_id(spark, monkeypatch, caplog):
+    monkeypatch.setattr(NeighbourGraph, "_walk", lambda self, queries, beams, beam: beams)
+    monkeypatch.setattr("ordertide.llm.neighbours._TILE_BYTES", 2**16, raising=False)
+    # Every vector is unlike all others, yet each query ties with hundreds of them.
+    points = np.column_stack([np.arange(900) % 2 + 1, np.arange(900)]).astype(float)
+    table = frame(spark, list(enumerate(points.tolist())), VECTOR)
+    signs = {query: (-1.0) ** query for query in range(1000, 1300)}
+    asked = frame(spark, [(query, [sign, 0.0]) for query, sign in signs.items()], VECTOR)
+    expected = [
+        (query, rank, int(other), float(sign * points[other, 0]))
+        for query, sign in signs.items()
+        for rank, other in enumerate(np.argsort(-sign * points[:, 0], kind="stable")[:5], 1)
+    ]
+    assert_same_rows(nearest_neighbours(table, asked, 5), expected)
+    assert "a full scan gave 1.000" in caplog.text
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf]]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (0, [1.0, 0.0]), (0, [1.0, 0.0])]
