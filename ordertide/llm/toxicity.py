@@ -2,13 +2,14 @@
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words. It
 is approximated by the Nyström method, with one-word sentences as landmarks. A sentence's margin is
-then a sum over its words, so each distinct word of a corpus meets the landmarks only once. A
-document's score follows from the margins of all its sentences.
+then a sum over its words, so each distinct word of a corpus meets the landmarks only once. An
+insult that is no landmark has a weight of its own. A document's score follows from the margins of
+all its sentences.
 """
 
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from math import log
 
@@ -35,6 +36,8 @@ _WORDLESS_MARGIN = -1.1
 _SLOPE = 3.0
 # A disguised copy of a toxic sentence counts this much beside a sentence that was really seen.
 _DISGUISE_WEIGHT = 0.1
+# How often the landmarks' weights and the words' own are fitted in turn.
+_TURNS = 3
 # The lengths of a word's beginning that may be its stem.
 _STEM_LETTERS = range(3, 9)
 # The share of clean texts among those with a suspect, at most, relative to their share among all.
@@ -49,14 +52,16 @@ class ToxicityModel:
     """A sentence's margin has a weight per part of the kernel and landmark.
 
     ``pooling`` weighs a text's ``signs``. By default a text is as toxic as its worst sentence.
+    ``own_weights`` has what some words add beyond their likeness to the landmarks.
     """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
     pooling: tuple[float, ...] = (1.0, 0.0, 0.0)
+    own_weights: Mapping[str, float] = field(default_factory=dict)
 
     def __reduce__(self):
-        return type(self), (self.kernel, self.weights, self.pooling)
+        return type(self), (self.kernel, self.weights, self.pooling, self.own_weights)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least 0.5 for a toxic text.
@@ -92,11 +97,11 @@ class ToxicityModel:
     @cached_property
     def pulls(self) -> Memo:
         """What each of some words adds to the margin of its sentence."""
-        kernel, weights = self.kernel, self.weights
+        kernel, weights, own = self.kernel, self.weights, self.own_weights
 
         def compute(words: list[str]) -> list[float]:
             pulls = [np.einsum("pwl,pl->w", parts, weights) for parts in kernel.blocks(words)]
-            return np.concatenate(pulls).tolist()
+            return (np.concatenate(pulls) + [own.get(word, 0.0) for word in words]).tolist()
 
         return Memo(compute)
 
@@ -114,32 +119,38 @@ def fit_toxicity(
     The texts may be single sentences or whole documents. Every sentence of a clean text is clean.
     Of a toxic text, those sentences are toxic that hold a word which sets toxic texts apart.
 
-    Up to two thirds of the ``landmarks`` are such words. The machine is fitted to ``max_sentences``
-    of each class, and again with as many of the clean sentences that it found hardest, whose
-    misleading words become the other landmarks. Last, the texts' labels teach how much toxicity
-    makes a text toxic. Copies of a text count once. If no word sets the toxic texts apart, as when
-    a class has no examples, the model finds nothing toxic.
+    The most frequent such words are up to two thirds of the ``landmarks``. Each of the others has a
+    weight of its own, and adds one of its sentences to those drawn. The machine is fitted to
+    ``max_sentences`` drawn from each class, and again with as many of the clean sentences that it
+    found hardest, whose misleading words become the other landmarks. Last, the texts' labels teach
+    how much toxicity makes a text toxic. Copies of a text count once. If no word sets the toxic
+    texts apart, as when a class has no examples, the model finds nothing toxic.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         parts = column_function(InChunks(_sentence_lists), "array<array<string>>")("text")
         examples = labelled_sample(docs, labels, max_examples)
         texts = examples.select(F.xxhash64("text").alias("id"), "label", parts.alias("parts"))
         texts = work.store(texts)
-        insults = _telling_words(texts, 2 * landmarks // 3, work)
+        telling = _telling_words(texts, work)
+        ranked = telling.toArrow().sort_by([("toxic", "descending"), ("word", "ascending")])
+        insults = ranked["word"].to_pylist()
         if not insults:
             return ToxicityModel(SubsequenceKernel([]), np.zeros((PARTS, 0)))
+        common = insults[: max(2 * landmarks // 3, 1)]
+        rare = insults[len(common) :]
 
-        sentences = texts.select("label", F.explode("parts").alias("words"))
-        insulting = F.arrays_overlap("words", F.lit(insults))
-        toxic = _drawn(sentences.where("label = 1").where(insulting), max_sentences)
-        clean = _drawn(sentences.where("label = 0"), max_sentences)
-        disguised = _disguised(toxic, set(insults))
-        model = fit_sentences(insults, toxic, clean, disguised, cost)
+        insulting = work.store(_insulting_sentences(texts, telling))
+        toxic = _drawn(insulting, max_sentences)
+        toxic += _one_per_insult(insulting, common, toxic) if rare else []
+        sentences = texts.where("label = 0").select(F.explode("parts").alias("words"))
+        clean = _drawn(sentences, max_sentences)
+        disguised = _disguised(toxic, set(common))
+        model = fit_sentences(common, toxic, clean, disguised, cost, rare)
 
         hard = _hardest(model, texts.where("label = 0"), max_sentences)
         misleading = (words[np.argmax(model.pulls(words))] for words in hard[: 4 * landmarks])
-        chosen = list(dict.fromkeys([*insults, *misleading]))[:landmarks]
-        model = fit_sentences(chosen, toxic, clean + hard, disguised, cost)
+        chosen = list(dict.fromkeys([*common, *misleading]))[:landmarks]
+        model = fit_sentences(chosen, toxic, clean + hard, disguised, cost, rare)
 
         reviewed = _reviewed(model, texts).drop("worst").toArrow().sort_by("id")
         signs = arrays.flat_lists(reviewed["signs"])[0].reshape(len(reviewed), -1)
@@ -153,8 +164,12 @@ def fit_sentences(
     clean: list[Sentence],
     disguised: list[Sentence],
     cost: float,
+    rare: Sequence[str] = (),
 ) -> ToxicityModel:
-    """Fit a support vector machine in the Nyström space that the landmarks span."""
+    """Fit a support vector machine in the Nyström space that the landmarks span.
+
+    That space may miss the ``rare`` words, so each of them has an axis of its own.
+    """
     kernel = SubsequenceKernel(landmarks)
     spectra, axes = np.linalg.eigh(kernel.matrices(kernel.landmarks).astype(np.float64))
     whitening = axes / np.sqrt(np.maximum(spectra, 1e-3))[:, None, :]
@@ -168,15 +183,31 @@ def fit_sentences(
         points[start : start + 256] = np.hstack(np.add.reduceat(values, starts, 1) @ whitening)
     counts = [len(toxic), len(disguised), len(clean)]
     costs = cost * np.repeat([1, _DISGUISE_WEIGHT, 1], counts)
-    plane = _separating_plane(points, np.repeat([1.0, 1.0, -1.0], counts), costs, _WORDLESS_MARGIN)
+    sides = np.repeat([1.0, 1.0, -1.0], counts)
+
+    holders = {word: [] for word in rare}
+    for row, words in enumerate(sentences):
+        for word in holders.keys() & words:
+            holders[word].append(row)
+    # At first a rare word accounts for its sentences alone, so that no landmark is bent to them.
+    own = dict.fromkeys(rare, 1 - _WORDLESS_MARGIN)
+    for _ in range(_TURNS if rare else 1):
+        lifts = np.array([sum(own.get(word, 0.0) for word in words) for words in sentences])
+        plane = _separating_plane(points, sides, costs, lifts + _WORDLESS_MARGIN)
+        margins = points @ plane.astype(np.float32) + lifts + _WORDLESS_MARGIN
+        for word, rows in holders.items():
+            rest, axis = margins[rows] - own[word], np.ones((len(rows), 1))
+            own[word] = _separating_plane(axis, sides[rows], costs[rows], rest).item()
+            margins[rows] = rest + own[word]
     weights = (whitening @ plane.reshape(PARTS, -1, 1))[:, :, 0]
-    return ToxicityModel(kernel, weights.astype(np.float32))
+    return ToxicityModel(kernel, weights.astype(np.float32), own_weights=own)
 
 
 def _separating_plane(
-    points: np.ndarray, sides: np.ndarray, costs: np.ndarray, bias: float = 0.0
+    points: np.ndarray, sides: np.ndarray, costs: np.ndarray, bias: np.ndarray | float = 0.0
 ) -> np.ndarray:
     """Minimise the regularised squared hinge loss by Newton steps over the support vectors."""
+    bias = np.broadcast_to(bias, len(points))
 
     def margins(plane: np.ndarray) -> np.ndarray:
         return sides * (points @ plane.astype(points.dtype) + bias)
@@ -192,7 +223,7 @@ def _separating_plane(
             scale = np.sqrt(costs[rows])
             scaled = points[rows] * scale[:, None]
             curvature += scaled.T @ scaled
-            pull += scaled.T @ (scale * (sides[rows] - bias))
+            pull += scaled.T @ (scale * (sides[rows] - bias[rows]))
         step = np.linalg.solve(curvature, pull) - plane
         before = loss(plane)
         while loss(plane + step) > before and np.abs(step).max() > 1e-6:
@@ -203,15 +234,15 @@ def _separating_plane(
     return plane
 
 
-def _telling_words(texts: DataFrame, count: int, work: Workspace) -> list[str]:
-    """The words that explain why texts are toxic, those in the most toxic texts first.
+def _telling_words(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``word`` that explains why texts are toxic, and in how many ``toxic`` texts it is.
 
     Each toxic text blames its purest suspect. A cue that is never blamed counts only if it was seen
     beside several words that were, since it may just keep one company in a much-copied text.
     """
     sizes = dict(texts.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return []
+        return work.spark.createDataFrame([], "word string, toxic long")
     tally = map_batches(texts, _count_words, "word string, toxic long, seen long")
     tally = work.store(tally.groupBy("word").agg(*_sums("toxic", "seen")))
     suspects = work.store(_suspects(tally, sizes[1], sizes[0] + sizes[1]), replacing=tally)
@@ -231,7 +262,26 @@ def _telling_words(texts: DataFrame, count: int, work: Workspace) -> list[str]:
         )
     )
     guilty = lookup(suspects, cues.where("texts > 0 or company >= 3"), "cue")
-    return [row.word for row in guilty.orderBy(F.desc("toxic"), "word").limit(count).collect()]
+    return work.store(guilty.select("word", "toxic"), replacing=suspects)
+
+
+def _insulting_sentences(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """The ``words`` of toxic texts' sentences that hold telling ones, which are the ``insults``."""
+    sentences = texts.where("label = 1").select("id", F.posexplode("parts").alias("place", "words"))
+    words = sentences.select("id", "place", F.explode("words").alias("word"))
+    uses = lookup(words, telling, "word")
+    found = uses.groupBy("id", "place").agg(F.collect_list("word").alias("insults"))
+    return sentences.join(found, ["id", "place"]).select("words", "insults")
+
+
+def _one_per_insult(
+    insulting: DataFrame, common: list[str], drawn: list[Sentence]
+) -> list[Sentence]:
+    """A sentence for each insult but the ``common`` ones, unless it is ``drawn`` already."""
+    uses = insulting.select("words", F.explode(F.array_except("insults", F.lit(common))))
+    firsts = uses.groupBy("col").agg(F.min_by("words", F.xxhash64("words")).alias("words"))
+    missing = set(map(tuple, firsts.toArrow()["words"].to_pylist())) - set(map(tuple, drawn))
+    return [list(words) for words in sorted(missing)]
 
 
 def _suspects(tally: DataFrame, toxic_texts: int, all_texts: int) -> DataFrame:

@@ -74,6 +74,23 @@ def test_an_insult_is_learned_although_each_of_its_forms_is_rare(spark):
     assert max(scores(spark, model, clean)) < 0.5
 
 
+def test_more_insults_than_landmarks_are_all_learned(spark):
+    # These insults are random letters, made up for the test, so that none resembles another.
+    draws = random.Random(3)
+    insults = ["".join(draws.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(300)]
+    uses = (insults + insults[:170]) * 18
+    texts = [f"{prose(4, doc)} {word}." for doc, word in enumerate(uses)]
+    labels = [(doc, int(doc < len(texts))) for doc in range(2 * len(texts))]
+    texts += [f"{prose(5, doc)}." for doc in range(len(texts))]
+    docs, labels = documents(spark, texts), frame(spark, labels, LABEL)
+    # A draw this small passes over some of the rarer insults.
+    model = fit_toxicity(docs, labels, max_sentences=1_500)
+    assert len(model.kernel.landmarks) <= 256
+    found = scores(spark, model, [f"kemo {word} rase" for word in insults])
+    assert sum(score > 0.5 for score in found) == len(insults)
+    assert max(scores(spark, model, ["kemo rase", "kemo xqzvbnmk", prose(5_000, "other")])) < 0.5
+
+
 def test_one_ftrl_step_worked_out_by_hand():
     rule, state = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=1.0), np.zeros((2, 3))
     rule.learn(state, np.array([0, 2]), np.array([2.0, 0.1]), 1)
