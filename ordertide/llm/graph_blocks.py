@@ -1,22 +1,35 @@
 """What a task does with its block of a neighbour graph, or with its share of the best-so-far lists.
 
-A block has one row for each member of any of its hubs' neighbourhoods: the ``node``, its packed
-``vector``, and the ``hubs`` that it belongs to. A vector thus travels once per block, not per edge.
+A block has one row for each of its nodes: the ``node``, its packed ``vector``, its ``links`` as
+places among the block's sorted nodes, and whether it is an ``entry`` at which walks begin.
 """
 
+from collections.abc import Iterable, Iterator
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ordertide.llm import arrays
-from ordertide.llm.tasks import Batches
-
-# The best nodes known for an ``owner``, best first. ``fresh`` marks those not yet followed up.
-LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<boolean>"
 
-_HUBS_AT_ONCE = 64
+# The best nodes known for an ``owner``, best first.
+LISTS = "owner long, nodes array<long>, scores array<float>"
+LINKED = "block int, node long, vector binary, links binary, entry boolean"
+# A place in a block takes 16 bits, so that two of them and a score sort as one integer.
+MOST_NODES = 2**16
+
+_HUBS_AT_ONCE = 32
+_OFFERS_AT_ONCE = 2**20
+_BEAM_PLACES_AT_ONCE = 2**20
+_QUERIES_AT_ONCE = 2**13
+# A step of a walk follows the links of this share of a beam.
+_STEP_SHARE = 1 / 3
+_VISITORS_PER_PARTY = 8
 _SCORES_AT_ONCE = 2**21
 
+# Places of owners, places of the nodes offered to them, and scores.
+Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def pack_vectors(dimension: int, scale: float | None, vectors: pa.Array) -> pa.Array:
     """Single-precision copies, padded with zeros and divided by ``scale`` or else their peak."""
@@ -27,81 +40,59 @@ def pack_vectors(dimension: int, scale: float | None, vectors: pa.Array) -> pa.A
     return arrays.binary_array(matrix.astype(np.float32), np.arange(len(vectors) + 1) * dimension)
 
 
-def ties_of(degree: int, batches: Batches) -> Batches:
-    """Lists of each hub's members: itself, its neighbours, and the best of those who list it."""
-    for lists in batches:
-        nodes, offsets = arrays.flat_lists(lists["nodes"])
-        scores, fresh = arrays.flat_lists(lists["scores"])[0], arrays.flat_lists(lists["fresh"])[0]
-        own = lists["owner"].to_numpy()
-        owners, sure = np.repeat(own, np.diff(offsets)), len(own) + len(nodes)
-        hubs, places = np.unique(np.concatenate([own, owners, nodes]), return_inverse=True)
-        members = np.concatenate([own, nodes, owners])
-        scores = np.concatenate([np.full(sure, np.inf, np.float32), scores])
-        fresh = np.concatenate([np.zeros(len(own), dtype=bool), fresh, fresh])
-        yield _best(hubs, places, members, scores, fresh, 2 * degree)
-
-
-def block_members(most: int, ties: pa.Table) -> pa.Table:
-    """Turn the lists of a block's hubs around, after cutting each to the ``most`` members."""
-    lists = merge_lists(most, ties)
-    nodes, offsets = arrays.flat_lists(lists["nodes"])
-    order = np.argsort(nodes)
-    hubs = np.repeat(lists["owner"].to_numpy(), np.diff(offsets))[order]
-    fresh, bounds = arrays.flat_lists(lists["fresh"])[0][order], arrays.run_offsets(nodes[order])
-    memberships = pa.StructArray.from_arrays([hubs, fresh], ["hub", "fresh"])
-    return pa.table(
-        {
-            "block": pa.repeat(ties["block"][0], len(bounds) - 1),
-            "node": nodes[order[bounds[:-1]]],
-            "hubs": arrays.list_array(memberships, bounds),
-        }
-    )
-
-
-def introduce_members(degree: int, block: pa.Table) -> pa.Table:
-    """The local join: offer each member its best matches among the others around the same hub.
-
-    A pair is looked at only if one of the two is fresh, and offered only if it beats the member's
-    ``floor``, the worst score on its full list.
+def link_nodes(degree: int, settled: float, block: pa.Table) -> pa.Table:
+    """NN-descent from random neighbours, until a pass renews at most a share ``settled``."""
+    if len(block) > MOST_NODES:
+        raise ValueError(f"A block holds at most {MOST_NODES} nodes, not {len(block)}")
+    block = block.sort_by("node")
+    vectors, own = _matrix(block), np.arange(len(block))
+    steps = 1 + np.random.default_rng(0).permutation(len(own) - 1)[:degree]
+    nodes = (own[:, None] + steps) % len(own)
+    scores, fresh = np.empty(nodes.shape, np.float32), np.ones(nodes.shape, bool)
+    for place in range(len(steps)):
+        scores[:, place] = np.vecdot(vectors, vectors[nodes[:, place]])
+    while fresh.any():
+        before, floors = nodes.copy(), _floors(scores)
+        offers = _local_join(vectors, floors, *_neighbourhoods(nodes, scores, fresh))
+        _take_offers(nodes, scores, floors, offers)
+        fresh = (nodes[:, :, None] != before[:, None, :]).all(axis=2)
+        if fresh.mean() <= settled:
+            break
+
+    links = _neighbourhoods(nodes, scores, fresh)[0][:, 1:].astype(np.int32)
+    packed = arrays.binary_array(links.ravel(), np.arange(len(own) + 1) * links.shape[1])
+    # Every island of the graph gets an entry, since one of its nodes draws the lowest lot.
+    lots = arrays.mix(block["node"].to_numpy())
+    entry = (lots[:, None] < lots[nodes]).all(axis=1)
+    return block.append_column("links", packed).append_column("entry", pa.array(entry))
+
+
+def walk_block(beam: int, rows: pa.Table) -> pa.Table:
+    """Walk a block for each row with an ``owner``, and list the ``wanted`` best of its beam.
+
+    A walk begins at the block's best entries, and at those of the row's ``nodes`` that lie here.
     """
-    _, members, fresh = _neighbourhoods(block)
-    busy = fresh.any(axis=1)
-    members, fresh = members[busy], fresh[busy]
-    vectors, floors = _matrix(block), np.append(block["floor"].to_numpy(), np.float32(np.inf))
-    places = np.arange(members.shape[1])
-    offers = []
-    for start in range(0, len(members), _HUBS_AT_ONCE):
-        rows, new = members[start : start + _HUBS_AT_ONCE], fresh[start : start + _HUBS_AT_ONCE]
-        around = vectors[rows]
-        scores = around @ around.transpose(0, 2, 1).copy()
-        scores += np.where(rows < 0, np.float32(-np.inf), np.float32(0))[:, None, :]
-        scores[:, places, places] = -np.inf
-        scores = np.where(new[:, :, None] | new[:, None, :], scores, np.float32(-np.inf))
-        cut = np.sort(scores)[:, :, -min(max(degree // 3, 2), len(places))]
-        bar = np.maximum(np.nextafter(floors[rows], np.float32(np.inf)), cut)
-        hubs, ours, theirs = np.unravel_index(
-            np.flatnonzero(scores >= bar[:, :, None]), scores.shape
-        )
-        offers.append((rows[hubs, ours], rows[hubs, theirs], scores[hubs, ours, theirs]))
-    return _offered(block["node"].to_numpy(), block["node"].to_numpy(), offers, degree)
-
-
-def visit_neighbours(beam: int, visits: pa.Table, block: pa.Table) -> pa.Table:
-    """Score the members around the visited ``hubs``; offer each owner those above its floor."""
+    visits, block = (rows.filter(rows[key].is_valid()).sort_by(key) for key in ("owner", "node"))
     if not len(visits) or not len(block):
-        return _offered(np.zeros(0, np.int64), np.zeros(0, np.int64), [], beam)
-    hubs, members, _ = _neighbourhoods(block)
-    visited, offsets = arrays.flat_lists(visits["hubs"])
-    visited, visitors = np.searchsorted(hubs, visited), arrays.owners_of(offsets)
-    vectors, queries, floors = _matrix(block), _matrix(visits), visits["floor"].to_numpy()
-    offers = []
-    for start in range(0, len(visited), _HUBS_AT_ONCE):
-        some = visitors[start : start + _HUBS_AT_ONCE]
-        rows = members[visited[start : start + _HUBS_AT_ONCE]]
-        scores = (vectors[rows] @ queries[some, :, None])[:, :, 0]
-        ours, theirs = np.nonzero((rows >= 0) & (scores > floors[some, None]))
-        offers.append((some[ours], rows[ours, theirs], scores[ours, theirs]))
-    return _offered(visits["owner"].to_numpy(), block["node"].to_numpy(), offers, beam)
+        return _no_lists()
+    ids, vectors = block["node"].to_numpy(), _matrix(block)
+    links, beam = _matrix(block, "links", np.int32), min(beam, len(block))
+    entries = np.union1d(np.flatnonzero(block["entry"].to_numpy()), np.arange(beam))
+    parts = ceil(len(visits) / min(_QUERIES_AT_ONCE, _BEAM_PLACES_AT_ONCE // beam))
+    lists, step = [], ceil(len(visits) / parts)
+    for start in range(0, len(visits), step):
+        some = visits.slice(start, step)
+        queries = _matrix(some)
+        given, offsets = arrays.flat_lists(some["nodes"])
+        here = np.isin(given, ids)
+        ours, theirs = arrays.owners_of(offsets)[here], np.searchsorted(ids, given[here])
+        starts = ours, theirs, np.vecdot(queries[ours], vectors[theirs])
+        nodes, scores = _best_entries(vectors, entries, queries, beam)
+        _take_offers(nodes, scores, _floors(scores), [starts])
+        _follow_links(vectors, links, queries, nodes, scores)
+        kept = np.nonzero(np.arange(beam) < some["wanted"].to_numpy()[:, None])
+        lists.append(_lists(some["owner"].to_numpy(), kept[0], ids[nodes[kept]], scores[kept]))
+    return pa.Table.from_batches(lists)
 
 
 def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch | pa.Table) -> pa.Table:
@@ -109,87 +100,207 @@ def score_all(count: int, queries: pa.Table, nodes: pa.RecordBatch | pa.Table) -
     scores = _matrix(queries) @ _matrix(pa.table(nodes)).T
     ours, theirs = np.nonzero(scores >= np.sort(scores)[:, -min(count, len(nodes)), None])
     owners, found = queries["owner"].to_numpy(), nodes["node"].to_numpy()[theirs]
-    return pa.table(_best_scanned(owners, ours, found, scores[ours, theirs], count))
+    return pa.table(_best(owners, ours, found, scores[ours, theirs], count))
 
 
 def scan_tile(count: int, queries: pa.Table, nodes: pa.Table) -> pa.Table:
     """``score_all`` for many queries, holding the scores of only a few at a time."""
     if not len(queries) or not len(nodes):
-        return _offered(np.zeros(0, np.int64), np.zeros(0, np.int64), [], count)
+        return _no_lists()
     step = max(_SCORES_AT_ONCE // len(nodes), 1)
     parts = (queries.slice(start, step) for start in range(0, len(queries), step))
     return pa.concat_tables([score_all(count, some, nodes) for some in parts])
 
 
-def merge_scans(count: int, lists: pa.RecordBatch) -> pa.RecordBatch:
-    """Join each owner's lists from scans of different nodes into its ``count`` best."""
+def merge_lists(count: int, lists: pa.RecordBatch) -> pa.RecordBatch:
+    """Join each owner's lists of different nodes into its ``count`` best."""
     owners, places = np.unique(lists["owner"].to_numpy(), return_inverse=True)
     nodes, offsets = arrays.flat_lists(lists["nodes"])
     scores = arrays.flat_lists(lists["scores"])[0]
-    return _best_scanned(owners, np.repeat(places, np.diff(offsets)), nodes, scores, count)
-
-
-def merge_lists(count: int, lists: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-    """Join each owner's lists into its ``count`` best. A node is fresh if it is so on all lists."""
-    owners, places = np.unique(lists["owner"].to_numpy(), return_inverse=True)
-    nodes, offsets = arrays.flat_lists(lists["nodes"])
-    scores, fresh = arrays.flat_lists(lists["scores"])[0], arrays.flat_lists(lists["fresh"])[0]
-    return _best(owners, np.repeat(places, np.diff(offsets)), nodes, scores, fresh, count)
-
+    return _best(owners, np.repeat(places, np.diff(offsets)), nodes, scores, count)
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    content, _ = arrays.flat_bytes(rows["vector"].combine_chunks())
-    return content.view(np.float32).reshape(len(rows), -1)
 
+def _matrix(rows: pa.Table, column: str = "vector", kind: type = np.float32) -> np.ndarray:
+    content, _ = arrays.flat_bytes(rows[column].combine_chunks())
+    return content.view(kind).reshape(len(rows), -1)
 
-def _neighbourhoods(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hubs, the rows of each one's members padded with -1, and which are fresh."""
-    ties = block["hubs"].combine_chunks()
-    hubs, fresh = (np.asarray(field) for field in ties.flatten().flatten())
-    order = np.argsort(hubs)
-    firsts = arrays.run_starts(hubs[order])
-    cells = np.cumsum(firsts) - 1, arrays.places_in_runs(hubs[order])
-    members = np.full((cells[0].max() + 1, cells[1].max() + 1), -1, np.int32)
-    is_fresh = np.zeros(members.shape, dtype=bool)
-    members[cells], is_fresh[cells] = pc.list_parent_indices(ties).to_numpy()[order], fresh[order]
-    return hubs[order][firsts], members, is_fresh
 
+def _neighbourhoods(
+    nodes: np.ndarray, scores: np.ndarray, fresh: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each hub's members, padded with -1, and which of them are fresh.
 
-def _offered(owners: np.ndarray, nodes: np.ndarray, offers: list[tuple], count: int) -> pa.Table:
-    """Lists from offers, each a triple of places in ``owners``, places in ``nodes`` and scores."""
-    nothing = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)
-    ours, theirs, scores = (np.concatenate(parts) for parts in zip(nothing, *offers))
-    return pa.table(_best(owners, ours, nodes[theirs], scores, np.ones(len(ours), bool), count))
+    They are the hub itself, its neighbours, and the best of the others who list it.
+    """
+    own, degree = np.arange(len(nodes)), nodes.shape[1]
+    members = np.column_stack([own, nodes, np.full(nodes.shape, -1)])
+    is_fresh = np.pad(fresh, ((0, 0), (1, degree)))
+    one_way, listed = np.ones(nodes.shape, bool), nodes.astype(np.uint16)
+    for place in range(degree):
+        one_way[:, place] = (listed[nodes[:, place]] != own.astype(np.uint16)[:, None]).all(axis=1)
+    listers, hubs = np.nonzero(one_way)[0], nodes[one_way]
+    order = np.argsort(hubs << 32 | _falling(scores[one_way].view(np.uint32)))
+    places = arrays.places_in_runs(hubs[order])
+    kept, places = order[places < degree], places[places < degree]
+    cells = hubs[kept], 1 + degree + places
+    members[cells], is_fresh[cells] = listers[kept], fresh[one_way][kept]
+    return members, is_fresh
+
+
+def _local_join(
+    vectors: np.ndarray, floors: np.ndarray, members: np.ndarray, fresh: np.ndarray
+) -> Iterator[Offers]:
+    """Offer each member of a hub the others around the same hub.
+
+    A pair is offered only if one of the two is fresh, and if it beats the member's floor, the worst
+    score on its list.
+    """
+    width = members.shape[1]
+    for start in range(0, len(members), _HUBS_AT_ONCE):
+        rows, new = members[start : start + _HUBS_AT_ONCE], fresh[start : start + _HUBS_AT_ONCE]
+        around = vectors.take(rows, axis=0)
+        met = around @ around.transpose(0, 2, 1).copy()
+        cells = np.flatnonzero(met > floors[rows][:, :, None])
+        first, second = cells // width, cells // width**2 * width + cells % width
+        ours, theirs = rows.take(first), rows.take(second)
+        worth = (theirs >= 0) & (ours != theirs) & (new.take(first) | new.take(second))
+        yield ours[worth], theirs[worth], met.take(cells[worth])
+
+
+def _best_entries(
+    vectors: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's first beam: the best of the ``entries`` in order, and their scores."""
+    nodes, scores, entering = [], [], vectors[entries].T
+    for some in np.array_split(queries, ceil(len(queries) * len(entries) / _SCORES_AT_ONCE)):
+        met = some @ entering
+        keys = _falling(met.view(np.uint32)).astype(np.int64) << 16 | np.arange(len(entries))
+        keys.partition(beam - 1)
+        best = np.sort(keys[:, :beam]) & 0xFFFF
+        nodes.append(entries[best])
+        scores.append(np.take_along_axis(met, best, 1))
+    return np.concatenate(nodes), np.concatenate(scores)
+
+
+def _follow_links(
+    vectors: np.ndarray,
+    links: np.ndarray,
+    queries: np.ndarray,
+    nodes: np.ndarray,
+    scores: np.ndarray,
+) -> None:
+    """Follow the links of the nodes in each beam, best first, until all have been followed."""
+    beam, stride = nodes.shape[1], len(vectors) // 8 + 1
+    # One bit for each query and node.
+    followed = np.zeros(len(queries) * stride, np.uint8)
+    floors, most, step = _floors(scores), ceil(_STEP_SHARE * beam), 4
+    moving = np.arange(len(queries))
+    while len(moving):
+        beams = nodes[moving]
+        cells, bits = moving[:, None] * stride + (beams >> 3), 1 << (beams.astype(np.uint8) & 7)
+        fresh = np.flatnonzero(followed.take(cells) & bits == 0)
+        # The first steps are short, since what they find displaces most of the beam.
+        step = min(4 * step, most)
+        chosen = fresh[arrays.places_in_runs(fresh // beam) < step]
+        visitors, hubs = moving[chosen // beam], beams.take(chosen)
+        np.add.at(followed, cells.take(chosen), bits.take(chosen))
+        offers = _visit_hubs(vectors, links, queries, floors, visitors, hubs)
+        _take_offers(nodes, scores, floors, offers)
+        moving = visitors[arrays.run_starts(visitors)]
+
+
+def _visit_hubs(
+    vectors: np.ndarray,
+    links: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    visitors: np.ndarray,
+    hubs: np.ndarray,
+) -> Iterator[Offers]:
+    """Offer each visitor those links of its hub that reach its floor.
+
+    A hub's visitors come in parties, padded with -1, that share the fetching of its vectors.
+    """
+    order = np.argsort(hubs.astype(np.uint16), kind="stable")
+    seats = arrays.places_in_runs(hubs[order]) % _VISITORS_PER_PARTY
+    hosts, width = hubs[order][seats == 0], links.shape[1]
+    parties = np.full((len(hosts), _VISITORS_PER_PARTY), -1, np.int32)
+    parties[np.cumsum(seats == 0) - 1, seats] = visitors[order]
+    for start in range(0, len(hosts), _HUBS_AT_ONCE):
+        some = slice(start, start + _HUBS_AT_ONCE)
+        rows, party = links[hosts[some]], parties[some]
+        met = vectors.take(rows, axis=0) @ queries.take(party, axis=0).transpose(0, 2, 1)
+        cells = np.flatnonzero(met >= floors.take(party)[:, None, :])
+        link = cells // _VISITORS_PER_PARTY
+        ours, theirs = party[link // width, cells % _VISITORS_PER_PARTY], rows.take(link)
+        linked = theirs >= 0
+        yield ours[linked], theirs[linked], met.take(cells[linked])
+
+
+def _take_offers(
+    nodes: np.ndarray, scores: np.ndarray, floors: np.ndarray, offers: Iterable[Offers]
+) -> None:
+    """Improve the lists by a bounded number of offers at a time, raising ``floors`` with them."""
+    waiting, count = [], 0
+    for some in offers:
+        waiting.append(_by_pair(*some))
+        count += len(waiting[-1])
+        if count >= _OFFERS_AT_ONCE:
+            _improve(nodes, scores, floors, np.concatenate(waiting))
+            waiting, count = [], 0
+    if count:
+        _improve(nodes, scores, floors, np.concatenate(waiting))
+
+
+def _improve(nodes: np.ndarray, scores: np.ndarray, floors: np.ndarray, keys: np.ndarray) -> None:
+    """Refill each list that has an offer among ``keys`` with its best distinct nodes, in order."""
+    owners, width = np.flatnonzero(np.bincount((keys >> 48).astype(np.int64))), nodes.shape[1]
+    keys = np.append(keys, _by_pair(owners[:, None], nodes[owners], scores[owners]))
+    keys.sort()
+    keys = keys[arrays.run_starts(keys >> 32)]
+    # With node and score changing places, each owner's keys sort by falling score.
+    keys = keys >> 48 << 48 | (keys & 0xFFFFFFFF) << 16 | keys >> 32 & 0xFFFF
+    keys.sort()
+    best = keys[keys.searchsorted(owners.astype(np.uint64) << 48)[:, None] + np.arange(width)]
+    nodes[owners] = best.astype(np.uint16)
+    scores[owners] = _falling((best >> 16).astype(np.uint32)).view(np.float32)
+    floors[owners] = scores[owners, -1]
+
+
+def _floors(scores: np.ndarray) -> np.ndarray:
+    """The worst score on each list, and after them one that keeps all offers from the padding."""
+    return np.append(scores.min(axis=1), np.float32(np.inf))
+
+
+def _by_pair(ours: np.ndarray, theirs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Integers that sort offers by owner, node and falling score."""
+    pairs = ours.astype(np.uint64) << 16 | theirs.astype(np.uint64)
+    return pairs << 32 | _falling(scores.view(np.uint32))
+
+
+def _falling(bits: np.ndarray) -> np.ndarray:
+    """Flip all but the sign of positive floats, so that their bits sort downwards, or undo that."""
+    return bits ^ ((bits >> 31) - np.uint32(1)) >> 1
 
 
-def _best_scanned(
+def _best(
     owners: np.ndarray, places: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int
 ) -> pa.RecordBatch:
-    """``_best`` of distinct pairs, where a tie for the last places goes to the smaller nodes."""
+    """Each owner's ``count`` best of distinct nodes, where a tie goes to the smaller node."""
     order = np.lexsort((nodes, -scores, places))
     kept = order[arrays.places_in_runs(places[order]) < count]
-    return _best(owners, places[kept], nodes[kept], scores[kept], np.ones(len(kept), bool), count)
+    return _lists(owners, places[kept], nodes[kept], scores[kept])
 
 
-def _best(
-    owners: np.ndarray,
-    places: np.ndarray,
-    nodes: np.ndarray,
-    scores: np.ndarray,
-    fresh: np.ndarray,
-    count: int,
+def _lists(
+    owners: np.ndarray, places: np.ndarray, nodes: np.ndarray, scores: np.ndarray
 ) -> pa.RecordBatch:
-    pairs = (arrays.mix(nodes) + places.astype(np.uint64)) << 1 | fresh
-    order = np.argsort(pairs)
-    firsts = np.flatnonzero(arrays.run_starts(pairs[order] >> 1))
-    scores = np.maximum.reduceat(scores[order], firsts)
-    places, nodes, fresh = (column[order[firsts]] for column in (places, nodes, fresh))
-    # With all but the sign of a positive number flipped, the bits sort by falling score.
-    bits = scores.view(np.uint32)
-    kept = np.argsort(places.astype(np.int64) << 32 | np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF))
-    kept = kept[arrays.places_in_runs(places[kept]) < count]
-    offsets = arrays.run_offsets(places[kept])
-    lists = [arrays.list_array(column[kept], offsets) for column in (nodes, scores, fresh)]
-    return pa.record_batch(
-        [owners[places[kept][offsets[:-1]]], *lists], ["owner", "nodes", "scores", "fresh"]
-    )
+    """Lists from nodes that are sorted by their places in ``owners``."""
+    offsets = arrays.run_offsets(places)
+    lists = [arrays.list_array(column, offsets) for column in (nodes, scores)]
+    return pa.record_batch([owners[places[offsets[:-1]]], *lists], ["owner", "nodes", "scores"])
+
+
+def _no_lists() -> pa.Table:
+    nothing = np.zeros(0, np.int64)
+    return pa.table(_lists(nothing, nothing, nothing, np.zeros(0, np.float32)))

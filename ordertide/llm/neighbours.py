@@ -3,9 +3,12 @@
 NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures", 2011) starts from random neighbours. Each pass joins the nodes that share a neighbour,
 their hub, and keeps the best of them. A query then walks the graph greedily: it keeps a beam of the
-best nodes that it has met and visits their neighbours, until these bring nothing better. All
-queries walk together, with one join per step. Where the graph cannot give the recall asked for, the
-queries are scored against all vectors instead.
+best nodes that it has met and visits their neighbours, until these bring nothing better.
+
+The nodes are dealt into blocks of bounded size, and links stay within a block. So no vector travels
+along a link: a node is shuffled to its block, a query to every block, and the best that its walks
+find there are merged. Where the graph cannot give the recall asked for, the queries are scored
+against all vectors instead.
 """
 
 import logging
@@ -19,20 +22,17 @@ from pyspark.sql import functions as F
 
 from ordertide.llm import graph_blocks
 from ordertide.llm.documents import identified
-from ordertide.llm.graph_blocks import LISTS
+from ordertide.llm.graph_blocks import LINKED, LISTS
 from ordertide.llm.tasks import Batches, column_function, map_batches, map_sorted_groups
-from ordertide.llm.workspace import SortedBuckets, Workspace, stored
+from ordertide.llm.workspace import Workspace, stored
 from ordertide.operators.joins import lookup, spread
 from ordertide.operators.ranking import top_per_group
 
-_MEMBERS = "block int, node long, hubs array<struct<hub: long, fresh: boolean>>"
-# The most bytes of vectors that the neighbourhoods of one block can hold, on average.
-_BLOCK_BYTES = 80 * 2**20
-_RANDOM_GROUPS = 3
-_ENTRY_POINTS = 32
-_VISITS_PER_BLOCK = 50_000
-# The walk ends when a step renews less than this share of all beams.
-_ARRIVED = 0.01
+# The most nodes and bytes of vectors in a block, on average, and the fewest nodes worth a task.
+_BLOCK_NODES = graph_blocks.MOST_NODES // 2
+_BLOCK_BYTES = 32 * 2**20
+_FEWEST_NODES = 256
+_VISITS_PER_BLOCK = 8192
 _RECALL_QUERIES = 256
 # Doubling the beam helps if it finds more than this share of the neighbours that were missing.
 _HELPS = 0.25
@@ -63,8 +63,9 @@ class NeighbourGraph:
     """A graph of all ``usable_vectors``, which can be searched as long as its workspace lasts.
 
     Equal vectors are one node, so that copies cannot fill each other's lists. Each node keeps its
-    ``degree`` best neighbours, and passes go on until less than a share ``settled`` of them is new.
-    Vectors of different lengths are read as padded with zeros, and other columns are ignored.
+    ``degree`` best neighbours in its block, and passes go on until less than a share ``settled`` of
+    them is new. Vectors of different lengths are read as padded with zeros, and other columns are
+    ignored.
     """
 
     def __init__(self, vectors: DataFrame, work: Workspace, degree: int = 32, settled: float = 0.2):
@@ -79,21 +80,13 @@ class NeighbourGraph:
         size, dimension, scale = extent.first()
         self._size, self._dimension = size, dimension or 1
         self._nodes = work.store(distinct.select("node", self._packed(scale).alias("vector")))
-        edge_bytes = size * 2 * degree * 4 * max(self._dimension, 64)
+        block_nodes = min(_BLOCK_NODES, ceil(_BLOCK_BYTES / (4 * self._dimension)))
         cores = work.spark.sparkContext.defaultParallelism
-        self._blocks = max(ceil(edge_bytes / _BLOCK_BYTES), 2 * cores)
-
-        lists = work.store(_merged(self._local_join(self._random_ties(size), None), degree))
-        while _fresh_share(lists) > settled:
-            offers = self._local_join(self._ties(lists), lists)
-            lists = work.store(_merged(offers.union(_followed(lists)), degree), replacing=lists)
-
-        path, schema = work.folder("graph").path, f"{_MEMBERS}, vector binary"
-        self._index = SortedBuckets(work.spark, path, schema, "block", self._blocks)
-        work.on_exit(self._index.close)
-        blocks = self._members(self._ties(lists), 2 * degree).join(self._nodes, "node")
-        self._index.write(blocks.repartition(self._blocks, "block"))
-        work.release(lists)
+        self._blocks = max(ceil(size / block_nodes), min(cores, size // _FEWEST_NODES), 1)
+
+        placed = self._nodes.select(_dealt("node", self._blocks).alias("block"), "node", "vector")
+        link = partial(graph_blocks.link_nodes, degree, settled)
+        self._index = work.store(_per_task(placed, "block", self._blocks, link, LINKED))
         self.measured_recall: float | None = None
 
     def search(
@@ -104,24 +97,30 @@ class NeighbourGraph:
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as
         ``score``; ties go to the smaller id, and without candidates there are no rows. Up to 256
         queries are also answered by brute force, and the beam is doubled until their
-        ``measured_recall`` is ``min_recall``. If doubling stops helping, or the next walk would
-        score as many vectors as there are, all queries are answered by a full scan.
+        ``measured_recall`` is ``min_recall``; only then do all queries walk. If doubling stops
+        helping, or the next walk would score as many vectors as there are, all queries are answered
+        by a full scan.
         """
         queries = usable_vectors(queries).toDF("owner", "embedding")
-        queries = self._work.store(queries.withColumn("vector", self._packed(None)))
-        exact = self._work.store(self._exact_sample(queries, count + 1))
-        beams, beam = self._work.store(self._starts(queries)), max(beam, count + 1)
+        beam = max(beam, count + 1)
+        # Any one block may hold all the neighbours, and together they fill the beam.
+        wanted = max(count + 1, ceil(beam / self._blocks))
+        asked = {"vector": self._packed(None), "wanted": F.lit(wanted)}
+        queries = self._work.store(queries.withColumns(asked))
+        sample = self._work.store(queries.orderBy(F.xxhash64("owner")).limit(_RECALL_QUERIES))
+        exact = self._work.store(self._exact_sample(sample, count + 1))
+        starts = self._work.store(self._starts(queries))
         width, before = beam, None
         while True:
-            beams = self._walk(queries, beams, width)
-            recall = _recall(beams, exact)
+            recall = _recall(self._walk(sample, starts, width), exact)
             _log.info("A beam of %d has a recall of %s", width, recall)
             if recall is None or recall >= min_recall:
+                beams = self._work.store(self._walk(queries, starts, width))
                 break
             stalled = before is not None and recall - before <= _HELPS * (1 - before)
             width, before = 2 * width, recall
-            if stalled or width * 2 * self._degree >= self._size:
-                beams = self._work.store(self._full_scan(queries, beam), replacing=beams)
+            if stalled or width * 2 * self._degree * self._blocks >= self._size:
+                beams = self._work.store(self._full_scan(queries, beam))
                 recall = _recall(beams, exact)
                 _log.warning("The graph's recall was %.3f; a full scan gave %.3f", before, recall)
                 break
@@ -132,97 +131,34 @@ class NeighbourGraph:
         pack = column_function(partial(graph_blocks.pack_vectors, self._dimension, scale), "binary")
         return pack(F.slice("embedding", 1, self._dimension))
 
-    def _block_of(self, hub: Column | str) -> Column:
-        return F.pmod(F.xxhash64(hub), F.lit(self._blocks)).cast("int")
-
-    def _per_block(
-        self, rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        blocks = rows.repartitionById(self._blocks, "block").groupBy("block")
-        return blocks.applyInArrow(lambda block: compute(block), schema)
-
-    def _random_ties(self, size: int) -> DataFrame:
-        """Put each node into a few random groups, which stand in for the first neighbourhoods."""
-        groups = max(ceil(size / self._degree / 4), 1)
-        draw = F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_GROUPS)))
-        group = F.col("draw") * groups + F.pmod(F.xxhash64("draw", "node"), F.lit(groups))
-        alone = F.array("node"), F.array(_no_floor()), F.array(F.lit(True))
-        ties = self._nodes.withColumn("draw", draw).select(group, *alone)
-        return ties.toDF("owner", "nodes", "scores", "fresh")
-
-    def _ties(self, lists: DataFrame) -> DataFrame:
-        return map_batches(lists, partial(graph_blocks.ties_of, self._degree), LISTS)
-
-    def _members(self, ties: DataFrame, most: int) -> DataFrame:
-        placed = ties.withColumn("block", self._block_of("owner"))
-        return self._per_block(placed, partial(graph_blocks.block_members, most), _MEMBERS)
-
-    def _local_join(self, ties: DataFrame, lists: DataFrame | None) -> DataFrame:
-        """Bring the vectors around each hub together, and let the members meet."""
-        if lists is None:
-            nodes, most = self._nodes.withColumn("floor", _no_floor()), 16 * self._degree
-        else:
-            listed = self._nodes.join(lists.withColumnRenamed("owner", "node"), "node", "left")
-            nodes, most = listed.select("node", "vector", _floor(self._degree)), 2 * self._degree
-        blocks = self._members(ties, most).join(nodes, "node")
-        return self._per_block(blocks, partial(graph_blocks.introduce_members, self._degree), LISTS)
-
     def _starts(self, queries: DataFrame) -> DataFrame:
-        """Each query starts, as yet without scores, from some fixed nodes and any equal to it."""
-        entries = self._nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_POINTS)
-        fixed = F.lit([row.node for row in entries.collect()]).cast("array<long>")
+        """Besides the blocks' own entries, each query starts from any node equal to it."""
         twins = self._points.where("vec_id = node").select("embedding", "node")
-        nodes = F.array_distinct(F.array_compact(F.array_append(fixed, F.col("node"))))
-        scores = F.array_repeat(_no_floor(), F.size(nodes)).alias("scores")
-        return queries.join(twins, "embedding", "left").select(
-            "owner", nodes.alias("nodes"), scores
+        nodes = F.array_compact(F.array("node")).alias("nodes")
+        return queries.join(twins, "embedding", "left").select("owner", nodes)
+
+    def _walk(self, queries: DataFrame, starts: DataFrame, beam: int) -> DataFrame:
+        """Take the queries to every block. If they are many, it is copied to several tasks."""
+        visits_per_task = min(_VISITS_PER_BLOCK, ceil(_BLOCK_BYTES / (4 * self._dimension)))
+        copies = max(ceil(queries.count() / visits_per_task), 1)
+        visits = queries.select("owner", "vector", "wanted").join(starts, "owner")
+        visits = visits.withColumn("copy", _dealt("owner", copies))
+        rows = visits.withColumn("block", _each_below(self._blocks)).unionByName(
+            self._index.withColumn("copy", _each_below(copies)), allowMissingColumns=True
         )
-
-    def _walk(self, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
-        beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("nodes")))
-        frontier = F.filter("nodes", lambda _, place: F.col("fresh")[place])
-        blocks = F.transform("frontier", lambda hub: self._block_of(hub))
-        here = F.filter("frontier", lambda hub: self._block_of(hub) == F.col("block"))
-        enough, everything = 0, queries.count() * beam
-        while True:
-            moving = beams.select("owner", _floor(beam), frontier.alias("frontier"))
-            visits = moving.withColumn("block", F.explode(F.array_distinct(blocks)))
-            visits = visits.select("block", "owner", "floor", here.alias("hubs"))
-            loads = dict(visits.groupBy("block").agg(F.sum(F.size("hubs"))).collect())
-            if sum(loads.values()) <= enough:
-                return beams
-            visits = visits.join(queries.select("owner", "vector"), "owner")
-            lists = self._visit(visits, loads, beam).union(_followed(beams))
-            beams = self._work.store(_merged(lists, beam), replacing=beams)
-            enough = _ARRIVED * everything
-
-    def _visit(self, visits: DataFrame, loads: dict[int, int], beam: int) -> DataFrame:
-        """Take the visits to the stored blocks. One with too many is copied to several tasks."""
-
-        def meet(visits: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
-            both = visits.groupBy(*keys).cogroup(blocks.groupBy(*keys))
-            visit = partial(graph_blocks.visit_neighbours, beam)
-            return both.applyInArrow(lambda ours, block: visit(ours, block), LISTS)
-
-        if max(loads.values()) <= _VISITS_PER_BLOCK:
-            return meet(visits, self._index.read().where(F.col("block").isin(list(loads))), "block")
-        needed = [ceil(loads.get(block, 0) / _VISITS_PER_BLOCK) for block in range(self._blocks)]
-        copies = F.lit(needed)[F.col("block")]
-        salts = F.explode(F.sequence(F.lit(0), copies - 1))
-        salted = visits.withColumn("salt", F.pmod(F.hash("owner"), copies))
-        copied = self._index.read().where(copies > 0).withColumn("salt", salts)
-        return meet(salted, copied, "block", "salt")
+        rows = rows.withColumn("task", F.col("block") * copies + F.col("copy"))
+        walk = partial(graph_blocks.walk_block, beam)
+        return _merged(_per_task(rows, "task", self._blocks * copies, walk, LISTS), beam)
 
     def _exact_sample(self, queries: DataFrame, count: int) -> DataFrame:
-        drawn = queries.drop("embedding").orderBy(F.xxhash64("owner")).limit(_RECALL_QUERIES)
-        sample = drawn.toArrow()
+        sample = queries.select("owner", "vector").toArrow()
 
         def scan(batches: Batches) -> Batches:
             for nodes in batches:
                 if len(sample) and len(nodes):
                     yield from graph_blocks.score_all(count, sample, nodes).to_batches()
 
-        return _merged_scans(map_batches(self._nodes, scan, LISTS), count)
+        return _merged(map_batches(self._nodes, scan, LISTS), count)
 
     def _full_scan(self, queries: DataFrame, count: int) -> DataFrame:
         """Each query's ``count`` best of all nodes: each tile of queries meets each of nodes."""
@@ -235,15 +171,14 @@ class NeighbourGraph:
         keys = "owner_tile", "node_tile"
 
         def placed(rows: DataFrame, side: str, other: str) -> GroupedData:
-            own = F.pmod(F.xxhash64(side), F.lit(tiles[side])).cast("int")
-            facing = F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1)))
+            own, facing = _dealt(side, tiles[side]), _each_below(tiles[other])
             rows = rows.select(side, "vector", own.alias(f"{side}_tile"))
             return spread(rows.withColumn(f"{other}_tile", facing), *keys).groupBy(*keys)
 
         both = placed(queries, "owner", "node").cogroup(placed(self._nodes, "node", "owner"))
         scan = partial(graph_blocks.scan_tile, count)
         lists = both.applyInArrow(lambda ours, nodes: scan(ours, nodes), LISTS)
-        return _merged_scans(lists, count)
+        return _merged(lists, count)
 
     def _ranked(self, queries: DataFrame, beams: DataFrame, count: int) -> DataFrame:
         """Score the beams again in double precision. A node stands for its first few copies."""
@@ -257,12 +192,23 @@ class NeighbourGraph:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _merged(lists: DataFrame, count: int) -> DataFrame:
-    return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
+def _dealt(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
-def _merged_scans(lists: DataFrame, count: int) -> DataFrame:
-    return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_scans, count), LISTS)
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _per_task(
+    rows: DataFrame, key: str, tasks: int, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    groups = rows.repartitionById(tasks, key).groupBy(key)
+    return groups.applyInArrow(lambda group: compute(group), schema)
+
+
+def _merged(lists: DataFrame, count: int) -> DataFrame:
+    return map_sorted_groups(lists, "owner", partial(graph_blocks.merge_lists, count), LISTS)
 
 
 def _recall(beams: DataFrame, exact: DataFrame) -> float | None:
@@ -270,21 +216,3 @@ def _recall(beams: DataFrame, exact: DataFrame) -> float | None:
     truth = exact.select("owner", F.array_except("nodes", F.array("owner")).alias("truth"))
     found = F.sum(F.size(F.array_intersect("nodes", "truth")))
     return beams.join(truth, "owner").agg(F.try_divide(found, F.sum(F.size("truth")))).first()[0]
-
-
-def _no_floor() -> Column:
-    return F.lit(float("-inf")).cast("float")
-
-
-def _floor(count: int) -> Column:
-    """The score to beat for a place on a list of ``count``."""
-    return F.coalesce(F.get("scores", count - 1), _no_floor()).alias("floor")
-
-
-def _followed(lists: DataFrame) -> DataFrame:
-    return lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("nodes")))
-
-
-def _fresh_share(lists: DataFrame) -> float:
-    fresh = F.sum(F.size(F.array_remove("fresh", False)))
-    return lists.agg(fresh / F.sum(F.size("fresh"))).first()[0] or 0.0

@@ -1,8 +1,10 @@
 """Graph search against scoring every vector."""
 
 from math import inf, nan
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,22 @@ def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monke
     assert recall(found, vectors, list(range(0, 1500, 20)), 10) >= 0.95
 
 
+def test_many_blocks_hold_each_vector_once_and_walks_reach_every_island(spark, monkeypatch, caplog):
+    monkeypatch.setattr("ordertide.llm.neighbours._BLOCK_NODES", 700, raising=False)
+    draws = np.random.default_rng(6)
+    centres = draws.normal(size=(50, 32))
+    points = centres[draws.integers(50, size=8000)] + 0.1 * draws.normal(size=(8000, 32))
+    vectors = dict(enumerate(points.tolist()))
+    table = frame(spark, list(vectors.items()), VECTOR)
+    with Workspace(spark, "test") as work:
+        graph = NeighbourGraph(table, work, degree=8)
+        for folder in Path(work.folder("empty").path).parent.iterdir():
+            assert sum(pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")) <= 8000
+        found = tuples(graph.search(table.where("vec_id % 200 = 0"), 10))
+    assert "full scan" not in caplog.text
+    assert recall(found, vectors, list(range(0, 8000, 200)), 10) >= 0.95
+
+
 def test_a_poor_graph_does_not_lower_the_recall(spark):
     vectors = dict(enumerate(np.random.default_rng(5).normal(size=(2000, 48)).tolist()))
     table = frame(spark, list(vectors.items()), VECTOR)
