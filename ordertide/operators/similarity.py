@@ -5,10 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.draws import draw_below
 from ordertide.operators.joins import lookup, spread, tiled_join
+from ordertide.operators.ranking import number_rows
 from ordertide.sources.scratch import keeps_only_result, materialize
 
-_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
+_BITMAP_WORDS = [f"bits_{word}" for word in range(8)]
+# What a tile of a bucket weighs at most, on average. A range weighs its products and some more.
+_TILE_WEIGHT = 2**19
+_RANGE_WEIGHT = 64
 _SIDES = ("left", "right")
 
 
@@ -34,22 +39,25 @@ def similar_ranges(
     purchases = materialize(purchases)
     members = materialize(
         purchases.groupBy("customer_id")
-        .agg(_fingerprint().alias("range_id"), F.count("*").alias("size"), *_bitmap())
+        .agg(_fingerprint().alias("fingerprint"), F.count("*").alias("size"))
         .where(F.col("size") >= min_products)
     )
+    # A range goes by the id of its first customer.
     ranges = materialize(
-        members.groupBy("range_id", "size", *_BITMAP_WORDS).agg(
-            F.min("customer_id").alias("customer_id"), F.count("*").alias("members")
+        members.groupBy("fingerprint", "size").agg(
+            F.min("customer_id").alias("range_id"), F.count("*").alias("members")
         )
     )
-    contents = lookup(purchases, ranges.select("customer_id", "range_id"), "customer_id")
-    contents = contents.drop("customer_id")
+    contents = purchases.withColumnRenamed("customer_id", "range_id")
+    contents = materialize(lookup(contents, ranges.select("range_id", "members"), "range_id"))
 
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes)))
-    candidates = _candidates(_buckets(contents, bands, hashes), ranges, min_jaccard)
-    close = _count_shared(candidates, contents).where(F.col("jaccard") >= min_jaccard)
-    equal = ranges.where("members > 1").select("range_id", "range_id", "size", F.lit(1.0))
-    return _customer_pairs(materialize(close.union(equal)), members, ranges)
+    candidates = _candidates(_buckets(contents, bands, hashes), _product_sets(contents))
+    close = _close_pairs(candidates, min_jaccard)
+    common = ranges.where("members > 1")
+    equal = common.select("range_id", "members", "range_id", "members", "size", F.lit(1.0))
+    members = lookup(members, ranges, ["fingerprint", "size"]).select("customer_id", "range_id")
+    return _customer_pairs(materialize(close.union(equal)), members)
 
 
 def _fingerprint() -> Column:
@@ -60,7 +68,7 @@ def _fingerprint() -> Column:
 
 def _bitmap() -> list[Column]:
     """Aggregates: the words of a bitmap in which each product of a set turns on one bit."""
-    bit = F.pmod(F.hash("product_id"), 64 * len(_BITMAP_WORDS))
+    bit = F.pmod("code", 64 * len(_BITMAP_WORDS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     return [
         F.bit_or(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)).alias(name)
@@ -68,75 +76,105 @@ def _bitmap() -> list[Column]:
     ]
 
 
+def _product_sets(contents: DataFrame) -> DataFrame:
+    """One row per range: its ``products`` as short codes, and their bitmap.
+
+    ``hidden`` counts the products whose bit another has taken. Popular ones get different bits.
+    """
+    popularity = contents.groupBy("product_id").count()
+    codes, count = number_rows(popularity, [F.desc("count"), "product_id"], "code")
+    codes = codes.select("product_id", F.col("code").cast("short" if count <= 2**15 else "int"))
+    return (
+        lookup(contents, codes, "product_id")
+        .groupBy("range_id", "members")
+        .agg(F.count("*").alias("size"), *_bitmap(), F.collect_list("code").alias("products"))
+        .withColumn("hidden", F.col("size") - sum(map(F.bit_count, _BITMAP_WORDS)))
+    )
+
+
 def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each range's MinHash bucket in every band."""
+    """Each range's MinHash bucket in every band, and its size."""
     minima = [F.min(F.xxhash64(F.lit(i), "band", "product")) for i in range(hashes)]
     return (
         spread(contents.select("range_id", F.xxhash64("product_id").alias("product")), "range_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("range_id", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .agg(F.xxhash64("band", *minima).alias("bucket"), F.count("*").alias("size"))
         .drop("band")
     )
 
 
-def _candidates(buckets: DataFrame, ranges: DataFrame, min_jaccard: float) -> DataFrame:
-    """Ranges that share a bucket and that neither their sizes nor their bitmaps rule out.
+def _candidates(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` rows of ``sets`` that share a bucket, once for each such bucket.
 
-    Two sets differ in at least as many products as their bitmaps differ in bits (Sandes et al.,
-    "Bitmap Filter", 2017), which discards most chance collisions inside the join.
+    A crowded bucket is cut into tiles, and every two of them are a group of their own. The pairs
+    far outnumber the ranges, so they must be filtered before any shuffle.
     """
     buckets = materialize(buckets)
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    entries = lookup(buckets, shared, "bucket").join(ranges, "range_id")
-    left, right = (
-        entries.select(
-            "bucket",
-            F.col("count").alias("left_rows"),
-            F.col("count").alias("right_rows"),
-            F.col("range_id").alias(f"{side}_id"),
-            *(F.col(name).alias(f"{side}_{name}") for name in ("size", *_BITMAP_WORDS)),
-        )
-        for side in _SIDES
+    needed = F.ceil(F.sum(F.col("size") + _RANGE_WEIGHT) / _TILE_WEIGHT).alias("tiles")
+    crowded = materialize(buckets.groupBy("bucket").agg(needed).where("tiles > 1"))
+    entries = lookup(buckets.drop("size"), crowded, "bucket", "left").join(sets, "range_id")
+
+    tiles, group = F.coalesce("tiles", F.lit(1)), ["bucket", "left_tile", "right_tile"]
+    own = draw_below(tiles, 0, "tile", "range_id")
+    placed = entries.withColumn("facing", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
+        "bucket",
+        F.least(own, "facing").alias("left_tile"),
+        F.greatest(own, "facing").alias("right_tile"),
+        F.when(own <= F.col("facing"), F.struct(*sets.columns)).alias("left"),
+        F.when(own > F.col("facing"), F.struct(*sets.columns)).alias("right"),
     )
-
-    differing_bits = sum(
-        F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}")))
-        for word in _BITMAP_WORDS
+    gathered = (F.collect_list(side).alias(f"{side}s") for side in _SIDES)
+    groups = spread(placed, *group).groupBy(group).agg(*gathered)
+    across = F.col("left_tile") != F.col("right_tile")
+    partners = F.when(across, F.col("rights")).otherwise(F.col("lefts"))
+    return (
+        groups.select("*", F.posexplode("lefts").alias("left_place", "left"))
+        .select("*", F.posexplode(partners).alias("right_place", "right"))
+        .where(across | (F.col("left_place") < F.col("right_place")))
+        .select(*_SIDES)
     )
-    differing = F.greatest(differing_bits, F.abs(F.col("left_size") - F.col("right_size")))
-    sizes = F.col("left_size") + F.col("right_size")
-    possible = (sizes - differing) / (sizes + differing) >= min_jaccard
-    pairs = tiled_join(left, right, "bucket", (F.col("left_id") < F.col("right_id")) & possible)
-    return pairs.select("left_id", "right_id", sizes.alias("sizes")).distinct()
 
 
-def _count_shared(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    left, right = (contents.withColumnRenamed("range_id", f"{side}_id") for side in _SIDES)
-    shared = F.count("*")
+def _close_pairs(candidates: DataFrame, min_jaccard: float) -> DataFrame:
+    """The distinct candidates that qualify, counted exactly in the task in which they arise.
+
+    Two sets share at most a product for each common bit and the hidden ones of either, which spares
+    most chance collisions the comparison of their products (after Sandes et al., "Bitmap Filter").
+    """
+    left, right = map(F.col, _SIDES)
+    sizes = left["size"] + right["size"]
+    common_bits = sum(F.bit_count(left[word].bitwiseAND(right[word])) for word in _BITMAP_WORDS)
+    most = common_bits + F.least(left["hidden"], right["hidden"])
+    shared = F.size(F.array_intersect(left["products"], right["products"])).cast("bigint")
+    # Slightly too few, so that no rounding keeps a pair from the test of its ratio.
+    needed = sizes * (min_jaccard / (1 + min_jaccard) - 1e-9)
+    ends = [F.struct(side["range_id"], side["members"]) for side in (left, right)]
     return (
-        lookup(candidates, left, "left_id")
-        .join(right, ["right_id", "product_id"])
-        .groupBy("left_id", "right_id", "sizes")
-        .agg(shared.alias("shared_products"), (shared / (F.col("sizes") - shared)).alias("jaccard"))
-        .drop("sizes")
+        candidates.where((most >= needed) & (shared >= needed))
+        .select(F.least(*ends), F.greatest(*ends), shared, sizes)
+        .toDF(*_SIDES, "shared", "sizes")
+        .select("left.*", "right.*", "shared", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .toDF("left_id", "left_rows", "right_id", "right_rows", "shared_products", "jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
+        .distinct()
     )
 
 
-def _customer_pairs(range_pairs: DataFrame, members: DataFrame, ranges: DataFrame) -> DataFrame:
+def _customer_pairs(range_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of ranges to the pairs of their customers, which is the result itself."""
-    pairs = range_pairs.withColumn("pair", F.struct("*"))
-    for side in _SIDES:
-        sizes = ranges.select("range_id", "members").toDF(f"{side}_id", f"{side}_rows")
-        pairs = pairs.join(sizes, f"{side}_id")
+    pair = F.struct("left_id", "right_id", "shared_products", "jaccard")
+    pairs = range_pairs.withColumn("pair", pair)
+    single = (F.col("left_rows") == 1) & (F.col("right_rows") == 1)
     left, right = (
-        pairs.join(members, F.col(f"{side}_id") == F.col("range_id")).select(
-            "pair", "left_rows", "right_rows", F.col("customer_id").alias(f"{side}_id")
-        )
+        pairs.where(~single)
+        .join(members, F.col(f"{side}_id") == F.col("range_id"))
+        .select("pair", "left_rows", "right_rows", F.col("customer_id").alias(f"{side}_id"))
         for side in _SIDES
     )
     once = F.expr("pair.left_id != pair.right_id or left_id < right_id")
-    return tiled_join(left, right, "pair", once).select(
+    expanded = tiled_join(left, right, "pair", once)
+    return expanded.union(pairs.where(single).select(expanded.columns)).select(
         F.least("left_id", "right_id").alias("customer_a"),
         F.greatest("left_id", "right_id").alias("customer_b"),
         "pair.shared_products",

@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -39,6 +41,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def with_shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list, int]:
+    """The rows of a job as tuples, and the size of the shuffle files that it leaves on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, size = files(), 0
+    rows = tuples(job())
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return rows, size
+
+
 def data_files(folder) -> set[str]:
     """The Parquet files of a dated table, relative to it."""
     return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
