@@ -12,6 +12,9 @@ from ordertide.sources.scratch import keeps_only_result, materialize
 
 FACETS = ("basket", "amount", "time")
 
+_TRAIT_FACETS = ("basket", "time")
+# A buyer with more distinct traits has them joined one by one, not gathered into a row.
+_MOST_GATHERED = 256
 # The habits of a wider circle count as this many occurrences in the next narrower one.
 _PRIOR_WEIGHT = 10.0
 _CHANCE_OF_ANYTHING = 0.01
@@ -34,26 +37,13 @@ def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
     way. ``score`` is the length of the three surprises' excess over normal, in standard deviations,
     and ``main_reason`` names the largest.
     """
-    orders = distinct_orders(history, "customer_id", "order_lines", "amount", "timestamp")
     size = F.when(is_finite("amount"), F.signum("amount") * F.log1p(F.abs("amount"))).alias("size")
-    orders = materialize(orders.select("order_id", "customer_id", size, _traits().alias("traits")))
-    traits = orders.select("order_id", "customer_id", F.inline("traits"))
+    described = history.select("order_id", "customer_id", size, *_traits())
+    orders = materialize(distinct_orders(described, "customer_id", "size", *_TRAIT_FACETS))
     # Orders without a customer are judged together, as if they came from one.
-    buyer = F.coalesce("customer_id", F.lit(""))
-    surprises = _surprises(traits.withColumn("customer_id", buyer), profiles)
-
-    def surprise(facet: str) -> Column:
-        mean = F.avg(F.when(F.col("facet") == facet, F.col("surprise")))
-        return F.round(mean, _DIGITS).alias(f"{facet}_surprise")
-
-    by_trait = lookup(
-        traits.withColumn("buyer", buyer),
-        surprises.withColumnRenamed("customer_id", "buyer"),
-        ["buyer", "facet", "trait"],
-    )
-    by_amount = _amount_surprises(orders.drop("traits").withColumn("buyer", buyer), profiles)
-    both = by_trait.unionByName(by_amount, allowMissingColumns=True)
-    scored = materialize(both.groupBy("order_id", "customer_id").agg(*map(surprise, FACETS)))
+    orders = orders.withColumn("buyer", F.coalesce("customer_id", F.lit("")))
+    circles = profiles.select("customer_id", F.concat_ws(";", "industries"))
+    scored = materialize(_surprises(orders, materialize(circles.toDF("buyer", "industries"))))
 
     names = [f"{facet}_surprise" for facet in FACETS]
     scales = scored.agg(*(F.array(F.avg(name), deviation_of(name)) for name in names)).first()
@@ -67,26 +57,97 @@ def anomaly_scores(history: DataFrame, profiles: DataFrame) -> DataFrame:
     return scored.withColumns({"score": score, "main_reason": F.coalesce(*reasons)})
 
 
-def _traits() -> Column:
-    def trait(facet: str, value: Column) -> Column:
-        known = F.coalesce(value.cast("string"), F.lit("missing"))
-        return F.struct(F.lit(facet).alias("facet"), known.alias("trait"))
-
+def _traits() -> list[Column]:
+    """An order's products as ``basket``, and its part of the week as ``time``."""
+    missing = F.lit("missing")
     weekend = (F.weekday(utc_date("timestamp")) >= 5).cast("int")
     part_of_week = weekend * 8 + F.pmod(slot_of("timestamp", 3 * HOUR), 8)
-    products = F.when(F.size(basket()) > 0, basket()).otherwise(F.array(F.lit(None)))
-    return F.concat(
-        F.transform(products, lambda product: trait("basket", product)),
-        F.array(trait("time", part_of_week)),
+    return [
+        F.when(F.size(basket()) > 0, basket()).otherwise(F.array(missing)).alias("basket"),
+        F.coalesce(part_of_week.cast("string"), missing).alias("time"),
+    ]
+
+
+def _traits_of(facet: str) -> Column:
+    return F.col(facet) if facet == "basket" else F.array(facet)
+
+
+def _each_trait(orders: DataFrame, *kept: str) -> DataFrame:
+    facets = F.create_map(*(part for f in _TRAIT_FACETS for part in (F.lit(f), _traits_of(f))))
+    by_facet = orders.select(*kept, F.explode(facets).alias("facet", "traits"))
+    return by_facet.select(*kept, "facet", F.explode("traits").alias("trait"))
+
+
+def _in_circles(rows: DataFrame, circles: DataFrame) -> DataFrame:
+    return materialize(lookup(rows, circles, "buyer", "left").fillna({"industries": ""}))
+
+
+def _surprises(orders: DataFrame, circles: DataFrame) -> DataFrame:
+    """Each order's three surprises, leaving out of a trait's frequency the occurrence being judged.
+
+    What is usual for a buyer is gathered into one row, so that an order is shuffled once and whole.
+    Only the orders of buyers with too many traits for that are taken apart.
+    """
+    counts = _each_trait(orders, "buyer").groupBy("buyer", "facet", "trait").count()
+    habits = _in_circles(counts, circles)
+    peers = materialize(_peer_chances(habits))
+
+    def of(facet: str, value: Column) -> Column:
+        return F.when(F.col("facet") == facet, value)
+
+    totals = (F.sum(of(facet, F.col("count"))).alias(f"{facet}_total") for facet in _TRAIT_FACETS)
+    buyers = habits.groupBy("buyer").agg((F.count("*") > _MOST_GATHERED).alias("wide"), *totals)
+    buyers = materialize(buyers.join(_usual_amounts(orders, circles), "buyer"))
+    wide = materialize(buyers.where("wide"))
+
+    def weights(how: str) -> DataFrame:
+        weight = F.col("count") - 1 + _PRIOR_WEIGHT * F.col("chance")
+        weighed = habits.join(wide, "buyer", how).join(peers, ["industries", "facet", "trait"])
+        return weighed.select("buyer", "facet", "trait", weight.alias("weight"))
+
+    def surprise(facet: str, weight: Column) -> Column:
+        return -F.log2(weight / (F.col(f"{facet}_total") - 1 + _PRIOR_WEIGHT))
+
+    def gathered(facet: str) -> Column:
+        entries = F.collect_list(of(facet, F.struct("trait", "weight")))
+        return F.map_from_entries(entries).alias(f"{facet}_weights")
+
+    def looked_up(facet: str) -> Column:
+        traits, known = _traits_of(facet), F.col(f"{facet}_weights")
+        total = F.aggregate(traits, F.lit(0.0), lambda part, t: part + surprise(facet, known[t]))
+        return (total / F.size(traits)).alias(facet)
+
+    maps = weights("left_anti").groupBy("buyer").agg(*map(gathered, _TRAIT_FACETS))
+    whole = orders.join(materialize(buyers.join(maps, "buyer")), "buyer").select(
+        "order_id", "customer_id", _amount_surprise(), *map(looked_up, _TRAIT_FACETS)
+    )
+
+    order = "order_id", "customer_id", "amount"
+    traits = _each_trait(
+        orders.join(wide, "buyer").select("*", _amount_surprise()),
+        *order,
+        "buyer",
+        *(f"{facet}_total" for facet in _TRAIT_FACETS),
     )
+    means = (F.avg(of(f, surprise(f, F.col("weight")))).alias(f) for f in _TRAIT_FACETS)
+    apart = lookup(traits, weights("left_semi"), ["buyer", "facet", "trait"])
+    rounded = (F.round(facet, _DIGITS).alias(f"{facet}_surprise") for facet in FACETS)
+    both = whole.unionByName(apart.groupBy(*order).agg(*means))
+    return both.select("order_id", "customer_id", *rounded)
+
 
+def _amount_surprise() -> Column:
+    """How unlikely an order's ``size`` is under a heavy-tailed bell around its buyer's median."""
+    deviations = (F.col("size") - F.col("level")) / F.greatest("spread", F.lit(_LEAST_SPREAD))
+    deviations = F.coalesce(deviations, F.lit(_MISSING_AMOUNT_DEVIATIONS))
+    # Student's t with four degrees of freedom, relative to its peak.
+    return (2.5 * F.log2(1 + deviations * deviations / 4)).alias("amount")
 
-def _amount_surprises(orders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """How unlikely each order's ``size`` is under a heavy-tailed bell around its buyer's median."""
-    circles = profiles.select(F.col("customer_id").alias("buyer"), "industries")
+
+def _usual_amounts(orders: DataFrame, circles: DataFrame) -> DataFrame:
+    """The ``level`` and ``spread`` of the sizes of each buyer's orders."""
     steps = orders.groupBy("buyer", (F.round(F.col("size") / _LOG_STEP) * _LOG_STEP).alias("step"))
-    steps = lookup(steps.agg(F.count("size").alias("orders")), circles, "buyer", "left")
-    steps = materialize(steps.withColumn("industries", F.concat_ws(";", "industries")))
+    steps = _in_circles(steps.agg(F.count("size").alias("orders")), circles)
     orders_seen = F.col("orders")
     quartiles = F.percentile("step", [0.25, 0.5, 0.75], orders_seen)
     figures = [
@@ -106,32 +167,21 @@ def _amount_surprises(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     prior = {"level": F.lit(everyone.own_level or 0.0), "spread": F.lit(everyone.own_spread or 0.0)}
     peers = smoothed(steps.groupBy("industries").agg(*figures).withColumns(prior), "industries")
     own = lookup(steps.groupBy("buyer", "industries").agg(*figures), peers, "industries")
-    deviations = (F.col("size") - F.col("level")) / F.greatest("spread", F.lit(_LEAST_SPREAD))
-    deviations = F.coalesce(deviations, F.lit(_MISSING_AMOUNT_DEVIATIONS))
-    # Student's t with four degrees of freedom, relative to its peak.
-    surprise = 2.5 * F.log2(1 + deviations * deviations / 4)
-    return lookup(orders, smoothed(own, "buyer"), "buyer").select(
-        "order_id", "customer_id", F.lit("amount").alias("facet"), surprise.alias("surprise")
-    )
-
+    return smoothed(own, "buyer")
 
-def _surprises(traits: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The surprise of each trait of each customer, leaving out the occurrence being judged."""
-    habits = traits.groupBy("customer_id", "facet", "trait").count()
-    habits = lookup(habits, profiles.select("customer_id", "industries"), "customer_id", "left")
-    habits = materialize(habits.withColumn("industries", F.concat_ws(";", "industries")))
 
-    def pooled(*circle: str) -> DataFrame:
-        return habits.groupBy(*circle, "facet", "trait").agg(F.sum("count").alias("count"))
+def _peer_chances(habits: DataFrame) -> DataFrame:
+    """The ``chance`` of each trait among the customers of the same industries."""
+    peers = habits.groupBy("industries", "facet", "trait").agg(F.sum("count").alias("count"))
+    peers = materialize(peers)
 
     def smoothed(counts: DataFrame, *circle: str) -> DataFrame:
-        sizes = habits.groupBy(*circle, "facet").agg(F.sum("count").alias("size"))
+        sizes = materialize(peers.groupBy(*circle, "facet").agg(F.sum("count").alias("size")))
         prior = _PRIOR_WEIGHT * F.col("chance")
         chance = (F.col("count") - 1 + prior) / (F.col("size") - 1 + _PRIOR_WEIGHT)
         sized = lookup(counts, sizes, [*circle, "facet"])
         return sized.select(*circle, "facet", "trait", chance.alias("chance"))
 
-    everyone = smoothed(pooled().withColumn("chance", F.lit(_CHANCE_OF_ANYTHING)))
-    peers = smoothed(lookup(pooled("industries"), everyone, ["facet", "trait"]), "industries")
-    own = smoothed(lookup(habits, peers, ["industries", "facet", "trait"]), "customer_id")
-    return own.withColumn("surprise", -F.log2("chance")).drop("chance")
+    pooled = peers.groupBy("facet", "trait").agg(F.sum("count").alias("count"))
+    everyone = smoothed(pooled.withColumn("chance", F.lit(_CHANCE_OF_ANYTHING)))
+    return smoothed(lookup(peers, everyone, ["facet", "trait"]), "industries")
