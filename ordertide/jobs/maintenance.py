@@ -1,6 +1,7 @@
 """Upkeep of the enriched order table. Pause the stream that feeds it while a date is rewritten."""
 
 import json
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from ordertide.sources.tables import (
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
+_QUOTAS = "array<struct<day: string, first_file: int, files: int>>"
+
 
 def register_orders(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Define an external table over the order folder.
@@ -76,23 +79,25 @@ def compact_orders(
     """
     table = existing_order_table(spark, folder)
     table.recover()
-    if not table.dates(dates):
+    sizes = table.sizes(dates)
+    if not sizes:
         return
     rows = table.read(dates)
 
-    # One row per date, so the calendar bounds what is broadcast below.
-    quotas = materialize(
-        rows.select(F.col("date").alias("day"), "_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .groupBy("day")
-        .agg(F.ceil(F.sum("file_size") / file_bytes).alias("files"))
-    )
-    file_count = quotas.agg(F.sum("files")).first()[0] or 1
+    # One entry per date, so the calendar bounds what is listed here and broadcast below.
+    planned, file_count = [], 0
+    for day, size in sizes.items():
+        files = max(1, math.ceil(size / file_bytes))
+        planned.append({"day": day, "first_file": file_count, "files": files})
+        file_count += files
+    entries = F.from_json(F.lit(json.dumps(planned)), _QUOTAS)
+    quotas = materialize(spark.range(1, numPartitions=1).select(F.inline(entries)))
 
     def one_task_per_file(compacted: DataFrame) -> DataFrame:
-        sized = compacted.join(F.broadcast(quotas), F.col("date").eqNullSafe(F.col("day")))
-        file = draw_below(F.col("files"), 0, "file", *HEADER_COLUMNS)
-        return sized.repartitionByRange(file_count, "date", file).select(table.columns)
+        same_day = F.col("date").eqNullSafe(F.col("day").try_cast("date"))
+        sized = compacted.join(F.broadcast(quotas), same_day)
+        file = F.col("first_file") + draw_below(F.col("files"), 0, "file", *HEADER_COLUMNS)
+        return sized.repartitionById(file_count, file.cast("int")).select(table.columns)
 
     identified = F.col("order_id").isNotNull()
     first_message = F.min("message_id").alias("message_id")

@@ -64,6 +64,11 @@ class DatedTable:
         """Whether the date was written, with or without rows."""
         return bool(self.dates([day]))
 
+    def sizes(self, dates: Dates | None = None) -> dict[str, int]:
+        """The bytes stored for each date, found without opening a file."""
+        days = sorted(self.dates(dates))
+        return {day: folders.size_in_bytes(self.spark, self._partition(day)) for day in days}
+
     def dates_in(self, rows: DataFrame) -> set[str]:
         """The dates to which ``rows`` belong; the calendar bounds their number."""
         distinct = rows.select(self.date_column).distinct()

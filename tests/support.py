@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
@@ -56,6 +57,21 @@ def with_shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> tu
     return rows, size
 
 
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """How many rows the tasks of a job have ``read``, ``shuffled`` and ``written``."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    moved = Counter()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved["read"] += stage.inputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["written"] += stage.outputRecords()
+    return moved
+
+
 def data_files(folder) -> set[str]:
     """The Parquet files of a dated table, relative to it."""
     return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}

@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     in_process_table,
     payload,
+    rows_moved,
     tuples,
 )
 
@@ -192,6 +193,39 @@ def test_compaction_splits_a_date_by_the_target_size(spark, orders):
     assert all(str(NOON.date()) in name for name in written)
 
 
+def test_compaction_reads_no_orders_to_plan_its_files(spark, data, tmp_path):
+    table = order_table(spark, str(tmp_path))
+    table.append(from_history(data.table("industry_orders").where("order_id is not null")))
+    stored = table.read().count()
+    moved = rows_moved(spark, lambda: maintenance.compact_orders(spark, table.path))
+    staged, for_planning = table.read().count(), 1 + len(table.dates())
+    assert moved["read"] == stored + staged + for_planning
+
+
+def test_compaction_keeps_rows_without_an_id_and_odd_dates(spark, tmp_path):
+    def on_each_day(rows):
+        days = ["0000-12-31", "2024-05-31", "+10000-01-01", None]
+        schema = f"{schemas.ORDER_HEADER}, industry string, message_id bigint, date string"
+        dated = frame(spark, [(*row, day) for row in rows for day in days], schema)
+        return dated.withColumn("date", F.col("date").cast("date")).select(table.columns)
+
+    def spelled(rows):
+        return rows.withColumn("date", F.col("date").cast("string"))
+
+    table = order_table(spark, str(tmp_path))
+    nameless = [(None, "c1", 1.0, NOON, "Food", message) for message in (7, 7, 8, None)]
+    blank, paid = ("o1", None, None, None, None), ("o1", "c1", 1.0, NOON, "Food")
+    table.replace_dates(table.read(), [date(2024, 1, 1)])
+    maintenance.compact_orders(spark, table.path)
+    for message in (2, 1):
+        table.append(on_each_day([*nameless, (*blank, None), (*paid, message)]))
+    expected = on_each_day([*nameless, *nameless, (*blank, None), (*paid, 1)])
+    for _ in range(2):
+        maintenance.compact_orders(spark, table.path)
+        assert_same_rows(spelled(table.read()), spelled(expected))
+        assert len(data_files(table.path)) == len(table.dates()) == 5
+
+
 def test_archiving_survives_a_crash_and_adds_late_rows(spark, orders, tmp_path, monkeypatch):
     archive = maintenance.archive_table(spark, str(tmp_path / "archive"))
     arguments = spark, orders.path, archive.path, NOON.date()
