orders_to_top_movers: load the history in one pass

Symptom: A backfill scanned the whole order history three times.
Evidence: On the large input its 593,920 rows were read for the checksum, again for the invalid orders and again for the valid ones.
Fix: Remove copies of valid and invalid orders in one pass that keeps the two apart, split the result that was cached anyway, and observe the checksum on the way. A separate checksum scan runs only if there is an earlier load to compare with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1209 -> 841 s, shuffle 1.75 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.50 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3760 -> 2662 s, shuffle 14.66 -> 14.73 GB, spill 0.19 -> 0.15 GB, read 36.10 -> 38.61 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 1270 -> 804 s, shuffle 1.76 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.59 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,5 +1,7 @@
 """Nested orders: remove their repeats, take them apart into lines and put them together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ _LIVE_FORMAT = {
 }
 
 
-def distinct_orders(history: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``order_id``, with just ``columns``. Copies collapse before the shuffle."""
-    return history.select("order_id", *columns).dropDuplicates(["order_id"])
+def distinct_orders(history: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
+    """One row per ``order_id``, with just ``columns``. Copies collapse before the shuffle.
+
+    Columns named in ``per`` are kept too, and rows that differ in them are not copies.
+    """
+    return history.select("order_id", *columns, *per).dropDuplicates(["order_id", *per])
 
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:

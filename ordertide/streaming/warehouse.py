@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,19 +91,25 @@ class Warehouse:
         """Add past orders. The same history a second time is recognised and costs just one scan."""
         headers = history.select(*schemas.HEADER_COLUMNS, "date", is_valid_order().alias("valid"))
         checksum = F.sum(F.xxhash64(*schemas.HEADER_COLUMNS).cast("decimal(38)"))
-        receipt = f"{self._folder}/backfilled/done/{headers.agg(checksum).first()[0]}"
-        if folders.exists(self._spark, receipt):
+        receipts = f"{self._folder}/backfilled/done"
+        known = folders.children(self._spark, receipts)
+        if known and str(headers.agg(checksum).first()[0]) in known:
             return
 
-        def orders(rows: DataFrame) -> DataFrame:
-            return from_history(distinct_orders(rows, *schemas.HEADER_COLUMNS[1:], "date"))
-
-        invalid = orders(headers.where("not valid"))
-        self.invalid_history.replace(invalid.withColumn("reason", F.lit(MALFORMED)))
-        with cached(orders(headers.where("valid"))) as versions:
+        # A task that is run again may count twice, which at worst makes the next call load again.
+        loaded = Observation()
+        observed = headers.observe(loaded, checksum.alias("checksum"))
+        distinct = distinct_orders(observed, *schemas.HEADER_COLUMNS[1:], "date", per=["valid"])
+        with cached(from_history(distinct)) as orders:
+            versions = orders.where("valid").drop("valid")
             self._backfilled.add(versions)
+            # Spark drops a plan that turns out to be empty, and its observation with it.
+            receipt = str(None if orders.isEmpty() else loaded.get["checksum"])
+            invalid = orders.where("not valid").hint("rebalance")
+            self.invalid_history.replace(invalid.withColumn("reason", F.lit(MALFORMED)))
             self._absorb(versions, partial(match_orders, profiles=profiles))
-        folders.write_note(self._spark, receipt)
+        if receipt not in known:
+            folders.write_note(self._spark, f"{receipts}/{receipt}")
 
     def start_stream(
         self,

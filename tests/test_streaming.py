@@ -18,6 +18,7 @@ from ordertide.session import tuned
 from ordertide.sources.database import whole_target
 from ordertide.sources.deliveries import DeliveryFolder
 from ordertide.sources.messages import MessageFolder
+from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import DatedTable, SnapshotTable, order_table
 from ordertide.streaming import monitors, totals, upserts
 from ordertide.streaming.customers import WaitingRoom
@@ -33,7 +34,7 @@ from ordertide.streaming.profiles import CustomerFile
 from ordertide.streaming.runner import AT_ONCE, await_all
 from ordertide.streaming.warehouse import Warehouse
 from tests.checking import check
-from tests.support import Crash, crash, data_files, frame, payload, tuples
+from tests.support import Crash, crash, data_files, frame, payload, rows_moved, tuples
 
 NOON = REPORT.as_of
 RESTART_AT = utc("2024-05-28 12:00")
@@ -405,6 +406,42 @@ def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch
     assert tuples(warehouse.quarantine.read(), "reason", "payload") == [("malformed", b"")]
 
 
+def stored_history(spark, orders):
+    dated = [(*order, order[3] and order[3].date()) for order in orders]
+    return materialize(frame(spark, dated, f"{schemas.ORDER_HEADER}, date date"))
+
+
+def test_a_backfill_and_its_repeat_each_read_the_history_once(spark, feed):
+    orders = [(f"o{number}", "c1", 1.0 if number % 10 else None, NOON) for number in range(1000)]
+    history, warehouse = stored_history(spark, orders), Warehouse(spark, feed.path("warehouse"))
+    first, repeat = (
+        rows_moved(spark, lambda: warehouse.backfill(history, feed.profiles)) for _ in range(2)
+    )
+    assert len(orders) <= first["read"] < 1.1 * len(orders)
+    assert (repeat["read"], repeat["written"]) == (len(orders), 0)
+    assert (warehouse.orders.read().count(), warehouse.invalid_history.read().count()) == (900, 100)
+
+
+def test_a_backfill_keeps_valid_and_invalid_copies_of_an_order_apart(spark, feed):
+    valid = [("o1", "c1", 1.0, NOON), ("o2", "nobody", 2.0, NOON)]
+    invalid = [("o1", "c1", None, NOON), ("o2", None, 2.0, None), (None, "c1", 3.0, NOON)]
+    warehouse = Warehouse(spark, feed.path("warehouse"))
+    for later in ([], [("o3", "c1", 4.0, NOON)]):
+        warehouse.backfill(stored_history(spark, 2 * (invalid + valid) + later), feed.profiles)
+        assert tuples(warehouse.orders.read(), *schemas.HEADER_COLUMNS) == valid[:1] + later
+        assert tuples(warehouse.unmatched.read(), *schemas.HEADER_COLUMNS) == valid[1:]
+        assert tuples(warehouse.invalid_history.read(), *schemas.HEADER_COLUMNS) == invalid
+
+
+@pytest.mark.parametrize("orders", [[], [(None, None, None, None)], [("o1", "c1", 1.0, NOON)]])
+def test_a_history_without_valid_or_invalid_orders_is_recognised_too(spark, feed, orders):
+    history, warehouse = stored_history(spark, orders), Warehouse(spark, feed.path("warehouse"))
+    warehouse.backfill(history, feed.profiles)
+    assert warehouse.orders.read().count() + warehouse.invalid_history.read().count() == len(orders)
+    assert not rows_moved(spark, lambda: warehouse.backfill(history, feed.profiles))["written"]
+    assert len(list(Path(warehouse.invalid_history.path).iterdir())) == 1
+
+
 def test_a_copy_of_a_stored_order_does_not_change_its_industries(spark, feed):
     warehouse = Warehouse(spark, feed.path("warehouse"))
     for industry in ("Food", "Paper"):
