@@ -145,22 +145,26 @@ class DatedTable:
         finally:
             copy.remove()
 
-    def swap(self, old: DataFrame, new: DataFrame) -> None:
+    def swap(self, old: DataFrame, new: DataFrame, known: Column | None = None) -> None:
         """Put the rows ``new`` in the place of ``old``, which come from ``matching``.
 
         Rows on both sides stay untouched. Only dates that lose a row are rewritten; every other
-        date just gains a file.
+        date just gains a file. ``known`` is false for the new rows that cannot replace any, and
+        true for all others. The former are appended without taking part in a rewrite.
         """
-        old, new = old.select(self.columns), new.select(self.columns)
-        if old.isEmpty():
+        old, known = old.select(self.columns), F.lit(True) if known is None else known
+        old_dates = self.dates_in(old)
+        if not old_dates:
             self.append(new)
             return
-        dates = self.dates_in(old.subtract(new))
+        dates = self.dates_in(old.subtract(new.where(known).select(self.columns)))
         if dates:
-            rewritten = self._spelling().isin(list(dates))
-            self.replace_dates(_without(self.read(dates), old).union(new.where(rewritten)), dates)
+            rewritten = known & self._spelling().isin(list(dates))
+            replacements = new.where(rewritten).select(self.columns)
+            self.replace_dates(_without(self.read(dates), old).union(replacements), dates)
             new = new.where(~rewritten)
-        self.append(_without(new, old))
+        # A new row can be stored already only on a date that kept its old rows.
+        self.append(_without(new.select(self.columns), old) if old_dates - dates else new)
 
     def recover(self) -> None:
         """Finish a replacement that an earlier run staged but did not complete."""

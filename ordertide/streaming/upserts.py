@@ -60,8 +60,7 @@ def best_versions(
 
 def possible_places(batch: Batch, versions: DataFrame) -> DataFrame:
     """Each ``order_id`` and ``date`` under which a rival of the ``versions`` may be stored."""
-    dates = F.array_append("dates", F.col("date")) if batch.replayed else F.col("dates")
-    return versions.select("order_id", F.explode(dates).alias("date"))
+    return versions.select("order_id", F.explode(_rival_dates(batch)).alias("date"))
 
 
 def unique_order_table(spark: SparkSession, path: str) -> DatedTable:
@@ -102,6 +101,11 @@ def start_order_merge(
     return _keep_best(versions, output, checkpoint, interval)
 
 
+def _rival_dates(batch: Batch) -> Column:
+    """In a replay even a new order may be stored already, under its own date."""
+    return F.array_append("dates", F.col("date")) if batch.replayed else F.col("dates")
+
+
 def _seeded(spark: SparkSession, output: str) -> Whereabouts:
     return Whereabouts(spark, f"{output}/_seeded/dates")
 
@@ -113,8 +117,8 @@ def _keep_best(
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as orders:
-            places = possible_places(batch, orders)
+            places, known = possible_places(batch, orders), F.size(_rival_dates(batch)) > 0
             with table.matching(places.select("order_id"), table.dates_in(places)) as stored:
-                table.swap(stored, orders)
+                table.swap(stored, orders, known)
 
     return for_each_batch(versions, store, checkpoint, interval, "update")

@@ -58,7 +58,7 @@ def with_shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> tu
 
 
 def rows_moved(spark: SparkSession, job: Callable[[], object]) -> Counter:
-    """How many rows the tasks of a job have ``read``, ``shuffled`` and ``written``."""
+    """How many rows the tasks of a job have ``read``, ``shuffled``, ``fetched``, ``written``."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
@@ -68,6 +68,7 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> Counter:
         stage = context.statusStore().lastStageAttempt(number)
         moved["read"] += stage.inputRecords()
         moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["fetched"] += stage.shuffleReadRecords()
         moved["written"] += stage.outputRecords()
     return moved
 

@@ -195,6 +195,10 @@ class Feed:
         paths = map(self.path, ("c.csv", "orders", "quarantine", "checkpoint"))
         await_all(start_enrichment(self.spark, self.inbox.path, *paths, interval=None, **options))
 
+    def merge(self) -> None:
+        paths = self.path("orders"), self.path("checkpoint")
+        await_all(upserts.start_order_merge(self.inbox.stream(self.spark), *paths, None))
+
     def orders(self) -> list[tuple]:
         return tuples(order_table(self.spark, self.path("orders")).read(), "order_id", "industry")
 
@@ -208,6 +212,11 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+def stored_history(spark, orders):
+    dated = [(*order, order[3] and order[3].date()) for order in orders]
+    return materialize(frame(spark, dated, f"{schemas.ORDER_HEADER}, date date"))
+
+
 def test_enrichment_starts_where_told_and_sees_a_new_customer_file(feed):
     feed.send(payload("too early"), at=NOON - MINUTE)
     feed.send(payload("o1"), b"ping")
@@ -357,6 +366,42 @@ def test_a_merge_reads_only_the_dates_of_its_orders_and_can_go_by_arrival(spark,
     assert tuples(stored.where("order_id = 'o7'"), "amount", "date") == [(3.0, NOON.date())]
 
 
+def test_a_merge_writes_new_orders_once_although_their_date_is_rewritten(spark, feed):
+    past = [(name, "c1", 1.0, NOON) for name in ("kept", "corrected")]
+    upserts.seed_order_merge(stored_history(spark, past), feed.path("orders"))
+    arriving = ["corrected", *(f"new{number}" for number in range(500))]
+    feed.send(*(payload(name, timestamp=NOON) for name in arriving))
+    moved = rows_moved(spark, feed.merge)
+    assert len(arriving) <= moved["written"] < 1.1 * len(arriving)
+    assert moved["read"] < 1.5 * len(arriving)
+    assert moved["fetched"] <= moved["shuffled"]
+    stored = upserts.unique_order_table(spark, feed.path("orders")).read()
+    expected = sorted([("kept", 1.0), *((name, 10.0) for name in arriving)])
+    assert tuples(stored, "order_id", "amount") == expected
+
+
+@pytest.mark.parametrize("dies_before_appending", [False, True])
+def test_a_merge_of_blank_repeated_and_new_orders(spark, feed, monkeypatch, dies_before_appending):
+    past = [("blank", None, None, None), ("undated", "c1", 1.0, None), ("moved", "c1", 1.0, NOON)]
+    upserts.seed_order_merge(stored_history(spark, 2 * past), feed.path("orders"))
+    today = [payload(name, timestamp=NOON) for name in ("undated", "new", "twice", "twice")]
+    # The last three are broken messages, made up for this test.
+    feed.send(*today, payload("moved", timestamp=NOON - DAY), payload(None), b"", None)
+    if dies_before_appending:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(DatedTable, "append", crash)
+            feed.merge()
+    feed.merge()
+    stored = upserts.unique_order_table(spark, feed.path("orders")).read()
+    assert tuples(stored, "order_id", "date", "message_id") == [
+        ("blank", None, None),
+        ("moved", (NOON - DAY).date(), 104),
+        ("new", NOON.date(), 101),
+        ("twice", NOON.date(), 103),
+        ("undated", NOON.date(), 100),
+    ]
+
+
 def test_no_message_lands_in_both_tables_when_customers_change_before_a_replay(feed, monkeypatch):
     feed.send(payload("o1"), payload("o2", "nobody"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -406,11 +451,6 @@ def test_warehouse_keeps_the_best_version_of_each_order(spark, feed, monkeypatch
     assert tuples(warehouse.quarantine.read(), "reason", "payload") == [("malformed", b"")]
 
 
-def stored_history(spark, orders):
-    dated = [(*order, order[3] and order[3].date()) for order in orders]
-    return materialize(frame(spark, dated, f"{schemas.ORDER_HEADER}, date date"))
-
-
 def test_a_backfill_and_its_repeat_each_read_the_history_once(spark, feed):
     orders = [(f"o{number}", "c1", 1.0 if number % 10 else None, NOON) for number in range(1000)]
     history, warehouse = stored_history(spark, orders), Warehouse(spark, feed.path("warehouse"))
